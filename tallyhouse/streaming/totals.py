@@ -1,0 +1,33 @@
+"""Folding a batch's subtotals into stored totals."""
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
+
+from tallyhouse.functions.columns import among
+from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.store import Draft, Table, partitions_of
+
+
+def upsert_totals(
+    draft: Draft, table: Table, subtotals: DataFrame, combine: Mapping[str, Callable[[str], Column]]
+) -> None:
+    """Insert new groups and update known ones, merging each measure by its ``combine`` aggregate.
+
+    All other columns of the table form the key. Of a partitioned table only the partitions that
+    the subtotals touch are read and rewritten.
+    """
+    key = [column for column in table.schema.names if column not in combine]
+    measures = [aggregate(column).alias(column) for column, aggregate in combine.items()]
+
+    def merged(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        return stored.unionByName(fresh).groupBy(*key).agg(*measures)
+
+    if table.partition_by is None or not draft.paths(table):
+        draft.replace(table, merged(draft.read(table), subtotals))
+        return
+    with Scratch(draft.root.spark) as scratch:
+        fresh = scratch.keep(subtotals, "subtotals")
+        touched = partitions_of(table, fresh)
+        stored = draft.read(table).where(among(table.partition_by, touched))
+        draft.replace_partitions(table, touched, merged(stored, fresh))
