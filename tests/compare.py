@@ -1,5 +1,7 @@
 """Comparing a job's result with SQL that DuckDB runs over the same files."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -50,3 +52,16 @@ def assert_matches_sql(frame: DataFrame, source_dir: str, sql: str) -> None:
             pairs = zip(actual.to_pylist(), expected.to_pylist())
             first = next(pair for pair in pairs if pair[0][field.name] != pair[1][field.name])
             raise AssertionError(f"{field.name} differs: got {first[0]}, expected {first[1]}")
+
+
+def assert_close(actual: list[tuple], expected: list[tuple]) -> None:
+    """The same rows in the same order, except that the last value may differ by rounding."""
+    assert [row[:-1] for row in actual] == [row[:-1] for row in expected]
+    np.testing.assert_allclose([r[-1] for r in actual], [r[-1] for r in expected], rtol=1e-9)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text, as far as it has been run."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
