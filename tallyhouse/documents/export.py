@@ -45,6 +45,11 @@ def read_documents(release: Release) -> DataFrame:
     return release.read(VOTE_DOCUMENTS).toDF("doc_id", *DOCUMENT.names)
 
 
+def read_document_lines(release: Release) -> DataFrame:
+    """The exported collection unparsed, each line as a ``body``."""
+    return release.read(Table(VOTE_DOCUMENTS.name, record(body=STRING), format="text"))
+
+
 def export_vote_documents(
     spark: SparkSession, source_dir: str, *, target: str | None = None
 ) -> DataFrame:

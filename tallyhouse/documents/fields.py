@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_fields import first_reading, typed_object
+from tallyhouse.operators.sizing import use_all_cores
 from tallyhouse.schemas import INT, LONG, PRICE, STRING, record
 
 # A document's fields in the order they are written, under the column names this library uses.
@@ -39,13 +40,16 @@ def with_fields(docs: DataFrame, *columns: str) -> DataFrame:
     """
     fields = record(**{json_name(column): DOCUMENT[column].dataType for column in columns})
     body = F.col("body")
-    read = docs.withColumn("_reading", first_reading(body, fields))
-    # Exploding a one-element array stops later filters from each getting a copy of the parse.
-    parsed = F.explode(F.array(typed_object(body, F.col("_reading"), fields)))
-    return read.withColumn("_fields", parsed).select(
-        *docs.columns,
-        F.col("_fields").isNotNull().alias("is_object"),
-        *(F.col("_fields")[json_name(column)].alias(column) for column in dict.fromkeys(columns)),
+    parsed = (
+        use_all_cores(docs)
+        .withColumn("_reading", first_reading(body, fields))
+        .withColumn("_fields", typed_object(body, F.col("_reading"), fields))
+        # Exploding a one-element array stops later filters from each getting a copy of the parse.
+        .withColumn("_fields", F.explode(F.array("_fields")))
+    )
+    typed = {column: F.col(f"_fields.{json_name(column)}") for column in columns}
+    return parsed.withColumns({"is_object": F.isnotnull("_fields"), **typed}).drop(
+        "_reading", "_fields"
     )
 
 

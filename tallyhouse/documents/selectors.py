@@ -22,7 +22,7 @@ DEFAULT_FIELDS = ("vote", "viewer_sk")
 DEFAULT_PAGE_SIZE = 25
 
 
-def matches(selector: Selector) -> Column:
+def _matches(selector: Selector) -> Column:
     """True for typed documents that equal the selector in every field. Null matches nothing."""
     for field, value in selector.items():
         if isinstance(value, str) != (DOCUMENT[field].dataType == STRING):
@@ -42,7 +42,7 @@ def select_documents(docs: DataFrame, selector: Selector, fields: Sequence[str]
         for field, value in selector.items()
         if DOCUMENT[field].dataType != PRICE
     )
-    return with_fields(docs.where(plausible), *selector, *fields).where(matches(selector))
+    return with_fields(docs.where(plausible), *selector, *fields).where(_matches(selector))
 
 
 def paginate(docs: DataFrame, page_size: int, scratch: Scratch) -> DataFrame:

@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of ``conditions``; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of ``conditions``; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def filled(*columns: str) -> Column:
     """True where none of the columns is null."""
-    return all_of(F.col(column).isNotNull() for column in columns)
+    return all_of(map(F.isnotnull, columns))
 
 
 def among(column: str, values: Iterable[Any]) -> Column:

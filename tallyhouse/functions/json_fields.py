@@ -8,7 +8,7 @@ Both readers stop after the first value, so the text is parsed inside an envelop
 properly around exactly one complete value.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,16 +42,15 @@ def typed_object(text: Column, reading: Column, fields: T.StructType) -> Column:
     and have no fraction or exponent; decimal fields take any number that fits, rounded half up.
     """
     found = _sole_value(reading)
-    doubts = any_of(_is_doubtful(found[field.name], field) for field in fields)
-    quick = F.struct(*(found[f.name].try_cast(f.dataType).alias(f.name) for f in fields))
+    is_doubtful = any_of([reading["error"].isNotNull(), *_doubts(found, fields)])
 
     def checked(values: Column) -> Column:
-        typed = (_strictly_typed(values[field.name], field).alias(field.name) for field in fields)
-        return F.when(values.isNotNull(), F.struct(*typed))
+        kept = (_if_rightly_typed(values[field.name], field) for field in fields)
+        return F.when(values.isNotNull(), F.struct(*kept))
 
     variants = record(**{name: T.VariantType() for name in fields.names})
     exact = _once(_parse_exactly(text, variants), checked)
-    return F.when(reading["error"].isNotNull() | doubts, exact).when(found.isNotNull(), quick)
+    return F.when(is_doubtful, exact.try_cast(fields)).otherwise(found.try_cast(fields))
 
 
 def object_entries(text: Column) -> Column:
@@ -59,9 +58,14 @@ def object_entries(text: Column) -> Column:
     return _parse_exactly(text, T.MapType(STRING, T.VariantType()))
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: null, boolean, number, string, array or object."""
-    name = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+def variant_kind(value: Column) -> Column:
+    """Spark's name for the type of a variant, without the types nested in it."""
+    return F.substring_index(F.schema_of_variant(value), "<", 1)
+
+
+def json_type(kind: Column) -> Column:
+    """The JSON type of a :func:`variant_kind`: null, boolean, number, string, array or object."""
+    name = F.lower(kind)
     same_in_json = name.isin("boolean", "string", "array", "object")
     return F.when(same_in_json, name).when(name == "void", "null").otherwise("number")
 
@@ -103,21 +107,19 @@ def _parse_exactly(text: Column, value_type: T.DataType) -> Column:
     return _once(envelope, _sole_value)
 
 
-def _is_doubtful(value: Column, field: T.StructField) -> Column:
-    """Whether the fast reading may differ from the exact one although it reported no error."""
-    if field.dataType == STRING:
-        return value.rlike(NON_STRING_TEXT)
-    if _is_decimal(field):
-        beyond_last_digit = F.abs(value) * 10**field.dataType.scale % 1
-        return F.abs(beyond_last_digit - 0.5) < 1e-3
-    return F.lit(False)
+def _doubts(found: Column, fields: T.StructType) -> Iterator[Column]:
+    """The ways in which the fast reading may be wrong although it reported no error."""
+    for field in fields:
+        if field.dataType == STRING:
+            yield F.rlike(found[field.name], F.lit(NON_STRING_TEXT))
+        elif _is_decimal(field):
+            beyond_last_digit = F.abs(found[field.name]) * 10**field.dataType.scale % 1
+            yield F.abs(beyond_last_digit - 0.5) < 1e-3
 
 
-def _strictly_typed(value: Column, field: T.StructField) -> Column:
+def _if_rightly_typed(value: Column, field: T.StructField) -> Column:
     if field.dataType == STRING:
-        fits = json_type(value) == "string"
-    elif _is_decimal(field):
-        fits = json_type(value) == "number"
+        accepted = "^STRING"
     else:
-        fits = F.schema_of_variant(value) == "BIGINT"
-    return F.when(fits, value.try_cast(field.dataType))
+        accepted = "^(BIGINT|DECIMAL|DOUBLE)" if _is_decimal(field) else "^BIGINT"
+    return F.when(F.rlike(F.schema_of_variant(value), F.lit(accepted)), value)

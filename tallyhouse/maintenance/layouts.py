@@ -36,11 +36,11 @@ def _busy_viewers(votes: DataFrame, buckets: int) -> list[int | None]:
 
 
 def _bucketed(rows: DataFrame, buckets: int) -> DataFrameWriter:
-    return rows.write.bucketBy(buckets, "viewer_id").sortBy("viewer_id")
+    return rows.write.bucketBy(buckets, "viewer_id")
 
 
 def bucket_votes(copy: CatalogTable, votes: DataFrame, buckets: int) -> None:
-    """Recreate ``copy`` from the votes, bucketed and sorted by viewer.
+    """Recreate ``copy`` from the votes, bucketed by viewer.
 
     The rows of very busy accounts skip the shuffle and lie in the partition ``is_busy=true``, where
     a reader can take them file by file instead of as one oversized bucket.

@@ -1,10 +1,11 @@
 """What a viewer's choice of vote modes says about them: their age group and their segment."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import filled
+from tallyhouse.functions.columns import constant, filled
 from tallyhouse.functions.votes import MODES
 from tallyhouse.schemas import LONG
 from tallyhouse.sources.scratch import Scratch
@@ -28,20 +29,16 @@ def _all_modes() -> Column:
     return sum(F.col(column) for column in MODE_COLUMNS)
 
 
-def _group_fit(group: Row) -> Column:
-    """A viewer's naive Bayes log score for an age group, whose totals are taken without them."""
-    own = F.col("known_age_group_id").eqNullSafe(group.known_age_group_id).cast("long")
-    all_votes = sum(group[column] + 1 for column in MODE_COLUMNS) - own * _all_modes()
-    likelihood = sum(
-        F.col(column) * F.log((group[column] + 1 - own * F.col(column)) / all_votes)
-        for column in MODE_COLUMNS
-    )
-    others = group.members - own
-    fit = F.struct(
-        (F.log(others) + likelihood).alias("score"),
-        F.lit(group.known_age_group_id).cast(LONG).alias("id"),
-    )
-    return F.when(others > 0, fit)
+def _guess_age_groups(groups: pd.DataFrame, voters: pd.DataFrame) -> pd.Series:
+    """Each voter's likeliest group under naive Bayes, the totals being taken without that voter."""
+    ids = groups["known_age_group_id"]
+    own_votes = voters[list(MODE_COLUMNS)].to_numpy()[:, None, :]
+    is_own = voters["group_no"].to_numpy()[:, None] == np.arange(1, len(ids) + 1)
+    others = groups["members"].to_numpy() - is_own
+    votes = groups[list(MODE_COLUMNS)].to_numpy() + 1 - is_own[:, :, None] * own_votes
+    evidence = (own_votes * np.log(votes / votes.sum(axis=2, keepdims=True))).sum(axis=2)
+    score = np.where(others > 0, np.log(others.clip(1)) + evidence, -np.inf)
+    return ids.astype("Int64").take(score.argmax(axis=1)).where(others.any(axis=1))
 
 
 def impute_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,11 +62,19 @@ def impute_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
         voters.where(filled("known_age_group_id"))
         .groupBy("known_age_group_id")
         .agg(F.count("*").alias("members"), *(F.sum(name).alias(name) for name in MODE_COLUMNS))
-        .collect()
+        .toPandas()
+        .sort_values("known_age_group_id")
     )
-    best = F.array_max(F.array(*map(_group_fit, sorted(groups))))["id"] if groups else F.lit(None)
+
+    @F.pandas_udf(LONG)
+    def guess(batch: pd.DataFrame) -> pd.Series:
+        return _guess_age_groups(groups, batch)
+
+    ids = constant(groups["known_age_group_id"].tolist(), "array<bigint>")
+    group_no = F.array_position(ids, F.col("known_age_group_id")).alias("group_no")
+    predicted = F.lit(None).cast(LONG) if groups.empty else guess(F.struct(group_no, *MODE_COLUMNS))
     return voters.select(
-        "viewer_id", "known_age_group_id", best.cast(LONG).alias("predicted_age_group_id")
+        "viewer_id", "known_age_group_id", predicted.alias("predicted_age_group_id")
     )
 
 

@@ -6,22 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.session import shuffle_partitions
 
 BUCKETS_PER_PARTITION = 64
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the size of ``rows``, which starts from the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

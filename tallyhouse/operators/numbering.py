@@ -32,8 +32,9 @@ def number_rows(
     placed = scratch.keep(ranged.withColumn(name, F.monotonically_increasing_id()), name)
 
     range_no = F.shiftright(name, COUNTER_BITS).cast("int")
-    sizes = dict(placed.groupBy(range_no).count().collect())
+    is_one_range = len(placed.inputFiles()) == 1
+    sizes = {} if is_one_range else dict(placed.groupBy(range_no).count().collect())
     offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
-    within_range = F.col(name).bitwiseAND((1 << COUNTER_BITS) - 1)
-    position = constant(list(offsets), "array<bigint>")[range_no] + within_range
+    within = F.col(name).bitwiseAND((1 << COUNTER_BITS) - 1)
+    position = F.zeroifnull(F.get(constant(list(offsets), "array<bigint>"), range_no)) + within
     return placed.withColumn(name, start + step * position)

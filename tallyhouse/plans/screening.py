@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import names_of_true
 from tallyhouse.operators.integrity import key_counts, repeated_keys
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import use_all_cores
 from tallyhouse.plans.dimensions import voting_days
 from tallyhouse.plans.star_schema import DIM_PARTICIPANT, DIM_TIME, VIEWER_KEY_MAP
 from tallyhouse.schemas import MAX_MODE_LENGTH, VOTE_KEY, VOTER_KEY
@@ -77,7 +78,8 @@ def screen(votes: DataFrame, lookups: Lookups) -> DataFrame:
     voter_key = [column for column in VOTER_KEY if column in lookups.voters.columns]
     voters = lookups.voters.withColumn("has_viewer", F.lit(True))
     repeats = lookups.repeats.withColumn("is_repeated", F.lit(True))
-    found = lookup(votes, repeats, VOTE_KEY, "left")
+    found = use_all_cores(votes, together="edition_year")
+    found = lookup(found, repeats, VOTE_KEY, "left", profile=votes)
     found = lookup(found, voters, voter_key, "left", profile=votes)
     found = found.join(lookups.names, "participant_name", "left")
     found = found.join(lookups.dates, "vote_date", "left")

@@ -1,11 +1,14 @@
 """The stored tables of the star and the constraints between them."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.integrity import foreign_key_violations, primary_key_violations
-from tallyhouse.operators.joins import stack
 from tallyhouse.schemas import DATE, INT, LONG, PRICE, STRING, TIMESTAMP, VOTES, record
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.store import Release, Table
 
 # These two dimensions keep their natural keys, so each is also its own key map.
@@ -49,21 +52,22 @@ class IntegrityError(RuntimeError):
     """A star breaks one of its own keys and must not be published."""
 
 
-def constraint_violations(star: Release, facts: DataFrame) -> DataFrame:
-    """One row per broken primary or foreign key, with the number of rows that break it."""
-    checks = {"fact_vote primary key": primary_key_violations(facts, FACT_KEY)}
+def broken_constraints(star: Release, facts: DataFrame) -> dict[str, int]:
+    """Each primary or foreign key that is broken, with the number of rows that break it."""
+    checks = {"fact_vote primary key": partial(primary_key_violations, facts, FACT_KEY)}
     for key, table in DIMENSIONS.items():
-        dimension = star.read(table)
-        checks[f"{table.name} primary key"] = primary_key_violations(dimension, [key])
-        checks[f"fact_vote foreign key {key}"] = foreign_key_violations(facts, dimension, [key])
-    found = stack(
-        keys.select(F.lit(name).alias("constraint"), "row_count") for name, keys in checks.items()
-    )
-    return found.groupBy("constraint").agg(F.sum("row_count").alias("row_count"))
+        parent = star.read(table)
+        checks[f"{table.name} primary key"] = partial(primary_key_violations, parent, [key])
+        checks[f"fact_vote foreign key {key}"] = partial(foreign_key_violations, facts, parent, [key])
+    counts = side_by_side(facts.sparkSession, *(partial(_offenders, c) for c in checks.values()))
+    return {name: count for name, count in zip(checks, counts) if count}
+
+
+def _offenders(violations: Callable[[], DataFrame]) -> int | None:
+    return violations().agg(F.sum("row_count")).collect()[0][0]
 
 
 def require_integrity(star: Release, facts: DataFrame) -> None:
     """Raise unless the dimensions of ``star`` and the given ``facts`` keep every key."""
-    broken = dict(constraint_violations(star, facts).collect())
-    if broken:
+    if broken := broken_constraints(star, facts):
         raise IntegrityError(f"Rows that break a constraint: {broken}")

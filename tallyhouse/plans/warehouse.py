@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.documents.export import read_documents, write_documents
-from tallyhouse.documents.selectors import DEFAULT_SELECTOR, matches
+from tallyhouse.documents.export import read_document_lines, read_documents, write_documents
+from tallyhouse.documents.selectors import DEFAULT_FIELDS, DEFAULT_SELECTOR, select_documents
 from tallyhouse.documents.views import DEFAULT_VIEW_KEY, YEAR_VIEW, read_year_view, year_view_rows
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans.rebuild import write_star
@@ -49,7 +49,8 @@ def _write_view(draft: Draft) -> None:
 
 
 def _write_selector_matches(draft: Draft) -> None:
-    draft.replace(SELECTOR_MATCHES, read_documents(draft).where(matches(DEFAULT_SELECTOR)))
+    found = select_documents(read_document_lines(draft), DEFAULT_SELECTOR, DEFAULT_FIELDS)
+    draft.replace(SELECTOR_MATCHES, found)
 
 
 def control_totals(release: Release) -> DataFrame:
@@ -58,7 +59,7 @@ def control_totals(release: Release) -> DataFrame:
     figures = {
         "star": release.read(FACT_VOTE).agg(F.count("*")),
         "reports": release.read(AGE_AND_COUNTY_REPORT).agg(reported),
-        "export": read_documents(release).agg(F.count("*")),
+        "export": read_document_lines(release).agg(F.count("*")),
         "view": read_year_view(release, DEFAULT_VIEW_KEY).agg(F.count("*")),
         "selector": release.read(SELECTOR_MATCHES).agg(F.count("*")),
     }

@@ -74,6 +74,12 @@ class NewFolder(Location):
     def remove(self) -> None:
         self._file_system.delete(self._handle, True)
 
+    def move_to(self, place: Location) -> None:
+        """Give the finished folder its final name, where nothing may exist yet."""
+        self._file_system.mkdirs(place._handle.getParent())
+        if place.exists() or not self._file_system.rename(self._handle, place._handle):
+            raise FileExistsError(place.path)
+
     def create_until_exit(self) -> None:
         """Create the folder and have it removed when the Spark application ends."""
         self._file_system.mkdirs(self._handle)

@@ -28,19 +28,17 @@ VIEW_TOTALS = Table(
 )
 
 
+def _add_to_view(draft: Draft, saved: DataFrame) -> None:
+    draft.append(YEAR_VIEW, year_view_rows(with_fields(saved, *VIEW_INPUTS)))
+
+
 def start_view_refresh(store: Store, inbox: Inbox) -> StreamingQuery:
     """Append the rows of newly saved documents to the stored year view."""
-    docs = with_fields(inbox.read(store.spark, VOTE_DOCS), *VIEW_INPUTS)
-    return follow(
-        inbox,
-        year_view_rows(docs),
-        store,
-        YEAR_VIEW.name,
-        lambda draft, batch: draft.append(YEAR_VIEW, batch),
-    )
+    return follow(inbox, inbox.read(store.spark, VOTE_DOCS), store, YEAR_VIEW.name, _add_to_view)
 
 
-def _add_to_view_totals(draft: Draft, docs: DataFrame) -> None:
+def _add_to_view_totals(draft: Draft, saved: DataFrame) -> None:
+    docs = of_known_edition(with_fields(saved, "edition_year", "participant_name", "vote"))
     subtotals = docs.groupBy("edition_year", "participant_name").agg(
         F.count("*").alias("doc_count"),
         F.count("vote").alias("total_votes"),
@@ -54,9 +52,8 @@ def _add_to_view_totals(draft: Draft, docs: DataFrame) -> None:
 
 def start_view_totals(store: Store, inbox: Inbox) -> StreamingQuery:
     """Fold newly saved documents into the stored statistics per edition and act."""
-    fields = ("edition_year", "participant_name", "vote")
-    docs = of_known_edition(with_fields(inbox.read(store.spark, VOTE_DOCS), *fields))
-    return follow(inbox, docs.select(*fields), store, VIEW_TOTALS.name, _add_to_view_totals)
+    saved = inbox.read(store.spark, VOTE_DOCS)
+    return follow(inbox, saved, store, VIEW_TOTALS.name, _add_to_view_totals)
 
 
 def refresh_view(spark: SparkSession, source_dir: str, *, target: str | None = None) -> DataFrame:

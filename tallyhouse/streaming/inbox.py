@@ -10,13 +10,15 @@ partitions it touches.
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.deliveries import split_by_arrival, split_by_hash
-from tallyhouse.sources.files import Location
+from tallyhouse.sources.files import Location, NewFolder
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.sources.tables import Sources
 
@@ -77,13 +79,24 @@ def backfill(
 ) -> None:
     """Feed archived rows through a stream: deliver, run until caught up, stop, and start again.
 
-    A delivery that an earlier attempt completed is not made twice.
+    Deliveries are prepared outside the inbox and moved in whole. One that an earlier attempt made
+    is not made twice.
     """
-    for number, rows in enumerate(deliveries, start=1):
-        delivery = folder / f"delivery-{number}"
-        if not (delivery / "_SUCCESS").exists():
-            rows.write.parquet(delivery.path)
-        start(Inbox(folder.path)).awaitTermination()
+    inbox = folder / "inbox"
+
+    def prepare(name: str, rows: DataFrame) -> NewFolder | None:
+        if (inbox / name).exists():
+            return None
+        parcel = NewFolder(folder, "prepared-")
+        rows.write.parquet(parcel.path)
+        return parcel
+
+    named = {f"delivery-{number}": rows for number, rows in enumerate(deliveries, start=1)}
+    parcels = side_by_side(folder.spark, *(partial(prepare, *entry) for entry in named.items()))
+    for name, parcel in zip(named, parcels):
+        if parcel:
+            parcel.move_to(inbox / name)
+        start(Inbox(inbox.path)).awaitTermination()
 
 
 def backfill_votes(

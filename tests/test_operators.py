@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import fits_broadcast, lookup, sum_through
+from tallyhouse.operators.joins import lookup, sum_through
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.operators.timelines import merge_spans, unbroken_periods
 from tests import brute_force
 from tests.compare import in_order, plan_of, rows

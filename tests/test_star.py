@@ -19,7 +19,7 @@ from tallyhouse.plans.star_schema import (
     REJECTED_VOTES,
     VIEWER_KEY_MAP,
     IntegrityError,
-    constraint_violations,
+    broken_constraints,
 )
 from tallyhouse.schemas import VOTE_KEY, VOTES
 from tests.compare import in_order, plan_of, rows
@@ -133,7 +133,7 @@ def test_broken_keys_are_found(star):
     facts = star.read(FACT_VOTE)
     first_edition = facts.where("edition_year = 2013")
     broken = facts.union(first_edition).replace(5, 99, "viewer_sk")
-    assert dict(constraint_violations(star, broken).collect()) == {
+    assert broken_constraints(star, broken) == {
         "fact_vote primary key": 6,
         "fact_vote foreign key viewer_sk": 4,
     }
