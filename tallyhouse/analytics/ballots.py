@@ -7,13 +7,13 @@ from tallyhouse.functions.columns import filled
 from tallyhouse.sources.tables import Sources
 
 
-def numbered_acts(sources: Sources, number: str = "act", name: str = "participant_name") -> DataFrame:
-    """The distinct listed names, numbered from 0 in code point order.
+def numbered_acts(sources: Sources) -> DataFrame:
+    """The distinct listed names, numbered as ``act`` from 0 in code point order.
 
     Shuffling the number instead of the name makes rows several times smaller.
     """
     names = sources.read("participants").agg(F.collect_set("participant_name").alias("names"))
-    return names.select(F.posexplode(F.sort_array("names")).alias(number, name))
+    return names.select(F.posexplode(F.sort_array("names")).alias("act", "participant_name"))
 
 
 def ballots(sources: Sources, votes: DataFrame, level: Column) -> DataFrame:

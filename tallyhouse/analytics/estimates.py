@@ -10,6 +10,7 @@ from tallyhouse.analytics.turnout import attendance
 from tallyhouse.functions.columns import filled
 from tallyhouse.functions.tariff import TARIFF, Tariff, vote_cost
 from tallyhouse.operators.integrity import key_counts
+from tallyhouse.operators.joins import stack
 from tallyhouse.schemas import BINARY, LONG, STRING, VOTES, record
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import Scratch
@@ -23,17 +24,18 @@ REACH_PRECISION = 14
 
 
 def _in_lanes(rows: DataFrame) -> DataFrame:
-    """Add a ``lane``. Summaries are merged per lane first, so no task gets one from every mapper."""
+    """Add a ``lane``. Merging per lane first spares any one task a summary from every mapper."""
     lanes = math.isqrt(shuffle_partitions(rows.sparkSession))
     return rows.withColumn("lane", F.spark_partition_id() % lanes)
 
 
 def reach_from_sketches(sketches: DataFrame) -> DataFrame:
     """Distinct voters per mode and edition, per edition and overall, without the votes."""
-    level = F.lit(["mode", "edition", None, "all"])[F.grouping_id().cast("int")]
-    voters = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    totals = sketches.rollup("edition_year", "vote_mode").agg(
-        level.alias("level"), voters.alias("voters")
+    levels = {"mode": ["edition_year", "vote_mode"], "edition": ["edition_year"], "all": []}
+    voters = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("voters")
+    totals = stack(
+        sketches.groupBy(*key).agg(F.lit(level).alias("level"), voters)
+        for level, key in levels.items()
     )
     return totals.select("level", "edition_year", "vote_mode", "voters")
 
@@ -63,14 +65,14 @@ def approx_spend_quantiles(
 ) -> DataFrame:
     """Estimate the median and the upper tail of what a paying viewer spends in each edition.
 
-    Each figure is a real viewer's spend, within 0.01% of the wanted rank.
+    Each figure is a real viewer's spend, within 0.05% of the wanted rank.
     """
     cost = vote_cost(tariff)
     paid = Sources(spark, source_dir).read("votes").where(filled("viewer_id") & (cost > 0))
     spends = paid.groupBy("edition_year", "viewer_id").agg(F.sum(cost).alias("spend"))
     editions = spends.groupBy("edition_year").agg(
         F.count("*").alias("payers"),
-        F.percentile_approx("spend", [p / 100 for p in percents], 10_000).alias("spends"),
+        F.percentile_approx("spend", [p / 100 for p in percents], 2000).alias("spends"),
     )
     quantiles = F.explode(F.map_from_arrays(F.lit(list(percents)), "spends"))
     return editions.select("*", quantiles.alias("percent", "spend")).select(

@@ -11,17 +11,19 @@ from tallyhouse.sources.tables import Sources
 def shared_voters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the fans that each two acts of an edition have in common, with their Jaccard index."""
     sources = Sources(spark, source_dir)
+    acts = numbered_acts(sources)
     pairs = pair_totals(ballots(sources, sources.read("votes"), F.lit(1)), "edition_year")
 
     def fans_of(act: str) -> Column:
         """An act overlaps most with itself, and that overlap is its whole fan base."""
         return F.max("together").over(Window.partitionBy("edition_year", act))
 
-    either = fans_of("item") + fans_of("other") - F.col("together")
+    both = F.col("together")
+    either = fans_of("item") + fans_of("other") - both
     return (
-        pairs.withColumn("jaccard", F.col("together") / either)
+        pairs.withColumn("jaccard", both / either)
         .where(F.col("item") < F.col("other"))
-        .join(numbered_acts(sources, "item", "name_a"), "item")
-        .join(numbered_acts(sources, "other", "name_b"), "other")
-        .select("edition_year", "name_a", "name_b", F.col("together").alias("shared_fans"), "jaccard")
+        .join(acts.toDF("item", "name_a"), "item")
+        .join(acts.toDF("other", "name_b"), "other")
+        .select("edition_year", "name_a", "name_b", both.alias("shared_fans"), "jaccard")
     )

@@ -35,7 +35,9 @@ def audience_income_by_mode(
     )
 
 
-def viewer_statements(spark: SparkSession, source_dir: str, *, tariff: Tariff = TARIFF) -> DataFrame:
+def viewer_statements(
+    spark: SparkSession, source_dir: str, *, tariff: Tariff = TARIFF
+) -> DataFrame:
     """Produce each listed viewer's bill per listed edition, with their running total."""
     sources = Sources(spark, source_dir)
     votes = sources.listed(sources.read("votes"), "edition_year")

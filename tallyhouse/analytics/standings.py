@@ -82,7 +82,7 @@ def _support_by_county(sources: Sources, *by: str) -> DataFrame:
 
 
 def county_favourites(spark: SparkSession, source_dir: str, *, places: int = 3) -> DataFrame:
-    """Name the acts with the most votes in each county and edition, with their share of its votes."""
+    """Name the acts with the most votes in each county and edition, with their shares."""
     support = _support_by_county(Sources(spark, source_dir), "edition_year", "participant_name")
     county = Window.partitionBy("edition_year", "county_id")
     place = F.row_number().over(county.orderBy(F.desc("total_votes"), "participant_name"))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.documents.fields import DOCUMENT, JSON_NAMES, json_name
+from tallyhouse.operators.sizing import spread_if_small
 from tallyhouse.plans.facts import denormalize
 from tallyhouse.plans.rebuild import publish_star
-from tallyhouse.plans.star_schema import FACT_KEY
+from tallyhouse.plans.star_schema import FACT_KEY, FACT_VOTE
 from tallyhouse.schemas import STRING, record
 from tallyhouse.sources.store import Draft, Release, Store, Table
 
@@ -25,18 +26,21 @@ VOTE_DOCUMENTS = Table(
 )
 
 
-def write_documents(draft: Draft) -> None:
-    """Replace the exported collection by the star in ``draft``, as JSON Lines with every field.
-
-    A document's id is made of its three keys, so exporting the same star gives the same ids.
-    """
-    documents = denormalize(draft).withColumns(
+def as_documents(star: Release, facts: DataFrame) -> DataFrame:
+    """One flat row per fact. Its ``doc_id`` is made of its three keys, and so is repeatable."""
+    documents = denormalize(star, spread_if_small(facts)).withColumns(
         {
             "doc_id": F.concat_ws("-", *FACT_KEY),
             "viewer_age_group": F.col("age_group"),
             "vote_date": F.col("vote_date").cast(STRING),
         }
     )
+    return documents.select("doc_id", *DOCUMENT.names)
+
+
+def write_documents(draft: Draft) -> None:
+    """Replace the exported collection by the star in ``draft``, as JSON Lines with every field."""
+    documents = as_documents(draft, draft.read(FACT_VOTE))
     draft.replace(VOTE_DOCUMENTS, documents.withColumnsRenamed(JSON_NAMES))
 
 

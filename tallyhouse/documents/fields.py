@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_fields import first_reading, typed_object
-from tallyhouse.operators.sizing import use_all_cores
+from tallyhouse.operators.sizing import spread_if_small
 from tallyhouse.schemas import INT, LONG, PRICE, STRING, record
 
 # A document's fields in the order they are written, under the column names this library uses.
@@ -41,7 +41,7 @@ def with_fields(docs: DataFrame, *columns: str) -> DataFrame:
     fields = record(**{json_name(column): DOCUMENT[column].dataType for column in columns})
     body = F.col("body")
     parsed = (
-        use_all_cores(docs)
+        spread_if_small(docs)
         .withColumn("_reading", first_reading(body, fields))
         .withColumn("_fields", typed_object(body, F.col("_reading"), fields))
         # Exploding a one-element array stops later filters from each getting a copy of the parse.

@@ -12,8 +12,8 @@ from tallyhouse.plans.star_schema import (
     DIM_VIEWER,
     FACT_KEY,
     FACT_VOTE,
+    KEY_MAPS,
     REJECTED_VOTES,
-    VIEWER_KEY_MAP,
 )
 from tallyhouse.schemas import DATE, LONG, VOTE_DOCS, record
 from tallyhouse.session import side_by_side
@@ -60,14 +60,15 @@ def _restore_days_and_facts(draft: Draft, docs: DataFrame) -> None:
 def restore_star(draft: Draft, raw_docs: DataFrame) -> None:
     """Replace the star in ``draft`` by the one that the documents describe, under their own keys.
 
-    Documents name no accounts, so the viewer key map is left empty.
+    Documents name no accounts, so the key maps are left empty: the restored star serves reports
+    and exports, but takes no further votes.
     """
     spark = raw_docs.sparkSession
     has_keys = filled(*FACT_KEY)
     parsed = with_fields(raw_docs, *DOCUMENT.names).withColumn(
         "body", F.when(~has_keys, F.col("body"))
     )
-    draft.clear(VIEWER_KEY_MAP, REJECTED_VOTES)
+    draft.clear(*KEY_MAPS, REJECTED_VOTES)
     with Scratch(spark) as scratch:
         parsed = scratch.keep(parsed, "parsed")
         docs = parsed.where(has_keys).withColumnRenamed("viewer_age_group", "age_group")

@@ -42,13 +42,14 @@ from tallyhouse.maintenance.viewer_changes import (
     viewer_history,
     votes_by_county_at_vote_time,
 )
+from tallyhouse.models.age_groups import impute_age_group
 from tallyhouse.models.forecast import forecast_daily_votes
-from tallyhouse.models.habits import impute_age_group, voter_segments
 from tallyhouse.models.raking import rake_voter_weights
 from tallyhouse.models.returning import predict_returning_voters
 from tallyhouse.models.rings import voting_rings
 from tallyhouse.models.runoff import instant_runoff
 from tallyhouse.models.scores import predict_vote_scores
+from tallyhouse.models.segments import voter_segments
 from tallyhouse.models.strength import participant_strength
 from tallyhouse.models.suspicion import flag_suspicious_voters
 from tallyhouse.plans.dimensions import load_dim_participant, load_dim_time, load_dim_viewer
@@ -66,7 +67,12 @@ from tallyhouse.quality.checks import (
     tariff_gaps,
 )
 from tallyhouse.quality.names import match_names_collated, suggest_participant_names
-from tallyhouse.quality.repair import dedupe_votes, quarantine_votes
+from tallyhouse.quality.repair import (
+    dedupe_votes,
+    quarantine_summary,
+    quarantine_votes,
+    rebuild_star_repaired,
+)
 from tallyhouse.streaming.bursts import stream_vote_bursts
 from tallyhouse.streaming.documents import refresh_view, stream_view_totals
 from tallyhouse.streaming.ingest import stream_vote_ingest
@@ -108,6 +114,8 @@ __all__ = [
     "dedupe_votes",
     "match_names_collated",
     "suggest_participant_names",
+    "quarantine_summary",
+    "rebuild_star_repaired",
     "evolve_staging_table",
     "price_votes",
     "layout_by_edition",

@@ -1,18 +1,22 @@
-"""Copies of the source tables arranged for the way they are read. They take the place of indexes."""
+"""Copies of the source tables arranged for the way they are read, in place of indexes."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import among
 from tallyhouse.operators.integrity import key_counts
+from tallyhouse.operators.sizing import estimated_bytes
 from tallyhouse.schemas import VOTES
-from tallyhouse.session import shuffle_partitions, side_by_side
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.catalog import CatalogTable, unique_name
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.sources.tables import Sources
 
 VOTES_BY_EDITION = Table("votes_by_edition", VOTES, partition_by="edition_year")
 
+BUCKET_BYTES = 256 * 2**20
+FEWEST_BUCKETS, MOST_BUCKETS = 8, 100_000
+
 
 def layout_by_edition(
     spark: SparkSession, source_dir: str, *, target: str | None = None
@@ -28,6 +32,10 @@ def layout_by_edition(
     return Store(spark, target).replace(VOTES_BY_EDITION, ranged.sortWithinPartitions(*order[:-1]))
 
 
+def _bucket_count(votes: DataFrame) -> int:
+    return min(max(estimated_bytes(votes) // BUCKET_BYTES, FEWEST_BUCKETS), MOST_BUCKETS)
+
+
 def _busy_viewers(votes: DataFrame, buckets: int) -> list[int | None]:
     """The ids that alone would fill half a bucket: fewer than twice the number of buckets."""
     limit = votes.count() / (2 * buckets)
@@ -91,7 +99,7 @@ def layout_by_viewer(
     """
     sources = Sources(spark, source_dir)
     prefix = prefix or unique_name("by_viewer")
-    buckets = buckets or shuffle_partitions(spark)
+    buckets = buckets or _bucket_count(sources.read("votes"))
     votes = CatalogTable(spark, f"{prefix}_votes", target)
     viewers = CatalogTable(spark, f"{prefix}_viewers", target)
     side_by_side(

@@ -50,14 +50,16 @@ FROM turns QUALIFY NOT is_deleted
 """
 
 VOTES_BY_COUNTY_AT_VOTE_TIME = """
-WITH placed AS (
+WITH edits AS (
+    SELECT * FROM viewer_changes
+    QUALIFY row_number() OVER (PARTITION BY viewer_id, changed_at ORDER BY change_id DESC) = 1
+), placed AS (
     SELECT v.edition_year, v.vote, c.change_id, c.is_deleted, w.viewer_id AS listed_id,
            if(c.change_id IS NULL, w.county_id, c.county_id) AS county_id
-    FROM (SELECT *, row_number() OVER () AS row_id FROM votes WHERE vote_date IS NOT NULL) v
+    FROM votes v
     LEFT JOIN viewers w ON w.viewer_id = v.viewer_id
-    LEFT JOIN viewer_changes c
-        ON c.viewer_id = v.viewer_id AND c.changed_at <= v.vote_date::TIMESTAMP
-    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY changed_at DESC, change_id DESC) = 1
+    ASOF LEFT JOIN edits c ON c.viewer_id = v.viewer_id AND c.changed_at <= v.vote_date::TIMESTAMP
+    WHERE v.vote_date IS NOT NULL
 )
 SELECT edition_year, county_id, count(vote) AS total_votes,
        count(vote) FILTER (change_id IS NOT NULL) AS changed_votes

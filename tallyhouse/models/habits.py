@@ -1,134 +1,15 @@
-"""What a viewer's choice of vote modes says about them: their age group and their segment."""
+"""A viewer's choice of vote modes, which the age and segment models both learn from."""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import constant, filled
+from tallyhouse.functions.columns import filled
 from tallyhouse.functions.votes import MODES
-from tallyhouse.schemas import LONG
-from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.tables import Sources
 
 MODE_COLUMNS = tuple(mode.lower() for mode in MODES)
 
-# Shares are binned in steps of 1/40 for fitting, which leaves at most about 35,000 cells.
-SHARE_STEPS = 40
-RESTARTS = 10
-MAX_MOVES = 100
-
 
 def mode_counts(votes: DataFrame) -> DataFrame:
     """Each viewer's number of votes in each of the four known modes."""
     counts = (F.count_if(F.col("vote_mode") == mode).alias(mode.lower()) for mode in MODES)
     return votes.where(filled("viewer_id")).groupBy("viewer_id").agg(*counts)
-
-
-def _all_modes() -> Column:
-    return sum(F.col(column) for column in MODE_COLUMNS)
-
-
-def _guess_age_groups(groups: pd.DataFrame, voters: pd.DataFrame) -> pd.Series:
-    """Each voter's likeliest group under naive Bayes, the totals being taken without that voter."""
-    ids = groups["known_age_group_id"]
-    own_votes = voters[list(MODE_COLUMNS)].to_numpy()[:, None, :]
-    is_own = voters["group_no"].to_numpy()[:, None] == np.arange(1, len(ids) + 1)
-    others = groups["members"].to_numpy() - is_own
-    votes = groups[list(MODE_COLUMNS)].to_numpy() + 1 - is_own[:, :, None] * own_votes
-    evidence = (own_votes * np.log(votes / votes.sum(axis=2, keepdims=True))).sum(axis=2)
-    score = np.where(others > 0, np.log(others.clip(1)) + evidence, -np.inf)
-    return ids.astype("Int64").take(score.argmax(axis=1)).where(others.any(axis=1))
-
-
-def impute_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Infer every voter's age group from the modes they vote in, beside the registered one.
-
-    The model is a table of mode totals per age group. A viewer's own votes are subtracted from it
-    before they are scored, so no prediction has seen the answer.
-    """
-    sources = Sources(spark, source_dir)
-    listed = sources.read("age_groups").select(
-        "age_group_id", F.col("age_group_id").alias("known_age_group_id")
-    )
-    voters = (
-        mode_counts(sources.read("votes"))
-        .join(sources.read("viewers"), "viewer_id")
-        .join(listed, "age_group_id", "left")
-        .select("viewer_id", "known_age_group_id", *MODE_COLUMNS)
-    )
-    voters = Scratch(spark).keep(voters, "voters")
-    groups = (
-        voters.where(filled("known_age_group_id"))
-        .groupBy("known_age_group_id")
-        .agg(F.count("*").alias("members"), *(F.sum(name).alias(name) for name in MODE_COLUMNS))
-        .toPandas()
-        .sort_values("known_age_group_id")
-    )
-
-    @F.pandas_udf(LONG)
-    def guess(batch: pd.DataFrame) -> pd.Series:
-        return _guess_age_groups(groups, batch)
-
-    ids = constant(groups["known_age_group_id"].tolist(), "array<bigint>")
-    group_no = F.array_position(ids, F.col("known_age_group_id")).alias("group_no")
-    predicted = F.lit(None).cast(LONG) if groups.empty else guess(F.struct(group_no, *MODE_COLUMNS))
-    return voters.select(
-        "viewer_id", "known_age_group_id", predicted.alias("predicted_age_group_id")
-    )
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    lengths = (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1)
-    return (lengths - 2 * points @ centres.T).clip(0)
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, count: int, seed: int
-) -> tuple[float, np.ndarray]:
-    """The cost and the centres of one weighted k-means run from a k-means++ start."""
-    random = np.random.default_rng(seed)
-    chosen, odds = [], weights
-    while len(chosen) < min(count, len(points)) and odds.any():
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _squared_distances(points, points[chosen]).min(axis=1)
-    centres = points[chosen]
-    for _ in range(MAX_MOVES):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        members = weights * (nearest == np.unique(nearest)[:, None])
-        moved = members @ points / members.sum(axis=1, keepdims=True)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return float(weights @ _squared_distances(points, centres).min(axis=1)), centres
-
-
-def _segment_centres(voters: DataFrame, shares: list[str], count: int) -> list[list[float]]:
-    """K-means centres, fitted to a histogram of the shares whose size the grid bounds."""
-    cell = F.array(*(F.floor(F.col(share) * SHARE_STEPS) for share in shares))
-    histogram = voters.groupBy(cell).agg(F.count("*"), *map(F.avg, shares)).collect()
-    if not histogram:
-        return [[0.0] * len(shares)]
-    cells = np.array([row[1:] for row in sorted(histogram)])
-    runs = (_k_means(cells[:, 1:], cells[:, 0], count, seed) for seed in range(RESTARTS))
-    _, centres = min(runs, key=lambda run: run[0])
-    return sorted(centres.tolist(), reverse=True)
-
-
-def voter_segments(spark: SparkSession, source_dir: str, *, segments: int = 5) -> DataFrame:
-    """Cluster the voters by the shares of their votes that go through each mode.
-
-    One pass over the voters bins their shares, k-means runs on the bins, and a second pass gives
-    each voter the nearest centre. Segments are numbered by falling Facebook share.
-    """
-    counts = mode_counts(Sources(spark, source_dir).read("votes")).where(_all_modes() > 0)
-    shares = {f"{column}_share": F.col(column) / _all_modes() for column in MODE_COLUMNS}
-    voters = Scratch(spark).keep(counts, "voters").withColumns(shares).drop(*MODE_COLUMNS)
-    choices = (
-        F.struct(
-            sum((F.col(share) - at) ** 2 for share, at in zip(shares, centre)).alias("distance"),
-            F.lit(number).alias("segment"),
-        )
-        for number, centre in enumerate(_segment_centres(voters, list(shares), segments), start=1)
-    )
-    return voters.withColumn("segment", F.array_min(F.array(*choices))["segment"])

@@ -9,8 +9,8 @@ links to hold them together. So the search narrows in three exact steps:
    all turn out linked to that one is wholly inside a ring and is dropped. This settles a bot farm
    of any size in linear time.
 3. In what remains, two accounts and two shared occasions form a cycle. Each cycle is found from its
-   busiest corner alone (Chiba and Nishizeki, 1985), so neither a crowded occasion nor a busy account
-   is ever expanded into pairs.
+   busiest corner alone (Chiba and Nishizeki, 1985), so neither a crowded occasion nor a busy
+   account is ever expanded into pairs.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -24,6 +24,8 @@ from tallyhouse.sources.tables import Sources
 # The giver of a ballot's first preference, which no act hands on.
 VOTER = -1
 
+PLACES = pa.schema({"edition_year": "int64", "act": "int32", "place": "int32", "ballots": "int64"})
+
 Orders = Mapping[int, Sequence[int]]
 Transfers = Mapping[int, Mapping[int, int]]
 
@@ -90,6 +92,20 @@ def _first_guess(cast: DataFrame) -> dict[int, list[int]]:
     return dict(orders)
 
 
+def _eliminations(cast: DataFrame) -> Iterator[dict[str, int]]:
+    """Each act's place and last ballots, edition by edition as their orders are confirmed."""
+    guesses = _first_guess(cast)
+    while guesses:
+        for year, transfers in _count_transfers(cast, guesses).items():
+            guess = guesses.pop(year)
+            left = _replay(guess, transfers)
+            if list(left) != guess:
+                guesses[year] = list(left)
+                continue
+            for place, act in enumerate(reversed(guess), start=1):
+                yield {"edition_year": year, "act": act, "place": place, "ballots": left[act]}
+
+
 def instant_runoff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recount each edition as an elimination contest with one transferable ballot per viewer.
 
@@ -99,19 +115,10 @@ def instant_runoff(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     sources = Sources(spark, source_dir)
     scored = ballots(sources, sources.read("votes").where(has_valid_score()), F.col("vote"))
-    results = []
     with Scratch(spark) as scratch:
-        cast = scratch.keep(scored.drop("viewer_id"), "ballots")
-        guesses = _first_guess(cast)
-        while guesses:
-            for year, transfers in _count_transfers(cast, guesses).items():
-                guess = guesses.pop(year)
-                left = _replay(guess, transfers)
-                if list(left) == guess:
-                    ranked = enumerate(reversed(guess), start=1)
-                    results += [(year, act, place, left[act]) for place, act in ranked]
-                else:
-                    guesses[year] = list(left)
-    places = spark.createDataFrame(results, "edition_year bigint, act int, place int, ballots bigint")
-    named = places.join(numbered_acts(sources), "act")
-    return named.select("edition_year", "participant_name", "place", "ballots")
+        places = list(_eliminations(scratch.keep(scored.drop("viewer_id"), "ballots")))
+    return (
+        spark.createDataFrame(pa.Table.from_pylist(places, PLACES))
+        .join(numbered_acts(sources), "act")
+        .select("edition_year", "participant_name", "place", "ballots")
+    )

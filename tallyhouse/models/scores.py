@@ -4,8 +4,8 @@ A score is the overall mean, plus a bias of the act and of the viewer, plus the
 traits and the viewer's tastes. These are fitted by alternating least squares.
 
 The acts' side of the model is small and travels with each pass. A task solves its own viewers'
-tastes and emits only sums per act, so a pass shuffles no scores, and a popular act, which would fill
-one block of a general-purpose factorisation, costs nothing extra.
+tastes and emits only sums per act, so a pass shuffles no scores, and a popular act, which would
+fill one block of a general-purpose factorisation, costs nothing extra.
 """
 
 from __future__ import annotations

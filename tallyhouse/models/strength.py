@@ -16,7 +16,7 @@ MAX_NEWTON_STEPS = 200
 
 
 def bradley_terry(wins: np.ndarray) -> np.ndarray:
-    """The maximum-likelihood strengths, summing to 1, where ``wins[a, b]`` counts a's wins over b."""
+    """The maximum-likelihood strengths, summing to 1. ``wins[a, b]`` is a's wins over b."""
     games = wins + wins.T
     log_strength = np.zeros(len(wins))
     # Only ratios are determined, so the act with the most games is held still.

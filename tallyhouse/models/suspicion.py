@@ -68,9 +68,8 @@ def flag_suspicious_voters(
     accounts = Scratch(spark).keep(_activity(sources.read("votes")), "accounts")
     signals = _signals(accounts)
     columns = {name: F.col(f"{name}_signal") for name in signals}
-    scored = accounts.select(
-        "viewer_id", "vote_rows", *(value.alias(f"{name}_signal") for name, value in signals.items())
-    )
+    named = (value.alias(f"{name}_signal") for name, value in signals.items())
+    scored = accounts.select("viewer_id", "vote_rows", *named)
     registered = sources.read("viewers").select("viewer_id", F.lit(True).alias("is_registered"))
     everyone = registered.join(scored, "viewer_id", "full").fillna(0).fillna(False)
     return everyone.withColumns(

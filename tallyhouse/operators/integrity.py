@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import filled
+from tallyhouse.operators.joins import stack
 
 
 def key_counts(rows: DataFrame, key: Sequence[str], name: str = "row_count") -> DataFrame:
@@ -16,6 +17,13 @@ def key_counts(rows: DataFrame, key: Sequence[str], name: str = "row_count") ->
     return rows.groupBy(*key).agg(F.count("*").alias(name))
 
 
+def count_each(key: Sequence[str], **frames: DataFrame) -> DataFrame:
+    """Each key found in any of the frames, with a column per frame that counts its rows there."""
+    tagged = stack(rows.select(*key, F.lit(name).alias("_frame")) for name, rows in frames.items())
+    counts = (F.count_if(F.col("_frame") == name).alias(name) for name in frames)
+    return tagged.groupBy(*key).agg(*counts)
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The null-free keys that are on more than one row."""
     return key_counts(rows.where(filled(*key)), key).where(F.col("row_count") > 1).select(*key)

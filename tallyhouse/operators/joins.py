@@ -35,8 +35,9 @@ def lookup(
     partitions = shuffle_partitions(rows.sparkSession)
     typed_key = [F.col(name).cast(table.schema[name].dataType) for name in on]
     bucket = F.pmod(F.xxhash64(*typed_key), F.lit(partitions * BUCKETS_PER_PARTITION))
-    loads = (rows if profile is None else profile).groupBy(bucket.alias("_bucket")).count()
-    fair_share = loads.agg(F.sum("count") / partitions).scalar()
+    profile = rows if profile is None else profile
+    loads = profile.groupBy(bucket.alias("_bucket")).count()
+    fair_share = profile.agg(F.count("*") / partitions).scalar()
     # Fewer than `partitions` buckets can exceed a fair share, which bounds this broadcast.
     crowded = F.broadcast(
         loads.select("_bucket", F.ceil(F.col("count") / fair_share).alias("_ways")).where(

@@ -8,6 +8,7 @@ SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 # Below this much input per task, a shuffle costs more than another core saves.
 WORTHWHILE_TASK_BYTES = 2**17
+MOST_TASKS = 16
 RUN_BITS = 12
 
 
@@ -22,8 +23,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
-def use_all_cores(rows: DataFrame, together: str | None = None) -> DataFrame:
-    """Deal out a scan too small to give every core a split, ahead of costly work on each row.
+def spread_if_small(rows: DataFrame, together: str | None = None) -> DataFrame:
+    """Deal a scan of a few megabytes out to more tasks, ahead of costly work on each row.
 
     Anything larger is returned as it is. To keep the files of a partitioned write few, a split's
     rows stay together by the integer column ``together``, or else in runs of neighbours.
@@ -32,8 +33,8 @@ def use_all_cores(rows: DataFrame, together: str | None = None) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    tasks = min(cores, size // WORTHWHILE_TASK_BYTES)
-    if tasks < 2 or size >= cores * SMALLEST_SPLIT_BYTES:
+    tasks = min(cores, MOST_TASKS, size // WORTHWHILE_TASK_BYTES)
+    if tasks < 2 or size >= tasks * SMALLEST_SPLIT_BYTES:
         return rows
     run = F.shiftright(F.monotonically_increasing_id(), RUN_BITS)
     lot = F.pmod(F.zeroifnull(together) if together else run, tasks)

@@ -4,12 +4,21 @@ Each ``add_*`` step appends what its dimension lacks, under new keys in natural-
 load is the same step on a cleared table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.votes import category_label
 from tallyhouse.plans.key_maps import issue_keys, voters_in, without_keys
-from tallyhouse.plans.star_schema import DIM_PARTICIPANT, DIM_TIME, DIM_VIEWER, VIEWER_KEY_MAP
+from tallyhouse.plans.star_schema import (
+    DIM_PARTICIPANT,
+    DIM_TIME,
+    DIM_VIEWER,
+    PARTICIPANT_KEY_MAP,
+    TIME_KEY_MAP,
+    VIEWER_KEY_MAP,
+)
 from tallyhouse.schemas import VOTER_KEY
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import Scratch
@@ -52,6 +61,28 @@ def add_voters(draft: Draft, sources: Sources, votes: DataFrame, scratch: Scratc
     return new_keys
 
 
+def extend_dimensions(
+    draft: Draft, sources: Sources, votes: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """Bring all three dimensions and their key maps up to ``votes``. Returns the new days."""
+
+    def participants() -> None:
+        add_participants(draft, sources, scratch)
+        names = draft.read(DIM_PARTICIPANT).groupBy("participant_name")
+        key = F.min("participant_sk").alias("participant_sk")
+        draft.replace(PARTICIPANT_KEY_MAP, names.agg(F.count("*").alias("name_matches"), key))
+
+    def days() -> DataFrame:
+        new_days = add_days(draft, sources, votes, scratch)
+        dates = draft.read(DIM_TIME).groupBy("vote_date")
+        key, year = F.min("time_sk").alias("time_sk"), F.min("edition_year").alias("fact_year")
+        draft.replace(TIME_KEY_MAP, dates.agg(F.count("*").alias("date_matches"), key, year))
+        return new_days
+
+    voters = partial(add_voters, draft, sources, votes, scratch)
+    return side_by_side(sources.spark, voters, participants, days)[-1]
+
+
 def load_dim_participant(
     spark: SparkSession, source_dir: str, *, target: str | None = None
 ) -> DataFrame:

@@ -42,9 +42,9 @@ def with_natural_keys(star: Release, facts: DataFrame) -> DataFrame:
     return _join_keyed_tables(star, facts, VIEWER_KEY_MAP)
 
 
-def denormalize(star: Release) -> DataFrame:
-    """Every fact with all attributes of its three dimensions."""
-    return _join_keyed_tables(star, star.read(FACT_VOTE), DIM_VIEWER)
+def denormalize(star: Release, facts: DataFrame) -> DataFrame:
+    """The facts with all attributes of their three dimensions."""
+    return _join_keyed_tables(star, facts, DIM_VIEWER)
 
 
 def _join_keyed_tables(star: Release, facts: DataFrame, viewer_side: Table) -> DataFrame:

@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import among, filled
 from tallyhouse.functions.tariff import TARIFF, Tariff
+from tallyhouse.operators.integrity import count_each
 from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.plans.dimensions import add_days, add_participants, add_voters
+from tallyhouse.plans.dimensions import extend_dimensions
 from tallyhouse.plans.facts import add_facts, with_natural_keys
 from tallyhouse.plans.rebuild import write_star
 from tallyhouse.plans.screening import find_repeats
 from tallyhouse.plans.star_schema import (
-    DIM_PARTICIPANT,
     DIM_TIME,
     FACT_KEY,
     FACT_VOTE,
+    PARTICIPANT_KEY_MAP,
     REJECTED_VOTES,
+    TIME_KEY_MAP,
     VIEWER_KEY_MAP,
 )
 from tallyhouse.schemas import LONG, STRING, VOTE_KEY, VOTER_KEY, VOTES, record
@@ -57,18 +59,17 @@ def _keys_on_known_dates(star: Release, votes: DataFrame) -> DataFrame:
 def _take_out(
     draft: Draft, table: Table, rows: DataFrame, days: DataFrame, keys: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """Remove the rows that match ``days`` or ``keys`` from a table, and return them.
+    """Remove the rows that match ``days`` or the distinct ``keys`` from a table, and return them.
 
     ``rows`` is the table, or those of its partitions that can hold a match.
     """
-    on_the_days = rows.join(days, days.columns, "left_semi")
-    others = rows.join(days, days.columns, "left_anti")
-    with_the_keys = lookup(others, keys, keys.columns, "left_semi")
-    taken = scratch.keep(on_the_days.unionByName(with_the_keys), table.name)
-    editions = partitions_of(table, taken)
-    if editions:
-        rewritten = others.where(among("edition_year", editions))
-        staying = lookup(rewritten, keys, keys.columns, "left_anti")
+    marked = lookup(rows, keys.withColumn("has_key", F.lit(True)), keys.columns, "left").join(
+        days.distinct().withColumn("has_day", F.lit(True)), days.columns, "left"
+    )
+    is_match = F.coalesce("has_key", "has_day", F.lit(False))
+    taken = scratch.keep(marked.where(is_match).select(*rows.columns), table.name)
+    if editions := partitions_of(table, taken):
+        staying = marked.where(among("edition_year", editions) & ~is_match)
         draft.replace_partitions(table, editions, staying)
     return taken
 
@@ -82,8 +83,8 @@ def _withdraw_facts(
     facts = star.read(FACT_VOTE).where(among("edition_year", partitions_of(FACT_VOTE, at_risk)))
     fact_keys = (
         lookup(keys, star.read(VIEWER_KEY_MAP), VOTER_KEY)
-        .join(star.read(DIM_PARTICIPANT), "participant_name")
-        .join(days, "vote_date")
+        .join(star.read(PARTICIPANT_KEY_MAP), "participant_name")
+        .join(star.read(TIME_KEY_MAP), "vote_date")
     )
     fact_keys = scratch.keep(fact_keys.select(*FACT_KEY), "fact-keys")
     time_keys = days.join(dates, "vote_date", "left_semi").select("time_sk")
@@ -91,15 +92,18 @@ def _withdraw_facts(
 
 
 def _extend_star(
-    draft: Draft, star: Release, sources: Sources, votes: DataFrame, tariff: Tariff, scratch: Scratch
-) -> dict[str, DataFrame]:
+    draft: Draft,
+    star: Release,
+    sources: Sources,
+    votes: DataFrame,
+    tariff: Tariff,
+    scratch: Scratch,
+) -> tuple[DataFrame, DataFrame]:
     """Add ``votes`` to the published ``star``. Returns the withdrawn and the added facts."""
-    keys, new_days, *_ = side_by_side(
+    keys, new_days = side_by_side(
         sources.spark,
         lambda: scratch.keep(_keys_on_known_dates(star, votes), "keys"),
-        lambda: add_days(draft, sources, votes, scratch),
-        lambda: add_voters(draft, sources, votes, scratch),
-        lambda: add_participants(draft, sources, scratch),
+        lambda: extend_dimensions(draft, sources, votes, scratch),
     )
     dates = new_days.select("vote_date")
     withdrawn, reopened = side_by_side(
@@ -113,16 +117,7 @@ def _extend_star(
     earlier = stack(rows.select(*VOTES.names) for rows in (former_facts, reopened))
     pending = votes.unionByName(scratch.keep(earlier, "reopened"))
     added = add_facts(draft, pending, find_repeats(pending, scratch), tariff)
-    return {"withdrawn": withdrawn, "added": added}
-
-
-def _log_entries(delivery: str, **facts: DataFrame) -> DataFrame:
-    """Count each set of facts per edition, in a column named after the set."""
-    tagged = stack(
-        rows.select("edition_year", F.lit(name).alias("set")) for name, rows in facts.items()
-    )
-    counts = (F.count_if(F.col("set") == name).alias(name) for name in LOAD_LOG.schema.names[2:])
-    return tagged.groupBy("edition_year").agg(*counts).withColumn("delivery", F.lit(delivery))
+    return withdrawn, added
 
 
 def load_delivery(
@@ -139,14 +134,18 @@ def load_delivery(
     with Scratch(store.spark) as scratch, store.draft() as draft:
         before = draft.read(FACT_VOTE)
         if FACT_VOTE.name in star.folders:
-            changes = _extend_star(draft, star, sources, votes, tariff, scratch)
+            withdrawn, added = _extend_star(draft, star, sources, votes, tariff, scratch)
         else:
             write_star(draft, sources, votes, tariff)
-            changes = {"added": draft.read(FACT_VOTE)}
-        after = draft.read(FACT_VOTE)
-        draft.append(
-            LOAD_LOG, _log_entries(delivery, facts_before=before, facts_after=after, **changes)
+            withdrawn, added = before, draft.read(FACT_VOTE)
+        counts = count_each(
+            ["edition_year"],
+            facts_before=before,
+            withdrawn=withdrawn,
+            added=added,
+            facts_after=draft.read(FACT_VOTE),
         )
+        draft.append(LOAD_LOG, counts.withColumn("delivery", F.lit(delivery)))
         draft.marks[mark] = draft.number
 
 

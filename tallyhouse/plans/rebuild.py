@@ -5,16 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.tariff import TARIFF, Tariff
 from tallyhouse.operators.joins import stack
-from tallyhouse.plans.dimensions import add_days, add_participants, add_voters
+from tallyhouse.plans.dimensions import extend_dimensions
 from tallyhouse.plans.facts import add_facts, with_natural_keys
 from tallyhouse.plans.screening import find_repeats
-from tallyhouse.plans.star_schema import (
-    DIMENSIONS,
-    FACT_KEY,
-    FACT_VOTE,
-    REJECTED_VOTES,
-    VIEWER_KEY_MAP,
-)
+from tallyhouse.plans.star_schema import DIMENSIONS, FACT_KEY, FACT_VOTE, KEY_MAPS, REJECTED_VOTES
 from tallyhouse.schemas import VOTE_KEY
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import Scratch
@@ -26,14 +20,12 @@ STAR_TABLES = (*DIMENSIONS.values(), FACT_VOTE, REJECTED_VOTES)
 
 def write_star(draft: Draft, sources: Sources, votes: DataFrame, tariff: Tariff = TARIFF) -> None:
     """Replace the star in ``draft`` by one built from ``votes``. Raises if it breaks a key."""
-    draft.clear(*STAR_TABLES, VIEWER_KEY_MAP)
+    draft.clear(*STAR_TABLES, *KEY_MAPS)
     with Scratch(sources.spark) as scratch:
-        repeats, *_ = side_by_side(
+        repeats, _ = side_by_side(
             sources.spark,
             lambda: find_repeats(votes, scratch),
-            lambda: add_voters(draft, sources, votes, scratch),
-            lambda: add_days(draft, sources, votes, scratch),
-            lambda: add_participants(draft, sources, scratch),
+            lambda: extend_dimensions(draft, sources, votes, scratch),
         )
         add_facts(draft, votes, repeats, tariff)
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import names_of_true
 from tallyhouse.operators.integrity import key_counts, repeated_keys
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.sizing import use_all_cores
+from tallyhouse.operators.sizing import spread_if_small
 from tallyhouse.plans.dimensions import voting_days
-from tallyhouse.plans.star_schema import DIM_PARTICIPANT, DIM_TIME, VIEWER_KEY_MAP
+from tallyhouse.plans.star_schema import KEY_MAPS
 from tallyhouse.schemas import MAX_MODE_LENGTH, VOTE_KEY, VOTER_KEY
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import Scratch
@@ -52,22 +52,8 @@ class Lookups:
 
     @classmethod
     def of_star(cls, star: Release, repeats: DataFrame) -> Lookups:
-        """Lookups that also bring the three surrogate keys and the date's edition, ``fact_year``."""
-        names = star.read(DIM_PARTICIPANT).groupBy("participant_name")
-        dates = star.read(DIM_TIME).groupBy("vote_date")
-        return cls(
-            names.agg(
-                F.count("*").alias("name_matches"),
-                F.min("participant_sk").alias("participant_sk"),
-            ),
-            dates.agg(
-                F.count("*").alias("date_matches"),
-                F.min("time_sk").alias("time_sk"),
-                F.min("edition_year").alias("fact_year"),
-            ),
-            star.read(VIEWER_KEY_MAP),
-            repeats,
-        )
+        """The star's key maps, which also bring the surrogate keys and the date's edition."""
+        return cls(*map(star.read, KEY_MAPS), repeats)
 
 
 def screen(votes: DataFrame, lookups: Lookups) -> DataFrame:
@@ -78,7 +64,7 @@ def screen(votes: DataFrame, lookups: Lookups) -> DataFrame:
     voter_key = [column for column in VOTER_KEY if column in lookups.voters.columns]
     voters = lookups.voters.withColumn("has_viewer", F.lit(True))
     repeats = lookups.repeats.withColumn("is_repeated", F.lit(True))
-    found = use_all_cores(votes, together="edition_year")
+    found = spread_if_small(votes, together="edition_year")
     found = lookup(found, repeats, VOTE_KEY, "left", profile=votes)
     found = lookup(found, voters, voter_key, "left", profile=votes)
     found = found.join(lookups.names, "participant_name", "left")

@@ -11,7 +11,6 @@ from tallyhouse.schemas import DATE, INT, LONG, PRICE, STRING, TIMESTAMP, VOTES,
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.store import Release, Table
 
-# These two dimensions keep their natural keys, so each is also its own key map.
 DIM_PARTICIPANT = Table(
     "dim_participant",
     record(participant_name=STRING, participant_county=STRING, participant_sk=LONG),
@@ -23,7 +22,17 @@ DIM_VIEWER = Table(
     "dim_viewer",
     record(viewer_sk=LONG, age_group=STRING, viewer_county=STRING, viewer_category=STRING),
 )
+
+# A key map has one row per natural key. A name or a date may stand for several dimension rows, and
+# its surrogate key is then of no use; the number of matches tells.
 VIEWER_KEY_MAP = Table("viewer_key_map", record(viewer_id=LONG, vote_category=INT, viewer_sk=LONG))
+PARTICIPANT_KEY_MAP = Table(
+    "participant_key_map", record(participant_name=STRING, name_matches=LONG, participant_sk=LONG)
+)
+TIME_KEY_MAP = Table(
+    "time_key_map", record(vote_date=DATE, date_matches=LONG, time_sk=LONG, fact_year=LONG)
+)
+KEY_MAPS = (PARTICIPANT_KEY_MAP, TIME_KEY_MAP, VIEWER_KEY_MAP)
 
 # edition_year is copied from the time dimension so that a report reads only its editions' files.
 # stated_year and received_at let a later load turn a fact back into the vote it came from.
@@ -58,7 +67,7 @@ def broken_constraints(star: Release, facts: DataFrame) -> dict[str, int]:
     for key, table in DIMENSIONS.items():
         parent = star.read(table)
         checks[f"{table.name} primary key"] = partial(primary_key_violations, parent, [key])
-        checks[f"fact_vote foreign key {key}"] = partial(foreign_key_violations, facts, parent, [key])
+        checks[f"foreign key {key}"] = partial(foreign_key_violations, facts, parent, [key])
     counts = side_by_side(facts.sparkSession, *(partial(_offenders, c) for c in checks.values()))
     return {name: count for name, count in zip(checks, counts) if count}
 

@@ -1,5 +1,6 @@
 """The all-or-nothing refresh, for teams that would rather have no new star than a partial one."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,7 +82,5 @@ def rebuild_star_strict(
     is_clean = not any(violations.values())
     if is_clean:
         publish_star(spark, source_dir, draft.root.path)
-    return spark.createDataFrame(
-        [(rule, count, is_clean) for rule, count in violations.items()],
-        "rule string, violations bigint, published boolean",
-    )
+    report = pa.table({"rule": list(violations), "violations": list(violations.values())})
+    return spark.createDataFrame(report).withColumn("published", F.lit(is_clean))

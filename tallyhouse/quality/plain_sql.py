@@ -1,6 +1,6 @@
 """This package's results stated directly in DuckDB SQL. The tests compare the jobs with them."""
 
-from tallyhouse.plans.plain_sql import COST, STAR
+from tallyhouse.plans.plain_sql import COST, STAR, star_tables
 
 FAILED_LOOKUPS = f"""{STAR}
 SELECT lookup, participant_name, vote_date, viewer_id, vote_category, match_count,
@@ -65,6 +65,13 @@ SELECT viewer_id, participant_name, edition_year, vote_date, vote, vote_mode, vo
 FROM screened WHERE reasons <> ''
 """
 
+LOSSES_BY_REASON = f"""
+SELECT edition_year, reasons, count(*) AS vote_rows, sum({COST})::DECIMAL(20, 2) AS lost_income,
+       count(*) / (SELECT count(*) FROM votes v
+                   WHERE v.edition_year IS NOT DISTINCT FROM rejects.edition_year) AS share
+FROM ({REJECTS_WITH_REASONS}) rejects GROUP BY edition_year, reasons
+"""
+
 FIRST_ARRIVALS = """
 WITH marked AS (
     SELECT *, viewer_id IS NULL OR vote_category IS NULL OR participant_name IS NULL
@@ -78,6 +85,35 @@ QUALIFY has_null
     OR row_number() OVER (vote_key ORDER BY received_at, vote, vote_mode, edition_year) = 1
 """
 
+_RESPELT_VOTES = """(
+    SELECT * REPLACE (
+        coalesce((
+            SELECT min(p.participant_name) FROM participants p
+            WHERE rtrim(lower(strip_accents(p.participant_name)), ' ')
+                = rtrim(lower(strip_accents(v.participant_name)), ' ')
+            HAVING count(*) = 1
+        ), participant_name) AS participant_name,
+        coalesce((
+            SELECT known FROM (VALUES ('Facebook'), ('Instagram'), ('TV'), ('Phone')) m(known)
+            WHERE lower(known) = rtrim(lower(v.vote_mode), ' ')
+        ), vote_mode) AS vote_mode
+    )
+    FROM votes v
+)"""
+_REPAIRED_VOTES = FIRST_ARRIVALS.replace("FROM votes", f"FROM {_RESPELT_VOTES}")
+
+OUTCOMES_AFTER_REPAIR = f"""{star_tables(f"({_REPAIRED_VOTES})")}, outcomes AS (
+    SELECT edition_year, count(*) AS kept,
+           count(*) FILTER (name_matches = 1 AND date_matches = 1 AND viewer_matches = 1
+                            AND NOT has_long_mode) AS loaded
+    FROM screened GROUP BY ALL
+)
+SELECT o.edition_year, vote_rows, kept - loaded AS rejected, loaded,
+       vote_rows - kept AS dropped_copies
+FROM outcomes o JOIN (SELECT edition_year, count(*) AS vote_rows FROM votes GROUP BY ALL) v
+    ON v.edition_year IS NOT DISTINCT FROM o.edition_year
+"""
+
 UNPRICED_VOTES = f"""
 SELECT edition_year, vote_mode,
        CASE WHEN vote_mode IN ('Facebook', 'Instagram', 'TV', 'Phone') THEN 'year'

@@ -1,10 +1,18 @@
-"""Setting aside the votes that cannot load, and repairing those that only repeat."""
+"""Setting aside the votes that cannot load, and repairing those that can be saved."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import filled
+from tallyhouse.functions.tariff import TARIFF, Tariff, vote_cost
+from tallyhouse.functions.votes import MODES
+from tallyhouse.operators.integrity import count_each
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import spread_if_small
+from tallyhouse.plans.rebuild import write_star
 from tallyhouse.plans.screening import Lookups, is_accepted, screen
+from tallyhouse.plans.star_schema import FACT_VOTE, REJECTED_VOTES
+from tallyhouse.quality.names import match_names_collated
 from tallyhouse.schemas import STRING, VOTE_KEY, VOTES, record
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Store, Table
@@ -50,3 +58,65 @@ def quarantine_votes(
         draft.clear(ACCEPTED_VOTES, QUARANTINED_VOTES)
         draft.append_split(screened, is_accepted(), ACCEPTED_VOTES, QUARANTINED_VOTES)
     return draft.read(QUARANTINED_VOTES)
+
+
+def quarantine_summary(
+    spark: SparkSession, source_dir: str, *, tariff: Tariff = TARIFF
+) -> DataFrame:
+    """Show per stated edition what each combination of reasons keeps out of the star.
+
+    ``share`` is of all the edition's rows, and ``lost_income`` is what the rows would have cost.
+    """
+    sources = Sources(spark, source_dir)
+    votes = sources.read("votes")
+    outcomes = (
+        screen(votes, Lookups.of_sources(sources, votes, Scratch(spark)))
+        .groupBy("edition_year", "reasons")
+        .agg(F.count("*").alias("vote_rows"), F.sum(vote_cost(tariff)).alias("lost_income"))
+    )
+    share = F.col("vote_rows") / F.sum("vote_rows").over(Window.partitionBy("edition_year"))
+    return outcomes.withColumn("share", share).where(~is_accepted())
+
+
+def repaired_votes(sources: Sources, scratch: Scratch) -> DataFrame:
+    """The votes with names and modes in their listed spelling, and each key's first arrival only.
+
+    A name is respelt only where it matches exactly one participant apart from case, accents and
+    trailing spaces; a mode, where it matches apart from case and trailing spaces.
+    """
+    spellings = (
+        match_names_collated(sources.spark, sources.root)
+        .where(F.col("voted_name") != F.col("matched_name"))
+        .select(F.col("voted_name").alias("participant_name"), "matched_name")
+    )
+    votes = spread_if_small(sources.read("votes"))
+    votes = lookup(votes, scratch.keep(spellings, "spellings"), ["participant_name"], "left")
+    plain_mode = F.lower(F.rtrim("vote_mode"))
+    known_modes = (F.when(plain_mode == mode.lower(), mode) for mode in MODES)
+    respelt = {
+        "participant_name": F.coalesce("matched_name", "participant_name"),
+        "vote_mode": F.coalesce(*known_modes, "vote_mode"),
+    }
+    return first_arrivals(votes.withColumns(respelt).select(*VOTES.names))
+
+
+def rebuild_star_repaired(
+    spark: SparkSession, source_dir: str, *, target: str | None = None
+) -> DataFrame:
+    """Rebuild the star from repaired votes, and account for every source row per stated edition.
+
+    Spellings are mended and repeats dropped first, so far fewer votes end in the quarantine. The
+    ``dropped_copies``, ``rejected`` and ``loaded`` add up to the edition's ``vote_rows``.
+    """
+    sources = Sources(spark, source_dir)
+    with Scratch(spark) as scratch, Store(spark, target).draft() as draft:
+        votes = scratch.keep(repaired_votes(sources, scratch).drop("copies"), "repaired")
+        write_star(draft, sources, votes)
+    counts = count_each(
+        ["edition_year"],
+        vote_rows=sources.read("votes"),
+        rejected=draft.read(REJECTED_VOTES),
+        loaded=draft.read(FACT_VOTE).withColumn("edition_year", F.col("stated_year")),
+    )
+    dropped = F.col("vote_rows") - F.col("rejected") - F.col("loaded")
+    return counts.withColumn("dropped_copies", dropped)

@@ -73,6 +73,7 @@ class NewFolder(Location):
 
     def remove(self) -> None:
         self._file_system.delete(self._handle, True)
+        self._file_system.cancelDeleteOnExit(self._handle)
 
     def move_to(self, place: Location) -> None:
         """Give the finished folder its final name, where nothing may exist yet."""

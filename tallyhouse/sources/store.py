@@ -198,6 +198,11 @@ class Store:
         with self.draft() as draft:
             return draft.replace(table, rows)
 
+    def drop(self, table: Table) -> None:
+        """Publish a release without the table."""
+        with self.draft() as draft:
+            draft.folders.pop(table.name, None)
+
     def compact(self, table: Table) -> DataFrame:
         """Rewrite a table that many small appends have fragmented into well-sized files."""
         columns = [table.partition_by] if table.partition_by else []

@@ -8,7 +8,7 @@ Runs are assembled in three steps, each bounded by the clock and not by an accou
 3. Pieces close to midnight are joined across days.
 
 A late vote may bridge two runs of any age, so the spans are all kept, and each batch redoes step 2
-for just the viewers and days that it touches.
+for just the days that it touches.
 """
 
 from datetime import timedelta
@@ -25,6 +25,7 @@ from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Draft, Store, Table
 from tallyhouse.sources.tables import Sources
 from tallyhouse.streaming.inbox import Inbox, backfill_votes, follow
+from tallyhouse.streaming.state import stored_near
 
 MAX_GAP = timedelta(seconds=60)
 MIN_BURST_SIZE = 10
@@ -63,11 +64,7 @@ def _day_pieces(draft: Draft, votes: DataFrame) -> DataFrame:
     earlier, is_first_batch = draft.read(ACTIVITY_SPANS), not draft.paths(ACTIVITY_SPANS)
     spans = draft.append(ACTIVITY_SPANS, _minute_spans(votes))
     if not is_first_batch:
-        first, last = (F.lit(day).cast(DATE) for day in spans.agg(F.min("day"), F.max("day")).first())
-        nearby = earlier.where(
-            F.col("year").between(F.year(first), F.year(last)) & F.col("day").between(first, last)
-        )
-        spans = spans.unionByName(nearby.join(spans.select(*VIEWER_DAY), VIEWER_DAY, "left_semi"))
+        spans = spans.unionByName(stored_near(earlier, spans, "year", "day"))
     pieces = merge_spans(spans, VIEWER_DAY, MAX_GAP)
     return pieces.where((F.col("size") >= MIN_BURST_SIZE) | _near_midnight())
 

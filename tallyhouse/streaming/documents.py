@@ -12,7 +12,7 @@ from tallyhouse.schemas import INT, LONG, STRING, VOTE_DOCS, record
 from tallyhouse.sources.store import Draft, Store, Table
 from tallyhouse.sources.tables import Sources
 from tallyhouse.streaming.inbox import Inbox, backfill_documents, follow
-from tallyhouse.streaming.totals import upsert_totals
+from tallyhouse.streaming.state import upsert_totals
 
 VIEW_TOTALS = Table(
     "view_totals",

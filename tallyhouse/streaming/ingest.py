@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.columns import names_of_true
 from tallyhouse.functions.tariff import TARIFF, Tariff, vote_cost
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.sizing import use_all_cores
+from tallyhouse.operators.sizing import spread_if_small
 from tallyhouse.plans.screening import is_accepted
 from tallyhouse.schemas import PRICE, STRING, VOTES, record
 from tallyhouse.sources.store import Draft, Store, Table
@@ -24,10 +24,11 @@ UNMATCHED_VOTES = Table("unmatched_votes", record(VOTES, reasons=STRING))
 
 
 def enrich(sources: Sources, votes: DataFrame, tariff: Tariff = TARIFF) -> DataFrame:
-    """Each vote once, with its labels, its cost and the ``reasons`` for which it matches nothing."""
+    """Each vote once, with its labels, its cost and any ``reasons`` to set it aside."""
     counties = sources.read("counties")
+    viewers = sources.placed_viewers()
     described = (
-        lookup(use_all_cores(votes), sources.placed_viewers(), ["viewer_id"], "left", profile=votes)
+        lookup(spread_if_small(votes), viewers, ["viewer_id"], "left", profile=votes)
         .join(sources.home_counties(), "participant_name", "left")
         .join(sources.read("age_groups"), "age_group_id", "left")
         .join(counties.toDF("county_id", "viewer_county"), "county_id", "left")

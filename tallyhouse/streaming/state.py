@@ -1,14 +1,31 @@
-"""Folding a batch's subtotals into stored totals."""
+"""A stream's state as stored tables, of which a batch touches as little as it can."""
 
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import among
+from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Draft, Table, partitions_of
 
 
+def stored_near(stored: DataFrame, batch: DataFrame, partition: str, day: str) -> DataFrame:
+    """Stored rows, among them all that share their partition, day and viewer with a row of a batch.
+
+    The batch's partitions and days become filters on the files. A batch small enough to broadcast
+    also sheds all other viewers during the scan, so the history is never shuffled for its sake.
+    """
+    calendar = batch.select(partition, day).distinct()
+    partitions, days = calendar.agg(F.collect_set(partition), F.collect_set(day)).first()
+    near = stored.where(F.col(partition).isin(partitions) & F.col(day).isin(days))
+    viewers = batch.select("viewer_id")
+    if fits_broadcast(viewers):
+        return near.join(F.broadcast(viewers), "viewer_id", "left_semi")
+    return near
+
+
 def upsert_totals(
     draft: Draft, table: Table, subtotals: DataFrame, combine: Mapping[str, Callable[[str], Column]]
 ) -> None:

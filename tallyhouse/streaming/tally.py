@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.analytics.standings import tallied_votes
-from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.votes import AUDIENCE, JURY
 from tallyhouse.schemas import LONG, STRING, VOTE_KEY, VOTES, record
 from tallyhouse.sources.store import Draft, Store, Table
 from tallyhouse.sources.tables import Sources
 from tallyhouse.streaming.inbox import Inbox, backfill_votes, follow
-from tallyhouse.streaming.totals import upsert_totals
+from tallyhouse.streaming.state import stored_near, upsert_totals
 
 # A vote may be resent years later, so every counted key is remembered.
 COUNTED_VOTES = Table(
@@ -33,21 +32,11 @@ LIVE_TALLY = Table(
 )
 
 
-def _counted_near(draft: Draft, sources: Sources, votes: DataFrame) -> DataFrame:
-    """The counted votes within the dates that the batch spans in each of its editions."""
-    spans = votes.groupBy("edition_year").agg(F.min("vote_date"), F.max("vote_date"))
-    return draft.read(COUNTED_VOTES).where(
-        any_of(
-            (F.col("edition_year") == year) & F.col("vote_date").between(first, last)
-            for year, first, last in sources.listed(spans, "edition_year").collect()
-        )
-    )
-
-
 def _count_batch(sources: Sources, draft: Draft, votes: DataFrame) -> None:
     fresh = tallied_votes(sources, votes)
     if draft.paths(COUNTED_VOTES):
-        fresh = fresh.join(_counted_near(draft, sources, votes), fresh.columns, "left_anti")
+        counted = stored_near(draft.read(COUNTED_VOTES), votes, "edition_year", "vote_date")
+        fresh = fresh.join(counted, fresh.columns, "left_anti")
     subtotals = (
         draft.append(COUNTED_VOTES, fresh)
         .groupBy("edition_year", "participant_name")

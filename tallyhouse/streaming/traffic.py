@@ -10,7 +10,7 @@ from tallyhouse.schemas import DATE, INT, LONG, STRING, TIMESTAMP, VOTES, record
 from tallyhouse.sources.store import Draft, Store, Table
 from tallyhouse.sources.tables import Sources
 from tallyhouse.streaming.inbox import Inbox, backfill_votes, follow
-from tallyhouse.streaming.totals import upsert_totals
+from tallyhouse.streaming.state import upsert_totals
 
 VOTE_TRAFFIC = Table(
     "vote_traffic",

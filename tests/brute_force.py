@@ -50,7 +50,8 @@ def name_suggestions(source_dir: str) -> list[tuple]:
             own = Counter(voted)
             # Each surplus letter takes an edit, which rules out most names without the full table.
             possible = [name for name in letters if (own - letters[name]).total() <= 3]
-            near = [pair for name in possible if (pair := (edit_distance(voted, name), name))[0] <= 3]
+            measured = ((edit_distance(voted, name), name) for name in possible)
+            near = (pair for pair in measured if pair[0] <= 3)
             distance, name = min(near, default=(None, None))
             result.append((voted, count, name, distance))
     return in_order(result)
@@ -122,7 +123,8 @@ def rings(source_dir: str) -> list[tuple]:
 
 
 def raked_weights(source_dir: str) -> list[tuple]:
-    placed = "(FROM viewers SEMI JOIN counties USING (county_id) SEMI JOIN age_groups USING (age_group_id))"
+    placed = """(FROM viewers SEMI JOIN counties USING (county_id)
+                 SEMI JOIN age_groups USING (age_group_id))"""
     population = sql_rows(source_dir, f"SELECT age_group_id, county_id FROM {placed}")
     targets = [Counter(person[axis] for person in population) for axis in (0, 1)]
     cells = sql_rows(

@@ -27,14 +27,16 @@ class Vote(NamedTuple):
 
 def vote(viewer, name, year, score=5, mode="TV", category=1, **others) -> Vote:
     """A vote cast on the evening of 1 May of its edition."""
-    usual = Vote(viewer, name, year, date(year, 5, 1), score, mode, category, datetime(year, 5, 1, 20))
+    evening = datetime(year, 5, 1, 20)
+    usual = Vote(viewer, name, year, evening.date(), score, mode, category, evening)
     return usual._replace(**others)
 
 
 def write_file(path: Path, table: str, rows: list[tuple]) -> None:
     schema = to_arrow_schema(SOURCE_SCHEMAS[table])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write(folder: Path, tables: dict[str, list[tuple]], files: int = 1) -> str:
@@ -161,8 +163,9 @@ def _messy_changes(draw: random.Random) -> list[tuple]:
         moment += timedelta(microseconds=draw.choice([-1, 0, 0, 1]))
         viewer = _mostly(draw, [*_VIEWER_IDS[:25], 777, 888], [3], 1 / 3)
         is_deleted = draw.random() < 0.15
-        ids = (None, None) if is_deleted else (_mostly(draw, [1], [None]), draw.choice([1, 1, 2, None]))
-        changes.append((change_id, viewer, moment, is_deleted, *ids))
+        age_group = None if is_deleted else _mostly(draw, [1], [None])
+        county = None if is_deleted else draw.choice([1, 1, 2, None])
+        changes.append((change_id, viewer, moment, is_deleted, age_group, county))
     return changes + draw.sample(changes, 30)
 
 

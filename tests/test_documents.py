@@ -36,8 +36,8 @@ def exported(spark, small_dir, tmp_path_factory):
 
 def _exported_documents(release) -> list[dict]:
     (folder,) = release.paths(VOTE_DOCUMENTS)
-    files = Path(folder).glob("part-*.json.gz")
-    return [json.loads(line) for f in files for line in gzip.decompress(f.read_bytes()).splitlines()]
+    texts = (gzip.decompress(file.read_bytes()) for file in Path(folder).glob("part-*.json.gz"))
+    return [json.loads(line) for text in texts for line in text.splitlines()]
 
 
 def test_a_document_has_all_its_fields_even_null_ones(exported):
@@ -123,7 +123,8 @@ def test_selectors_and_fields_are_parameters(spark, write_sources):
     )
     folder = write_sources(vote_docs=docs)
     selector = {"cost": Decimal("0.20"), "participant_name": "A/B"}
-    assert rows(jobs.find_fields(spark, folder, selector=selector, fields=["time_sk"])) == [(1,), (2,)]
+    found = jobs.find_fields(spark, folder, selector=selector, fields=["time_sk"])
+    assert rows(found) == [(1,), (2,)]
     assert rows(jobs.find_documents(spark, folder, selector={})) == docs
     with pytest.raises(TypeError, match="edition_year"):
         jobs.find_documents(spark, folder, selector={"edition_year": "2020"})

@@ -56,7 +56,8 @@ def test_a_delivery_rewrites_only_editions_that_lose_facts_and_applies_once(
     spark, small_dir, write_sources, store, target, votes_of
 ):
     old_files = set(publish_star(spark, small_dir, target).read(FACT_VOTE).inputFiles())
-    sources = Sources(spark, write_sources(participants=[*SMALL_CONTEST["participants"], ("Abe", 1)]))
+    more_acts = [*SMALL_CONTEST["participants"], ("Abe", 1)]
+    sources = Sources(spark, write_sources(participants=more_acts))
     delivery = votes_of(SMALL_VOTES[0], vote(4, "Abe", 2022))
     load_delivery(store, sources, delivery, "monday")
 

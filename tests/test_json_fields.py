@@ -59,8 +59,8 @@ def _expected(body: str | None) -> tuple:
     if not isinstance(document, dict):
         return (False, None, None, None, None)
 
-    def integer(value, bits):
-        return value if type(value) is int and -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+    def integer(value, limit):
+        return value if type(value) is int and -limit <= value < limit else None
 
     def cents(value):
         if type(value) in (int, Decimal) and abs(value) < Decimal("99999999.995"):
@@ -68,7 +68,8 @@ def _expected(body: str | None) -> tuple:
         return None
 
     key, vote, cost, mode = map(document.get, FIELDS)
-    return (True, integer(key, 64), integer(vote, 32), cents(cost), mode if type(mode) is str else None)
+    text = mode if type(mode) is str else None
+    return (True, integer(key, 2**63), integer(vote, 2**31), cents(cost), text)
 
 
 def _assert_read_like_python(spark, bodies):
@@ -96,7 +97,9 @@ def test_a_bad_field_spoils_no_other(spark):
 
 
 def test_every_cut_and_every_dropped_character(spark):
-    body = '{"viewer_sk": 12, "x": [1, {"y": "z"}], "vote": 7, "cost": 0.5, "vote_mode": "T\\u0056"}'
+    body = (
+        '{"viewer_sk": 12, "x": [1, {"y": "z"}], "vote": 7, "cost": 0.5, "vote_mode": "T\\u0056"}'
+    )
     cuts = [body[:end] for end in range(len(body) + 1)]
     gaps = [body[:at] + body[at + 1 :] for at in range(len(body))]
     _assert_read_like_python(spark, cuts + gaps)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse import jobs
 from tallyhouse.functions.tariff import Rule
 from tallyhouse.maintenance import plain_sql
+from tallyhouse.maintenance.layouts import VOTES_BY_EDITION
 from tallyhouse.maintenance.reload import PRICED_VOTES, replace_edition, store_priced_votes
 from tallyhouse.maintenance.staging import price_staged_votes
 from tallyhouse.maintenance.viewer_changes import merge_changes, open_accounts, store_viewers
@@ -43,7 +44,8 @@ def test_pricing_again_changes_nothing_unless_the_tariff_does(spark, small_dir,
 
 def test_an_update_touches_only_matching_rows_and_a_drop_keeps_the_files(spark, target):
     table = CatalogTable(spark, unique_name("staged"), target)
-    table.recreate(spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "n int, s string").write)
+    content = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "n int, s string")
+    table.recreate(content.write)
     table.update("s", F.lit("z"), where=F.col("n") == 1)
     assert rows(table.read()) == [(1, "z"), (2, "b"), (None, "c")]
     files = table.read().inputFiles()
@@ -73,6 +75,13 @@ def test_edition_layout_sorts_each_file_and_splits_a_hot_key(spark, messy_dir, a
     assert "2019" in plan.partition("PartitionFilters")[2].splitlines()[0]
 
 
+def test_dropping_the_edition_layout_leaves_the_source(spark, small_dir, store, target):
+    jobs.layout_by_edition(spark, small_dir, target=target)
+    store.drop(VOTES_BY_EDITION)
+    assert store.latest().paths(VOTES_BY_EDITION) == []
+    assert Sources(spark, small_dir).read("votes").count() == 15
+
+
 def test_viewer_layout_joins_without_a_shuffle(spark, messy_dir, as_if_large, target):
     prefix = unique_name("copy")
     for _ in range(2):

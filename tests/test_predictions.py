@@ -146,8 +146,8 @@ def test_forecast_follows_the_past_shape_despite_stray_dates_and_actual_counts(
         for day, count in days.items()
         for _ in range(count)
     ]
-    forecast = [row[-1] for row in rows(jobs.forecast_daily_votes(spark, write_sources(votes=votes)))]
-    assert forecast == pytest.approx([10, 2, 30, 0])
+    days = rows(jobs.forecast_daily_votes(spark, write_sources(votes=votes)))
+    assert [forecast for _, _, forecast in days] == pytest.approx([10, 2, 30, 0])
 
 
 def test_every_account_gets_a_suspicion_score(spark, any_dir):

@@ -43,7 +43,8 @@ def test_days_are_numbered_in_order(star):
 
 
 def test_a_viewer_gets_a_key_per_category_and_lookalikes_stay_apart(star):
-    assert rows(star.read(VIEWER_KEY_MAP)) == [(1, 1, 1), (1, 2, 2), (2, 1, 3), (2, 3, 4), (3, 1, 5)]
+    keys = [(1, 1, 1), (1, 2, 2), (2, 1, 3), (2, 3, 4), (3, 1, 5)]
+    assert rows(star.read(VIEWER_KEY_MAP)) == keys
     assert rows(star.read(DIM_VIEWER)) == [
         (1, "18-24", "North", "audience"),
         (2, "18-24", "North", "experts jury"),
@@ -135,11 +136,13 @@ def test_broken_keys_are_found(star):
     broken = facts.union(first_edition).replace(5, 99, "viewer_sk")
     assert broken_constraints(star, broken) == {
         "fact_vote primary key": 6,
-        "fact_vote foreign key viewer_sk": 4,
+        "foreign key viewer_sk": 4,
     }
 
 
-def test_a_star_that_breaks_a_key_is_not_published(spark, write_sources, store, target, monkeypatch):
+def test_a_star_that_breaks_a_key_is_not_published(
+    spark, write_sources, store, target, monkeypatch
+):
     no_repeats = spark.createDataFrame([], VOTES).select(*VOTE_KEY)
     monkeypatch.setattr(rebuild, "find_repeats", lambda *_: no_repeats)
     with pytest.raises(IntegrityError, match="fact_vote primary key"):

@@ -55,7 +55,8 @@ def test_scrambled_files_one_batch_each(spark, messy_dir, store):
 def test_a_crash_loses_and_repeats_nothing(spark, store, inbox, monkeypatch, published):
     def run():
         votes = inbox.read(spark, VOTES)
-        follow(inbox, votes, store, "copy", lambda draft, b: draft.append(COPY, b)).awaitTermination()
+        stream = follow(inbox, votes, store, "copy", lambda draft, batch: draft.append(COPY, batch))
+        stream.awaitTermination()
 
     create_text = Location.create_text
 
@@ -87,7 +88,11 @@ def test_a_refresh_reads_only_new_documents(store, tmp_path):
 
 def test_a_running_ingest_sets_aside_what_it_cannot_match(spark, small_dir, store, inbox):
     running = Inbox(inbox.path, interval="100 milliseconds")
-    unmatched = {Vote(99): "viewer", Vote(1, "Dee"): "participant", Vote(None, None): "participant,viewer"}
+    unmatched = {
+        Vote(99): "viewer",
+        Vote(1, "Dee"): "participant",
+        Vote(None, None): "participant,viewer",
+    }
     _deliver(inbox, [Vote(), *unmatched])
     stream = start_vote_ingest(Sources(spark, small_dir), store, running)
     stream.processAllAvailable()
