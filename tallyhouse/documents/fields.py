@@ -1,11 +1,12 @@
 """The thirteen fields of a vote document, and reading them from a schemaless collection."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_fields import first_reading, typed_object
 from tallyhouse.operators.sizing import spread_if_small
 from tallyhouse.schemas import INT, LONG, PRICE, STRING, record
+from tallyhouse.sources.tables import Sources
 
 # A document's fields in the order they are written, under the column names this library uses.
 DOCUMENT = record(
@@ -41,8 +42,7 @@ def with_fields(docs: DataFrame, *columns: str) -> DataFrame:
     fields = record(**{json_name(column): DOCUMENT[column].dataType for column in columns})
     body = F.col("body")
     parsed = (
-        spread_if_small(docs)
-        .withColumn("_reading", first_reading(body, fields))
+        docs.withColumn("_reading", first_reading(body, fields))
         .withColumn("_fields", typed_object(body, F.col("_reading"), fields))
         # Exploding a one-element array stops later filters from each getting a copy of the parse.
         .withColumn("_fields", F.explode(F.array("_fields")))
@@ -53,6 +53,11 @@ def with_fields(docs: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def read_collection(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """Every document of the source collection, with the named fields."""
+    return with_fields(spread_if_small(Sources(spark, source_dir).read("vote_docs")), *columns)
+
+
 def of_known_edition(docs: DataFrame) -> DataFrame:
     """The typed documents that name an edition. Year 0 counts as none."""
     return docs.where(F.col("edition_year") != 0)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.documents.fields import DOCUMENT, of_known_edition, with_fields
+from tallyhouse.documents.fields import DOCUMENT, of_known_edition, read_collection
 from tallyhouse.schemas import LONG, STRING, record
 from tallyhouse.sources.store import Release, Store, Table
-from tallyhouse.sources.tables import Sources
 
 # The fields of a view row's value, and the document fields they are taken from.
 VALUE_FIELDS = {"vote": "vote", "Vote method": "vote_mode", "Participant name": "participant_name"}
@@ -45,7 +44,7 @@ def read_year_view(release: Release, key: int | None = None) -> DataFrame:
 
 
 def _publish_year_view(spark: SparkSession, source_dir: str, target: str | None) -> Release:
-    docs = with_fields(Sources(spark, source_dir).read("vote_docs"), *VIEW_INPUTS)
+    docs = read_collection(spark, source_dir, *VIEW_INPUTS)
     store = Store(spark, target)
     store.replace(YEAR_VIEW, year_view_rows(docs))
     return store.latest()

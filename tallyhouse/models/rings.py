@@ -27,15 +27,26 @@ from tallyhouse.sources.tables import Sources
 OCCASION = ("participant_name", "received_at")
 
 
+def mark_company(votes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The votes that name a viewer, with ``has_company`` where another account shares the occasion.
+
+    Occasions are compared by a hash, which keeps this pass over all votes narrow. A collision can
+    only mark a vote too many.
+    """
+    votes = votes.where(filled("viewer_id")).withColumn("digest", F.xxhash64(*OCCASION))
+    crowded = (
+        votes.where(filled(*OCCASION))
+        .groupBy("digest")
+        .agg((F.min("viewer_id") < F.max("viewer_id")).alias("has_company"))
+        .where("has_company")
+    )
+    return lookup(votes, scratch.keep(crowded, "crowded"), ["digest"], "left").drop("digest")
+
+
 def _shared_visits(votes: DataFrame, scratch: Scratch) -> DataFrame:
     """The distinct visits of an ``account`` to a numbered ``occasion``, with the degree of both."""
-    # Nearly every vote is alone in its instant, and a narrow pass over hashes sheds those.
-    votes = votes.where(filled("viewer_id", *OCCASION)).select(
-        F.col("viewer_id").alias("account"), *OCCASION, F.xxhash64(*OCCASION).alias("digest")
-    )
-    crowded = votes.groupBy("digest").agg((F.min("account") < F.max("account")).alias("is_shared"))
-    crowded = scratch.keep(crowded.where("is_shared").select("digest"), "crowded")
-    visits = lookup(votes, crowded, ["digest"], "left_semi").drop("digest").distinct()
+    in_company = mark_company(votes, scratch).where("has_company")
+    visits = in_company.select(F.col("viewer_id").alias("account"), *OCCASION).distinct()
     visits = scratch.keep(visits, "visits")
 
     accounts = key_counts(visits, ["account"], "account_degree").where("account_degree > 1")

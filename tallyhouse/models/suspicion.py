@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import filled, names_of_true
+from tallyhouse.functions.columns import names_of_true
 from tallyhouse.functions.votes import HIGHEST_SCORE, LOWEST_SCORE, MODES
+from tallyhouse.models.rings import mark_company
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Sources
 
@@ -13,18 +14,19 @@ NIGHT_HOURS = (2, 5)
 # An account's rates start from this many ordinary votes, so that a few odd ones prove little.
 BENEFIT_OF_DOUBT = 10
 
-RATES = ("rapid", "night", "mode", "score")
+RATES = ("rapid", "lockstep", "night", "mode", "score")
 
 
-def _activity(votes: DataFrame) -> DataFrame:
+def _activity(votes: DataFrame, scratch: Scratch) -> DataFrame:
     """Per account its ``vote_rows``, and how many of them show each sign in ``RATES``."""
     signs = {
+        "lockstep": F.col("has_company"),
         "night": F.hour("received_at").between(*NIGHT_HOURS),
         "mode": ~F.col("vote_mode").isin(*MODES).eqNullSafe(True),
         "score": (F.col("vote") <= LOWEST_SCORE) | (F.col("vote") >= HIGHEST_SCORE),
     }
     minutes = (
-        votes.where(filled("viewer_id"))
+        mark_company(votes, scratch)
         .withColumn("minute", F.window("received_at", "1 minute")["start"])
         .groupBy("viewer_id", "minute")
         .agg(
@@ -58,14 +60,21 @@ def flag_suspicious_voters(
 ) -> DataFrame:
     """Score every account that is registered or has voted for unusual behaviour.
 
-    Five signals say how far an account lies above the average one, in standard deviations: its
-    ``volume`` of votes, and its rates of ``rapid`` votes within a minute of the clock, of votes at
-    ``night``, of votes in an unusual ``mode`` and of a lowest, highest or impossible ``score``.
-    ``suspicion`` is their joint length. An account is flagged when a signal reaches ``threshold``,
-    and ``reasons`` names those that do.
+    Six signals say how far an account lies above the average one, in standard deviations:
+
+    - ``volume``: its number of votes;
+    - ``rapid``: its share of votes that follow another within the same minute;
+    - ``lockstep``: those for the same act and in the same microsecond as another account's;
+    - ``night``: those that arrive from 02:00 to 05:59;
+    - ``mode``: those in a mode that the tariff does not know;
+    - ``score``: those with the lowest, the highest or an impossible score.
+
+    ``suspicion`` is the root of their summed squares. An account is flagged when a signal reaches
+    ``threshold``, and ``reasons`` names those that do.
     """
     sources = Sources(spark, source_dir)
-    accounts = Scratch(spark).keep(_activity(sources.read("votes")), "accounts")
+    scratch = Scratch(spark)
+    accounts = scratch.keep(_activity(sources.read("votes"), scratch), "accounts")
     signals = _signals(accounts)
     columns = {name: F.col(f"{name}_signal") for name in signals}
     named = (value.alias(f"{name}_signal") for name, value in signals.items())

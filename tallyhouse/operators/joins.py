@@ -10,6 +10,7 @@ from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.session import shuffle_partitions
 
 BUCKETS_PER_PARTITION = 64
+SAMPLES_PER_PARTITION = 1000
 
 
 def lookup(
@@ -32,18 +33,12 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
-    partitions = shuffle_partitions(rows.sparkSession)
-    typed_key = [F.col(name).cast(table.schema[name].dataType) for name in on]
-    bucket = F.pmod(F.xxhash64(*typed_key), F.lit(partitions * BUCKETS_PER_PARTITION))
-    profile = rows if profile is None else profile
-    loads = profile.groupBy(bucket.alias("_bucket")).count()
-    fair_share = profile.agg(F.count("*") / partitions).scalar()
-    # Fewer than `partitions` buckets can exceed a fair share, which bounds this broadcast.
-    crowded = F.broadcast(
-        loads.select("_bucket", F.ceil(F.col("count") / fair_share).alias("_ways")).where(
-            F.col("_ways") > 1
-        )
-    )
+    buckets = shuffle_partitions(rows.sparkSession) * BUCKETS_PER_PARTITION
+    typed_key = (F.col(name).cast(table.schema[name].dataType) for name in on)
+    bucket = F.pmod(F.xxhash64(*typed_key), buckets)
+    crowded = _crowded_buckets((rows if profile is None else profile).select(bucket))
+    if crowded is None:
+        return rows.join(table, on, how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         weighed = side.withColumn("_bucket", bucket).join(crowded, "_bucket", "left")
@@ -56,6 +51,21 @@ def lookup(
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def _crowded_buckets(buckets: DataFrame) -> DataFrame | None:
+    """Each ``_bucket`` above one task's share of the rows, with the ``_ways`` to split it.
+
+    Fewer buckets than there are tasks can exceed that share, which bounds the broadcast. The shares
+    are measured on a sample: they decide where rows are joined, never whether.
+    """
+    spark = buckets.sparkSession
+    fair_share = max(buckets.count() / shuffle_partitions(spark), 1)
+    fraction = min(SAMPLES_PER_PARTITION / fair_share, 1.0)
+    ways = F.ceil(F.count("*") / (fraction * fair_share)).alias("_ways")
+    measured = buckets.toDF("_bucket").sample(fraction, seed=0).groupBy("_bucket").agg(ways)
+    crowded = measured.where(F.col("_ways") > 1).toArrow()
+    return F.broadcast(spark.createDataFrame(crowded)) if len(crowded) else None
+
+
 def sum_through(
     rows: DataFrame, table: DataFrame, on: str, by: Sequence[str], **addends: Column
 ) -> DataFrame:

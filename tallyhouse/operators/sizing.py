@@ -29,8 +29,6 @@ def spread_if_small(rows: DataFrame, together: str | None = None) -> DataFrame:
     Anything larger is returned as it is. To keep the files of a partitioned write few, a split's
     rows stay together by the integer column ``together``, or else in runs of neighbours.
     """
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, MOST_TASKS, size // WORTHWHILE_TASK_BYTES)

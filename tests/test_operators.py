@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup, sum_through
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.sizing import fits_broadcast
+from tallyhouse.operators.sizing import fits_broadcast, spread_if_small
 from tallyhouse.operators.timelines import merge_spans, unbroken_periods
 from tests import brute_force
 from tests.compare import in_order, plan_of, rows
@@ -59,6 +59,17 @@ def test_sums_agree_with_and_without_broadcast(skewed, labels, settings):
     assert rows(sum_through(skewed, labels, "key", ["label"], n=F.lit(1))) == expected
 
 
+def test_only_inputs_of_a_few_megabytes_are_dealt_out(spark):
+    def one_split(size):
+        return spark.range(0, size, numPartitions=1)
+
+    for untouched in (one_split(100), one_split(10**9)):
+        assert spread_if_small(untouched) is untouched
+    tasks = spread_if_small(one_split(200_000)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == min(spark.sparkContext.defaultParallelism, 12)
+    assert sum(size for _, size in tasks) == 200_000
+
+
 @pytest.mark.parametrize("partitions", [1, 5, 64])
 def test_numbering_is_gap_free_and_ordered(spark, scratch, as_if_large, settings, partitions):
     settings({"spark.sql.shuffle.partitions": str(partitions)})

@@ -159,8 +159,9 @@ def test_every_account_gets_a_suspicion_score(spark, any_dir):
 
 
 def test_planted_riggers_are_flagged_for_what_they_do(spark, write_sources):
-    # Made-up accounts: 300 ordinary ones and five that each misbehave in one way.
+    # Made-up accounts: 300 ordinary ones and seven that each misbehave in one way.
     def votes_of(viewer, count=20, start=datetime(2020, 5, 1, 20), gap=timedelta(days=1), **kind):
+        start += timedelta(microseconds=viewer)
         return [Vote(viewer, received_at=start + n * gap, **kind) for n in range(count)]
 
     votes = [row for viewer in range(100, 400) for row in votes_of(viewer, 5 + viewer % 20)]
@@ -169,7 +170,9 @@ def test_planted_riggers_are_flagged_for_what_they_do(spark, write_sources):
     votes += votes_of(3, start=datetime(2020, 5, 1, 3))
     votes += votes_of(4, vote_mode="Script")
     votes += votes_of(5, vote=10)
+    votes += votes_of(6) + [row._replace(viewer_id=7) for row in votes_of(6)]
     result = jobs.flag_suspicious_voters(spark, write_sources(votes=votes)).toPandas()
     flagged = result[result.is_flagged].set_index("viewer_id").reasons.to_dict()
-    assert flagged == {1: "volume", 2: "rapid", 3: "night", 4: "mode", 5: "score"}
-    assert set(result.nlargest(5, "suspicion").viewer_id) == set(flagged)
+    reasons = ["volume", "rapid", "night", "mode", "score", "lockstep", "lockstep"]
+    assert flagged == dict(enumerate(reasons, start=1))
+    assert set(result.nlargest(7, "suspicion").viewer_id) == set(flagged)
