@@ -35,6 +35,8 @@ def select_documents(docs: DataFrame, selector: Selector, fields: Sequence[str]
 
     A substring test first rules out most bodies, so only the plausible ones are parsed.
     """
+    if unknown := {*selector, *fields}.difference(DOCUMENT.names):
+        raise ValueError(f"Unknown fields {sorted(unknown)}; documents have {DOCUMENT.names}")
     if not selector and not fields:
         return docs
     plausible = all_of(

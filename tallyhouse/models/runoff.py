@@ -7,27 +7,29 @@ yields one that is right for at least one more elimination, and usually for many
 is exact.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.analytics.ballots import ballots, numbered_acts
 from tallyhouse.functions.votes import has_valid_score
+from tallyhouse.schemas import INT, LONG, record
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Sources
 
 # The giver of a ballot's first preference, which no act hands on.
 VOTER = -1
 
-PLACES = pa.schema({"edition_year": "int64", "act": "int32", "place": "int32", "ballots": "int64"})
+PLACES = record(edition_year=LONG, act=INT, place=INT, ballots=LONG)
 
-Orders = Mapping[int, Sequence[int]]
-Transfers = Mapping[int, Mapping[int, int]]
+# Per edition, its acts in the order in which they leave.
+Orders = dict[int, list[int]]
 
 
 def _handovers(cast: pa.ListArray, order: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -57,53 +59,50 @@ def _batch_handovers(orders: Orders, batches: Iterator[pa.RecordBatch]) -> Itera
             )
 
 
-def _count_transfers(cast: DataFrame, orders: Orders) -> dict[int, Transfers]:
-    """Per edition, giver and taker the ballots handed over: at most one figure per two acts."""
-    handovers = cast.where(F.col("edition_year").isin(*orders)).mapInArrow(
-        partial(_batch_handovers, orders), "edition_year bigint, giver int, taker int"
+def _replay(acts: Sequence[int], transfers: pd.DataFrame) -> pd.DataFrame:
+    """Play out an edition on its table of transfers: each act's place and its last ballots."""
+    # Reversed, so that of several weakest acts the first is the last by name.
+    acts = pd.Index(sorted(acts, reverse=True))
+    table = transfers.pivot(index="giver", columns="taker", values="count")
+    *handed_on, held = table.reindex(index=[*acts, VOTER], columns=acts).fillna(0).to_numpy(float)
+    outcome = []
+    for place in range(len(acts), 0, -1):
+        weakest = held.argmin()
+        outcome.append((acts[weakest], place, int(held[weakest])))
+        held = held + handed_on[weakest]
+        held[weakest] = np.inf
+    return pd.DataFrame(outcome, columns=["act", "place", "ballots"])
+
+
+def _recount(cast: DataFrame, guesses: Orders) -> pd.DataFrame:
+    """The places that result when ballots change hands as they would under ``guesses``."""
+
+    def replay_edition(transfers: pd.DataFrame) -> pd.DataFrame:
+        year = transfers["edition_year"].iloc[0]
+        return _replay(guesses[year], transfers).assign(edition_year=year)
+
+    handovers = cast.where(F.col("edition_year").isin(*guesses)).mapInArrow(
+        partial(_batch_handovers, guesses), "edition_year bigint, giver int, taker int"
     )
-    transfers = defaultdict(lambda: defaultdict(dict))
-    for year, giver, taker, count in handovers.groupBy(*handovers.columns).count().collect():
-        transfers[year][giver][taker] = count
-    return transfers
-
-
-def _replay(acts: Sequence[int], transfers: Transfers) -> dict[int, int]:
-    """The acts in the order they leave, each with the ballots it then holds."""
-    held = dict.fromkeys(acts, 0)
-    left = {}
-    giver = VOTER
-    while held:
-        for taker, count in transfers.get(giver, {}).items():
-            if taker in held:
-                held[taker] += count
-        giver = min(held, key=lambda act: (held[act], -act))
-        left[giver] = held.pop(giver)
-    return left
-
-
-def _first_guess(cast: DataFrame) -> dict[int, list[int]]:
-    """Each edition's acts, the least mentioned first."""
-    mentions = cast.select("edition_year", F.explode("entries.item").alias("act"))
-    orders = defaultdict(list)
-    counted = mentions.groupBy("edition_year", "act").count().collect()
-    for row in sorted(counted, key=lambda row: (row["count"], -row.act)):
-        orders[row.edition_year].append(row.act)
-    return dict(orders)
+    transfers = handovers.groupBy(*handovers.columns).count()
+    return transfers.groupBy("edition_year").applyInPandas(replay_edition, PLACES).toPandas()
+
+
+def _orders(acts: pd.DataFrame, by: str, ascending: bool) -> Orders:
+    editions = acts.sort_values([by, "act"], ascending=[ascending, False]).groupby("edition_year")
+    return {int(year): edition["act"].tolist() for year, edition in editions}
 
 
 def _eliminations(cast: DataFrame) -> Iterator[dict[str, int]]:
     """Each act's place and last ballots, edition by edition as their orders are confirmed."""
-    guesses = _first_guess(cast)
+    mentions = cast.select("edition_year", F.explode("entries.item").alias("act"))
+    popularity = mentions.groupBy("edition_year", "act").count().toPandas()
+    guesses = _orders(popularity, by="count", ascending=True)
     while guesses:
-        for year, transfers in _count_transfers(cast, guesses).items():
-            guess = guesses.pop(year)
-            left = _replay(guess, transfers)
-            if list(left) != guess:
-                guesses[year] = list(left)
-                continue
-            for place, act in enumerate(reversed(guess), start=1):
-                yield {"edition_year": year, "act": act, "place": place, "ballots": left[act]}
+        places = _recount(cast, guesses)
+        outcomes = _orders(places, by="place", ascending=False)
+        guesses = {year: order for year, order in outcomes.items() if order != guesses[year]}
+        yield from places[~places["edition_year"].isin(guesses)].to_dict("records")
 
 
 def instant_runoff(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,7 +117,7 @@ def instant_runoff(spark: SparkSession, source_dir: str) -> DataFrame:
     with Scratch(spark) as scratch:
         places = list(_eliminations(scratch.keep(scored.drop("viewer_id"), "ballots")))
     return (
-        spark.createDataFrame(pa.Table.from_pylist(places, PLACES))
+        spark.createDataFrame(pa.Table.from_pylist(places, to_arrow_schema(PLACES)))
         .join(numbered_acts(sources), "act")
         .select("edition_year", "participant_name", "place", "ballots")
     )

@@ -31,7 +31,8 @@ class CatalogTable:
     def __init__(self, spark: SparkSession, name: str, root: str | None = None):
         self.spark = spark
         self.name = name
-        self._root = Location(spark, root or Scratch(spark).new_path("tables"))
+        # The catalog would take a relative path to lie in its own warehouse folder.
+        self._root = Location(spark, root or Scratch(spark).new_path("tables")).absolute()
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)

@@ -26,6 +26,10 @@ class Location:
     def _file_system(self):
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> Location:
+        """The same place with its file system and working folder spelt out."""
+        return Location(self.spark, self._file_system.makeQualified(self._handle).toString())
+
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
@@ -38,6 +42,10 @@ class Location:
         found = self._file_system.globStatus((self / pattern)._handle)
         return self / found[len(found) - 1].getPath().getName() if found else None
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._file_system.getContentSummary(self._handle).getLength()
+
     def fingerprint(self) -> str:
         """Text that changes when the file, or the set of files in the folder, changes."""
         summary = self._file_system.getContentSummary(self._handle)

@@ -26,6 +26,7 @@ from tallyhouse.sources.files import Location, NewFolder
 from tallyhouse.sources.scratch import Scratch
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MOST_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -134,6 +135,23 @@ class Draft(Release):
         _writer(routed, passed, "table").save(load.path)
         return self._adopt(passed, load), self._adopt(failed, load)
 
+    def compact(self, table: Table, most_folders: int = MOST_FOLDERS) -> None:
+        """Merge a table's recent appends into well-sized files once it has too many folders.
+
+        A folder that outweighs all later ones together is left alone, so a row is rewritten only a
+        logarithmic number of times however long a stream runs.
+        """
+        folders = self.folders.get(table.name, [])
+        if len(folders) <= most_folders:
+            return
+        sizes = [(self.root / folder).size() for folder in folders]
+        kept = 0
+        while kept < most_folders - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        recent = self._scan(table, self.paths(table)[kept:])
+        self.folders[table.name] = folders[:kept]
+        self.append(table, recent.hint("rebalance", *filter(None, [table.partition_by])))
+
     def _new_load(self) -> NewFolder:
         load = NewFolder(self.root, f"load={self.number}-")
         self.written.append(load)
@@ -203,12 +221,6 @@ class Store:
         with self.draft() as draft:
             draft.folders.pop(table.name, None)
 
-    def compact(self, table: Table) -> DataFrame:
-        """Rewrite a table that many small appends have fragmented into well-sized files."""
-        columns = [table.partition_by] if table.partition_by else []
-        with self.draft() as draft:
-            return draft.replace(table, draft.read(table).hint("rebalance", *columns))
-
     def superseded(self) -> list[str]:
         """Load folders that the latest release does not use. Ask while no job is writing."""
         used = {

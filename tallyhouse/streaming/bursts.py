@@ -82,6 +82,7 @@ def _update_bursts(draft: Draft, votes: DataFrame) -> None:
         untouched = draft.read(BURST_PIECES).join(redone, VIEWER_DAY, "left_anti")
         pieces = draft.replace(BURST_PIECES, untouched.unionByName(redone))
     draft.replace(VOTE_BURSTS, _join_across_days(pieces))
+    draft.compact(ACTIVITY_SPANS)
 
 
 def start_vote_bursts(store: Store, inbox: Inbox) -> StreamingQuery:

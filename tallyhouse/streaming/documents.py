@@ -31,6 +31,7 @@ VIEW_TOTALS = Table(
 
 def _add_to_view(draft: Draft, saved: DataFrame) -> None:
     draft.append(YEAR_VIEW, year_view_rows(with_fields(spread_if_small(saved), *VIEW_INPUTS)))
+    draft.compact(YEAR_VIEW)
 
 
 def start_view_refresh(store: Store, inbox: Inbox) -> StreamingQuery:

@@ -56,6 +56,8 @@ def start_vote_ingest(
     def store_batch(draft: Draft, votes: DataFrame) -> None:
         enriched = enrich(sources, votes, tariff)
         draft.append_split(enriched, is_accepted(), INGESTED_VOTES, UNMATCHED_VOTES)
+        draft.compact(INGESTED_VOTES)
+        draft.compact(UNMATCHED_VOTES)
 
     return follow(inbox, inbox.read(store.spark, VOTES), store, INGESTED_VOTES.name, store_batch)
 

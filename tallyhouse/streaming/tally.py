@@ -48,6 +48,7 @@ def _count_batch(sources: Sources, draft: Draft, votes: DataFrame) -> None:
     )
     sums = dict.fromkeys(("total_votes", "audience_votes", "jury_votes"), F.sum)
     upsert_totals(draft, LIVE_TALLY, subtotals, sums)
+    draft.compact(COUNTED_VOTES)
 
 
 def start_live_tally(sources: Sources, store: Store, inbox: Inbox) -> StreamingQuery:

@@ -128,6 +128,8 @@ def test_selectors_and_fields_are_parameters(spark, write_sources):
     assert rows(jobs.find_documents(spark, folder, selector={})) == docs
     with pytest.raises(TypeError, match="edition_year"):
         jobs.find_documents(spark, folder, selector={"edition_year": "2020"})
+    with pytest.raises(ValueError, match="time_sk"):
+        jobs.find_fields(spark, folder, fields=["timeSK"])
 
 
 def test_a_bookmark_leads_to_the_next_page(spark, messy_dir):

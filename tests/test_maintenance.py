@@ -1,5 +1,6 @@
 """Staging tables, layouts, partial reloads and account edits."""
 
+import os
 import random
 from datetime import date, datetime
 from decimal import Decimal
@@ -42,6 +43,12 @@ def test_pricing_again_changes_nothing_unless_the_tariff_does(spark, small_dir,
     assert rows(staged.read().agg(F.sum("cost"))) == [(Decimal("3.40"),)]
 
 
+def test_a_relative_target_lies_in_the_working_folder(spark, small_dir, target):
+    priced = jobs.price_votes(spark, small_dir, target=os.path.relpath(target))
+    assert priced.count() == 15
+    assert all(_local(file).is_relative_to(target) for file in priced.inputFiles())
+
+
 def test_an_update_touches_only_matching_rows_and_a_drop_keeps_the_files(spark, target):
     table = CatalogTable(spark, unique_name("staged"), target)
     content = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "n int, s string")

@@ -87,12 +87,16 @@ def test_a_split_sends_each_row_to_one_table(store, notes):
     assert rows(store.read(SCRAPS)) == [("odd", 2), ("odd", 3)]
 
 
-def test_compaction_keeps_the_rows_in_fewer_files(store, notes):
-    for text in "abc":
+def test_compaction_merges_small_appends_and_spares_a_large_one(spark, store, notes):
+    archive = spark.range(50_000).selectExpr("string(id) AS text", "0 AS year")
+    archive_files = set(store.replace(NOTES, archive).inputFiles())
+    for text in "abcde":
         with store.draft() as draft:
             draft.append(NOTES, notes((text, 1)))
-    assert len(store.compact(NOTES).inputFiles()) == 1
-    assert rows(store.read(NOTES)) == [("a", 1), ("b", 1), ("c", 1)]
+            draft.compact(NOTES, most_folders=3)
+    files = set(store.read(NOTES).inputFiles())
+    assert archive_files < files and len(files - archive_files) == 1
+    assert rows(store.read(NOTES).where("year = 1")) == [(text, 1) for text in "abcde"]
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_is_given_back(spark):
