@@ -17,9 +17,11 @@ def stored_near(stored: DataFrame, batch: DataFrame, partition: str, day: str) -
     The batch's partitions and days become filters on the files. A batch small enough to broadcast
     also sheds all other viewers during the scan, so the history is never shuffled for its sake.
     """
-    calendar = batch.select(partition, day).distinct()
+    # Days travel as numbers, since not every date survives the trip through Python.
+    calendar = batch.select(partition, F.unix_date(day).alias(day)).distinct()
     partitions, days = calendar.agg(F.collect_set(partition), F.collect_set(day)).first()
-    near = stored.where(F.col(partition).isin(partitions) & F.col(day).isin(days))
+    dates = ", ".join(["NULL", *(f"date_from_unix_date({number})" for number in days)])
+    near = stored.where(F.col(partition).isin(partitions)).where(f"{day} IN ({dates})")
     viewers = batch.select("viewer_id")
     if fits_broadcast(viewers):
         return near.join(F.broadcast(viewers), "viewer_id", "left_semi")

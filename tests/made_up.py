@@ -98,7 +98,7 @@ def _messy_votes(draw: random.Random) -> list[Vote]:
                 _mostly(draw, _VIEWER_IDS, [None, 777]),
                 _mostly(draw, _ACTS, [None, "Dee", "Twin", "ASH ", "Éire", "x\n" * 2000]),
                 _mostly(draw, [year], [None, 0, 1900, 2031, 20222, -1]),
-                _mostly(draw, [day], [None, date(1970, 1, 1), date(2099, 12, 31)], 0.03),
+                _mostly(draw, [day], [None, date(1970, 1, 1), date.min, date.max], 0.03),
                 _mostly(draw, list(range(1, 11)), [None, -1, 0, 99]),
                 _mostly(draw, _MODES, _ODD_MODES),
                 _mostly(draw, [1, 1, 2], [None, 0, 3]),

@@ -21,8 +21,10 @@ from tallyhouse.plans.star_schema import (
     IntegrityError,
     broken_constraints,
 )
+from tallyhouse.plans.strict import OFFENDING_VOTES
+from tallyhouse.quality.repair import ACCEPTED_VOTES
 from tallyhouse.schemas import VOTE_KEY, VOTES
-from tests.compare import in_order, plan_of, rows
+from tests.compare import assert_matches_sql, in_order, plan_of, rows
 from tests.made_up import SMALL_CONTEST, SMALL_VOTES, vote
 
 
@@ -162,3 +164,9 @@ def test_a_strict_rebuild_publishes_clean_sources_and_refuses_dirty_ones(
     dirty = jobs.rebuild_star_strict(spark, dirty_dir, target=target)
     assert rows(dirty.where("violations > 0 OR published")) == [("participant_missing", 1, False)]
     assert store.latest().paths(FACT_VOTE) == published
+    assert rows(store.read(OFFENDING_VOTES)) == [(*vote(4, "Dee", 2020), "participant_missing")]
+
+
+def test_accepted_and_quarantined_votes_together_are_the_source(spark, messy_dir, store, target):
+    rejects = jobs.quarantine_votes(spark, messy_dir, target=target).drop("reasons")
+    assert_matches_sql(store.read(ACCEPTED_VOTES).union(rejects), messy_dir, "SELECT * FROM votes")
