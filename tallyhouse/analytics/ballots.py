@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import filled
+from tallyhouse.operators.sizing import short_list
 from tallyhouse.sources.tables import Sources
 
 
@@ -25,7 +26,7 @@ def ballots(sources: Sources, votes: DataFrame, level: Column) -> DataFrame:
     known = sources.listed(votes.where(filled("viewer_id")), "edition_year")
     entry = F.struct(F.col("act").alias("item"), level.alias("level"))
     return (
-        known.join(numbered_acts(sources), "participant_name")
+        known.join(short_list(numbered_acts(sources)), "participant_name")
         .groupBy("viewer_id", "edition_year")
         .agg(F.collect_set(entry).alias("entries"))
     )

@@ -11,6 +11,7 @@ from tallyhouse.functions.columns import filled
 from tallyhouse.functions.tariff import TARIFF, Tariff, vote_cost
 from tallyhouse.operators.integrity import key_counts
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.sizing import short_list
 from tallyhouse.schemas import BINARY, LONG, STRING, VOTES, record
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import Scratch
@@ -119,7 +120,7 @@ def audit_sample(
     sources = Sources(spark, source_dir)
     votes = sources.read("votes")
     sizes = sources.listed(key_counts(votes, ["edition_year"]), "edition_year")
-    sizes = Scratch(spark).keep(sizes, "edition-sizes")
+    sizes = short_list(Scratch(spark).keep(sizes, "edition-sizes"))
     place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index", "received_at")
     drawn = votes.withColumn("lot", place / 2.0**64 + 0.5).join(sizes, "edition_year")
 

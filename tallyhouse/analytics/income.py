@@ -51,7 +51,8 @@ def viewer_statements(
         )
     )
     to_date = F.sum("amount").over(Window.partitionBy("viewer_id").orderBy("edition_year"))
-    return sources.listed(bills, "viewer_id").withColumn("amount_to_date", to_date.cast(AMOUNT))
+    of_listed_viewers = bills.join(sources.read("viewers"), "viewer_id", "left_semi")
+    return of_listed_viewers.withColumn("amount_to_date", to_date.cast(AMOUNT))
 
 
 def reprice(votes: DataFrame, rules: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import constant, filled
 from tallyhouse.models.habits import MODE_COLUMNS, mode_counts
+from tallyhouse.operators.sizing import short_list
 from tallyhouse.schemas import LONG
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Sources
@@ -37,7 +38,7 @@ def impute_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
     voters = (
         mode_counts(sources.read("votes"))
         .join(sources.read("viewers"), "viewer_id")
-        .join(listed, "age_group_id", "left")
+        .join(short_list(listed), "age_group_id", "left")
         .select("viewer_id", "known_age_group_id", *MODE_COLUMNS)
     )
     voters = Scratch(spark).keep(voters, "voters")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.ballots import numbered_acts
 from tallyhouse.functions.columns import filled
 from tallyhouse.functions.votes import HIGHEST_SCORE, LOWEST_SCORE, has_valid_score
+from tallyhouse.operators.sizing import short_list
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Sources
 
@@ -112,7 +113,7 @@ def _split_histories(votes: DataFrame, acts: DataFrame) -> DataFrame:
     """Per viewer the ``known`` mean scores, and the held-out ``act`` with its ``actual`` one."""
     pairs = (
         votes.where(filled("viewer_id") & has_valid_score())
-        .join(acts, "participant_name")
+        .join(short_list(acts), "participant_name")
         .groupBy("viewer_id", "act")
         .agg(F.min("received_at").alias("met_at"), F.avg("vote").alias("score"))
     )
@@ -138,5 +139,5 @@ def predict_vote_scores(spark: SparkSession, source_dir: str, *, passes: int = 5
     acts = numbered_acts(sources)
     viewers = Scratch(spark).keep(_split_histories(sources.read("votes"), acts), "histories")
     model = fit_tastes(viewers, acts.count(), passes)
-    predictions = model.predict(viewers.where(filled("act"))).join(acts, "act")
+    predictions = model.predict(viewers.where(filled("act"))).join(short_list(acts), "act")
     return predictions.select("viewer_id", "participant_name", "actual", "predicted")

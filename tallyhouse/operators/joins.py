@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.session import shuffle_partitions
 
+# For each shuffle partition: the buckets that keys are hashed into, the largest loads of a single
+# bucket that would fill it, and the rows sampled to measure the buckets.
 BUCKETS_PER_PARTITION = 64
+LOADS_PER_PARTITION = 4
 SAMPLES_PER_PARTITION = 1000
 
 
@@ -22,21 +25,34 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, which may be badly skewed, to a ``table`` with few rows per key.
 
-    A small table is broadcast. Beyond that the join is salted: keys are hashed into buckets, and
-    a bucket with more than one task's share of the rows is spread over as many tasks as it needs.
-    Only those buckets of the table are copied. Null keys are spread like any other.
+    - A small table is broadcast.
+    - For few rows, such as a stream's batch, the table is cut down to their keys and broadcast.
+    - Otherwise both sides are shuffled, with the crowded keys salted.
 
     ``how`` is an inner or a left join of any kind. ``profile`` is a cheaper frame with the same
-    keys as ``rows`` on which to measure the skew, such as the scan that ``rows`` started from.
+    keys as ``rows`` on which to measure size and skew, such as the scan that ``rows`` started from.
     """
     on = list(on)
+    profile = rows if profile is None else profile
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
+    if fits_broadcast(profile):
+        wanted = table.join(F.broadcast(profile.select(*on).distinct()), on, "left_semi")
+        return rows.join(F.broadcast(wanted), on, how)
+    return _salted_join(rows, table, on, how, profile)
 
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, profile: DataFrame
+) -> DataFrame:
+    """Hash the keys, null ones too, into buckets and spread each crowded bucket over many tasks.
+
+    Only those buckets of the table are copied.
+    """
     buckets = shuffle_partitions(rows.sparkSession) * BUCKETS_PER_PARTITION
     typed_key = (F.col(name).cast(table.schema[name].dataType) for name in on)
     bucket = F.pmod(F.xxhash64(*typed_key), buckets)
-    crowded = _crowded_buckets((rows if profile is None else profile).select(bucket))
+    crowded = _crowded_buckets(profile.select(bucket.alias("_bucket")))
     if crowded is None:
         return rows.join(table, on, how)
 
@@ -52,16 +68,17 @@ def lookup(
 
 
 def _crowded_buckets(buckets: DataFrame) -> DataFrame | None:
-    """Each ``_bucket`` above one task's share of the rows, with the ``_ways`` to split it.
+    """Each ``_bucket`` that holds more than one load of rows, with the ``_ways`` to split it.
 
-    Fewer buckets than there are tasks can exceed that share, which bounds the broadcast. The shares
-    are measured on a sample: they decide where rows are joined, never whether.
+    There are fewer of these than loads, which bounds the broadcast. They are measured on a sample,
+    which decides where rows are joined but never whether.
     """
     spark = buckets.sparkSession
-    fair_share = max(buckets.count() / shuffle_partitions(spark), 1)
-    fraction = min(SAMPLES_PER_PARTITION / fair_share, 1.0)
-    ways = F.ceil(F.count("*") / (fraction * fair_share)).alias("_ways")
-    measured = buckets.toDF("_bucket").sample(fraction, seed=0).groupBy("_bucket").agg(ways)
+    per_partition = max(buckets.count() / shuffle_partitions(spark), LOADS_PER_PARTITION)
+    fraction = min(SAMPLES_PER_PARTITION / per_partition, 1.0)
+    sampled_load = fraction * per_partition / LOADS_PER_PARTITION
+    ways = F.ceil(F.count("*") / sampled_load).alias("_ways")
+    measured = buckets.sample(fraction, seed=0).groupBy("_bucket").agg(ways)
     crowded = measured.where(F.col("_ways") > 1).toArrow()
     return F.broadcast(spark.createDataFrame(crowded)) if len(crowded) else None
 

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SHORT_LIST_BYTES = 2**20
+
 # Spark gives a scan task at least this much of a file, however many cores stay idle.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 # Below this much input per task, a shuffle costs more than another core saves.
 WORTHWHILE_TASK_BYTES = 2**17
 MOST_TASKS = 16
+
+# Rows are dealt out in runs of 2^12 neighbours.
 RUN_BITS = 12
 
 
@@ -23,6 +27,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def short_list(table: DataFrame) -> DataFrame:
+    """Mark a list such as the counties or the voting days for broadcast, if under a megabyte.
+
+    Shuffling votes by so few keys would be hopelessly uneven, so this holds even where automatic
+    broadcasts are switched off. A longer list is left to Spark's choice and its skew handling.
+    """
+    return F.broadcast(table) if estimated_bytes(table) <= SHORT_LIST_BYTES else table
+
+
 def spread_if_small(rows: DataFrame, together: str | None = None) -> DataFrame:
     """Deal a scan of a few megabytes out to more tasks, ahead of costly work on each row.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.tariff import Tariff, vote_cost
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import short_list
 from tallyhouse.plans.screening import Lookups, is_accepted, screen
 from tallyhouse.plans.star_schema import (
     DIM_PARTICIPANT,
@@ -51,6 +52,6 @@ def _join_keyed_tables(star: Release, facts: DataFrame, viewer_side: Table) -> D
     # The viewer side grows with the audience, so it is joined first, while the rows are narrow.
     return (
         lookup(facts, star.read(viewer_side), ["viewer_sk"])
-        .join(star.read(DIM_PARTICIPANT), "participant_sk")
-        .join(star.read(DIM_TIME).drop("edition_year"), "time_sk")
+        .join(short_list(star.read(DIM_PARTICIPANT)), "participant_sk")
+        .join(short_list(star.read(DIM_TIME).drop("edition_year")), "time_sk")
     )

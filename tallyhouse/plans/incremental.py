@@ -5,10 +5,12 @@ its date under a further edition. Just those earlier votes are taken out of the
 quarantine and are screened again with the delivery, so the star ends up as a rebuild would leave
 it. Only editions that lose rows are rewritten; everything else is appended.
 
-New acts and viewers are picked up as they appear. An edit of the other source tables that should
-change the verdict on earlier votes calls for a rebuild.
+New acts and viewers are picked up as they appear, and :func:`replay_quarantine` gives their earlier
+votes a second chance. Removing or changing one that has facts calls for a rebuild.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tallyhouse.functions.columns import among, filled
 from tallyhouse.functions.tariff import TARIFF, Tariff
 from tallyhouse.operators.integrity import count_each
 from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.sizing import short_list
 from tallyhouse.plans.dimensions import extend_dimensions
 from tallyhouse.plans.facts import add_facts, with_natural_keys
 from tallyhouse.plans.rebuild import write_star
@@ -49,11 +52,12 @@ LOAD_LOG = Table(
 )
 
 
-def _keys_on_known_dates(star: Release, votes: DataFrame) -> DataFrame:
+def _keys_on_known_dates(star: Release, votes: DataFrame, scratch: Scratch) -> DataFrame:
     """The delivered keys that could repeat a stored vote, because the star has seen their date."""
     dates = stack(star.read(table).select("vote_date") for table in (DIM_TIME, REJECTED_VOTES))
-    keys = votes.where(filled(*VOTE_KEY)).join(dates.distinct(), "vote_date", "left_semi")
-    return keys.select(*VOTE_KEY).distinct()
+    dates = short_list(scratch.keep(dates.distinct(), "known-dates"))
+    keys = votes.where(filled(*VOTE_KEY)).join(dates, "vote_date", "left_semi")
+    return scratch.keep(keys.select(*VOTE_KEY).distinct(), "keys")
 
 
 def _take_out(
@@ -64,7 +68,7 @@ def _take_out(
     ``rows`` is the table, or those of its partitions that can hold a match.
     """
     marked = lookup(rows, keys.withColumn("has_key", F.lit(True)), keys.columns, "left").join(
-        days.distinct().withColumn("has_day", F.lit(True)), days.columns, "left"
+        short_list(days.distinct().withColumn("has_day", F.lit(True))), days.columns, "left"
     )
     is_match = F.coalesce("has_key", "has_day", F.lit(False))
     taken = scratch.keep(marked.where(is_match).select(*rows.columns), table.name)
@@ -79,30 +83,36 @@ def _withdraw_facts(
 ) -> DataFrame:
     """Take out the facts on ``dates`` or with the natural ``keys``, reading only their editions."""
     days = star.read(DIM_TIME)
-    at_risk = days.join(dates.union(keys.select("vote_date")), "vote_date", "left_semi")
+    at_risk = days.join(dates.union(keys.select("vote_date")).distinct(), "vote_date")
     facts = star.read(FACT_VOTE).where(among("edition_year", partitions_of(FACT_VOTE, at_risk)))
     fact_keys = (
         lookup(keys, star.read(VIEWER_KEY_MAP), VOTER_KEY)
-        .join(star.read(PARTICIPANT_KEY_MAP), "participant_name")
-        .join(star.read(TIME_KEY_MAP), "vote_date")
+        .join(short_list(star.read(PARTICIPANT_KEY_MAP)), "participant_name")
+        .join(short_list(star.read(TIME_KEY_MAP)), "vote_date")
     )
     fact_keys = scratch.keep(fact_keys.select(*FACT_KEY), "fact-keys")
     time_keys = days.join(dates, "vote_date", "left_semi").select("time_sk")
     return _take_out(draft, FACT_VOTE, facts, time_keys, fact_keys, scratch)
 
 
+def _log(
+    draft: Draft, delivery: str, before: DataFrame, withdrawn: DataFrame, added: DataFrame
+) -> None:
+    after = draft.read(FACT_VOTE)
+    counts = count_each(
+        ["edition_year"], facts_before=before, withdrawn=withdrawn, added=added, facts_after=after
+    )
+    draft.append(LOAD_LOG, counts.withColumn("delivery", F.lit(delivery)))
+
+
 def _extend_star(
-    draft: Draft,
-    star: Release,
-    sources: Sources,
-    votes: DataFrame,
-    tariff: Tariff,
-    scratch: Scratch,
-) -> tuple[DataFrame, DataFrame]:
-    """Add ``votes`` to the published ``star``. Returns the withdrawn and the added facts."""
+    draft: Draft, sources: Sources, votes: DataFrame, label: str, tariff: Tariff, scratch: Scratch
+) -> None:
+    """Add ``votes`` to the star in ``draft``, and log the change under ``label``."""
+    star = draft.snapshot()
     keys, new_days = side_by_side(
         sources.spark,
-        lambda: scratch.keep(_keys_on_known_dates(star, votes), "keys"),
+        lambda: _keys_on_known_dates(star, votes, scratch),
         lambda: extend_dimensions(draft, sources, votes, scratch),
     )
     dates = new_days.select("vote_date")
@@ -117,7 +127,7 @@ def _extend_star(
     earlier = stack(rows.select(*VOTES.names) for rows in (former_facts, reopened))
     pending = votes.unionByName(scratch.keep(earlier, "reopened"))
     added = add_facts(draft, pending, find_repeats(pending, scratch), tariff)
-    return withdrawn, added
+    _log(draft, label, star.read(FACT_VOTE), withdrawn, added)
 
 
 def load_delivery(
@@ -127,28 +137,34 @@ def load_delivery(
 
     Issued keys stay and each sequence goes on. A name that was loaded before is skipped.
     """
-    star = store.latest()
     mark = f"delivery {delivery}"
-    if mark in star.marks:
+    if mark in store.latest().marks:
         return
     with Scratch(store.spark) as scratch, store.draft() as draft:
-        before = draft.read(FACT_VOTE)
-        if FACT_VOTE.name in star.folders:
-            withdrawn, added = _extend_star(draft, star, sources, votes, tariff, scratch)
+        if FACT_VOTE.name in draft.folders:
+            _extend_star(draft, sources, votes, delivery, tariff, scratch)
         else:
+            no_facts = draft.read(FACT_VOTE)
             write_star(draft, sources, votes, tariff)
-            withdrawn, added = before, draft.read(FACT_VOTE)
-        counts = count_each(
-            ["edition_year"],
-            facts_before=before,
-            withdrawn=withdrawn,
-            added=added,
-            facts_after=draft.read(FACT_VOTE),
-        )
-        draft.append(LOAD_LOG, counts.withColumn("delivery", F.lit(delivery)))
+            _log(draft, delivery, before=no_facts, withdrawn=no_facts, added=draft.read(FACT_VOTE))
         draft.marks[mark] = draft.number
 
 
+def replay_quarantine(
+    store: Store,
+    sources: Sources,
+    repair: Callable[[DataFrame], DataFrame] | None = None,
+    tariff: Tariff = TARIFF,
+) -> None:
+    """Offer all rejected votes again, against the present sources and after any ``repair``."""
+    rejects = store.read(REJECTED_VOTES).select(*VOTES.names)
+    with Scratch(store.spark) as scratch, store.draft() as draft:
+        if repair:
+            rejects = scratch.keep(repair(rejects).select(*VOTES.names), "repaired")
+        draft.clear(REJECTED_VOTES)
+        _extend_star(draft, sources, rejects, f"replay {draft.number}", tariff, scratch)
+
+
 def incremental_star_load(
     spark: SparkSession, source_dir: str, *, target: str | None = None, cutoff: str = "2021-01-01"
 ) -> DataFrame:

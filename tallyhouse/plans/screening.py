@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import names_of_true
 from tallyhouse.operators.integrity import key_counts, repeated_keys
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.sizing import spread_if_small
+from tallyhouse.operators.sizing import short_list, spread_if_small
 from tallyhouse.plans.dimensions import voting_days
 from tallyhouse.plans.star_schema import KEY_MAPS
 from tallyhouse.schemas import MAX_MODE_LENGTH, VOTE_KEY, VOTER_KEY
@@ -67,8 +67,8 @@ def screen(votes: DataFrame, lookups: Lookups) -> DataFrame:
     found = spread_if_small(votes, together="edition_year")
     found = lookup(found, repeats, VOTE_KEY, "left", profile=votes)
     found = lookup(found, voters, voter_key, "left", profile=votes)
-    found = found.join(lookups.names, "participant_name", "left")
-    found = found.join(lookups.dates, "vote_date", "left")
+    found = found.join(short_list(lookups.names), "participant_name", "left")
+    found = found.join(short_list(lookups.dates), "vote_date", "left")
     findings = {
         "name_matches": F.coalesce("name_matches", F.lit(0)),
         "date_matches": F.coalesce("date_matches", F.lit(0)),

@@ -87,6 +87,10 @@ class Draft(Release):
         """The table as it stands in the draft; empty if it was never written."""
         return self._scan(table, self.paths(table))
 
+    def snapshot(self) -> Release:
+        """The tables as they stand now, unaffected by later writes."""
+        return Release(self.root, self.number, dict(self.folders), dict(self.marks))
+
     def clear(self, *tables: Table) -> None:
         for table in tables:
             self.folders[table.name] = []

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.operators.sizing import short_list
 
 SOURCE_SCHEMAS = {
     "votes": schemas.VOTES,
@@ -34,9 +35,6 @@ class Sources:
     """A folder with one Parquet file or folder per source table, named ``<table>.parquet``.
 
     Nothing enforces the links between the tables. A value is *listed* when its own table holds it.
-
-    The code lists (participants, counties, age groups, editions) are joined without hints: Spark
-    measures their files and broadcasts them while they are small.
     """
 
     spark: SparkSession
@@ -49,10 +47,10 @@ class Sources:
         return self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(self.path(table))
 
     def listed(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """The rows whose value in each of ``columns`` is listed."""
+        """The rows whose act, county, age group or edition in each of ``columns`` is listed."""
         order = rows.columns
         for column in columns:
-            rows = rows.join(self.read(LISTED_IN[column]), column, "left_semi")
+            rows = rows.join(short_list(self.read(LISTED_IN[column])), column, "left_semi")
         return rows.select(*order)
 
     def placed_viewers(self) -> DataFrame:
@@ -73,11 +71,13 @@ class Sources:
             .drop("bearers")
         )
 
-    def with_county_name(self, rows: DataFrame, name: str, key: str = "county_id") -> DataFrame:
-        """Add the county's name as ``name``, dropping rows whose ``key`` is not a listed county."""
-        return rows.join(self.read("counties").toDF(key, name), key)
+    def with_county_name(
+        self, rows: DataFrame, name: str, key: str = "county_id", how: str = "inner"
+    ) -> DataFrame:
+        """Add the county's name as ``name``. An inner join drops rows with an unlisted ``key``."""
+        return rows.join(short_list(self.read("counties").toDF(key, name)), key, how)
 
-    def with_viewer_labels(self, rows: DataFrame) -> DataFrame:
-        """Add ``age_group`` and ``viewer_county``, dropping rows whose ids are not listed."""
-        labelled = rows.join(self.read("age_groups"), "age_group_id")
-        return self.with_county_name(labelled, "viewer_county")
+    def with_viewer_labels(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add ``age_group`` and ``viewer_county``. An inner join drops rows with unlisted ids."""
+        labelled = rows.join(short_list(self.read("age_groups")), "age_group_id", how)
+        return self.with_county_name(labelled, "viewer_county", how=how)

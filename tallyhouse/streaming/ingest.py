@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.columns import names_of_true
 from tallyhouse.functions.tariff import TARIFF, Tariff, vote_cost
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.sizing import spread_if_small
+from tallyhouse.operators.sizing import short_list, spread_if_small
 from tallyhouse.plans.screening import is_accepted
 from tallyhouse.schemas import PRICE, STRING, VOTES, record
 from tallyhouse.sources.store import Draft, Store, Table
@@ -25,24 +25,16 @@ UNMATCHED_VOTES = Table("unmatched_votes", record(VOTES, reasons=STRING))
 
 def enrich(sources: Sources, votes: DataFrame, tariff: Tariff = TARIFF) -> DataFrame:
     """Each vote once, with its labels, its cost and any ``reasons`` to set it aside."""
-    counties = sources.read("counties")
     viewers = sources.placed_viewers()
-    described = (
-        lookup(spread_if_small(votes), viewers, ["viewer_id"], "left", profile=votes)
-        .join(sources.home_counties(), "participant_name", "left")
-        .join(sources.read("age_groups"), "age_group_id", "left")
-        .join(counties.toDF("county_id", "viewer_county"), "county_id", "left")
-        .join(
-            counties.toDF("participant_county_id", "participant_county"),
-            "participant_county_id",
-            "left",
-        )
-    )
+    found = lookup(spread_if_small(votes), viewers, ["viewer_id"], "left", profile=votes)
+    found = found.join(short_list(sources.home_counties()), "participant_name", "left")
+    found = sources.with_viewer_labels(found, "left")
+    found = sources.with_county_name(found, "participant_county", "participant_county_id", "left")
     reasons = {
         "participant": F.col("participant_county_id").isNull(),
         "viewer": F.col("county_id").isNull(),
     }
-    return described.withColumns({"cost": vote_cost(tariff), "reasons": names_of_true(reasons)})
+    return found.withColumns({"cost": vote_cost(tariff), "reasons": names_of_true(reasons)})
 
 
 def start_vote_ingest(

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.explainMode", "simple")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -47,7 +48,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Plan small tables like huge ones: nothing is broadcast and no partitions are merged."""
+    """Plan small tables like huge ones: no automatic broadcasts and no merged partitions."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.facts import with_natural_keys
-from tallyhouse.plans.incremental import LOAD_LOG, load_delivery
+from tallyhouse.plans.incremental import LOAD_LOG, load_delivery, replay_quarantine
 from tallyhouse.plans.key_maps import VOTER_KEYS, add_voter_keys
 from tallyhouse.plans.rebuild import publish_star
 from tallyhouse.plans.star_schema import (
@@ -15,6 +15,7 @@ from tallyhouse.plans.star_schema import (
     REJECTED_VOTES,
     VIEWER_KEY_MAP,
 )
+from tallyhouse.quality.repair import first_arrivals
 from tallyhouse.schemas import VOTES
 from tallyhouse.sources.deliveries import split_by_hash
 from tallyhouse.sources.tables import Sources
@@ -72,6 +73,19 @@ def test_a_delivery_rewrites_only_editions_that_lose_facts_and_applies_once(
     assert store.latest().number == release
 
 
+def test_a_replay_loads_what_was_repaired_or_has_since_been_listed(
+    spark, write_sources, store, target
+):
+    hopeless = vote(1, "Dee", 2020)
+    votes = [*SMALL_VOTES, SMALL_VOTES[0], vote(99, "Ash", 2020), hopeless]
+    assert publish_star(spark, write_sources(votes=votes), target).read(FACT_VOTE).count() == 14
+
+    corrected = Sources(spark, write_sources(viewers=[*SMALL_CONTEST["viewers"], (99, 1, 1)]))
+    replay_quarantine(store, corrected, repair=first_arrivals)
+    assert store.read(FACT_VOTE).count() == 16
+    assert rows(store.read(REJECTED_VOTES)) == [(*hopeless, "participant")]
+
+
 def test_a_key_map_only_grows(store, votes_of):
     first = votes_of(vote(5, "Ash", 2020), vote(5, "Ash", 2020, category=None))
     second = votes_of(vote(1, "Ash", 2021), vote(None, "Ash", 2021)).union(first)

@@ -52,6 +52,15 @@ def test_a_table_is_broadcast_only_within_the_size_limit(skewed, labels, setting
     assert "SortMergeJoin" in plan_of(lookup(skewed, labels, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_large_table_is_not_shuffled_for_a_few_rows(spark, labels, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    batch = spark.range(5).select(F.explode(F.lit([3, 3, None, 5000])).alias("key"))
+    joined = lookup(batch, labels, ["key"], how)
+    assert "SortMergeJoin" not in plan_of(joined)
+    assert rows(joined) == rows(batch.join(labels, "key", how))
+
+
 def test_sums_agree_with_and_without_broadcast(skewed, labels, settings):
     expected = rows(skewed.join(labels, "key").groupBy("label").count())
     assert rows(sum_through(skewed, labels, "key", ["label"], n=F.lit(1))) == expected
