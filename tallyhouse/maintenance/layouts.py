@@ -14,6 +14,7 @@ from tallyhouse.sources.tables import Sources
 
 VOTES_BY_EDITION = Table("votes_by_edition", VOTES, partition_by="edition_year")
 
+FILE_BYTES = 128 * 2**20
 BUCKET_BYTES = 256 * 2**20
 FEWEST_BUCKETS, MOST_BUCKETS = 8, 100_000
 
@@ -28,7 +29,10 @@ def layout_by_edition(
     """
     order = ("edition_year", "participant_name", "vote_date", "input_partition")
     votes = Sources(spark, source_dir).read("votes")
-    ranged = votes.withColumn("input_partition", F.spark_partition_id()).repartitionByRange(*order)
+    # Left to choose, Spark would merge the ranges of a much repeated vote, which compress so well.
+    tasks = max(estimated_bytes(votes) // FILE_BYTES, spark.sparkContext.defaultParallelism)
+    marked = votes.withColumn("input_partition", F.spark_partition_id())
+    ranged = marked.repartitionByRange(tasks, *order)
     return Store(spark, target).replace(VOTES_BY_EDITION, ranged.sortWithinPartitions(*order[:-1]))
 
 

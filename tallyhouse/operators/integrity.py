@@ -1,6 +1,9 @@
 """Key constraints as queries. Files enforce none, so each check returns its violations."""
 
-from collections.abc import Sequence
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,3 +41,42 @@ def primary_key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def foreign_key_violations(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
     """The null-free keys of ``child`` that ``parent`` lacks, with ``row_count``."""
     return key_counts(child.where(filled(*key)), key).join(parent, list(key), "left_anti")
+
+
+@dataclass(frozen=True)
+class KeyProfile:
+    """What one pass shows of an integer key.
+
+    ``offenders`` counts the rows that break it as a primary key, and ``spans`` runs from the lowest
+    to the highest value of each of its columns.
+    """
+
+    rows: int
+    offenders: int
+    spans: Mapping[str, range]
+
+    def covers(self, child: KeyProfile) -> bool:
+        """Whether this one-column key provably holds every value that ``child`` has for it.
+
+        Unique values that fill their span have no gaps, so comparing the ends replaces a join.
+        """
+        ((column, own),) = self.spans.items()
+        used = child.spans[column]
+        is_gap_free = not self.offenders and self.rows == own.stop - own.start
+        return not used or (is_gap_free and used[0] in own and used[-1] in own)
+
+
+def profile_key(rows: DataFrame, key: Sequence[str]) -> KeyProfile:
+    """Check a primary key and measure its columns, with one shuffle."""
+    size = F.col("row_count")
+    count, offenders, *ends = (
+        key_counts(rows, key)
+        .agg(
+            F.sum(size),
+            F.sum(F.when((size > 1) | ~filled(*key), size)),
+            *(F.array(F.min(column), F.max(column)) for column in key),
+        )
+        .collect()[0]
+    )
+    spans = (range(0) if low is None else range(low, high + 1) for low, high in ends)
+    return KeyProfile(count or 0, offenders or 0, dict(zip(key, spans)))

@@ -60,9 +60,11 @@ def _salted_join(
         weighed = side.withColumn("_bucket", bucket).join(crowded, "_bucket", "left")
         return weighed.withColumn("_salt", salt).drop("_bucket", "_ways")
 
-    # The input partition separates even identical rows, and is the same when a task is retried.
+    # A row's values tell it from its neighbours, and its input partition from its copies. Unlike a
+    # random number or a row counter, both are the same when a lost task runs again.
     ways = F.coalesce("_ways", F.lit(1))
-    spread = salted(rows, F.pmod(F.spark_partition_id(), ways))
+    lot = F.when(ways > 1, F.xxhash64(F.spark_partition_id(), *rows.columns)).otherwise(0)
+    spread = salted(rows, F.pmod(lot, ways))
     copied = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 

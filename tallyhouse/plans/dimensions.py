@@ -15,14 +15,16 @@ from tallyhouse.plans.star_schema import (
     DIM_PARTICIPANT,
     DIM_TIME,
     DIM_VIEWER,
+    FACT_VOTE,
     PARTICIPANT_KEY_MAP,
     TIME_KEY_MAP,
     VIEWER_KEY_MAP,
+    IntegrityError,
 )
 from tallyhouse.schemas import VOTER_KEY
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.store import Draft, Store
+from tallyhouse.sources.store import Draft, Store, Table
 from tallyhouse.sources.tables import Sources
 
 
@@ -83,12 +85,21 @@ def extend_dimensions(
     return side_by_side(sources.spark, voters, participants, days)[-1]
 
 
+def _clear_dimension(draft: Draft, *tables: Table) -> None:
+    """Empty a dimension for a load of its own, unless stored facts depend on its present keys."""
+    if draft.paths(FACT_VOTE):
+        raise IntegrityError(
+            f"The facts in {draft.root.path} point to {tables[0].name}; rebuild the whole star."
+        )
+    draft.clear(*tables)
+
+
 def load_dim_participant(
     spark: SparkSession, source_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """Replace the stored participant dimension: each act with its county name and a key."""
     with Scratch(spark) as scratch, Store(spark, target).draft() as draft:
-        draft.clear(DIM_PARTICIPANT)
+        _clear_dimension(draft, DIM_PARTICIPANT)
         return add_participants(draft, Sources(spark, source_dir), scratch)
 
 
@@ -96,7 +107,7 @@ def load_dim_time(spark: SparkSession, source_dir: str, *, target: str | None =
     """Replace the stored time dimension: each voting day of a listed edition, with a key."""
     sources = Sources(spark, source_dir)
     with Scratch(spark) as scratch, Store(spark, target).draft() as draft:
-        draft.clear(DIM_TIME)
+        _clear_dimension(draft, DIM_TIME)
         return add_days(draft, sources, sources.read("votes"), scratch)
 
 
@@ -106,7 +117,7 @@ def load_dim_viewer(
     """Replace the stored viewer dimension and its key map, and return the two joined."""
     sources = Sources(spark, source_dir)
     with Scratch(spark) as scratch, Store(spark, target).draft() as draft:
-        draft.clear(DIM_VIEWER, VIEWER_KEY_MAP)
+        _clear_dimension(draft, DIM_VIEWER, VIEWER_KEY_MAP)
         key_map = add_voters(draft, sources, sources.read("votes"), scratch)
     joined = key_map.join(draft.read(DIM_VIEWER), "viewer_sk")
     return joined.select(*VOTER_KEY, *DIM_VIEWER.schema.names)

@@ -1,12 +1,11 @@
 """The stored tables of the star and the constraints between them."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.integrity import foreign_key_violations, primary_key_violations
+from tallyhouse.operators.integrity import KeyProfile, foreign_key_violations, profile_key
 from tallyhouse.schemas import DATE, INT, LONG, PRICE, STRING, TIMESTAMP, VOTES, record
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.store import Release, Table
@@ -62,18 +61,27 @@ class IntegrityError(RuntimeError):
 
 
 def broken_constraints(star: Release, facts: DataFrame) -> dict[str, int]:
-    """Each primary or foreign key that is broken, with the number of rows that break it."""
-    checks = {"fact_vote primary key": partial(primary_key_violations, facts, FACT_KEY)}
-    for key, table in DIMENSIONS.items():
-        parent = star.read(table)
-        checks[f"{table.name} primary key"] = partial(primary_key_violations, parent, [key])
-        checks[f"foreign key {key}"] = partial(foreign_key_violations, facts, parent, [key])
-    counts = side_by_side(facts.sparkSession, *(partial(_offenders, c) for c in checks.values()))
-    return {name: count for name, count in zip(checks, counts) if count}
-
-
-def _offenders(violations: Callable[[], DataFrame]) -> int | None:
-    return violations().agg(F.sum("row_count")).collect()[0][0]
+    """Each primary or foreign key that is broken, with the number of rows that break it.
+
+    A sound star has gap-free keys and is cleared by one pass over each table. The facts are joined
+    to a dimension only where that leaves a doubt.
+    """
+
+    def profile_dimension(key: str) -> KeyProfile:
+        return profile_key(star.read(DIMENSIONS[key]), [key])
+
+    used, *parents = side_by_side(
+        facts.sparkSession,
+        partial(profile_key, facts, FACT_KEY),
+        *(partial(profile_dimension, key) for key in DIMENSIONS),
+    )
+    counts = {"fact_vote primary key": used.offenders}
+    for (key, table), parent in zip(DIMENSIONS.items(), parents):
+        counts[f"{table.name} primary key"] = parent.offenders
+        if not parent.covers(used):
+            orphans = foreign_key_violations(facts, star.read(table), [key])
+            counts[f"foreign key {key}"] = orphans.agg(F.sum("row_count")).first()[0]
+    return {name: count for name, count in counts.items() if count}
 
 
 def require_integrity(star: Release, facts: DataFrame) -> None:

@@ -45,6 +45,12 @@ def partitions_of(table: Table, rows: DataFrame) -> list[int | None]:
     return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
 
 
+def partition_in(folder: str) -> int | None:
+    """The partition that one of a release's :meth:`~Release.partition_folders` holds."""
+    value = folder.rpartition("=")[2]
+    return None if value == NULL_PARTITION else int(value)
+
+
 @dataclass
 class Release:
     """One consistent state of a store.
@@ -56,7 +62,7 @@ class Release:
     root: Location
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
-    marks: dict[str, str | int] = field(default_factory=dict)
+    marks: dict[str, str | int | list[str]] = field(default_factory=dict)
 
     def paths(self, table: Table) -> list[str]:
         """The folders that hold the table's files."""
@@ -65,10 +71,27 @@ class Release:
     def read(self, table: Table) -> DataFrame:
         if table.name not in self.folders:
             raise LookupError(f"{self.root.path} has no published table {table.name}")
-        return self._scan(table, self.paths(table))
+        return self.read_folders(table, self.folders[table.name])
+
+    def partition_folders(self, table: Table) -> list[str]:
+        """The folders of a partitioned table, spelt out so that each holds a single partition.
+
+        Published files never change, so two releases differ just in the folders they do not share.
+        """
+        prefix = f"{table.partition_by}="
+        found = []
+        for folder in self.folders.get(table.name, []):
+            if f"/{prefix}" in folder:
+                found.append(folder)
+            else:
+                children = sorted((self.root / folder).children())
+                found += [f"{folder}/{name}" for name in children if name.startswith(prefix)]
+        return found
 
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+    def read_folders(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of a table's folders, which are named from the root."""
         reader = self.root.spark.read.format(table.format).schema(table.schema)
+        paths = [(self.root / folder).path for folder in folders]
         if paths:
             reader = reader.options(basePath=self.root.path, **table.options)
         return reader.load(paths).select(*table.schema.names)
@@ -85,7 +108,7 @@ class Draft(Release):
 
     def read(self, table: Table) -> DataFrame:
         """The table as it stands in the draft; empty if it was never written."""
-        return self._scan(table, self.paths(table))
+        return self.read_folders(table, self.folders.get(table.name, []))
 
     def snapshot(self) -> Release:
         """The tables as they stand now, unaffected by later writes."""
@@ -110,10 +133,9 @@ class Draft(Release):
         self, table: Table, values: Iterable[int | None], rows: DataFrame
     ) -> None:
         """Swap the named partitions for ``rows``. The files of all others stay as they are."""
-        prefix = f"{table.partition_by}="
-        dropped = tuple(f"/{prefix}{NULL_PARTITION if v is None else v}" for v in values)
+        dropped = set(values)
         self.folders[table.name] = [
-            folder for folder in self._partition_folders(table) if not folder.endswith(dropped)
+            name for name in self.partition_folders(table) if partition_in(name) not in dropped
         ]
         self.append(table, rows)
 
@@ -152,7 +174,7 @@ class Draft(Release):
         kept = 0
         while kept < most_folders - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
-        recent = self._scan(table, self.paths(table)[kept:])
+        recent = self.read_folders(table, folders[kept:])
         self.folders[table.name] = folders[:kept]
         self.append(table, recent.hint("rebalance", *filter(None, [table.partition_by])))
 
@@ -165,16 +187,7 @@ class Draft(Release):
         folder = f"{load.name}/table={table.name}"
         added = [folder] if (self.root / folder).exists() else []
         self.folders[table.name] = self.folders.get(table.name, []) + added
-        return self._scan(table, [(self.root / folder).path for folder in added])
-
-    def _partition_folders(self, table: Table) -> Iterator[str]:
-        prefix = f"{table.partition_by}="
-        for folder in self.folders.get(table.name, []):
-            if f"/{prefix}" in folder:
-                yield folder
-            else:
-                children = sorted((self.root / folder).children())
-                yield from (f"{folder}/{name}" for name in children if name.startswith(prefix))
+        return self.read_folders(table, added)
 
 
 def _writer(rows: DataFrame, table: Table, *outer_partitions: str) -> DataFrameWriter:
@@ -198,6 +211,10 @@ class Store:
         newest = self._releases.last_child("*.json")
         return Release(self.root, **(json.loads(newest.read_text()) if newest else {}))
 
+    def release(self, number: int) -> Release:
+        """An earlier release. Its tables can be read until their folders are cleared."""
+        return Release(self.root, **json.loads(self._release_file(number).read_text()))
+
     def read(self, table: Table) -> DataFrame:
         return self.latest().read(table)
 
@@ -213,7 +230,7 @@ class Store:
                 load.remove()
             raise
         content = {"number": draft.number, "folders": draft.folders, "marks": draft.marks}
-        (self._releases / f"{draft.number:09d}.json").create_text(json.dumps(content, indent=1))
+        self._release_file(draft.number).create_text(json.dumps(content, indent=1))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the whole table and return them as stored."""
@@ -234,3 +251,6 @@ class Store:
         }
         loads = (name for name in self.root.children() if name.startswith("load="))
         return sorted((self.root / name).path for name in loads if name not in used)
+
+    def _release_file(self, number: int) -> Location:
+        return self._releases / f"{number:09d}.json"

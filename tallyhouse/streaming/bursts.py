@@ -24,7 +24,7 @@ from tallyhouse.schemas import DATE, INT, LONG, TIMESTAMP, VOTES, record
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Draft, Store, Table
 from tallyhouse.sources.tables import Sources
-from tallyhouse.streaming.inbox import Inbox, backfill_votes, follow
+from tallyhouse.streaming.inbox import Inbox, feed_votes, follow
 from tallyhouse.streaming.state import stored_near
 
 MAX_GAP = timedelta(seconds=60)
@@ -94,12 +94,12 @@ def start_vote_bursts(store: Store, inbox: Inbox) -> StreamingQuery:
 
 
 def stream_vote_bursts(
-    spark: SparkSession, source_dir: str, *, target: str | None = None
+    spark: SparkSession, source_dir: str, *, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Stream the votes, across a restart, and return each run of ten or more by one account.
 
     A run goes on as long as its votes arrive at most 60 seconds apart.
     """
     store = Store(spark, target)
-    backfill_votes(Sources(spark, source_dir), store, partial(start_vote_bursts, store))
+    feed_votes(Sources(spark, source_dir), store, partial(start_vote_bursts, store), inbox)
     return store.read(VOTE_BURSTS)

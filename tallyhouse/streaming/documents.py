@@ -12,7 +12,7 @@ from tallyhouse.operators.sizing import spread_if_small
 from tallyhouse.schemas import INT, LONG, STRING, VOTE_DOCS, record
 from tallyhouse.sources.store import Draft, Store, Table
 from tallyhouse.sources.tables import Sources
-from tallyhouse.streaming.inbox import Inbox, backfill_documents, follow
+from tallyhouse.streaming.inbox import Inbox, feed_documents, follow
 from tallyhouse.streaming.state import upsert_totals
 
 VIEW_TOTALS = Table(
@@ -59,17 +59,19 @@ def start_view_totals(store: Store, inbox: Inbox) -> StreamingQuery:
     return follow(inbox, saved, store, VIEW_TOTALS.name, _add_to_view_totals)
 
 
-def refresh_view(spark: SparkSession, source_dir: str, *, target: str | None = None) -> DataFrame:
+def refresh_view(
+    spark: SparkSession, source_dir: str, *, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Stream the collection into the stored year view, across a restart, and return the view."""
     store = Store(spark, target)
-    backfill_documents(Sources(spark, source_dir), store, partial(start_view_refresh, store))
+    feed_documents(Sources(spark, source_dir), store, partial(start_view_refresh, store), inbox)
     return read_year_view(store.latest())
 
 
 def stream_view_totals(
-    spark: SparkSession, source_dir: str, *, target: str | None = None
+    spark: SparkSession, source_dir: str, *, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Stream the collection into score statistics per edition and act, across a restart."""
     store = Store(spark, target)
-    backfill_documents(Sources(spark, source_dir), store, partial(start_view_totals, store))
+    feed_documents(Sources(spark, source_dir), store, partial(start_view_totals, store), inbox)
     return store.read(VIEW_TOTALS)

@@ -6,6 +6,9 @@ The store publishes a batch's changes together with its number, and so can refus
 None of these jobs may drop a late row, which rules out watermarks, and without a watermark Spark's
 state store only grows. Their state therefore lives in stored tables, where a batch reads just the
 partitions it touches.
+
+Each stream job takes an ``inbox`` folder and applies the files that are new in it. Without one it
+replays the source table, which is how a new target gets its history.
 """
 
 from collections.abc import Callable, Iterable
@@ -25,24 +28,32 @@ from tallyhouse.sources.tables import Sources
 # Where a backfill of the votes archive stops and starts again.
 BACKFILL_CUTOFF = "2021-01-01"
 
+# A moved file keeps its date, and by default Spark skips one that is a week older than the newest.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Inbox:
     """A folder into which finished files are moved, at any depth, and how to follow it.
 
-    Without an ``interval`` such as ``"1 minute"`` a job stops once it has caught up.
+    Without an ``interval`` such as ``"1 minute"`` a job stops once it has caught up. A stream
+    keeps its place in each inbox under that inbox's ``name``, so several can feed it in turn.
     """
 
     path: str
     format: str = "parquet"
     interval: str | None = None
     max_files_per_batch: int | None = None
+    name: str = "inbox"
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         reader = spark.readStream.format(self.format).schema(schema)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.option("recursiveFileLookup", True).load(self.path)
+        return reader.options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE).load(self.path)
+
+
+StartStream = Callable[[Inbox], StreamingQuery]
 
 
 def follow(
@@ -56,7 +67,7 @@ def follow(
 
     The checkpoint lies inside the store, so that batch numbers and stored data cannot part ways.
     """
-    mark = f"stream {name}"
+    mark = f"stream {name} from {inbox.name}"
 
     def publish(batch: DataFrame, number: int) -> None:
         if store.latest().marks.get(mark, -1) >= number:
@@ -68,15 +79,13 @@ def follow(
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(publish)
-        .option("checkpointLocation", (store.root / f"_streams/{name}").path)
+        .option("checkpointLocation", (store.root / f"_streams/{name}/{inbox.name}").path)
         .trigger(**trigger)
         .start()
     )
 
 
-def backfill(
-    folder: Location, deliveries: Iterable[DataFrame], start: Callable[[Inbox], StreamingQuery]
-) -> None:
+def backfill(folder: Location, deliveries: Iterable[DataFrame], start: StartStream) -> None:
     """Feed archived rows through a stream: deliver, run until caught up, stop, and start again.
 
     Deliveries are prepared outside the inbox and moved in whole. One that an earlier attempt made
@@ -96,20 +105,22 @@ def backfill(
     for name, parcel in zip(named, parcels):
         if parcel:
             parcel.move_to(inbox / name)
-        start(Inbox(inbox.path)).awaitTermination()
+        start(Inbox(inbox.path, name="backfill")).awaitTermination()
 
 
-def backfill_votes(
-    sources: Sources, store: Store, start: Callable[[Inbox], StreamingQuery]
-) -> None:
-    """Replay the votes table in two deliveries, in order of arrival."""
-    deliveries = split_by_arrival(sources.read("votes"), BACKFILL_CUTOFF)
-    backfill(store.root / "backfill/votes", deliveries, start)
+def feed_votes(sources: Sources, store: Store, start: StartStream, inbox: str | None) -> None:
+    """Catch up with the files in ``inbox``. Without one, replay the votes table by arrival."""
+    if inbox:
+        start(Inbox(inbox)).awaitTermination()
+    else:
+        deliveries = split_by_arrival(sources.read("votes"), BACKFILL_CUTOFF)
+        backfill(store.root / "backfill/votes", deliveries, start)
 
 
-def backfill_documents(
-    sources: Sources, store: Store, start: Callable[[Inbox], StreamingQuery]
-) -> None:
-    """Replay the document collection in two deliveries."""
-    deliveries = split_by_hash(sources.read("vote_docs"), "doc_id", 2)
-    backfill(store.root / "backfill/vote_docs", deliveries, start)
+def feed_documents(sources: Sources, store: Store, start: StartStream, inbox: str | None) -> None:
+    """Catch up with the files in ``inbox``. Without one, replay the collection in two halves."""
+    if inbox:
+        start(Inbox(inbox)).awaitTermination()
+    else:
+        deliveries = split_by_hash(sources.read("vote_docs"), "doc_id", 2)
+        backfill(store.root / "backfill/vote_docs", deliveries, start)

@@ -14,7 +14,7 @@ from tallyhouse.plans.screening import is_accepted
 from tallyhouse.schemas import PRICE, STRING, VOTES, record
 from tallyhouse.sources.store import Draft, Store, Table
 from tallyhouse.sources.tables import Sources
-from tallyhouse.streaming.inbox import Inbox, backfill_votes, follow
+from tallyhouse.streaming.inbox import Inbox, feed_votes, follow
 
 INGESTED_VOTES = Table(
     "ingested_votes",
@@ -55,7 +55,7 @@ def start_vote_ingest(
 
 
 def stream_vote_ingest(
-    spark: SparkSession, source_dir: str, *, target: str | None = None
+    spark: SparkSession, source_dir: str, *, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Stream the votes into a table of labelled, priced rows, across a restart, and return it.
 
@@ -63,5 +63,5 @@ def stream_vote_ingest(
     """
     sources = Sources(spark, source_dir)
     store = Store(spark, target)
-    backfill_votes(sources, store, partial(start_vote_ingest, sources, store))
+    feed_votes(sources, store, partial(start_vote_ingest, sources, store), inbox)
     return store.read(INGESTED_VOTES)

@@ -11,7 +11,7 @@ from tallyhouse.functions.votes import AUDIENCE, JURY
 from tallyhouse.schemas import LONG, STRING, VOTE_KEY, VOTES, record
 from tallyhouse.sources.store import Draft, Store, Table
 from tallyhouse.sources.tables import Sources
-from tallyhouse.streaming.inbox import Inbox, backfill_votes, follow
+from tallyhouse.streaming.inbox import Inbox, feed_votes, follow
 from tallyhouse.streaming.state import stored_near, upsert_totals
 
 # A vote may be resent years later, so every counted key is remembered.
@@ -58,10 +58,10 @@ def start_live_tally(sources: Sources, store: Store, inbox: Inbox) -> StreamingQ
 
 
 def stream_live_tally(
-    spark: SparkSession, source_dir: str, *, target: str | None = None
+    spark: SparkSession, source_dir: str, *, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Stream the votes into a tally per edition and act, across a restart, counting each once."""
     sources = Sources(spark, source_dir)
     store = Store(spark, target)
-    backfill_votes(sources, store, partial(start_live_tally, sources, store))
+    feed_votes(sources, store, partial(start_live_tally, sources, store), inbox)
     return store.read(LIVE_TALLY)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.schemas import DATE, INT, LONG, STRING, TIMESTAMP, VOTES, record
 from tallyhouse.sources.store import Draft, Store, Table
 from tallyhouse.sources.tables import Sources
-from tallyhouse.streaming.inbox import Inbox, backfill_votes, follow
+from tallyhouse.streaming.inbox import Inbox, feed_votes, follow
 from tallyhouse.streaming.state import upsert_totals
 
 VOTE_TRAFFIC = Table(
@@ -40,12 +40,12 @@ def start_vote_traffic(store: Store, inbox: Inbox) -> StreamingQuery:
 
 
 def stream_vote_traffic(
-    spark: SparkSession, source_dir: str, *, target: str | None = None
+    spark: SparkSession, source_dir: str, *, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Stream the votes into counts per quarter hour and mode, across a restart.
 
     ``late_rows`` counts the votes that arrived on a later day than their voting day.
     """
     store = Store(spark, target)
-    backfill_votes(Sources(spark, source_dir), store, partial(start_vote_traffic, store))
+    feed_votes(Sources(spark, source_dir), store, partial(start_vote_traffic, store), inbox)
     return store.read(VOTE_TRAFFIC).drop("year")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.integrity import profile_key
 from tallyhouse.operators.joins import lookup, sum_through
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.sizing import fits_broadcast, spread_if_small
@@ -45,6 +46,35 @@ def test_salted_lookup_spreads_hot_and_null_keys(skewed, labels, as_if_large, se
     assert largest_share(lookup(skewed, labels, ["key"], "left")) < 0.1
 
 
+def test_salted_lookup_spreads_a_hot_key_from_a_single_split(spark, labels, as_if_large, settings):
+    settings({"spark.sql.shuffle.partitions": "16"})
+    one_key = spark.range(0, 16_000, numPartitions=1).withColumn("key", F.floor(F.col("id") / 1e9))
+    tasks = lookup(one_key, labels, ["key"]).groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in tasks.collect()) < 16_000 / 4
+
+
+@pytest.mark.parametrize(
+    ("parent", "child", "is_proven"),
+    [
+        ([1, 2, 3], [3, 1, 1, None], True),
+        ([], [None], True),
+        ([], [0], False),
+        ([1, 2, 3], [0, 1], False),
+        ([1, 2, 3], [4], False),
+        ([1, 3], [1, 2, 3], False),
+        ([1, 1, 3], [2], False),
+        ([1, None, 3], [2], False),
+        ([-(2**63), 2**63 - 1], [-(2**63), 0, 2**63 - 1], False),
+    ],
+)
+def test_only_a_gap_free_key_vouches_for_its_span(spark, parent, child, is_proven):
+    def profile(values):
+        column = F.explode(F.lit(values).cast("array<bigint>")).alias("key")
+        return profile_key(spark.range(1, numPartitions=1).select(column), ["key"])
+
+    assert profile(parent).covers(profile(child)) is is_proven
+
+
 def test_a_table_is_broadcast_only_within_the_size_limit(skewed, labels, settings):
     assert "SortMergeJoin" not in plan_of(lookup(skewed, labels, ["key"]))
     settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})

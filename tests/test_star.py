@@ -142,6 +142,14 @@ def test_broken_keys_are_found(star):
     }
 
 
+@pytest.mark.parametrize(
+    "load", [jobs.load_dim_participant, jobs.load_dim_time, jobs.load_dim_viewer]
+)
+def test_a_dimension_is_not_renumbered_under_stored_facts(spark, star, messy_dir, load):
+    with pytest.raises(IntegrityError, match="rebuild the whole star"):
+        load(spark, messy_dir, target=star.root.path)
+
+
 def test_a_star_that_breaks_a_key_is_not_published(
     spark, write_sources, store, target, monkeypatch
 ):

@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the order of arrival, the batch size and the crashes."""
 
 import json
+import os
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -8,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse import jobs
 from tallyhouse.documents.views import read_year_view
 from tallyhouse.schemas import VOTES
 from tallyhouse.sources.files import Location
@@ -113,3 +115,23 @@ def test_a_late_vote_bridges_two_runs_across_midnight(store, inbox):
     _deliver(inbox, [votes[7], Vote(received_at=too_late)])
     start_vote_bursts(store, inbox).awaitTermination()
     assert rows(store.read(VOTE_BURSTS)) == [(1, moments[0], moments[-1], 20)]
+
+
+def test_a_file_written_years_before_it_is_delivered_still_counts(spark, small_dir, target, inbox):
+    def counted() -> int:
+        traffic = jobs.stream_vote_traffic(spark, small_dir, target=target, inbox=inbox.path)
+        return sum(row.vote_rows for row in traffic.collect())
+
+    _deliver(inbox, [Vote()])
+    assert counted() == 1
+    _deliver(inbox, [Vote(), Vote()])
+    long_ago = datetime(2015, 1, 1).timestamp()
+    os.utime(Path(inbox.path, "1.parquet"), (long_ago, long_ago))
+    assert counted() == 3
+
+
+def test_a_live_inbox_carries_on_from_a_backfill(spark, small_dir, target, inbox):
+    history = rows(jobs.stream_live_tally(spark, small_dir, target=target))
+    _deliver(inbox, [SMALL_VOTES[0], Vote(4, "Cyd")])
+    tally = jobs.stream_live_tally(spark, small_dir, target=target, inbox=inbox.path)
+    assert rows(tally) == in_order([*history, (2020, "Cyd", 1, 1, 0)])
