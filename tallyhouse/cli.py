@@ -1,13 +1,28 @@
-"""The command line: list the jobs, run one, or see what a store holds."""
+"""The command line: run a job on the source tables, or work with a stored star."""
 
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 from tallyhouse import jobs
+from tallyhouse.documents.changes import write_document_changes
+from tallyhouse.plans.incremental import load_delivery, replay_quarantine
+from tallyhouse.plans.reports import age_and_county_report, home_county_report, income_report
+from tallyhouse.plans.summary import refresh_summary
+from tallyhouse.quality.repair import first_arrivals
+from tallyhouse.schemas import VOTES
 from tallyhouse.session import start_session
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.tables import Sources
+
+REPORTS = {
+    "age-and-county": age_and_county_report,
+    "home-county": home_county_report,
+    "income": income_report,
+}
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -21,32 +36,47 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _checked(function: Callable, options: dict[str, object]) -> dict[str, object]:
+    """The options, if ``function`` takes them all."""
+    parameters = inspect.signature(function).parameters.values()
+    accepted = [option.name for option in parameters if option.default is not option.empty]
+    if unknown := sorted(options.keys() - accepted):
+        raise SystemExit(f"{function.__name__} does not take {unknown}; it takes {accepted}")
+    return options
+
+
+def _hand_over(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
+def _published(target: str) -> Store:
+    store = Store(start_session(), target)
+    if not store.latest().number:
+        raise SystemExit(f"nothing is published in {target}")
+    return store
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
+    """Name and describe the jobs."""
     for name in jobs.__all__:
         print(f"{name:30}{inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
+    """Run one job."""
     job = getattr(jobs, arguments.job)
-    options = dict(arguments.set)
-    if arguments.target:
-        options["target"] = arguments.target
-    accepted = list(inspect.signature(job).parameters)[2:]
-    if unknown := options.keys() - accepted:
-        raise SystemExit(f"{arguments.job} does not take {sorted(unknown)}; it takes {accepted}")
-
-    result = job(start_session(arguments.job), arguments.sources, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=40)
+    target = {"target": arguments.target} if arguments.target else {}
+    options = _checked(job, dict(arguments.set) | target)
+    _hand_over(job(start_session(arguments.job), arguments.sources, **options), arguments.output)
 
 
 def _show_store(arguments: argparse.Namespace) -> None:
-    store = Store(start_session(), arguments.target)
+    """List the folders of a target's current tables."""
+    store = _published(arguments.target)
     release = store.latest()
-    if not release.number:
-        raise SystemExit(f"nothing is published in {arguments.target}")
     print(f"release {release.number}")
     for table, folders in sorted(release.folders.items()):
         for folder in folders:
@@ -55,22 +85,74 @@ def _show_store(arguments: argparse.Namespace) -> None:
         print(f"{'(superseded)':26}{folder}")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def _load(arguments: argparse.Namespace) -> None:
+    """Add a delivery of votes to a stored star, or start one with it."""
+    spark = start_session()
+    store, sources = Store(spark, arguments.target), Sources(spark, arguments.sources)
+    votes = spark.read.schema(VOTES).parquet(arguments.votes)
+    print(f"release {load_delivery(store, sources, votes, arguments.name).number}")
+
+
+def _replay(arguments: argparse.Namespace) -> None:
+    """Offer a stored star's rejected votes again."""
+    store = _published(arguments.target)
+    repair = first_arrivals if arguments.drop_repeats else None
+    replay_quarantine(store, Sources(store.spark, arguments.sources), repair)
+
+
+def _summarise(arguments: argparse.Namespace) -> None:
+    """Store or refresh the summary that speeds up the reports."""
+    with _published(arguments.target).draft() as draft:
+        refresh_summary(draft)
+
+
+def _report(arguments: argparse.Namespace) -> None:
+    """Answer a report from a stored star."""
+    report = REPORTS[arguments.report]
+    options = _checked(report, dict(arguments.set))
+    _hand_over(report(_published(arguments.target).latest(), **options), arguments.output)
+
+
+def _export_changes(arguments: argparse.Namespace) -> None:
+    """Store the documents to save and to delete since an earlier release."""
+    store = _published(arguments.target)
+    with store.draft() as draft:
+        write_document_changes(draft, store.release(arguments.since))
+    print(f"release {draft.number}")
+
+
+def _parser() -> argparse.ArgumentParser:
+    sources, target, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    sources.add_argument("--sources", required=True, help="folder that holds the source tables")
+    target.add_argument("target", help="folder of stored tables")
+    result.add_argument("--output", help="new folder for the result; otherwise its top is shown")
+    result.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE")
+
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="name and describe the jobs").set_defaults(action=_list_jobs)
 
-    run = commands.add_parser("run", help="run one job")
+    def command(name: str, action: Callable, *shared) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, parents=shared)
+        added.set_defaults(action=action)
+        return added
+
+    command("list", _list_jobs)
+    run = command("run", _run_job, sources, result)
     run.add_argument("job", choices=jobs.__all__, metavar="JOB")
-    run.add_argument("--sources", required=True, help="folder that holds the source tables")
     run.add_argument("--target", help="folder in which the job keeps the tables it stores")
-    run.add_argument("--output", help="new folder for the result; otherwise its top is shown")
-    run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE")
-    run.set_defaults(action=_run_job)
+    command("show", _show_store, target)
+    load = command("load", _load, target, sources)
+    load.add_argument("--votes", required=True, help="Parquet file or folder of new votes")
+    load.add_argument("--name", required=True, help="the delivery's name, which loads only once")
+    replay = command("replay", _replay, target, sources)
+    replay.add_argument("--drop-repeats", action="store_true", help="keep first arrivals only")
+    command("summarise", _summarise, target)
+    command("report", _report, target, result).add_argument("report", choices=REPORTS)
+    changes = command("changes", _export_changes, target)
+    changes.add_argument("--since", required=True, type=int, help="the release last exported")
+    return parser
 
-    show = commands.add_parser("show", help="list the folders of a target's current tables")
-    show.add_argument("target")
-    show.set_defaults(action=_show_store)
 
-    arguments = parser.parse_args(argv)
+def main(argv: Sequence[str] | None = None) -> None:
+    arguments = _parser().parse_args(argv)
     arguments.action(arguments)

@@ -26,8 +26,11 @@ VOTE_DOCUMENTS = Table(
 )
 
 
-def as_documents(star: Release, facts: DataFrame) -> DataFrame:
-    """One flat row per fact. Its ``doc_id`` is made of its three keys, and so is repeatable."""
+def as_documents(star: Release, facts: DataFrame, *carried: str) -> DataFrame:
+    """One flat row per fact, followed by its ``carried`` columns.
+
+    The ``doc_id`` is made of the fact's three keys, and so is repeatable.
+    """
     documents = denormalize(star, spread_if_small(facts)).withColumns(
         {
             "doc_id": F.concat_ws("-", *FACT_KEY),
@@ -35,7 +38,7 @@ def as_documents(star: Release, facts: DataFrame) -> DataFrame:
             "vote_date": F.col("vote_date").cast(STRING),
         }
     )
-    return documents.select("doc_id", *DOCUMENT.names)
+    return documents.select("doc_id", *DOCUMENT.names, *carried)
 
 
 def write_documents(draft: Draft) -> None:

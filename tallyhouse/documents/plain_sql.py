@@ -1,6 +1,6 @@
 """This package's results stated directly in DuckDB SQL. The tests compare the jobs with them."""
 
-from tallyhouse.plans.plain_sql import COST, STAR
+from tallyhouse.plans.plain_sql import COST, STAR, STAR_AFTER_FIRST_LOAD, STAR_AFTER_SECOND_LOAD
 
 
 def _field(name: str, json_types: str, sql_type: str) -> str:
@@ -40,7 +40,7 @@ WITH bodies AS (
     WHERE viewer_sk IS NOT NULL AND participant_sk IS NOT NULL AND time_sk IS NOT NULL
 )"""
 
-EXPORTED_DOCUMENTS = f"""{STAR}
+_FLAT_FACTS = """
 SELECT concat_ws('-', participant_sk, viewer_sk, time_sk) AS doc_id,
        viewer_sk, age_group AS viewer_age_group, viewer_county, viewer_category,
        participant_sk, participant_name, participant_county,
@@ -48,6 +48,16 @@ SELECT concat_ws('-', participant_sk, viewer_sk, time_sk) AS doc_id,
 FROM facts
 """
 
+EXPORTED_DOCUMENTS = f"{STAR} {_FLAT_FACTS}"
+
+CHANGED_DOCUMENTS = f"""
+WITH earlier AS ({STAR_AFTER_FIRST_LOAD} {_FLAT_FACTS}),
+     later AS ({STAR_AFTER_SECOND_LOAD} {_FLAT_FACTS})
+SELECT *, false AS is_deleted FROM (FROM later EXCEPT FROM earlier)
+UNION ALL
+SELECT *, true FROM earlier ANTI JOIN later USING (doc_id)
+"""
+
 TYPED_DOCUMENTS = f"{DOCS} SELECT * FROM docs"
 
 YEAR_VIEW_ROWS = f"""{DOCS}

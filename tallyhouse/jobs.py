@@ -29,6 +29,7 @@ from tallyhouse.documents.audits import (
     duplicate_documents,
     report_from_documents,
 )
+from tallyhouse.documents.changes import export_document_changes
 from tallyhouse.documents.export import export_vote_documents
 from tallyhouse.documents.restore import restore_star_from_documents
 from tallyhouse.documents.scan import scan_documents
@@ -58,6 +59,7 @@ from tallyhouse.plans.key_maps import extend_key_map, surrogate_keys
 from tallyhouse.plans.rebuild import load_fact_vote, rebuild_star
 from tallyhouse.plans.reports import home_county_votes, income_by_county, votes_by_age_and_county
 from tallyhouse.plans.strict import rebuild_star_strict
+from tallyhouse.plans.summary import build_vote_summary
 from tallyhouse.plans.warehouse import run_warehouse
 from tallyhouse.quality.checks import (
     check_column_domains,
@@ -89,11 +91,13 @@ __all__ = [
     "votes_by_age_and_county",
     "home_county_votes",
     "income_by_county",
+    "build_vote_summary",
     "run_warehouse",
     "incremental_star_load",
     "surrogate_keys",
     "extend_key_map",
     "export_vote_documents",
+    "export_document_changes",
     "scan_documents",
     "build_year_view",
     "view_by_key",

@@ -32,6 +32,7 @@ from tallyhouse.plans.star_schema import (
     TIME_KEY_MAP,
     VIEWER_KEY_MAP,
 )
+from tallyhouse.plans.summary import has_summary, refresh_summary
 from tallyhouse.schemas import LONG, STRING, VOTE_KEY, VOTER_KEY, VOTES, record
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.deliveries import split_by_arrival
@@ -39,6 +40,8 @@ from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Draft, Release, Store, Table, partitions_of
 from tallyhouse.sources.tables import Sources
 
+DEFAULT_CUTOFF = "2021-01-01"
+
 LOAD_LOG = Table(
     "load_log",
     record(
@@ -108,7 +111,7 @@ def _log(
 def _extend_star(
     draft: Draft, sources: Sources, votes: DataFrame, label: str, tariff: Tariff, scratch: Scratch
 ) -> None:
-    """Add ``votes`` to the star in ``draft``, and log the change under ``label``."""
+    """Add ``votes`` to the star in ``draft`` and to any summary, and log it under ``label``."""
     star = draft.snapshot()
     keys, new_days = side_by_side(
         sources.spark,
@@ -128,26 +131,29 @@ def _extend_star(
     pending = votes.unionByName(scratch.keep(earlier, "reopened"))
     added = add_facts(draft, pending, find_repeats(pending, scratch), tariff)
     _log(draft, label, star.read(FACT_VOTE), withdrawn, added)
+    if has_summary(draft):
+        refresh_summary(draft)
 
 
 def load_delivery(
     store: Store, sources: Sources, votes: DataFrame, delivery: str, tariff: Tariff = TARIFF
-) -> None:
+) -> Release:
     """Load a named delivery of votes into the star in ``store``, or start one with it.
 
-    Issued keys stay and each sequence goes on. A name that was loaded before is skipped.
+    Issued keys stay and each sequence goes on. A name that was loaded before is skipped. Returns
+    the release that first held the delivery.
     """
     mark = f"delivery {delivery}"
-    if mark in store.latest().marks:
-        return
-    with Scratch(store.spark) as scratch, store.draft() as draft:
-        if FACT_VOTE.name in draft.folders:
-            _extend_star(draft, sources, votes, delivery, tariff, scratch)
-        else:
-            no_facts = draft.read(FACT_VOTE)
-            write_star(draft, sources, votes, tariff)
-            _log(draft, delivery, before=no_facts, withdrawn=no_facts, added=draft.read(FACT_VOTE))
-        draft.marks[mark] = draft.number
+    if mark not in store.latest().marks:
+        with Scratch(store.spark) as scratch, store.draft() as draft:
+            if FACT_VOTE.name in draft.folders:
+                _extend_star(draft, sources, votes, delivery, tariff, scratch)
+            else:
+                none = draft.read(FACT_VOTE)
+                write_star(draft, sources, votes, tariff)
+                _log(draft, delivery, before=none, withdrawn=none, added=draft.read(FACT_VOTE))
+            draft.marks[mark] = draft.number
+    return store.release(store.latest().marks[mark])
 
 
 def replay_quarantine(
@@ -165,17 +171,22 @@ def replay_quarantine(
         _extend_star(draft, sources, rejects, f"replay {draft.number}", tariff, scratch)
 
 
+def load_around(store: Store, sources: Sources, cutoff: str) -> Release:
+    """Load all votes as two deliveries, parted at ``cutoff``. Returns the star between the two."""
+    earlier, later = split_by_arrival(sources.read("votes"), cutoff)
+    between = load_delivery(store, sources, earlier, f"before {cutoff}")
+    load_delivery(store, sources, later, f"from {cutoff}")
+    return between
+
+
 def incremental_star_load(
-    spark: SparkSession, source_dir: str, *, target: str | None = None, cutoff: str = "2021-01-01"
+    spark: SparkSession, source_dir: str, *, target: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Load the votes received before ``cutoff``, then add the rest without a rebuild.
 
     Returns, per edition, the facts before the second load, those it withdrew and added, and the
     facts after it.
     """
-    sources = Sources(spark, source_dir)
     store = Store(spark, target)
-    earlier, later = split_by_arrival(sources.read("votes"), cutoff)
-    load_delivery(store, sources, earlier, f"before {cutoff}")
-    load_delivery(store, sources, later, f"from {cutoff}")
+    load_around(store, Sources(spark, source_dir), cutoff)
     return store.read(LOAD_LOG).where(F.col("delivery") == f"from {cutoff}").drop("delivery")

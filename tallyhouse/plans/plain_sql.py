@@ -11,23 +11,27 @@ COST = """CAST(CASE
     END AS DECIMAL(10, 2))"""
 
 
-def star_tables(votes: str = "votes") -> str:
-    """A WITH clause for the dimensions, the ``screened`` votes and the denormalised ``facts``."""
+def star_tables(votes: str = "votes", load: str = "1") -> str:
+    """A WITH clause for the dimensions, the ``screened`` votes and the denormalised ``facts``.
+
+    ``load`` is an expression that orders the deliveries, each of which takes the next keys.
+    """
     return f"""
 WITH dim_participant AS (
     SELECT participant_name, county_name AS participant_county,
            row_number() OVER (ORDER BY participant_name, county_name) AS participant_sk
     FROM participants JOIN counties USING (county_id)
 ), dim_time AS (
-    SELECT *, row_number() OVER (ORDER BY edition_year, vote_date) AS time_sk
-    FROM (SELECT DISTINCT edition_year, vote_date FROM {votes} JOIN editions USING (edition_year))
+    SELECT edition_year, vote_date,
+           row_number() OVER (ORDER BY min({load}), edition_year, vote_date) AS time_sk
+    FROM {votes} JOIN editions USING (edition_year) GROUP BY edition_year, vote_date
 ), dim_viewer AS (
     SELECT viewer_id, vote_category,
-           row_number() OVER (ORDER BY viewer_id, vote_category) AS viewer_sk,
+           row_number() OVER (ORDER BY load_no, viewer_id, vote_category) AS viewer_sk,
            age_group, county_name AS viewer_county,
            CASE vote_category WHEN 1 THEN 'audience' WHEN 2 THEN 'experts jury' END
                AS viewer_category
-    FROM (SELECT DISTINCT viewer_id, vote_category FROM {votes})
+    FROM (SELECT viewer_id, vote_category, min({load}) AS load_no FROM {votes} GROUP BY ALL)
     JOIN viewers USING (viewer_id)
     JOIN counties USING (county_id)
     JOIN age_groups USING (age_group_id)
@@ -55,6 +59,8 @@ WITH dim_participant AS (
 
 
 STAR = star_tables()
+STAR_AFTER_FIRST_LOAD = star_tables("(FROM votes WHERE received_at < '2021-01-01')")
+STAR_AFTER_SECOND_LOAD = star_tables(load="received_at >= '2021-01-01'")
 
 PARTICIPANT_DIMENSION = f"{STAR} SELECT * FROM dim_participant"
 
@@ -113,6 +119,12 @@ WHERE edition_year IN (2013, 2019)
 GROUP BY ALL
 """
 
+SUMMARY_CELLS = f"""{STAR}
+SELECT edition_year, participant_name, age_group, viewer_county, viewer_category,
+       count(vote) AS total_votes, sum(cost)::DECIMAL(20, 2) AS total_income
+FROM facts GROUP BY ALL
+"""
+
 CONTROL_TOTALS = f"""{STAR}
 SELECT 'star' AS stage, count(*) AS total FROM facts
 UNION ALL SELECT 'reports', count(vote) FROM facts
@@ -127,7 +139,7 @@ SELECT edition_year, count(old.time_sk) AS facts_before,
        count(*) FILTER (new.time_sk IS NULL) AS withdrawn,
        count(*) FILTER (old.time_sk IS NULL) AS added,
        count(new.time_sk) AS facts_after
-FROM ({star_tables("(FROM votes WHERE received_at < '2021-01-01')")} FROM facts) old
+FROM ({STAR_AFTER_FIRST_LOAD} FROM facts) old
 FULL JOIN ({STAR} FROM facts) new
     USING (edition_year, viewer_id, vote_category, participant_name, vote_date)
 GROUP BY ALL

@@ -8,11 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.votes import AUDIENCE, CATEGORY_LABELS, counted_vote
-from tallyhouse.operators.joins import sum_through
+from tallyhouse.functions.votes import AUDIENCE, CATEGORY_LABELS
 from tallyhouse.plans.rebuild import publish_star
-from tallyhouse.plans.star_schema import DIM_PARTICIPANT, DIM_VIEWER, FACT_VOTE
-from tallyhouse.schemas import AMOUNT
+from tallyhouse.plans.star_schema import DIM_PARTICIPANT
+from tallyhouse.plans.summary import vote_totals
 from tallyhouse.sources.store import Release
 
 # The editions that the home-county and income reports cover unless told otherwise.
@@ -26,31 +25,21 @@ def _is_audience() -> Column:
 
 def age_and_county_report(star: Release) -> DataFrame:
     """Votes per edition, age group and viewer county."""
-    return sum_through(
-        star.read(FACT_VOTE),
-        star.read(DIM_VIEWER),
-        on="viewer_sk",
-        by=["edition_year", "age_group", "viewer_county"],
-        total_votes=counted_vote(),
-    )
+    return vote_totals(star, "edition_year", "age_group", "viewer_county").drop("total_income")
 
 
 def home_county_report(star: Release, year: int = HOME_COUNTY_YEAR) -> DataFrame:
     """Each act's votes from viewers of its own county: in all, and from the audience alone."""
-    support = sum_through(
-        star.read(FACT_VOTE).where(F.col("edition_year") == year),
-        star.read(DIM_VIEWER),
-        on="viewer_sk",
-        by=["participant_sk", "viewer_county", "viewer_category"],
-        votes=counted_vote(),
-    )
+    votes = F.col("total_votes")
     return (
-        support.join(star.read(DIM_PARTICIPANT), "participant_sk")
+        vote_totals(star, "edition_year", "participant_sk", "viewer_county", "viewer_category")
+        .where(F.col("edition_year") == year)
+        .join(star.read(DIM_PARTICIPANT), "participant_sk")
         .where(F.col("viewer_county") == F.col("participant_county"))
         .groupBy("participant_name", "participant_county")
         .agg(
-            F.sum("votes").alias("total_votes"),
-            F.sum(F.when(_is_audience(), F.col("votes")).otherwise(0)).alias("audience_votes"),
+            F.sum(votes).alias("total_votes"),
+            F.sum(F.when(_is_audience(), votes).otherwise(0)).alias("audience_votes"),
         )
     )
 
@@ -59,15 +48,9 @@ def income_report(
     star: Release, years: Sequence[int] = INCOME_YEARS, audience_only: bool = False
 ) -> DataFrame:
     """Income per edition, viewer county and category; null where no vote has a price."""
-    viewers = star.read(DIM_VIEWER)
-    income = sum_through(
-        star.read(FACT_VOTE).where(F.col("edition_year").isin(*years)),
-        viewers.where(_is_audience()) if audience_only else viewers,
-        on="viewer_sk",
-        by=["edition_year", "viewer_county", "viewer_category"],
-        total_income=F.col("cost"),
-    )
-    return income.withColumn("total_income", F.col("total_income").cast(AMOUNT))
+    totals = vote_totals(star, "edition_year", "viewer_county", "viewer_category")
+    income = totals.where(F.col("edition_year").isin(*years)).drop("total_votes")
+    return income.where(_is_audience()) if audience_only else income
 
 
 def votes_by_age_and_county(
