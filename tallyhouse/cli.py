@@ -12,6 +12,7 @@ from tallyhouse.documents.changes import write_document_changes
 from tallyhouse.plans.incremental import load_delivery, replay_quarantine
 from tallyhouse.plans.reports import age_and_county_report, home_county_report, income_report
 from tallyhouse.plans.summary import refresh_summary
+from tallyhouse.plans.warehouse import register_views
 from tallyhouse.quality.repair import first_arrivals
 from tallyhouse.schemas import VOTES
 from tallyhouse.session import start_session
@@ -45,11 +46,12 @@ def _checked(function: Callable, options: dict[str, object]) -> dict[str, object
     return options
 
 
-def _hand_over(result: DataFrame, output: str | None) -> None:
+def _hand_over(result: DataFrame, output: str | None, width: int = 40) -> None:
+    """Write the result to ``output``, or show its top with cells cut to ``width`` unless 0."""
     if output:
         result.write.parquet(output)
     else:
-        result.show(truncate=40)
+        result.show(truncate=width)
 
 
 def _published(target: str) -> Store:
@@ -113,6 +115,14 @@ def _report(arguments: argparse.Namespace) -> None:
     _hand_over(report(_published(arguments.target).latest(), **options), arguments.output)
 
 
+def _query(arguments: argparse.Namespace) -> None:
+    """Run Spark SQL, or EXPLAIN it, on a stored warehouse."""
+    store = _published(arguments.target)
+    register_views(store.latest())
+    result = store.spark.sql(arguments.statement, args=dict(arguments.set))
+    _hand_over(result, arguments.output, width=0)
+
+
 def _export_changes(arguments: argparse.Namespace) -> None:
     """Store the documents to save and to delete since an earlier release."""
     store = _published(arguments.target)
@@ -148,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--drop-repeats", action="store_true", help="keep first arrivals only")
     command("summarise", _summarise, target)
     command("report", _report, target, result).add_argument("report", choices=REPORTS)
+    command("sql", _query, target, result).add_argument("statement")
     changes = command("changes", _export_changes, target)
     changes.add_argument("--since", required=True, type=int, help="the release last exported")
     return parser

@@ -69,6 +69,7 @@ from tallyhouse.quality.checks import (
     tariff_gaps,
 )
 from tallyhouse.quality.names import match_names_collated, suggest_participant_names
+from tallyhouse.quality.profile import profile_source_columns
 from tallyhouse.quality.repair import (
     dedupe_votes,
     quarantine_summary,
@@ -109,6 +110,7 @@ __all__ = [
     "duplicate_documents",
     "audit_document_costs",
     "restore_star_from_documents",
+    "profile_source_columns",
     "check_lookups",
     "check_primary_key",
     "check_foreign_keys",

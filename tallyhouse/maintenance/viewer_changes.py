@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import filled
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.operators.timelines import latest_per, unbroken_periods
 from tallyhouse.schemas import DATE, LONG, TIMESTAMP, VIEWER_CHANGES, VIEWERS, record
 from tallyhouse.sources.deliveries import split_at_median
@@ -46,11 +47,23 @@ def store_viewers(store: Store, viewers: DataFrame) -> None:
     store.replace(VIEWER_ACCOUNTS, _registrations(viewers))
 
 
+def apply_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The accounts after some edits. For a few edits, only the accounts they touch are shuffled."""
+
+    def decided(stored: DataFrame) -> DataFrame:
+        return latest_per(stored.unionByName(changes), ["viewer_id"], EDIT_ORDER)
+
+    if fits_broadcast(accounts) or not fits_broadcast(changes):
+        return decided(accounts)
+    edited = F.broadcast(changes.select("viewer_id").distinct())
+    touched = accounts.join(edited, "viewer_id", "left_semi")
+    return accounts.join(edited, "viewer_id", "left_anti").unionByName(decided(touched))
+
+
 def merge_changes(store: Store, changes: DataFrame) -> None:
     """Apply edits to the stored accounts. Their order, grouping and repetition do not matter."""
     with store.draft() as draft:
-        versions = draft.read(VIEWER_ACCOUNTS).unionByName(changes)
-        draft.replace(VIEWER_ACCOUNTS, latest_per(versions, ["viewer_id"], EDIT_ORDER))
+        draft.replace(VIEWER_ACCOUNTS, apply_changes(draft.read(VIEWER_ACCOUNTS), changes))
 
 
 def open_accounts(store: Store) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import fits_broadcast
+from tallyhouse.operators.sizing import fits_broadcast, fits_tasks
 from tallyhouse.session import shuffle_partitions
 
 # For each shuffle partition: the buckets that keys are hashed into, the largest loads of a single
@@ -37,24 +37,40 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     if fits_broadcast(profile):
-        wanted = table.join(F.broadcast(profile.select(*on).distinct()), on, "left_semi")
-        return rows.join(F.broadcast(wanted), on, how)
+        return rows.join(F.broadcast(narrowed(table, profile, *on)), on, how)
     return _salted_join(rows, table, on, how, profile)
 
 
+def narrowed(table: DataFrame, batch: DataFrame, *on: str) -> DataFrame:
+    """Rows of a large table, among them all whose null-free key ``on`` occurs in ``batch``.
+
+    A batch small enough to broadcast sheds all others during the scan, so that a later join does
+    not shuffle the whole table for its sake.
+    """
+    if fits_broadcast(table) or not fits_broadcast(batch):
+        return table
+    keys = F.broadcast(batch.select(*on).distinct())
+    return table.join(keys, list(on), "left_semi").select(*table.columns)
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: list[str], how: str, profile: DataFrame
 ) -> DataFrame:
     """Hash the keys, null ones too, into buckets and spread each crowded bucket over many tasks.
 
-    Only those buckets of the table are copied.
+    Only those buckets of the table are copied. Where a task's share of the table fits in memory it
+    is hashed, which spares the far larger ``rows`` a sort.
     """
+
+    def build_side(side: DataFrame) -> DataFrame:
+        return side.hint("shuffle_hash") if fits_tasks(table) else side
+
     buckets = shuffle_partitions(rows.sparkSession) * BUCKETS_PER_PARTITION
     typed_key = (F.col(name).cast(table.schema[name].dataType) for name in on)
     bucket = F.pmod(F.xxhash64(*typed_key), buckets)
     crowded = _crowded_buckets(profile.select(bucket.alias("_bucket")))
     if crowded is None:
-        return rows.join(table, on, how)
+        return rows.join(build_side(table), on, how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         weighed = side.withColumn("_bucket", bucket).join(crowded, "_bucket", "left")
@@ -66,7 +82,7 @@ def _salted_join(
     lot = F.when(ways > 1, F.xxhash64(F.spark_partition_id(), *rows.columns)).otherwise(0)
     spread = salted(rows, F.pmod(lot, ways))
     copied = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    return spread.join(build_side(copied), [*on, "_salt"], how).drop("_salt")
 
 
 def _crowded_buckets(buckets: DataFrame) -> DataFrame | None:

@@ -1,8 +1,10 @@
 """Choices that depend on how large an input is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
+
 SHORT_LIST_BYTES = 2**20
 
 # Spark gives a scan task at least this much of a file, however many cores stay idle.
@@ -21,10 +23,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    return estimated_bytes(table) <= _broadcast_limit(table.sparkSession)
+
+
+def fits_tasks(table: DataFrame) -> bool:
+    """Whether each task of a shuffle gets no more of an evenly keyed table than a broadcast may."""
+    spark = table.sparkSession
+    return estimated_bytes(table) <= _broadcast_limit(spark) * shuffle_partitions(spark)
 
 
 def short_list(table: DataFrame) -> DataFrame:

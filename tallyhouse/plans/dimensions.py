@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.votes import category_label
-from tallyhouse.plans.key_maps import issue_keys, voters_in, without_keys
+from tallyhouse.operators.joins import narrowed
+from tallyhouse.plans.key_maps import issue_keys, new_voters, without_keys
 from tallyhouse.plans.star_schema import (
     DIM_PARTICIPANT,
     DIM_TIME,
@@ -50,8 +51,9 @@ def add_days(draft: Draft, sources: Sources, votes: DataFrame, scratch: Scratch)
 
 def add_voters(draft: Draft, sources: Sources, votes: DataFrame, scratch: Scratch) -> DataFrame:
     """Add each placed viewer once per category they voted in. Returns the key map's new rows."""
-    new = without_keys(draft, VIEWER_KEY_MAP, voters_in(votes))
-    described = sources.with_viewer_labels(new.join(sources.read("viewers"), "viewer_id"))
+    new = new_voters(draft, VIEWER_KEY_MAP, votes)
+    viewers = narrowed(sources.read("viewers"), votes, "viewer_id")
+    described = sources.with_viewer_labels(new.join(viewers, "viewer_id"))
     described = described.select(*VOTER_KEY, "age_group", "viewer_county")
     keyed = issue_keys(draft, VIEWER_KEY_MAP, "viewer_sk", described, VOTER_KEY, scratch)
     labelled = keyed.withColumn("viewer_category", category_label(F.col("vote_category")))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import narrowed
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.schemas import INT, LONG, VOTER_KEY, record
 from tallyhouse.sources.deliveries import split_by_arrival
@@ -42,10 +43,18 @@ def voters_in(votes: DataFrame) -> DataFrame:
     return votes.where(F.col("viewer_id").isNotNull()).select(*VOTER_KEY).distinct()
 
 
+def new_voters(draft: Draft, key_map: Table, votes: DataFrame) -> DataFrame:
+    """The voters in ``votes`` that a key map lacks. A few votes do not shuffle the whole map."""
+    if not draft.paths(key_map):
+        return voters_in(votes)
+    known = narrowed(draft.read(key_map).select(*VOTER_KEY), votes, "viewer_id")
+    return voters_in(votes).exceptAll(known)
+
+
 def add_voter_keys(store: Store, votes: DataFrame, load_no: int) -> None:
     """Give the voters first seen in ``votes`` the next keys. Repeating a load adds nothing."""
     with Scratch(store.spark) as scratch, store.draft() as draft:
-        newcomers = without_keys(draft, VOTER_KEYS, voters_in(votes))
+        newcomers = new_voters(draft, VOTER_KEYS, votes)
         keyed = issue_keys(draft, VOTER_KEYS, "viewer_sk", newcomers, VOTER_KEY, scratch)
         draft.append(VOTER_KEYS, keyed.withColumn("load_no", F.lit(load_no)))
 

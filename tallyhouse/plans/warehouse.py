@@ -3,18 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.documents.export import read_document_lines, read_documents, write_documents
+from tallyhouse.documents.export import (
+    VOTE_DOCUMENTS,
+    read_document_lines,
+    read_documents,
+    write_documents,
+)
 from tallyhouse.documents.selectors import DEFAULT_FIELDS, DEFAULT_SELECTOR, select_documents
 from tallyhouse.documents.views import DEFAULT_VIEW_KEY, YEAR_VIEW, read_year_view, year_view_rows
 from tallyhouse.operators.joins import stack
-from tallyhouse.plans.rebuild import write_star
+from tallyhouse.plans.rebuild import STAR_TABLES, write_star
 from tallyhouse.plans.reports import age_and_county_report, home_county_report, income_report
-from tallyhouse.plans.star_schema import FACT_VOTE
+from tallyhouse.plans.star_schema import FACT_VOTE, KEY_MAPS
 from tallyhouse.schemas import AMOUNT, INT, LONG, STRING, record
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.store import Draft, Release, Store, Table
-from tallyhouse.sources.tables import Sources
+from tallyhouse.sources.tables import STAR_SOURCES, Sources
 
 AGE_AND_COUNTY_REPORT = Table(
     "votes_by_age_and_county",
@@ -32,7 +37,23 @@ INCOME_REPORT = Table(
 )
 SELECTOR_MATCHES = Table("selector_matches", record(vote=INT, viewer_sk=LONG))
 
-STAR_SOURCES = ("votes", "viewers", "participants", "counties", "age_groups", "editions")
+QUERYABLE_TABLES = (
+    *STAR_TABLES,
+    *KEY_MAPS,
+    VOTE_DOCUMENTS,
+    YEAR_VIEW,
+    AGE_AND_COUNTY_REPORT,
+    HOME_COUNTY_REPORT,
+    INCOME_REPORT,
+    SELECTOR_MATCHES,
+)
+
+
+def register_views(release: Release) -> None:
+    """Let ``spark.sql`` read the warehouse tables of one release under their own names."""
+    for table in QUERYABLE_TABLES:
+        if table.name in release.folders:
+            release.read(table).createOrReplaceTempView(table.name)
 
 
 def _write_reports(draft: Draft) -> None:

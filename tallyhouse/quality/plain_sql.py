@@ -121,3 +121,21 @@ SELECT edition_year, vote_mode,
        count(*) AS vote_rows, count(DISTINCT viewer_id) AS voters
 FROM votes WHERE {COST} IS NULL GROUP BY ALL
 """
+
+_CELLS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, column_name, value
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM {table})
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    """
+    for table in ("votes", "viewers", "participants", "counties", "age_groups", "editions")
+)
+
+COLUMN_PROFILES = f"""
+SELECT table_name, column_name, sum(n)::BIGINT AS row_count,
+       sum(if(value IS NULL, n, 0))::BIGINT AS null_count, count(value) AS distinct_count,
+       first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL) AS top_value,
+       max(n) FILTER (value IS NOT NULL) AS top_count
+FROM (SELECT *, count(*) AS n FROM ({_CELLS}) GROUP BY ALL)
+GROUP BY ALL
+"""

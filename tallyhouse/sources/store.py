@@ -17,6 +17,7 @@ import json
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -205,14 +206,21 @@ class Store:
         self.spark = spark
         self.root = Location(spark, root or Scratch(spark).new_path("store"))
         self._releases = self.root / "_releases"
+        self._last_seen = 0
 
     def latest(self) -> Release:
         """The release in force. Read several tables from one of these to see them consistently."""
-        newest = self._releases.last_child("*.json")
-        return Release(self.root, **(json.loads(newest.read_text()) if newest else {}))
+        # A stream publishes a release per batch, so they are listed once and then counted onward.
+        number = self._last_seen
+        if not number and (newest := self._releases.last_child("*.json")):
+            number = json.loads(newest.read_text())["number"]
+        while self._release_file(number + 1).exists():
+            number += 1
+        self._last_seen = number
+        return self.release(number) if number else Release(self.root)
 
     def release(self, number: int) -> Release:
-        """An earlier release. Its tables can be read until their folders are cleared."""
+        """A release by its number. Its tables can be read until their folders are cleared."""
         return Release(self.root, **json.loads(self._release_file(number).read_text()))
 
     def read(self, table: Table) -> DataFrame:
@@ -243,14 +251,23 @@ class Store:
             draft.folders.pop(table.name, None)
 
     def superseded(self) -> list[str]:
-        """Load folders that the latest release does not use. Ask while no job is writing."""
-        used = {
-            folder.partition("/")[0]
-            for folders in self.latest().folders.values()
-            for folder in folders
-        }
+        """The loads, and the parts of loads, that the latest release does not use.
+
+        Ask while no job is writing.
+        """
+        used = {folder for folders in self.latest().folders.values() for folder in folders}
+        partly_used = {str(above) for folder in used for above in PurePosixPath(folder).parents}
+
+        def unused(folder: str) -> Iterator[str]:
+            if folder in partly_used:
+                for child in (self.root / folder).children():
+                    if "=" in child:
+                        yield from unused(f"{folder}/{child}")
+            elif folder not in used:
+                yield (self.root / folder).path
+
         loads = (name for name in self.root.children() if name.startswith("load="))
-        return sorted((self.root / name).path for name in loads if name not in used)
+        return sorted(path for load in loads for path in unused(load))
 
     def _release_file(self, number: int) -> Location:
         return self._releases / f"{number:09d}.json"

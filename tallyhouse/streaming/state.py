@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import among
-from tallyhouse.operators.sizing import fits_broadcast
+from tallyhouse.operators.joins import narrowed
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Draft, Table, partitions_of
 
@@ -14,18 +14,14 @@ from tallyhouse.sources.store import Draft, Table, partitions_of
 def stored_near(stored: DataFrame, batch: DataFrame, partition: str, day: str) -> DataFrame:
     """Stored rows, among them all that share their partition, day and viewer with a row of a batch.
 
-    The batch's partitions and days become filters on the files. A batch small enough to broadcast
-    also sheds all other viewers during the scan, so the history is never shuffled for its sake.
+    The batch's partitions and days become filters on the files.
     """
     # Days travel as numbers, since not every date survives the trip through Python.
     calendar = batch.select(partition, F.unix_date(day).alias(day)).distinct()
     partitions, days = calendar.agg(F.collect_set(partition), F.collect_set(day)).first()
     dates = ", ".join(["NULL", *(f"date_from_unix_date({number})" for number in days)])
     near = stored.where(F.col(partition).isin(partitions)).where(f"{day} IN ({dates})")
-    viewers = batch.select("viewer_id")
-    if fits_broadcast(viewers):
-        return near.join(F.broadcast(viewers), "viewer_id", "left_semi")
-    return near
+    return narrowed(near, batch, "viewer_id")
 
 
 def upsert_totals(

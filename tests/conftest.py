@@ -12,6 +12,13 @@ from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Store
 from tests import made_up
 
+# Plan small tables like huge ones: no automatic broadcasts and no merged partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +26,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SESSION_SETTINGS)
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.ui.showConsoleProgress", "false")
@@ -48,14 +56,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Plan small tables like huge ones: no automatic broadcasts and no merged partitions."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-        }
-    )
+    settings(AS_IF_LARGE)
 
 
 @pytest.fixture

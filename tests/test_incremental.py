@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.plans.facts import with_natural_keys
 from tallyhouse.plans.incremental import LOAD_LOG, load_delivery, replay_quarantine
 from tallyhouse.plans.key_maps import VOTER_KEYS, add_voter_keys
@@ -92,3 +93,20 @@ def test_a_key_map_only_grows(store, votes_of):
     for load_no, votes in enumerate([first, second, second], start=1):
         add_voter_keys(store, votes, load_no)
     assert rows(store.read(VOTER_KEYS)) == [(1, 1, 2, 3), (5, 1, 1, 1), (5, None, 1, 2)]
+
+
+def test_a_few_votes_join_a_star_too_large_to_broadcast(spark, write_sources, store, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    viewers = [(viewer, 1, 1) for viewer in range(3001)]
+    crowd = [vote(viewer, "Ash", 2020) for viewer in range(3000)]
+    newcomers = [vote(2, "Ash", 2020, category=2), vote(3000, "Ash", 2021)]
+    few = [crowd[0], vote(1, "Bay", 2020), *newcomers]
+    for name, votes in {"crowd": crowd, "few": few}.items():
+        sources = Sources(spark, write_sources(viewers=viewers, votes=votes))
+        star = load_delivery(store, sources, sources.read("votes"), name)
+
+    assert fits_broadcast(sources.read("votes")) and not fits_broadcast(star.read(VIEWER_KEY_MAP))
+    issued = star.read(VIEWER_KEY_MAP).where("viewer_sk > 3000")
+    assert rows(issued) == [(2, 2, 3001), (3000, 1, 3002)]
+    assert rows(star.read(REJECTED_VOTES)) == [(*crowd[0], "repeated")] * 2
+    assert star.read(FACT_VOTE).count() == 3002

@@ -16,12 +16,18 @@ from tallyhouse.maintenance import plain_sql
 from tallyhouse.maintenance.layouts import VOTES_BY_EDITION
 from tallyhouse.maintenance.reload import PRICED_VOTES, replace_edition, store_priced_votes
 from tallyhouse.maintenance.staging import price_staged_votes
-from tallyhouse.maintenance.viewer_changes import merge_changes, open_accounts, store_viewers
+from tallyhouse.maintenance.viewer_changes import (
+    VIEWER_ACCOUNTS,
+    apply_changes,
+    merge_changes,
+    open_accounts,
+    store_viewers,
+)
 from tallyhouse.sources.catalog import CatalogTable, unique_name
 from tallyhouse.sources.deliveries import split_by_hash
 from tallyhouse.sources.tables import Sources
 from tests.compare import assert_matches_sql, plan_of, rows
-from tests.made_up import Vote
+from tests.made_up import Vote, messy_contest
 
 
 def _local(uri: str) -> Path:
@@ -121,6 +127,19 @@ def test_edits_may_come_in_any_order_and_more_than_once(spark, messy_dir, store)
     assert_matches_sql(open_accounts(store), messy_dir, plain_sql.CURRENT_VIEWERS)
 
 
+def test_a_few_edits_leave_the_other_accounts_unshuffled(spark, write_sources, store, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    viewers = [(viewer, 1, 1) for viewer in range(20, 20_000)]
+    folder = write_sources(viewers=viewers, viewer_changes=messy_contest()["viewer_changes"])
+    sources = Sources(spark, folder)
+    store_viewers(store, sources.read("viewers"))
+    edits = sources.read("viewer_changes")
+    plan = plan_of(apply_changes(store.read(VIEWER_ACCOUNTS), edits))
+    assert "BroadcastHashJoin LeftAnti" in plan
+    merge_changes(store, edits)
+    assert_matches_sql(open_accounts(store), folder, plain_sql.CURRENT_VIEWERS)
+
+
 def test_history_merges_idle_edits_and_leaves_a_gap_while_closed(spark, write_sources):
     days = [datetime(2020, 1, day) for day in range(1, 6)]
     folder = write_sources(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.integrity import profile_key
-from tallyhouse.operators.joins import lookup, sum_through
+from tallyhouse.operators.joins import lookup, narrowed, sum_through
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.sizing import fits_broadcast, spread_if_small
 from tallyhouse.operators.timelines import merge_spans, unbroken_periods
@@ -91,6 +91,21 @@ def test_a_large_table_is_not_shuffled_for_a_few_rows(spark, labels, settings, h
     assert rows(joined) == rows(batch.join(labels, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_table_that_fits_the_tasks_is_joined_without_a_sort(skewed, labels, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    joined = lookup(skewed, labels, ["key"], how)
+    assert "ShuffledHashJoin" in plan_of(joined) and "Sort" not in plan_of(joined)
+    assert rows(joined) == rows(skewed.join(labels, "key", how))
+
+
+def test_only_a_small_batch_narrows_a_table(spark, skewed, labels, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    batch = spark.range(2).select(F.explode(F.lit([10, None, 5000])).alias("key"))
+    assert rows(narrowed(labels.select("label", "key"), batch, "key")) == [(3, 10)]
+    assert narrowed(labels, skewed, "key") is labels
+
+
 def test_sums_agree_with_and_without_broadcast(skewed, labels, settings):
     expected = rows(skewed.join(labels, "key").groupBy("label").count())
     assert rows(sum_through(skewed, labels, "key", ["label"], n=F.lit(1))) == expected

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.schemas import LONG, STRING, record
 from tallyhouse.sources.scratch import Scratch, shared_folder
-from tallyhouse.sources.store import Table
+from tallyhouse.sources.store import NULL_PARTITION, Store, Table
 from tests.compare import rows
 
 NOTES = Table("notes", record(text=STRING, year=LONG), partition_by="year")
@@ -62,6 +62,23 @@ def test_earlier_releases_and_foreign_files_stay(store, target, notes):
     assert store.superseded() == [str(old_folder)]
 
 
+def test_a_replaced_partition_is_superseded_though_its_load_is_in_use(store, notes):
+    store.replace(NOTES, notes(("kept", 1), ("old", 10), ("old", None)))
+    (first_load,) = store.latest().paths(NOTES)
+    with store.draft() as draft:
+        draft.replace_partitions(NOTES, [10, None], notes(("new", 10)))
+    assert store.superseded() == [f"{first_load}/year={year}" for year in (10, NULL_PARTITION)]
+
+
+def test_a_reader_sees_what_others_publish(spark, store, target, notes):
+    store.replace(NOTES, notes(("own", 1)))
+    assert store.latest().number == 1
+    for text in ("second", "third"):
+        Store(spark, target).replace(NOTES, notes((text, 1)))
+    assert rows(store.read(NOTES)) == [("third", 1)]
+    assert rows(store.release(2).read(NOTES)) == [("second", 1)]
+
+
 def test_the_slower_of_two_writers_is_refused(store, notes):
     with pytest.raises(FileExistsError), store.draft() as slower:
         slower.replace(NOTES, notes(("slower", 1)))
