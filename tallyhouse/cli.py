@@ -11,12 +11,13 @@ from tallyhouse import jobs
 from tallyhouse.documents.changes import write_document_changes
 from tallyhouse.plans.incremental import load_delivery, replay_quarantine
 from tallyhouse.plans.reports import age_and_county_report, home_county_report, income_report
+from tallyhouse.plans.star_schema import IntegrityError
 from tallyhouse.plans.summary import refresh_summary
 from tallyhouse.plans.warehouse import register_views
 from tallyhouse.quality.repair import first_arrivals
 from tallyhouse.schemas import VOTES
 from tallyhouse.session import start_session
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import NotPublished, Store
 from tallyhouse.sources.tables import Sources
 
 REPORTS = {
@@ -166,4 +167,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
-    arguments.action(arguments)
+    try:
+        arguments.action(arguments)
+    except (NotPublished, IntegrityError) as refusal:
+        raise SystemExit(str(refusal)) from refusal

@@ -27,6 +27,7 @@ def changed_facts(earlier: Release, star: Release) -> DataFrame:
 
     Only the folders that the two releases do not share are read.
     """
+    star.require(FACT_VOTE)
     for table in DIMENSIONS.values():
         if not set(earlier.paths(table)) <= set(star.paths(table)):
             raise ValueError(f"Keys were reissued after release {earlier.number}; export in full.")

@@ -31,6 +31,7 @@ from tallyhouse.plans.star_schema import (
     REJECTED_VOTES,
     TIME_KEY_MAP,
     VIEWER_KEY_MAP,
+    IntegrityError,
 )
 from tallyhouse.plans.summary import has_summary, refresh_summary
 from tallyhouse.schemas import LONG, STRING, VOTE_KEY, VOTER_KEY, VOTES, record
@@ -112,6 +113,8 @@ def _extend_star(
     draft: Draft, sources: Sources, votes: DataFrame, label: str, tariff: Tariff, scratch: Scratch
 ) -> None:
     """Add ``votes`` to the star in ``draft`` and to any summary, and log it under ``label``."""
+    if not draft.paths(VIEWER_KEY_MAP):
+        raise IntegrityError(f"The star in {draft.root.path} has no key maps and takes no votes.")
     star = draft.snapshot()
     keys, new_days = side_by_side(
         sources.spark,

@@ -62,6 +62,7 @@ def refresh_summary(draft: Draft) -> None:
 
     Only appended facts are read, and the editions that were rewritten since the last refresh.
     """
+    draft.require(FACT_VOTE)
     present = draft.partition_folders(FACT_VOTE)
     counted = set(draft.marks[SUMMARISED] if has_summary(draft) else [])
     rewritten = set(map(partition_in, counted.difference(present)))

@@ -30,6 +30,10 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 MOST_FOLDERS = 32
 
 
+class NotPublished(LookupError):
+    """A store lacks the table or the release that was asked for."""
+
+
 @dataclass(frozen=True)
 class Table:
     """The declaration of a stored table. ``partition_by`` names an integer column."""
@@ -69,9 +73,12 @@ class Release:
         """The folders that hold the table's files."""
         return [(self.root / folder).path for folder in self.folders.get(table.name, [])]
 
-    def read(self, table: Table) -> DataFrame:
+    def require(self, table: Table) -> None:
         if table.name not in self.folders:
-            raise LookupError(f"{self.root.path} has no published table {table.name}")
+            raise NotPublished(f"{self.root.path} has no published table {table.name}")
+
+    def read(self, table: Table) -> DataFrame:
+        self.require(table)
         return self.read_folders(table, self.folders[table.name])
 
     def partition_folders(self, table: Table) -> list[str]:
@@ -221,7 +228,10 @@ class Store:
 
     def release(self, number: int) -> Release:
         """A release by its number. Its tables can be read until their folders are cleared."""
-        return Release(self.root, **json.loads(self._release_file(number).read_text()))
+        file = self._release_file(number)
+        if not file.exists():
+            raise NotPublished(f"{self.root.path} has no release {number}")
+        return Release(self.root, **json.loads(file.read_text()))
 
     def read(self, table: Table) -> DataFrame:
         return self.latest().read(table)

@@ -13,9 +13,17 @@ from tallyhouse.documents.restore import KEYLESS_DOCUMENTS, RESTORED_PARTICIPANT
 from tallyhouse.documents.scan import UNREADABLE_DOCUMENTS
 from tallyhouse.documents.selectors import page_after
 from tallyhouse.documents.views import YEAR_VIEW
+from tallyhouse.plans.incremental import load_delivery
 from tallyhouse.plans.reports import home_county_report, income_report
-from tallyhouse.plans.star_schema import DIM_PARTICIPANT, DIM_TIME, DIM_VIEWER, FACT_VOTE
+from tallyhouse.plans.star_schema import (
+    DIM_PARTICIPANT,
+    DIM_TIME,
+    DIM_VIEWER,
+    FACT_VOTE,
+    IntegrityError,
+)
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.tables import Sources
 from tests.compare import plan_of, rows
 from tests.made_up import SMALL_VOTES
 
@@ -79,6 +87,10 @@ def test_a_star_survives_export_and_restore(spark, exported, write_sources, stor
     for report in (home_county_report, income_report):
         assert rows(report(restored)) == rows(report(exported))
 
+    sources = Sources(spark, folder)
+    with pytest.raises(IntegrityError, match="no key maps"):
+        load_delivery(store, sources, sources.read("votes"), "again")
+
 
 def test_restoring_settles_conflicts_and_sets_aside_keyless_documents(
     spark, write_sources, store, target
