@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.tariff import TARIFF, Tariff, vote_cost
 from tallyhouse.functions.votes import AUDIENCE
+from tallyhouse.operators.sizing import spread_if_small
 from tallyhouse.schemas import INT, PRICE
 from tallyhouse.sources.catalog import CatalogTable, unique_name
 from tallyhouse.sources.tables import Sources
@@ -27,7 +28,7 @@ def price_votes(
 ) -> DataFrame:
     """Stage all votes in a catalog table, add a cost column and fill it from the tariff."""
     staged = CatalogTable(spark, table or unique_name("staged_votes"), target)
-    staged.recreate(Sources(spark, source_dir).read("votes").write)
+    staged.recreate(spread_if_small(Sources(spark, source_dir).read("votes")).write)
     price_staged_votes(staged, tariff)
     return staged.read()
 

@@ -1,6 +1,6 @@
 """Choices that depend on how large an input is."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
@@ -47,11 +47,11 @@ def short_list(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if estimated_bytes(table) <= SHORT_LIST_BYTES else table
 
 
-def spread_if_small(rows: DataFrame, together: str | None = None) -> DataFrame:
+def spread_if_small(rows: DataFrame, together: Column | None = None) -> DataFrame:
     """Deal a scan of a few megabytes out to more tasks, ahead of costly work on each row.
 
     Anything larger is returned as it is. To keep the files of a partitioned write few, a split's
-    rows stay together by the integer column ``together``, or else in runs of neighbours.
+    rows stay together by the integer ``together``, or else in runs of neighbours.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
@@ -59,5 +59,5 @@ def spread_if_small(rows: DataFrame, together: str | None = None) -> DataFrame:
     if tasks < 2 or size >= tasks * SMALLEST_SPLIT_BYTES:
         return rows
     run = F.shiftright(F.monotonically_increasing_id(), RUN_BITS)
-    lot = F.pmod(F.zeroifnull(together) if together else run, tasks)
+    lot = F.pmod(run if together is None else F.zeroifnull(together), tasks)
     return rows.repartitionById(tasks, lot.cast("int") + F.spark_partition_id())

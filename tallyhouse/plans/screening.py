@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import names_of_true
+from tallyhouse.functions.votes import likely_edition
 from tallyhouse.operators.integrity import key_counts, repeated_keys
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sizing import short_list, spread_if_small
@@ -64,9 +65,10 @@ def screen(votes: DataFrame, lookups: Lookups) -> DataFrame:
     voter_key = [column for column in VOTER_KEY if column in lookups.voters.columns]
     voters = lookups.voters.withColumn("has_viewer", F.lit(True))
     repeats = lookups.repeats.withColumn("is_repeated", F.lit(True))
+    found = spread_if_small(votes, together=likely_edition())
     # Copies of a vote that the first shuffle brings together still differ in their split, so the
     # second can part them again.
-    found = spread_if_small(votes, "edition_year").withColumn("split", F.spark_partition_id())
+    found = found.withColumn("split", F.spark_partition_id())
     found = lookup(found, repeats, VOTE_KEY, "left", profile=votes)
     found = lookup(found, voters, voter_key, "left", profile=votes).drop("split")
     found = found.join(short_list(lookups.names), "participant_name", "left")
