@@ -42,7 +42,8 @@ def _from_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def has_summary(star: Release) -> bool:
-    return VOTE_SUMMARY.name in star.folders
+    """Whether there is a summary, current or not, of which it is known what it counts."""
+    return VOTE_SUMMARY.name in star.folders and SUMMARISED in star.marks
 
 
 def vote_totals(star: Release, *by: str) -> DataFrame:
@@ -63,8 +64,10 @@ def refresh_summary(draft: Draft) -> None:
     Only appended facts are read, and the editions that were rewritten since the last refresh.
     """
     draft.require(FACT_VOTE)
-    present = draft.partition_folders(FACT_VOTE)
-    counted = set(draft.marks[SUMMARISED] if has_summary(draft) else [])
+    if not has_summary(draft):
+        draft.clear(VOTE_SUMMARY)
+        draft.marks[SUMMARISED] = []
+    present, counted = draft.partition_folders(FACT_VOTE), set(draft.marks[SUMMARISED])
     rewritten = set(map(partition_in, counted.difference(present)))
     unread = [name for name in present if name not in counted or partition_in(name) in rewritten]
 
