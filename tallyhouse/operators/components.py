@@ -1,39 +1,30 @@
 """Connected components of a graph with integer nodes."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import Scratch
 
-# One task joins this many edges in about a second, which is less than another contraction takes.
-SINGLE_TASK_EDGES = 200_000
-
 
-def connected_components(
-    edges: DataFrame, scratch: Scratch, single_task_edges: int = SINGLE_TASK_EDGES
-) -> DataFrame:
-    """Each ``node`` on an edge ``(a, b)``, with its component's smallest node and ``size``.
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` on an edge ``(a, b)``, with its smallest fellow as ``component``, and ``size``.
 
-    The graph is contracted again and again by merging each node into its lowest neighbour under a
-    fresh pseudo-random order (Bögeholz, Brand and Todor, 2020). That takes a logarithmic number of
-    steps for any shape of graph, long chains included, and each step is written to scratch space.
-    Once a counted ``single_task_edges`` or fewer remain, one task finishes them.
+    The graph is contracted until no edge is left, by merging each node into its lowest neighbour
+    under a fresh pseudo-random order (Bögeholz, Brand and Todor, 2020). That takes a logarithmic
+    number of steps for any shape of graph, long chains included, and each step is written to
+    scratch space.
     """
     edges = scratch.keep(_simplified(edges), "edges")
     mergers = []
-    while edges.count() > single_task_edges:
-        merger = scratch.keep(_lowest_neighbours(edges, seed=len(mergers)), "merger")
+    while not mergers or not edges.isEmpty():
+        merger = scratch.keep(_lowest_neighbours(edges, step=len(mergers)), "merger")
         renamed = lookup(edges, merger.toDF("a", "new_a"), ["a"])
         renamed = lookup(renamed, merger.toDF("b", "new_b"), ["b"], profile=edges)
         edges = scratch.keep(_simplified(renamed.select("new_a", "new_b")), "edges")
         mergers.append(merger)
 
-    labels = edges.coalesce(1).mapInArrow(_union_find, "node bigint, label bigint")
-    labels = scratch.keep(labels, "labels")
+    labels = mergers.pop().toDF("node", "label")
     for merger in reversed(mergers):
         traced = lookup(merger, labels.toDF("merged_into", "label"), ["merged_into"], "left")
         label = F.coalesce("label", "merged_into").alias("label")
@@ -52,28 +43,16 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node the lowest of itself and its neighbours, as ``merged_into``."""
+def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    """For each node the lowest of itself and its neighbours, as ``merged_into``.
+
+    The first step goes by the nodes' own order, which at once settles every group whose members
+    are all linked to its smallest.
+    """
 
     def height(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(step), node) if step else F.col(node)
 
     lower_end = F.when(height("a") <= height("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
     return offers.groupBy("node").agg(F.min_by("offer", height("offer")).alias("merged_into"))
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
-            parent[root(b)] = root(a)
-    if parent:
-        yield pa.record_batch({"node": list(parent), "label": [root(node) for node in parent]})

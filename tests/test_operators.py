@@ -138,19 +138,21 @@ def test_equal_rows_get_different_numbers(spark, scratch):
     assert rows(number_rows(copies, ["name"], "n", scratch)) == [("a", 1), ("a", 2), ("a", 3)]
 
 
-@pytest.mark.parametrize("single_task_edges", [0, 40, 10_000])
-def test_components_of_chains_hubs_and_scraps(spark, scratch, single_task_edges):
+def test_components_of_chains_hubs_and_scraps(spark, scratch):
     draw = random.Random(1)
     chain = [(node, node + 1) for node in range(200)]
     hub = [(1999, node) for node in range(1000, 1100)]
     scraps = [(draw.randrange(-300, -1), draw.randrange(-300, -1)) for _ in range(120)]
     edges = [*chain, *hub, *scraps, *scraps[:9], (5000, 5000)]
-    found = connected_components(
-        spark.createDataFrame(edges, "a long, b long"), scratch, single_task_edges
-    )
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"), scratch)
     assert rows(found) == brute_force.components(edges)
 
 
+def test_a_graph_without_edges_has_no_components(spark, scratch):
+    loops = spark.createDataFrame([(1, 1)], "a long, b long")
+    assert connected_components(loops, scratch).isEmpty()
+
+
 @pytest.mark.parametrize("change_odds", [0.0, 0.02, 0.6])
 def test_periods_are_stitched_across_slices(spark, as_if_large, settings, change_odds):
     settings({"spark.sql.shuffle.partitions": "32"})
