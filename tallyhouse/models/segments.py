@@ -17,7 +17,7 @@ SHARES = tuple(f"{column}_share" for column in MODE_COLUMNS)
 # Four shares that sum to 1, in steps of a twelfth, fall into at most 1,325 cells.
 HISTOGRAM_STEPS = 12
 STARTS = 20
-MAX_STEPS = 50
+MAX_PASSES = 50
 
 # The passes end when no more than this share of the voters would still change segment.
 SETTLED = 0.01
@@ -38,14 +38,14 @@ def _try_start(
     while len(chosen) < count and odds.any():
         chosen.append(random.choice(len(points), p=odds / odds.sum()))
         odds = weights * _squared_distances(points, points[chosen]).min(axis=1)
-    centres = points[chosen]
-    for _ in range(MAX_STEPS):
+    centres, cost = points[chosen], np.inf
+    while True:
         nearest = _squared_distances(points, centres).argmin(axis=1)
         members = weights * (nearest == np.unique(nearest)[:, None])
-        previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
-            break
-    return float(weights @ _squared_distances(points, centres).min(axis=1)), centres.tolist()
+        centres = members @ points / members.sum(axis=1, keepdims=True)
+        cost, earlier_cost = float(weights @ _squared_distances(points, centres).min(axis=1)), cost
+        if cost >= earlier_cost:
+            return cost, centres.tolist()
 
 
 def _starting_centres(voters: DataFrame, count: int) -> Centres:
@@ -72,7 +72,7 @@ def _nearest(centres: Centres) -> Column:
 def _settled_segment(voters: DataFrame, centres: Centres) -> Column:
     """Move each centre to the mean of its voters until next to nobody changes segment."""
     segment = F.lit(0)
-    for _ in range(MAX_STEPS):
+    for _ in range(MAX_PASSES):
         regrouped = voters.withColumns({"old": segment, "new": _nearest(centres)})
         groups = regrouped.groupBy("new").agg(
             F.array(*map(F.avg, SHARES)).alias("centre"),
@@ -81,9 +81,9 @@ def _settled_segment(voters: DataFrame, centres: Centres) -> Column:
         )
         groups = sorted(groups.collect())
         if sum(group.movers for group in groups) <= SETTLED * sum(g.members for g in groups):
-            break
+            return segment
         segment, centres = _nearest(centres), [group.centre for group in groups]
-    return segment
+    raise ArithmeticError(f"The segments did not settle in {MAX_PASSES} passes.")
 
 
 def voter_segments(spark: SparkSession, source_dir: str, *, segments: int = 5) -> DataFrame:

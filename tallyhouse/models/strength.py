@@ -30,9 +30,9 @@ def bradley_terry(wins: np.ndarray) -> np.ndarray:
         length = np.abs(step).max(initial=0)
         log_strength[free] += step / max(length, 1)
         if length < 1e-11:
-            break
-    strength = np.exp(log_strength - log_strength.max())
-    return strength / strength.sum()
+            strength = np.exp(log_strength - log_strength.max())
+            return strength / strength.sum()
+    raise ArithmeticError(f"The strengths did not settle in {MAX_NEWTON_STEPS} steps.")
 
 
 def _rate_edition(pairs: pd.DataFrame) -> pd.DataFrame:
