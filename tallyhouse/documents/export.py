@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.documents.fields import DOCUMENT, JSON_NAMES, json_name
-from tallyhouse.operators.sizing import spread_if_small
 from tallyhouse.plans.facts import denormalize
 from tallyhouse.plans.rebuild import publish_star
 from tallyhouse.plans.star_schema import FACT_KEY, FACT_VOTE
@@ -31,7 +30,7 @@ def as_documents(star: Release, facts: DataFrame, *carried: str) -> DataFrame:
 
     The ``doc_id`` is made of the fact's three keys, and so is repeatable.
     """
-    documents = denormalize(star, spread_if_small(facts)).withColumns(
+    documents = denormalize(star, facts).withColumns(
         {
             "doc_id": F.concat_ws("-", *FACT_KEY),
             "viewer_age_group": F.col("age_group"),

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_fields import first_reading, typed_object
-from tallyhouse.operators.sizing import spread_if_small
 from tallyhouse.schemas import INT, LONG, PRICE, STRING, record
 from tallyhouse.sources.tables import Sources
 
@@ -55,7 +54,7 @@ def with_fields(docs: DataFrame, *columns: str) -> DataFrame:
 
 def read_collection(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
     """Every document of the source collection, with the named fields."""
-    return with_fields(spread_if_small(Sources(spark, source_dir).read("vote_docs")), *columns)
+    return with_fields(Sources(spark, source_dir).read("vote_docs"), *columns)
 
 
 def of_known_edition(docs: DataFrame) -> DataFrame:

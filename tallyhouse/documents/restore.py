@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyhouse.documents.fields import DOCUMENT, with_fields
 from tallyhouse.functions.columns import filled
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.sizing import spread_if_small
 from tallyhouse.plans.star_schema import (
     DIM_PARTICIPANT,
     DIM_TIME,
@@ -66,7 +65,7 @@ def restore_star(draft: Draft, raw_docs: DataFrame) -> None:
     """
     spark = raw_docs.sparkSession
     has_keys = filled(*FACT_KEY)
-    parsed = with_fields(spread_if_small(raw_docs), *DOCUMENT.names)
+    parsed = with_fields(raw_docs, *DOCUMENT.names)
     parsed = parsed.withColumn("body", F.when(~has_keys, F.col("body")))
     draft.clear(*KEY_MAPS, REJECTED_VOTES)
     with Scratch(spark) as scratch:

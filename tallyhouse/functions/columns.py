@@ -2,11 +2,12 @@
 
 import json
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
+from itertools import count
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,3 +41,22 @@ def names_of_true(conditions: Mapping[str, Column]) -> Column:
 def constant(value: Any, data_type: str) -> Column:
     """A nested literal, sent to Spark in one piece rather than element by element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it.
+
+    Without this, Catalyst may even copy it into a lambda and compute it for every element.
+    """
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def column_named(name: str) -> Column:
+    """The column of just this name, even if it holds a dot."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that ``rows`` does not use."""
+    taken = {name.lower() for name in rows.columns}
+    return next(name for n in count() if (name := f"_{stem}_{n}") not in taken)

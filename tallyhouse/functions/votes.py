@@ -41,11 +41,6 @@ def is_invalid_year(year: Column) -> Column:
     return (year != 0) & ~year.between(FIRST_YEAR, LAST_YEAR)
 
 
-def likely_edition() -> Column:
-    """The edition that a vote's date suggests, as editions run from autumn into January."""
-    return F.year("vote_date") - (F.month("vote_date") <= 6).cast("int")
-
-
 def received_before(moment: str) -> Column:
     """True for votes that arrived before an ISO date or time, whatever the session's zone."""
     return F.col("received_at") < F.lit(moment).cast(TIMESTAMP)

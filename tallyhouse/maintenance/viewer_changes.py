@@ -53,7 +53,7 @@ def apply_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     def decided(stored: DataFrame) -> DataFrame:
         return latest_per(stored.unionByName(changes), ["viewer_id"], EDIT_ORDER)
 
-    if fits_broadcast(accounts) or not fits_broadcast(changes):
+    if not fits_broadcast(changes.select("viewer_id")):
         return decided(accounts)
     edited = F.broadcast(changes.select("viewer_id").distinct())
     touched = accounts.join(edited, "viewer_id", "left_semi")

@@ -6,7 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import fits_broadcast, fits_tasks
+from tallyhouse.functions.columns import column_named, spare_name
+from tallyhouse.operators.sizing import (
+    broadcast_limit,
+    bytes_up_to,
+    estimated_bytes,
+    fits_broadcast,
+    measured,
+)
+from tallyhouse.schemas import DATE, INT, LONG, STRING, TIMESTAMP
 from tallyhouse.session import shuffle_partitions
 
 # For each shuffle partition: the buckets that keys are hashed into, the largest loads of a single
@@ -15,6 +23,9 @@ BUCKETS_PER_PARTITION = 64
 LOADS_PER_PARTITION = 4
 SAMPLES_PER_PARTITION = 1000
 
+# The columns from which a row's salt is drawn. Not every type can be hashed.
+HASHED_TYPES = (DATE, INT, LONG, STRING, TIMESTAMP)
+
 
 def lookup(
     rows: DataFrame,
@@ -25,80 +36,88 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, which may be badly skewed, to a ``table`` with few rows per key.
 
-    - A small table is broadcast.
-    - For few rows, such as a stream's batch, the table is cut down to their keys and broadcast.
-    - Otherwise both sides are shuffled, with the crowded keys salted.
+    - A table that is small in memory is broadcast.
+    - For few rows, such as a stream's batch, the table is cut down to their keys as it is read.
+    - Otherwise both sides are shuffled, with the crowded keys salted. Where a task's share of the
+      table is no larger than a broadcast it is hashed, which spares ``rows`` a sort.
 
     ``how`` is an inner or a left join of any kind. ``profile`` is a cheaper frame with the same
     keys as ``rows`` on which to measure size and skew, such as the scan that ``rows`` started from.
     """
-    on = list(on)
-    profile = rows if profile is None else profile
-    if fits_broadcast(table):
+    on, limit = list(on), broadcast_limit(rows.sparkSession)
+    limit_of_all_tasks = limit * shuffle_partitions(rows.sparkSession)
+    table_bytes = bytes_up_to(table, limit_of_all_tasks)
+    if table_bytes <= limit:
         return rows.join(F.broadcast(table), on, how)
-    if fits_broadcast(profile):
-        return rows.join(F.broadcast(narrowed(table, profile, *on)), on, how)
-    return _salted_join(rows, table, on, how, profile)
+    keys = (rows if profile is None else profile).select(*on)
+    size = measured(keys)
+    if size.bytes <= limit:
+        return rows.join(_with_keys_of(table, keys).hint("merge"), on, how)
+    strategy = "shuffle_hash" if table_bytes <= limit_of_all_tasks else "merge"
+    return _salted_join(rows, table, how, keys, size.rows, strategy)
 
 
 def narrowed(table: DataFrame, batch: DataFrame, *on: str) -> DataFrame:
     """Rows of a large table, among them all whose null-free key ``on`` occurs in ``batch``.
 
-    A batch small enough to broadcast sheds all others during the scan, so that a later join does
-    not shuffle the whole table for its sake.
+    A batch whose keys are few enough to broadcast sheds all others during the scan, so that a
+    later join does not shuffle the whole table for its sake.
     """
-    if fits_broadcast(table) or not fits_broadcast(batch):
-        return table
-    keys = F.broadcast(batch.select(*on).distinct())
-    return table.join(keys, list(on), "left_semi").select(*table.columns)
+    keys = batch.select(*on)
+    is_large = estimated_bytes(table) > broadcast_limit(table.sparkSession)
+    return _with_keys_of(table, keys) if is_large and fits_broadcast(keys) else table
+
+
+def _with_keys_of(table: DataFrame, few_keys: DataFrame) -> DataFrame:
+    found = table.join(F.broadcast(few_keys.distinct()), few_keys.columns, "left_semi")
+    return found.select(*table.columns)
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, on: list[str], how: str, profile: DataFrame
+    rows: DataFrame, table: DataFrame, how: str, keys: DataFrame, n_rows: int, strategy: str
 ) -> DataFrame:
     """Hash the keys, null ones too, into buckets and spread each crowded bucket over many tasks.
 
-    Only those buckets of the table are copied. Where a task's share of the table fits in memory it
-    is hashed, which spares the far larger ``rows`` a sort.
+    Only those buckets of the table are copied.
     """
-
-    def build_side(side: DataFrame) -> DataFrame:
-        return side.hint("shuffle_hash") if fits_tasks(table) else side
-
+    on = keys.columns
     buckets = shuffle_partitions(rows.sparkSession) * BUCKETS_PER_PARTITION
     typed_key = (F.col(name).cast(table.schema[name].dataType) for name in on)
     bucket = F.pmod(F.xxhash64(*typed_key), buckets)
-    crowded = _crowded_buckets(profile.select(bucket.alias("_bucket")))
+    crowded = _crowded_buckets(keys.select(bucket.alias("bucket")), n_rows)
     if crowded is None:
-        return rows.join(build_side(table), on, how)
+        return rows.join(table.hint(strategy), on, how)
+    own_bucket, own_ways, salt = (spare_name(rows, stem) for stem in ("bucket", "ways", "salt"))
+    crowded = F.broadcast(crowded.toDF(own_bucket, own_ways))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        weighed = side.withColumn("_bucket", bucket).join(crowded, "_bucket", "left")
-        return weighed.withColumn("_salt", salt).drop("_bucket", "_ways")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        weighed = side.withColumn(own_bucket, bucket).join(crowded, own_bucket, "left")
+        return weighed.withColumn(salt, value).drop(own_bucket, own_ways)
 
     # A row's values tell it from its neighbours, and its input partition from its copies. Unlike a
     # random number or a row counter, both are the same when a lost task runs again.
-    ways = F.coalesce("_ways", F.lit(1))
-    lot = F.when(ways > 1, F.xxhash64(F.spark_partition_id(), *rows.columns)).otherwise(0)
+    ways = F.coalesce(own_ways, F.lit(1))
+    plain = (column_named(f.name) for f in rows.schema if f.dataType in HASHED_TYPES)
+    lot = F.when(ways > 1, F.xxhash64(F.spark_partition_id(), *plain)).otherwise(0)
     spread = salted(rows, F.pmod(lot, ways))
     copied = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(build_side(copied), [*on, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint(strategy), [*on, salt], how).drop(salt)
 
 
-def _crowded_buckets(buckets: DataFrame) -> DataFrame | None:
-    """Each ``_bucket`` that holds more than one load of rows, with the ``_ways`` to split it.
+def _crowded_buckets(buckets: DataFrame, n_rows: int) -> DataFrame | None:
+    """Each ``bucket`` that holds more than one load of rows, with the ``ways`` to split it.
 
     There are fewer of these than loads, which bounds the broadcast. They are measured on a sample,
     which decides where rows are joined but never whether.
     """
     spark = buckets.sparkSession
-    per_partition = max(buckets.count() / shuffle_partitions(spark), LOADS_PER_PARTITION)
+    per_partition = max(n_rows / shuffle_partitions(spark), LOADS_PER_PARTITION)
     fraction = min(SAMPLES_PER_PARTITION / per_partition, 1.0)
     sampled_load = fraction * per_partition / LOADS_PER_PARTITION
-    ways = F.ceil(F.count("*") / sampled_load).alias("_ways")
-    measured = buckets.sample(fraction, seed=0).groupBy("_bucket").agg(ways)
-    crowded = measured.where(F.col("_ways") > 1).toArrow()
-    return F.broadcast(spark.createDataFrame(crowded)) if len(crowded) else None
+    ways = F.ceil(F.count("*") / sampled_load).alias("ways")
+    weighed = buckets.sample(fraction, seed=0).groupBy("bucket").agg(ways)
+    crowded = weighed.where(F.col("ways") > 1).toArrow()
+    return spark.createDataFrame(crowded) if len(crowded) else None
 
 
 def sum_through(
@@ -115,7 +134,7 @@ def sum_through(
     if fits_broadcast(table):
         table = F.broadcast(table)
     else:
-        rows = rows.groupBy(on, *own_groups).agg(*sums)
+        rows, table = rows.groupBy(on, *own_groups).agg(*sums), table.hint("merge")
     return rows.join(table, on).groupBy(*by).agg(*sums)
 
 

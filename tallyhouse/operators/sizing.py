@@ -1,41 +1,56 @@
-"""Choices that depend on how large an input is."""
+"""How large a table is, and so how it may be joined."""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tallyhouse.session import shuffle_partitions
+from pyspark.sql import types as T
 
 SHORT_LIST_BYTES = 2**20
 
-# Spark gives a scan task at least this much of a file, however many cores stay idle.
-SMALLEST_SPLIT_BYTES = 4 * 2**20
+# In memory a row takes one word, and one more for each field besides any data of varying length.
+WORD_BYTES = 8
 
-# Below this much input per task, a shuffle costs more than another core saves.
-WORTHWHILE_TASK_BYTES = 2**17
-MOST_TASKS = 16
 
-# Rows are dealt out in runs of 2^12 neighbours.
-RUN_BITS = 12
+class Size(NamedTuple):
+    rows: int
+    bytes: int
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the size of ``rows``, which starts from the size of its files."""
+    """The planner's estimate, which starts from compressed files and may be many times too low."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def measured(rows: DataFrame) -> Size:
+    """The rows and the memory they take. Of stored rows, only text and nested columns are read."""
 
+    def varying_bytes(field: T.StructField) -> Column | int:
+        if isinstance(field.dataType, T.StringType | T.BinaryType):
+            return F.zeroifnull(F.sum(F.octet_length(rows[field.name])))
+        if isinstance(field.dataType, T.AtomicType):
+            return 0
+        return F.zeroifnull(F.sum(F.octet_length(F.to_json(rows[field.name]))))
+
+    fixed = F.count("*") * WORD_BYTES * (1 + len(rows.columns))
+    return Size(*rows.agg(F.count("*"), sum(map(varying_bytes, rows.schema), fixed)).collect()[0])
+
+
+def bytes_up_to(table: DataFrame, limit: int) -> int:
+    """The memory that ``table`` takes. If even the estimate exceeds ``limit``, that is returned."""
+    estimate = estimated_bytes(table)
+    return estimate if estimate > limit else measured(table).bytes
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= _broadcast_limit(table.sparkSession)
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def fits_tasks(table: DataFrame) -> bool:
-    """Whether each task of a shuffle gets no more of an evenly keyed table than a broadcast may."""
-    spark = table.sparkSession
-    return estimated_bytes(table) <= _broadcast_limit(spark) * shuffle_partitions(spark)
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the memory that ``table`` takes is within the broadcast limit."""
+    limit = broadcast_limit(table.sparkSession)
+    return bytes_up_to(table, limit) <= limit
 
 
 def short_list(table: DataFrame) -> DataFrame:
@@ -45,19 +60,3 @@ def short_list(table: DataFrame) -> DataFrame:
     broadcasts are switched off. A longer list is left to Spark's choice and its skew handling.
     """
     return F.broadcast(table) if estimated_bytes(table) <= SHORT_LIST_BYTES else table
-
-
-def spread_if_small(rows: DataFrame, together: Column | None = None) -> DataFrame:
-    """Deal a scan of a few megabytes out to more tasks, ahead of costly work on each row.
-
-    Anything larger is returned as it is. To keep the files of a partitioned write few, a split's
-    rows stay together by the integer ``together``, or else in runs of neighbours.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    tasks = min(cores, MOST_TASKS, size // WORTHWHILE_TASK_BYTES)
-    if tasks < 2 or size >= tasks * SMALLEST_SPLIT_BYTES:
-        return rows
-    run = F.shiftright(F.monotonically_increasing_id(), RUN_BITS)
-    lot = F.pmod(run if together is None else F.zeroifnull(together), tasks)
-    return rows.repartitionById(tasks, lot.cast("int") + F.spark_partition_id())

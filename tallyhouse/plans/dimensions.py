@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.votes import category_label
 from tallyhouse.operators.joins import narrowed
+from tallyhouse.plans.census import Census
 from tallyhouse.plans.key_maps import issue_keys, new_voters, without_keys
 from tallyhouse.plans.star_schema import (
     DIM_PARTICIPANT,
@@ -66,9 +67,9 @@ def add_voters(draft: Draft, sources: Sources, votes: DataFrame, scratch: Scratc
 
 
 def extend_dimensions(
-    draft: Draft, sources: Sources, votes: DataFrame, scratch: Scratch
+    draft: Draft, sources: Sources, census: Census, scratch: Scratch
 ) -> DataFrame:
-    """Bring all three dimensions and their key maps up to ``votes``. Returns the new days."""
+    """Bring all three dimensions and their key maps up to a census. Returns the new days."""
 
     def participants() -> None:
         add_participants(draft, sources, scratch)
@@ -77,13 +78,13 @@ def extend_dimensions(
         draft.replace(PARTICIPANT_KEY_MAP, names.agg(F.count("*").alias("name_matches"), key))
 
     def days() -> DataFrame:
-        new_days = add_days(draft, sources, votes, scratch)
+        new_days = add_days(draft, sources, census.days, scratch)
         dates = draft.read(DIM_TIME).groupBy("vote_date")
         key, year = F.min("time_sk").alias("time_sk"), F.min("edition_year").alias("fact_year")
         draft.replace(TIME_KEY_MAP, dates.agg(F.count("*").alias("date_matches"), key, year))
         return new_days
 
-    voters = partial(add_voters, draft, sources, votes, scratch)
+    voters = partial(add_voters, draft, sources, census.voters, scratch)
     return side_by_side(sources.spark, voters, participants, days)[-1]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.tariff import Tariff, vote_cost
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sizing import short_list
+from tallyhouse.plans.census import HotKeys
 from tallyhouse.plans.screening import Lookups, is_accepted, screen
 from tallyhouse.plans.star_schema import (
     DIM_PARTICIPANT,
@@ -16,23 +17,18 @@ from tallyhouse.plans.star_schema import (
     VIEWER_KEY_MAP,
     require_integrity,
 )
+from tallyhouse.schemas import VOTES
 from tallyhouse.sources.store import Draft, Release, Table
 
 
-def add_facts(draft: Draft, votes: DataFrame, repeats: DataFrame, tariff: Tariff) -> DataFrame:
+def add_facts(draft: Draft, votes: DataFrame, hot: HotKeys, tariff: Tariff) -> DataFrame:
     """Append each vote to the fact table or to the quarantine. Returns the new facts, checked.
 
     A vote is priced by the edition it states, but filed under the edition of its date.
     """
-    screened = screen(votes, Lookups.of_star(draft, repeats))
-    stated_year = F.col("edition_year")
-    priced = screened.withColumns(
-        {
-            "cost": vote_cost(tariff),
-            "stated_year": stated_year,
-            "edition_year": F.when(is_accepted(), F.col("fact_year")).otherwise(stated_year),
-        }
-    )
+    screened = screen(votes, Lookups.of_star(draft, hot))
+    years = {"stated_year": F.col("edition_year"), "edition_year": F.col("fact_year")}
+    priced = screened.withColumns({"cost": vote_cost(tariff), **years})
     facts, _ = draft.append_split(priced, is_accepted(), FACT_VOTE, REJECTED_VOTES)
     require_integrity(draft, facts)
     return facts
@@ -43,6 +39,12 @@ def with_natural_keys(star: Release, facts: DataFrame) -> DataFrame:
     return _join_keyed_tables(star, facts, VIEWER_KEY_MAP)
 
 
+def as_votes(star: Release, facts: DataFrame) -> DataFrame:
+    """The source rows from which the facts were made."""
+    stated = with_natural_keys(star, facts).withColumn("edition_year", F.col("stated_year"))
+    return stated.select(*VOTES.names)
+
+
 def denormalize(star: Release, facts: DataFrame) -> DataFrame:
     """The facts with all attributes of their three dimensions."""
     return _join_keyed_tables(star, facts, DIM_VIEWER)

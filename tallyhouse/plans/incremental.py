@@ -19,10 +19,10 @@ from tallyhouse.functions.tariff import TARIFF, Tariff
 from tallyhouse.operators.integrity import count_each
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.sizing import short_list
+from tallyhouse.plans.census import Census, HotKeys
 from tallyhouse.plans.dimensions import extend_dimensions
-from tallyhouse.plans.facts import add_facts, with_natural_keys
+from tallyhouse.plans.facts import add_facts, as_votes
 from tallyhouse.plans.rebuild import write_star
-from tallyhouse.plans.screening import find_repeats
 from tallyhouse.plans.star_schema import (
     DIM_TIME,
     FACT_KEY,
@@ -76,9 +76,7 @@ def _take_out(
     )
     is_match = F.coalesce("has_key", "has_day", F.lit(False))
     taken = scratch.keep(marked.where(is_match).select(*rows.columns), table.name)
-    if editions := partitions_of(table, taken):
-        staying = marked.where(among("edition_year", editions) & ~is_match)
-        draft.replace_partitions(table, editions, staying)
+    draft.take_out(table, taken, staying=marked.where(~is_match))
     return taken
 
 
@@ -119,7 +117,7 @@ def _extend_star(
     keys, new_days = side_by_side(
         sources.spark,
         lambda: _keys_on_known_dates(star, votes, scratch),
-        lambda: extend_dimensions(draft, sources, votes, scratch),
+        lambda: extend_dimensions(draft, sources, Census.of(votes, scratch), scratch),
     )
     dates = new_days.select("vote_date")
     withdrawn, reopened = side_by_side(
@@ -127,12 +125,9 @@ def _extend_star(
         lambda: _withdraw_facts(draft, star, dates, keys, scratch),
         lambda: _take_out(draft, REJECTED_VOTES, star.read(REJECTED_VOTES), dates, keys, scratch),
     )
-    former_facts = with_natural_keys(star, withdrawn).withColumn(
-        "edition_year", F.col("stated_year")
-    )
-    earlier = stack(rows.select(*VOTES.names) for rows in (former_facts, reopened))
+    earlier = as_votes(star, withdrawn).unionByName(reopened.select(*VOTES.names))
     pending = votes.unionByName(scratch.keep(earlier, "reopened"))
-    added = add_facts(draft, pending, find_repeats(pending, scratch), tariff)
+    added = add_facts(draft, pending, HotKeys.of(pending, Census.of(pending, scratch)), tariff)
     _log(draft, label, star.read(FACT_VOTE), withdrawn, added)
     if has_summary(draft):
         refresh_summary(draft)

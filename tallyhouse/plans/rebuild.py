@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.tariff import TARIFF, Tariff
 from tallyhouse.operators.joins import stack
+from tallyhouse.plans.census import Census, HotKeys
 from tallyhouse.plans.dimensions import extend_dimensions
 from tallyhouse.plans.facts import add_facts, with_natural_keys
-from tallyhouse.plans.screening import find_repeats
 from tallyhouse.plans.star_schema import DIMENSIONS, FACT_KEY, FACT_VOTE, KEY_MAPS, REJECTED_VOTES
 from tallyhouse.schemas import VOTE_KEY
 from tallyhouse.session import side_by_side
@@ -22,12 +22,13 @@ def write_star(draft: Draft, sources: Sources, votes: DataFrame, tariff: Tariff
     """Replace the star in ``draft`` by one built from ``votes``. Raises if it breaks a key."""
     draft.clear(*STAR_TABLES, *KEY_MAPS)
     with Scratch(sources.spark) as scratch:
-        repeats, _ = side_by_side(
+        census = Census.of(votes, scratch)
+        hot, _ = side_by_side(
             sources.spark,
-            lambda: find_repeats(votes, scratch),
-            lambda: extend_dimensions(draft, sources, votes, scratch),
+            lambda: HotKeys.of(votes, census),
+            lambda: extend_dimensions(draft, sources, census, scratch),
         )
-        add_facts(draft, votes, repeats, tariff)
+        add_facts(draft, votes, hot, tariff)
 
 
 def publish_star(

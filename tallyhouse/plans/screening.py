@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import names_of_true
-from tallyhouse.functions.votes import likely_edition
-from tallyhouse.operators.integrity import key_counts, repeated_keys
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.sizing import short_list, spread_if_small
+from tallyhouse.functions.columns import filled, names_of_true
+from tallyhouse.operators.integrity import key_counts
+from tallyhouse.operators.joins import narrowed
+from tallyhouse.operators.sizing import short_list
+from tallyhouse.plans.census import Census, HotKeys
 from tallyhouse.plans.dimensions import voting_days
 from tallyhouse.plans.star_schema import KEY_MAPS
 from tallyhouse.schemas import MAX_MODE_LENGTH, VOTE_KEY, VOTER_KEY
@@ -21,14 +21,9 @@ from tallyhouse.sources.store import Release
 from tallyhouse.sources.tables import Sources
 
 
-def find_repeats(votes: DataFrame, scratch: Scratch) -> DataFrame:
-    """The vote keys on more than one row, stored so that the join back can be sized."""
-    return scratch.keep(repeated_keys(votes, VOTE_KEY), "repeats")
-
-
 @dataclass(frozen=True)
 class Lookups:
-    """What a vote is checked against, each with one row per key.
+    """What a vote is checked against, each with one row per key, and the votes' ``hot`` keys.
 
     Names and dates carry their number of matches, so an ambiguous one marks a vote instead of
     multiplying it.
@@ -37,24 +32,51 @@ class Lookups:
     names: DataFrame
     dates: DataFrame
     voters: DataFrame
-    repeats: DataFrame
+    hot: HotKeys
 
     @classmethod
     def of_sources(cls, sources: Sources, votes: DataFrame, scratch: Scratch) -> Lookups:
         """Lookups that only tell whether a vote would load. They need no star."""
-        dates = key_counts(voting_days(sources, votes), ["vote_date"], "date_matches")
-        stored_dates, repeats = side_by_side(
-            sources.spark,
-            lambda: scratch.keep(dates, "dates"),
-            lambda: find_repeats(votes, scratch),
+        census = Census.of(votes, scratch)
+        dates = key_counts(voting_days(sources, census.days), ["vote_date"], "date_matches")
+        stored_dates, hot = side_by_side(
+            sources.spark, lambda: scratch.keep(dates, "dates"), lambda: HotKeys.of(votes, census)
         )
         names = key_counts(sources.placed_participants(), ["participant_name"], "name_matches")
-        return cls(names, stored_dates, sources.placed_viewers().select("viewer_id"), repeats)
+        return cls(names, stored_dates, sources.placed_viewers().select("viewer_id"), hot)
 
     @classmethod
-    def of_star(cls, star: Release, repeats: DataFrame) -> Lookups:
+    def of_star(cls, star: Release, hot: HotKeys) -> Lookups:
         """The star's key maps, which also bring the surrogate keys and the date's edition."""
-        return cls(*map(star.read, KEY_MAPS), repeats)
+        return cls(*map(star.read, KEY_MAPS), hot)
+
+
+def _with_repeats_and_voters(votes: DataFrame, voters: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add ``is_repeated`` and the columns of ``voters``, in one shuffle and one sort of the votes.
+
+    Votes meet by voter, where the copies of a key are neighbours. A busy viewer is cut into lots
+    by name and date, which keeps copies together. Rows that need not meet their copies are dealt
+    out freely: an incomplete key is never a repeat, and a hot one always is.
+    """
+    voter_key = [column for column in VOTER_KEY if column in voters.columns]
+    rest = [column for column in VOTE_KEY if column not in voter_key]
+
+    def in_lots(rows: DataFrame, lot: Column) -> DataFrame:
+        is_busy = F.xxhash64("viewer_id") == F.col("viewer_hash")
+        weighed = rows.join(F.broadcast(hot.viewers), is_busy, "left")
+        return weighed.withColumn("lot", lot).drop(*hot.viewers.columns)
+
+    hot_votes = F.broadcast(hot.votes.withColumn("is_hot", F.lit(True)))
+    is_hot, is_complete = F.isnotnull("is_hot"), filled(*VOTE_KEY)
+    ways, scattered = F.coalesce("ways", F.lit(1)), F.xxhash64(F.spark_partition_id(), *votes.columns)
+    draw = F.when(is_complete & ~is_hot, F.xxhash64(*rest)).otherwise(scattered)
+    lot = F.when(ways > 1, F.pmod(draw, ways)).otherwise(0)
+    dealt = in_lots(votes.join(hot_votes, list(VOTE_KEY), "left"), lot).repartition(*voter_key, "lot")
+
+    copies = F.count("*").over(Window.partitionBy(*voter_key, "lot", *rest))
+    marked = dealt.withColumn("is_repeated", is_hot | (is_complete & (copies > 1)))
+    known = in_lots(narrowed(voters, votes, "viewer_id"), F.explode(F.sequence(F.lit(0), ways - 1)))
+    return marked.join(known.hint("merge"), [*voter_key, "lot"], "left").drop("lot", "is_hot")
 
 
 def screen(votes: DataFrame, lookups: Lookups) -> DataFrame:
@@ -62,22 +84,14 @@ def screen(votes: DataFrame, lookups: Lookups) -> DataFrame:
 
     The findings are ``name_matches``, ``date_matches``, ``has_viewer`` and ``is_repeated``.
     """
-    voter_key = [column for column in VOTER_KEY if column in lookups.voters.columns]
     voters = lookups.voters.withColumn("has_viewer", F.lit(True))
-    repeats = lookups.repeats.withColumn("is_repeated", F.lit(True))
-    found = spread_if_small(votes, together=likely_edition())
-    # Copies of a vote that the first shuffle brings together still differ in their split, so the
-    # second can part them again.
-    found = found.withColumn("split", F.spark_partition_id())
-    found = lookup(found, repeats, VOTE_KEY, "left", profile=votes)
-    found = lookup(found, voters, voter_key, "left", profile=votes).drop("split")
+    found = _with_repeats_and_voters(votes, voters, lookups.hot)
     found = found.join(short_list(lookups.names), "participant_name", "left")
     found = found.join(short_list(lookups.dates), "vote_date", "left")
     findings = {
         "name_matches": F.coalesce("name_matches", F.lit(0)),
         "date_matches": F.coalesce("date_matches", F.lit(0)),
         "has_viewer": F.col("has_viewer").isNotNull() & F.col("vote_category").isNotNull(),
-        "is_repeated": F.col("is_repeated").isNotNull(),
     }
     reasons = {
         "participant": F.col("name_matches") != 1,

@@ -50,7 +50,11 @@ FACT_VOTE = Table(
     ),
     partition_by="edition_year",
 )
-REJECTED_VOTES = Table("rejected_votes", record(VOTES, reasons=STRING), partition_by="edition_year")
+
+# A rejected vote may state any year at all, so these have no folder per edition.
+REJECTED_VOTES = Table(
+    "rejected_votes", record(VOTES, reasons=STRING), stored_as={"edition_year": "stated_year"}
+)
 
 DIMENSIONS = {"participant_sk": DIM_PARTICIPANT, "viewer_sk": DIM_VIEWER, "time_sk": DIM_TIME}
 FACT_KEY = tuple(DIMENSIONS)

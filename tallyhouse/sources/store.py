@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import among
+from tallyhouse.schemas import record
 from tallyhouse.sources.files import Location, NewFolder
 from tallyhouse.sources.scratch import Scratch
 
@@ -36,13 +38,21 @@ class NotPublished(LookupError):
 
 @dataclass(frozen=True)
 class Table:
-    """The declaration of a stored table. ``partition_by`` names an integer column."""
+    """The declaration of a stored table.
+
+    ``partition_by`` names an integer column. ``stored_as`` gives columns another name in the files.
+    """
 
     name: str
     schema: StructType
     partition_by: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    stored_as: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def file_schema(self) -> StructType:
+        return record(**{self.stored_as.get(f.name, f.name): f.dataType for f in self.schema})
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list[int | None]:
@@ -98,11 +108,12 @@ class Release:
 
     def read_folders(self, table: Table, folders: Iterable[str]) -> DataFrame:
         """The rows in some of a table's folders, which are named from the root."""
-        reader = self.root.spark.read.format(table.format).schema(table.schema)
+        reader = self.root.spark.read.format(table.format).schema(table.file_schema)
         paths = [(self.root / folder).path for folder in folders]
+        layout = {"basePath": self.root.path} if table.partition_by else {"recursiveFileLookup": True}
         if paths:
-            reader = reader.options(basePath=self.root.path, **table.options)
-        return reader.load(paths).select(*table.schema.names)
+            reader = reader.options(**layout, **table.options)
+        return reader.load(paths).select(*table.file_schema.names).toDF(*table.schema.names)
 
 
 @dataclass
@@ -129,7 +140,8 @@ class Draft(Release):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, fitted by name to the declared schema, and return them as stored."""
         load = self._new_load()
-        _writer(rows.to(table.schema), table).save((load / f"table={table.name}").path)
+        stored = rows.to(table.schema).toDF(*table.file_schema.names)
+        _writer(stored, table).save((load / f"table={table.name}").path)
         return self._adopt(table, load)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -147,18 +159,27 @@ class Draft(Release):
         ]
         self.append(table, rows)
 
+    def take_out(self, table: Table, taken: DataFrame, staying: DataFrame) -> None:
+        """Reduce a table to the ``staying`` rows, rewriting only where it loses a ``taken`` one."""
+        if not table.partition_by:
+            if not taken.isEmpty():
+                self.replace(table, staying)
+        elif losing := partitions_of(table, taken):
+            self.replace_partitions(table, losing, staying.where(among(table.partition_by, losing)))
+
     def append_split(
         self, rows: DataFrame, passes: Column, passed: Table, failed: Table
     ) -> tuple[DataFrame, DataFrame]:
         """Send each row to one of two tables, evaluating ``rows`` only once.
 
-        The tables must agree in format and partition column. A column that only one of them
+        ``rows`` has the columns under their names in the files. The tables must agree in format,
+        and ``failed`` is partitioned like ``passed`` or not at all. A column that only one of them
         declares is left empty in the other's files. Returns both shares as stored.
         """
         route = F.when(passes, passed.name).otherwise(failed.name)
         columns = {}
         for table in (passed, failed):
-            for column in table.schema:
+            for column in table.file_schema:
                 value = F.col(column.name).cast(column.dataType)
                 shared = column.name in columns
                 columns[column.name] = (

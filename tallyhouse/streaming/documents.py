@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.documents.fields import of_known_edition, with_fields
 from tallyhouse.documents.views import VIEW_INPUTS, YEAR_VIEW, read_year_view, year_view_rows
-from tallyhouse.operators.sizing import spread_if_small
 from tallyhouse.schemas import INT, LONG, STRING, VOTE_DOCS, record
 from tallyhouse.sources.store import Draft, Store, Table
 from tallyhouse.sources.tables import Sources
@@ -30,7 +29,7 @@ VIEW_TOTALS = Table(
 
 
 def _add_to_view(draft: Draft, saved: DataFrame) -> None:
-    draft.append(YEAR_VIEW, year_view_rows(with_fields(spread_if_small(saved), *VIEW_INPUTS)))
+    draft.append(YEAR_VIEW, year_view_rows(with_fields(saved, *VIEW_INPUTS)))
     draft.compact(YEAR_VIEW)
 
 
@@ -41,7 +40,7 @@ def start_view_refresh(store: Store, inbox: Inbox) -> StreamingQuery:
 
 def _add_to_view_totals(draft: Draft, saved: DataFrame) -> None:
     key = ("edition_year", "participant_name")
-    docs = of_known_edition(with_fields(spread_if_small(saved), *key, "vote"))
+    docs = of_known_edition(with_fields(saved, *key, "vote"))
     subtotals = docs.groupBy(*key).agg(
         F.count("*").alias("doc_count"),
         F.count("vote").alias("total_votes"),

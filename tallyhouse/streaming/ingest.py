@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.columns import names_of_true
 from tallyhouse.functions.tariff import TARIFF, Tariff, vote_cost
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.sizing import short_list, spread_if_small
+from tallyhouse.operators.sizing import short_list
 from tallyhouse.plans.screening import is_accepted
 from tallyhouse.schemas import PRICE, STRING, VOTES, record
 from tallyhouse.sources.store import Draft, Store, Table
@@ -25,8 +25,7 @@ UNMATCHED_VOTES = Table("unmatched_votes", record(VOTES, reasons=STRING))
 
 def enrich(sources: Sources, votes: DataFrame, tariff: Tariff = TARIFF) -> DataFrame:
     """Each vote once, with its labels, its cost and any ``reasons`` to set it aside."""
-    viewers = sources.placed_viewers()
-    found = lookup(spread_if_small(votes), viewers, ["viewer_id"], "left", profile=votes)
+    found = lookup(votes, sources.placed_viewers(), ["viewer_id"], "left")
     found = found.join(short_list(sources.home_counties()), "participant_name", "left")
     found = sources.with_viewer_labels(found, "left")
     found = sources.with_county_name(found, "participant_county", "participant_county_id", "left")

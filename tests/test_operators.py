@@ -1,6 +1,7 @@
 """The general operators: right results, and no task left with a hot key."""
 
 import random
+import re
 from datetime import datetime, timedelta
 from itertools import groupby
 
@@ -11,7 +12,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.integrity import profile_key
 from tallyhouse.operators.joins import lookup, narrowed, sum_through
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.sizing import fits_broadcast, spread_if_small
+from tallyhouse.operators.sizing import estimated_bytes, fits_broadcast, measured
 from tallyhouse.operators.timelines import merge_spans, unbroken_periods
 from tests import brute_force
 from tests.compare import in_order, plan_of, rows
@@ -87,7 +88,9 @@ def test_a_large_table_is_not_shuffled_for_a_few_rows(spark, labels, settings, h
     settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     batch = spark.range(5).select(F.explode(F.lit([3, 3, None, 5000])).alias("key"))
     joined = lookup(batch, labels, ["key"], how)
-    assert "SortMergeJoin" not in plan_of(joined)
+    # Only the batch's keys are broadcast: what they find in the table may be of any size.
+    tree = plan_of(joined).partition("\n\n")[0]
+    assert re.findall(r"BroadcastHashJoin (\w+)", tree) == ["LeftSemi"]
     assert rows(joined) == rows(batch.join(labels, "key", how))
 
 
@@ -113,15 +116,21 @@ def test_sums_agree_with_and_without_broadcast(skewed, labels, settings):
     assert rows(sum_through(skewed, labels, "key", ["label"], n=F.lit(1))) == expected
 
 
-def test_only_inputs_of_a_few_megabytes_are_dealt_out(spark):
-    def one_split(size):
-        return spark.range(0, size, numPartitions=1)
+def test_size_is_rows_times_width(spark):
+    table = spark.createDataFrame([(1, "é"), (2, None), (3, "abc")], "key int, label string")
+    assert measured(table) == (3, 3 * 24 + 5)
+    assert measured(table.limit(0)) == (0, 0)
 
-    for untouched in (one_split(100), one_split(10**9)):
-        assert spread_if_small(untouched) is untouched
-    tasks = spread_if_small(one_split(200_000)).groupBy(F.spark_partition_id()).count().collect()
-    assert len(tasks) == min(spark.sparkContext.defaultParallelism, 12)
-    assert sum(size for _, size in tasks) == 200_000
+
+def test_a_well_compressed_table_is_neither_broadcast_nor_hashed(spark, scratch):
+    wide = spark.range(2_000_000).select(F.col("id").alias("key"), F.lit("x" * 40).alias("label"))
+    table, many = scratch.keep(wide), wide.select("key")
+    assert estimated_bytes(table) < 10 * 2**20 and not fits_broadcast(table)
+    for joined in (
+        lookup(many, table, ["key"]),
+        sum_through(many, table, "key", ["label"], n=F.lit(1)),
+    ):
+        assert "SortMergeJoin" in plan_of(joined) and "HashJoin" not in plan_of(joined)
 
 
 @pytest.mark.parametrize("partitions", [1, 5, 64])

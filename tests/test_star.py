@@ -1,16 +1,17 @@
 """Loading the star and reporting from it, on fifteen votes worked out by hand."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import jobs
-from tallyhouse.plans import rebuild
 from tallyhouse.plans.facts import with_natural_keys
-from tallyhouse.plans.rebuild import publish_star
+from tallyhouse.plans.rebuild import publish_star, write_star
 from tallyhouse.plans.reports import age_and_county_report, home_county_report, income_report
+from tallyhouse.plans.screening import Lookups, screen
 from tallyhouse.plans.star_schema import (
     DIM_PARTICIPANT,
     DIM_TIME,
@@ -23,7 +24,8 @@ from tallyhouse.plans.star_schema import (
 )
 from tallyhouse.plans.strict import OFFENDING_VOTES
 from tallyhouse.quality.repair import ACCEPTED_VOTES
-from tallyhouse.schemas import VOTE_KEY, VOTES
+from tallyhouse.schemas import VOTE_KEY
+from tallyhouse.sources.tables import Sources
 from tests.compare import assert_matches_sql, in_order, plan_of, rows
 from tests.made_up import SMALL_CONTEST, SMALL_VOTES, vote
 
@@ -153,8 +155,7 @@ def test_a_dimension_is_not_renumbered_under_stored_facts(spark, star, messy_dir
 def test_a_star_that_breaks_a_key_is_not_published(
     spark, write_sources, store, target, monkeypatch
 ):
-    no_repeats = spark.createDataFrame([], VOTES).select(*VOTE_KEY)
-    monkeypatch.setattr(rebuild, "find_repeats", lambda *_: no_repeats)
+    monkeypatch.setattr("tallyhouse.plans.facts.is_accepted", lambda: F.lit(True))
     with pytest.raises(IntegrityError, match="fact_vote primary key"):
         publish_star(spark, write_sources(votes=SMALL_VOTES * 2), target)
     assert store.latest().number == 0
@@ -178,3 +179,38 @@ def test_a_strict_rebuild_publishes_clean_sources_and_refuses_dirty_ones(
 def test_accepted_and_quarantined_votes_together_are_the_source(spark, messy_dir, store, target):
     rejects = jobs.quarantine_votes(spark, messy_dir, target=target).drop("reasons")
     assert_matches_sql(store.read(ACCEPTED_VOTES).union(rejects), messy_dir, "SELECT * FROM votes")
+
+
+def test_a_load_with_hot_keys_reads_the_votes_three_times(spark, messy_dir, store, as_if_large):
+    sources, seen = Sources(spark, messy_dir), spark.sparkContext.accumulator(0)
+    votes = sources.read("votes")
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    with store.draft() as draft:
+        write_star(draft, sources, votes.mapInArrow(counted, votes.schema))
+    assert seen.value == 3 * votes.count()
+    rejects = store.read(REJECTED_VOTES).inputFiles()
+    assert len({Path(file).parent for file in rejects}) == 1 and len(rejects) <= 8
+
+
+def test_screening_shuffles_the_votes_once_and_evenly(
+    spark, write_sources, scratch, as_if_large, settings
+):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    days = (date(2000, 1, 1) + timedelta(days=n // 2) for n in range(4000))
+    one_viewer = [vote(2, "Ash", 2020, vote_date=day) for day in days]
+    one_key = [vote(1, "Ash", 2020, score) for score in range(4000)]
+    no_viewer = [vote(None, "Ash", 2020, score) for score in range(4000)]
+    sources = Sources(spark, write_sources(votes=one_viewer + one_key + no_viewer))
+    votes = sources.read("votes")
+    screened = screen(votes, Lookups.of_sources(sources, votes, scratch))
+
+    steps = plan_of(screened).split("\n\n")
+    assert sum(") Exchange" in step and "received_at" in step for step in steps) == 1
+    tasks = screened.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("is_repeated"))
+    _, sizes, repeats = zip(*tasks.collect())
+    assert max(sizes) < 0.1 * 12_000 and sum(repeats) == 8000
