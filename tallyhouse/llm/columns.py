@@ -1,11 +1,12 @@
 """Column expressions over texts, and ways to add results to a table whatever its other columns."""
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import once, spare_name
+
 WORD = r"[^\x20\x09-\x0D]+"
 TERM = r"[\p{L}\p{M}\p{N}]+"
 
@@ -28,14 +29,6 @@ def term_hashes(text: Column) -> Column:
     return hashed(matches(F.lower(text), TERM))
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once.
-
-    Without this, Catalyst may copy the expression into a lambda and compute it for every element.
-    """
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def neighbours(items: Column, combine: Callable[[Column, Column], Column], gap: int = 1) -> Column:
     """``combine`` of each element and the one ``gap`` places on, as far as there is one."""
 
@@ -61,12 +54,6 @@ def covered_length(starts: Column, width: int) -> Column:
     return once(starts, total)
 
 
-def spare_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that ``rows`` does not use."""
-    taken = {name.lower() for name in rows.columns}
-    return next(name for n in count() if (name := f"_{stem}_{n}") not in taken)
-
-
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct as a column, replacing any column of the same name.
 

@@ -13,8 +13,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_of
-from tallyhouse.llm.columns import once, spare_name, term_hashes, whole_text
+from tallyhouse.functions.columns import all_of, once, spare_name
+from tallyhouse.llm.columns import term_hashes, whole_text
 from tallyhouse.operators.joins import stack
 from tallyhouse.sources.scratch import Scratch
 

@@ -11,8 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import constant
-from tallyhouse.llm.columns import once, pair_hashes, term_hashes, whole_text, with_fields
+from tallyhouse.functions.columns import constant, once
+from tallyhouse.llm.columns import pair_hashes, term_hashes, whole_text, with_fields
 from tallyhouse.llm.licence_texts import TEMPLATES
 
 # Where a text is cut into paragraphs (also those of a comment), into lines and into sentences.

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import constant
-from tallyhouse.llm.columns import WORD, spare_name, whole_text
+from tallyhouse.functions.columns import constant, spare_name
+from tallyhouse.llm.columns import WORD, whole_text
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.sources.scratch import Scratch

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import constant
+from tallyhouse.functions.columns import constant, once
 from tallyhouse.llm.columns import (
     TERM,
     WORD,
@@ -19,7 +19,6 @@ from tallyhouse.llm.columns import (
     hashed,
     matches,
     neighbours,
-    once,
     pair_hashes,
     whole_text,
     with_fields,

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import spare_name
 from tallyhouse.llm.arrays import (
     MIX_TWO,
     Words,
@@ -32,7 +33,7 @@ from tallyhouse.llm.arrays import (
     scrambled,
     text_slices,
 )
-from tallyhouse.llm.columns import spare_name, with_fields
+from tallyhouse.llm.columns import with_fields
 from tallyhouse.session import shuffle_partitions
 
 # The hashes of about this much text meet in one bucket, which a task holds in memory.
