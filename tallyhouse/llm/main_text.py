@@ -5,6 +5,7 @@ words. In the second, the blocks that this leaves in doubt follow their nearest
 Pages are independent, so the job is a single map without a shuffle.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -69,6 +70,12 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     if GOOD not in labels:
         labels = [GOOD if label == NEAR_GOOD else label for label in labels]
     kept = _second_pass(blocks, labels, beyond=GOOD if article else BAD)
+    # A doubtful heading belongs to what follows it. ``gap`` is the text up to the next content.
+    gap = math.inf
+    for at in reversed(range(len(blocks) - 1)):
+        gap = 0 if kept[at + 1] else gap + len(blocks[at + 1].text)
+        if blocks[at].setting.heading and labels[at] not in (GOOD, BAD):
+            kept[at] = gap < rules.long_length
     return " ".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
@@ -105,8 +112,6 @@ def _second_pass(blocks: Sequence[Block], labels: Sequence[str], beyond: str) ->
     def is_kept(block: Block, label: str, decided: tuple[str, str], near: tuple[str, str]) -> bool:
         if label in (GOOD, BAD):
             return label == GOOD
-        if block.setting.heading:
-            return decided[1] == GOOD or (GOOD in decided and near[1] == NEAR_GOOD)
         if label == NEAR_GOOD or block.setting.article:
             return GOOD in decided
         return GOOD in decided and BAD not in near
