@@ -105,7 +105,12 @@ def judge_quality(
 
 
 def _features(text: Column) -> Column:
-    return once(hashed(matches(text, TOKEN)), lambda tokens: F.concat(tokens, pair_hashes(tokens)))
+    def bigram(first: Column, second: Column) -> Column:
+        # All doubled tokens are one feature, so that stuttering shows whatever the words.
+        return F.when(first == second, 0).otherwise(F.shiftleft(first, 1).bitwiseXOR(second))
+
+    tokens = hashed(matches(text, TOKEN))
+    return once(tokens, lambda unigrams: F.concat(unigrams, neighbours(unigrams, bigram)))
 
 
 def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
