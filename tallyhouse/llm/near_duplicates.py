@@ -58,7 +58,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     document, linked through any of their texts. A row with a null id is linked to nothing, has a
     null component and is kept. Other columns are ignored, and an empty table gives no rows.
     """
-    scratch = Scratch(docs.sparkSession)
+    with Scratch(docs.sparkSession) as scratch:
+        return Scratch(docs.sparkSession).keep(_groups(docs, similarity, scratch), "groups")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows that :func:`near_duplicate_groups` keeps, with all their columns."""
+    surplus = near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id")
+    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+
+
+def _groups(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("version"), "text")
     sketches = scratch.keep(_sketched(texts, similarity), "sketches")
 
@@ -70,11 +80,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     members = _circle_members(distinct, texts, scratch)
     classes = distinct.select("fingerprint", F.col("doc_id").alias("node"))
     for components in _merges(members, similarity, scratch):
-        classes = _relabelled(classes, components)
+        classes = scratch.keep(_relabelled(classes, components), "classes")
 
     rows = sketches.select("doc_id", "n_shingles", "fingerprint")
     component = F.when(is_linkable, F.col("node")).otherwise(F.col("doc_id"))
-    return lookup(rows, scratch.keep(classes, "classes"), ["fingerprint"], "left").select(
+    return lookup(rows, classes, ["fingerprint"], "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -82,13 +92,6 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, with all their columns."""
-    surplus = near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id")
-    surplus = Scratch(docs.sparkSession).keep(surplus, "surplus")
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
-
-
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     band_rows = rows_per_band(similarity.slots, similarity.threshold, similarity.miss_rate)
 
