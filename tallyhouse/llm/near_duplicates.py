@@ -65,7 +65,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, with all their columns."""
     surplus = near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id")
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    # The surplus grows with the corpus, so it is never broadcast.
+    return docs.join(surplus.hint("merge"), docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
 def _groups(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
