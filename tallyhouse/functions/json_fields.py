@@ -4,19 +4,25 @@ Spark has two JSON readers. ``from_json`` is fast, but turns any value into text
 string and guesses its way through broken input. Variants keep every JSON type, at about five times
 the cost. So text is read the fast way first and read again as a variant only where that may matter.
 
-Both readers stop after the first value, so the text is parsed inside an envelope, which only closes
-properly around exactly one complete value.
+Both readers stop after the first value, so the text is parsed inside an envelope: an array that
+holds the text and then a seal. The seal comes second only after exactly one complete value, and no
+text can forge it or the envelope, because their name is drawn at random.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from decimal import Context, Decimal
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.columns import any_of
+from tallyhouse.functions.columns import any_of, once
 from tallyhouse.schemas import BOOLEAN, STRING, record
 
+ENTRIES = T.MapType(STRING, T.VariantType())
+SEAL = f"seal{uuid4().hex}"
+
 STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,7 +38,8 @@ def first_reading(text: Column, fields: T.StructType) -> Column:
     lenient = record(
         **{f.name: T.DoubleType() if _is_decimal(f) else f.dataType for f in fields.fields}
     )
-    return F.from_json(_enveloped(text), _envelope_type(lenient), STANDARD_JSON)
+    envelope = record(**{SEAL: T.ArrayType(record(lenient, **{SEAL: BOOLEAN}))}, error=STRING)
+    return F.from_json(_enveloped(text), envelope, STANDARD_JSON)
 
 
 def typed_object(text: Column, reading: Column, fields: T.StructType) -> Column:
@@ -41,21 +48,70 @@ def typed_object(text: Column, reading: Column, fields: T.StructType) -> Column:
     A field is null when missing or of another JSON type. Integer fields take only numbers that fit
     and have no fraction or exponent; decimal fields take any number that fits, rounded half up.
     """
-    found = _sole_value(reading)
+    found, seal = (F.get(reading[SEAL], place) for place in (0, 1))
     is_doubtful = any_of([reading["error"].isNotNull(), *_doubts(found, fields)])
+    fast = F.when(seal[SEAL] & found.isNotNull(), F.struct(*(found[name] for name in fields.names)))
 
-    def checked(values: Column) -> Column:
-        kept = (_if_rightly_typed(values[field.name], field) for field in fields)
-        return F.when(values.isNotNull(), F.struct(*kept))
+    def checked(entries: Column) -> Column:
+        kept = (typed_value(entries[field.name], field.dataType) for field in fields)
+        return F.when(entries.isNotNull(), F.struct(*kept))
 
-    variants = record(**{name: T.VariantType() for name in fields.names})
-    exact = _once(_parse_exactly(text, variants), checked)
-    return F.when(is_doubtful, exact.try_cast(fields)).otherwise(found.try_cast(fields))
+    exact = once(object_entries(text), checked)
+    return F.when(is_doubtful, exact.cast(fields)).otherwise(fast.try_cast(fields))
 
 
 def object_entries(text: Column) -> Column:
     """A map from field name to variant, or null unless ``text`` is one complete JSON object."""
-    return _parse_exactly(text, T.MapType(STRING, T.VariantType()))
+
+    def opened(envelope: Column) -> Column:
+        is_sealed = F.try_variant_get(envelope, f"$.{SEAL}[1].{SEAL}", "boolean")
+        return F.when(is_sealed, F.try_variant_get(envelope, f"$.{SEAL}[0]", ENTRIES.simpleString()))
+
+    return once(F.try_parse_json(_enveloped(text)), opened)
+
+
+def value_at(entries: Column, path: str) -> Column:
+    """The variant under a field name, in which a dot steps into an object; null if missing."""
+    first, *nested = path.split(".")
+    value = entries[first]
+    for name in nested:
+        value = value.try_cast(ENTRIES)[name]
+    return value
+
+
+def typed_value(value: Column, data_type: T.DataType) -> Column:
+    """A variant as ``data_type``, or null if it is of another JSON type or does not fit."""
+    if isinstance(data_type, T.IntegralType):
+        accepted = "^BIGINT"
+    elif isinstance(data_type, T.FractionalType):
+        accepted = "^(BIGINT|DECIMAL|DOUBLE)"
+    else:
+        accepted = f"^{data_type.typeName().upper()}"
+    return F.when(F.schema_of_variant(value).rlike(accepted), value.try_cast(data_type))
+
+
+def equals_json(value: Column, expected: object) -> Column:
+    """Whether a variant is there and has the JSON type and the value of a Python scalar.
+
+    Numbers compare by value, however they are spelt. ``None`` stands for the JSON null.
+    """
+    if expected is None:
+        return F.is_variant_null(value)
+    if isinstance(expected, bool | str):
+        return typed_value(value, STRING if isinstance(expected, str) else BOOLEAN) == expected
+    if not isinstance(expected, int | float | Decimal):
+        raise TypeError(f"A field can be compared with a JSON scalar only, not with {expected!r}")
+    # A variant holds a number with an exponent as a double, and any other exactly, without the
+    # zeros at its end.
+    kind, digits = variant_kind(value), Decimal(str(expected or 0)).normalize(Context(prec=400))
+    is_exactly = (json_type(kind) == "number") & (value.cast(STRING) == f"{digits:f}")
+    return F.when(kind == "DOUBLE", value.cast("double") == float(expected)).otherwise(is_exactly)
+
+
+def is_truthy(value: Column) -> Column:
+    """False for a variant that is missing, null, false, zero or the empty string."""
+    is_empty = any_of(equals_json(value, empty).eqNullSafe(True) for empty in (None, False, 0, ""))
+    return value.isNotNull() & ~is_empty
 
 
 def variant_kind(value: Column) -> Column:
@@ -77,7 +133,7 @@ def may_hold(text: Column, value: object) -> Column:
     """
     if isinstance(value, str):
         return text.contains(value) | text.contains("\\")
-    return text.contains(str(value)) if isinstance(value, int) else F.lit(True)
+    return text.contains(str(value)) if type(value) is int else F.lit(True)
 
 
 def _is_decimal(field: T.StructField) -> bool:
@@ -85,26 +141,7 @@ def _is_decimal(field: T.StructField) -> bool:
 
 
 def _enveloped(text: Column) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-
-
-def _envelope_type(value_type: T.DataType) -> T.StructType:
-    return record(values=T.ArrayType(value_type), closed=BOOLEAN, error=STRING)
-
-
-def _sole_value(envelope: Column) -> Column:
-    is_whole = envelope["closed"] & (F.size(envelope["values"]) == 1)
-    return F.when(is_whole, F.get(envelope["values"], 0))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, evaluating ``value`` a single time however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _parse_exactly(text: Column, value_type: T.DataType) -> Column:
-    envelope = F.try_parse_json(_enveloped(text)).try_cast(_envelope_type(value_type))
-    return _once(envelope, _sole_value)
+    return F.concat(F.lit(f'{{"{SEAL}":['), text, F.lit(f',{{"{SEAL}":true}}]}}'))
 
 
 def _doubts(found: Column, fields: T.StructType) -> Iterator[Column]:
@@ -115,11 +152,3 @@ def _doubts(found: Column, fields: T.StructType) -> Iterator[Column]:
         elif _is_decimal(field):
             beyond_last_digit = F.abs(found[field.name]) * 10**field.dataType.scale % 1
             yield F.abs(beyond_last_digit - 0.5) < 1e-3
-
-
-def _if_rightly_typed(value: Column, field: T.StructField) -> Column:
-    if field.dataType == STRING:
-        accepted = "^STRING"
-    else:
-        accepted = "^(BIGINT|DECIMAL|DOUBLE)" if _is_decimal(field) else "^BIGINT"
-    return F.when(F.rlike(F.schema_of_variant(value), F.lit(accepted)), value)

@@ -4,6 +4,7 @@ import json
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
+from tallyhouse import jobs
 from tallyhouse.documents.fields import with_fields
 from tests.compare import rows
 
@@ -33,6 +34,11 @@ BROKEN = [
     '{"vote": 1}}',
     '{"vote": 1}]',
     '{"vote": 1}]}',
+    '{"vote": 1}],"x":[',
+    '{"vote": 1}],"x":[{}',
+    '{"vote": 1}],"values":[{"vote": 2}',
+    '{"vote": 1}],"closed":true} junk',
+    '{"vote": 1},{"closed":true}]} junk',
     '{"vote": 1},',
     '{"vote": 1},{"vote": 2}',
     '{"vote": 1}{"vote": 2}',
@@ -103,3 +109,9 @@ def test_every_cut_and_every_dropped_character(spark):
     cuts = [body[:end] for end in range(len(body) + 1)]
     gaps = [body[:at] + body[at + 1 :] for at in range(len(body))]
     _assert_read_like_python(spark, cuts + gaps)
+
+
+def test_broken_bodies_have_no_fields_to_profile(spark, write_sources):
+    docs = [(str(number), body) for number, body in enumerate([*BROKEN, '{"vote": null}'])]
+    profile = jobs.document_field_profile(spark, write_sources(vote_docs=docs))
+    assert rows(profile) == [("vote", "null", 1, 0)]
