@@ -1,28 +1,30 @@
 """Inferring age groups, so that voters without one need not drop from the reports."""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import constant, filled
 from tallyhouse.models.habits import MODE_COLUMNS, mode_counts
 from tallyhouse.operators.sizing import short_list
-from tallyhouse.schemas import LONG
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Sources
 
 
-def _guess_age_groups(groups: pd.DataFrame, voters: pd.DataFrame) -> pd.Series:
-    """Each voter's likeliest group under naive Bayes, the totals being taken without that voter."""
-    ids = groups["known_age_group_id"]
-    own_votes = voters[list(MODE_COLUMNS)].to_numpy()[:, None, :]
-    is_own = voters["group_no"].to_numpy()[:, None] == np.arange(1, len(ids) + 1)
-    others = groups["members"].to_numpy() - is_own
-    votes = groups[list(MODE_COLUMNS)].to_numpy() + 1 - is_own[:, :, None] * own_votes
-    evidence = (own_votes * np.log(votes / votes.sum(axis=2, keepdims=True))).sum(axis=2)
-    score = np.where(others > 0, np.log(others.clip(1)) + evidence, -np.inf)
-    return ids.astype("Int64").take(score.argmax(axis=1)).where(others.any(axis=1))
+def _likeliest_group(groups: list[Row]) -> Column:
+    """A voter's likeliest group under naive Bayes, the totals being taken without that voter."""
+
+    def weighed(group: Column) -> Column:
+        own = F.col("known_age_group_id").eqNullSafe(group["id"]).cast("int")
+        habits = [F.col(mode) for mode in MODE_COLUMNS]
+        totals = [group["votes"][n] + 1 - own * votes for n, votes in enumerate(habits)]
+        evidence = sum(votes * F.log(total / sum(totals)) for votes, total in zip(habits, totals))
+        others = group["members"] - own
+        misfit = -(F.log(others) + evidence)
+        return F.when(others > 0, F.struct(misfit.alias("misfit"), group["id"].alias("id")))
+
+    layout = "array<struct<id: bigint, members: bigint, votes: array<bigint>>>"
+    model = constant([group.asDict() for group in groups], layout)
+    return F.array_min(F.transform(model, weighed))["id"]
 
 
 def impute_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,19 +46,8 @@ def impute_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
     voters = Scratch(spark).keep(voters, "voters")
     groups = (
         voters.where(filled("known_age_group_id"))
-        .groupBy("known_age_group_id")
-        .agg(F.count("*").alias("members"), *(F.sum(name).alias(name) for name in MODE_COLUMNS))
-        .toPandas()
-        .sort_values("known_age_group_id")
-    )
-
-    @F.pandas_udf(LONG)
-    def guess(batch: pd.DataFrame) -> pd.Series:
-        return _guess_age_groups(groups, batch)
-
-    ids = constant(groups["known_age_group_id"].tolist(), "array<bigint>")
-    group_no = F.array_position(ids, F.col("known_age_group_id")).alias("group_no")
-    predicted = F.lit(None).cast(LONG) if groups.empty else guess(F.struct(group_no, *MODE_COLUMNS))
-    return voters.select(
-        "viewer_id", "known_age_group_id", predicted.alias("predicted_age_group_id")
+        .groupBy(F.col("known_age_group_id").alias("id"))
+        .agg(F.count("*").alias("members"), F.array(*map(F.sum, MODE_COLUMNS)).alias("votes"))
     )
+    predicted = _likeliest_group(groups.collect()).alias("predicted_age_group_id")
+    return voters.select("viewer_id", "known_age_group_id", predicted)

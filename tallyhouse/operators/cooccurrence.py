@@ -18,17 +18,30 @@ def pair_totals(baskets: DataFrame, group: str) -> DataFrame:
     baskets and no wins.
 
     Each batch of baskets becomes a matrix whose product with itself is the batch's totals. A task
-    thus emits one small table per batch, however full the baskets are. It suits a catalogue of up
-    to some thousands of items per group.
+    adds these up and emits one small table, however full the baskets are. It suits a catalogue of
+    up to some thousands of items per group.
     """
     partial = baskets.select(group, "entries").mapInArrow(
-        _batch_totals, f"{group} bigint, item int, other int, together bigint, wins double"
+        _task_totals, f"{group} bigint, item int, other int, together bigint, wins double"
     )
     return partial.groupBy(group, "item", "other").agg(
         F.sum("together").alias("together"), F.sum("wins").alias("wins")
     )
 
 
+def _task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, pa.Table] = {}
+    for batch in filter(len, _batch_totals(batches)):
+        group, table = batch.column(0)[0].as_py(), pa.table(batch)
+        if group in totals:
+            pairs = pa.concat_tables([totals[group], table]).group_by(table.column_names[:3])
+            summed = pairs.aggregate([("together", "sum"), ("wins", "sum")])
+            table = summed.rename_columns(table.column_names)
+        totals[group] = table
+    for table in totals.values():
+        yield from table.to_batches()
+
+
 def _batch_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups = batch.column(0).to_numpy()

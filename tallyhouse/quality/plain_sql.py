@@ -122,13 +122,15 @@ SELECT edition_year, vote_mode,
 FROM votes WHERE {COST} IS NULL GROUP BY ALL
 """
 
+_PROFILED = ("votes", "viewers", "participants", "counties", "age_groups", "editions")
 _CELLS = " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS table_name, column_name, value
+    SELECT '{table}' AS table_name, column_name, value, 1 AS n
     FROM (SELECT COLUMNS(*)::VARCHAR FROM {table})
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    UNION ALL SELECT '{table}', column_name, NULL, 0 FROM (DESCRIBE {table})
     """
-    for table in ("votes", "viewers", "participants", "counties", "age_groups", "editions")
+    for table in _PROFILED
 )
 
 COLUMN_PROFILES = f"""
@@ -136,6 +138,6 @@ SELECT table_name, column_name, sum(n)::BIGINT AS row_count,
        sum(if(value IS NULL, n, 0))::BIGINT AS null_count, count(value) AS distinct_count,
        first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL) AS top_value,
        max(n) FILTER (value IS NOT NULL) AS top_count
-FROM (SELECT *, count(*) AS n FROM ({_CELLS}) GROUP BY ALL)
+FROM (SELECT table_name, column_name, value, sum(n)::BIGINT AS n FROM ({_CELLS}) GROUP BY ALL)
 GROUP BY ALL
 """

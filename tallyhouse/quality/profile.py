@@ -21,7 +21,12 @@ def _value_counts(table: str, rows: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
     )
     value = F.coalesce(*(F.col(column).cast(STRING) for column in columns)).alias("value")
-    return counted.select(F.lit(table).alias("table_name"), "column_name", value, "row_count")
+    # A count of no rows for every column keeps an empty table in the result.
+    nothing = rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(columns)).alias("column_name"), F.lit(0).alias("row_count")
+    )
+    values = stack([counted.select("column_name", value, "row_count"), nothing])
+    return values.withColumn("table_name", F.lit(table))
 
 
 def profile_source_columns(

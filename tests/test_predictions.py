@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse import jobs
 from tests import made_up
-from tests.compare import assert_close, assert_matches_sql, rows
+from tests.compare import assert_close, assert_matches_sql, plan_of, rows
 from tests.made_up import Vote, vote
 
 HELD_OUT_SCORES = """
@@ -96,7 +96,9 @@ def test_later_editions_do_not_move_the_probability_of_returning(spark, messy_di
 
 
 def test_age_groups_are_guessed_far_better_than_by_the_commonest(spark, sample_dir):
-    result = jobs.impute_age_group(spark, sample_dir).toPandas()
+    guessed = jobs.impute_age_group(spark, sample_dir)
+    assert "Python" not in plan_of(guessed)
+    result = guessed.toPandas()
     assert result.predicted_age_group_id.notna().all()
     known = result.dropna()
     right = (known.known_age_group_id == known.predicted_age_group_id).mean()
