@@ -8,7 +8,7 @@ from tallyhouse.operators.integrity import key_counts
 from tallyhouse.operators.sizing import estimated_bytes
 from tallyhouse.schemas import VOTES
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.catalog import CatalogTable, unique_name
+from tallyhouse.sources.catalog import CatalogTable, name_for
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.sources.tables import Sources
 
@@ -99,10 +99,11 @@ def layout_by_viewer(
 ) -> DataFrame:
     """Store votes and viewers bucketed alike, and total each viewer's votes from the copies.
 
-    The copies are the catalog tables ``<prefix>_votes`` and ``<prefix>_viewers``.
+    The copies are the catalog tables ``<prefix>_votes`` and ``<prefix>_viewers``, in place of any
+    earlier ones. The default prefix is ``name_for("by_viewer", target or source_dir)``.
     """
     sources = Sources(spark, source_dir)
-    prefix = prefix or unique_name("by_viewer")
+    prefix = prefix or name_for("by_viewer", target or source_dir)
     buckets = buckets or _bucket_count(sources.read("votes"))
     votes = CatalogTable(spark, f"{prefix}_votes", target)
     viewers = CatalogTable(spark, f"{prefix}_viewers", target)

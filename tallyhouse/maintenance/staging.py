@@ -1,4 +1,8 @@
-"""Staging tables that are grown and updated step by step."""
+"""Staging tables that are grown and updated step by step.
+
+Without a ``table`` name, a job derives one from its target, or else from its source folder. Either
+way a rerun replaces the table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.tariff import TARIFF, Tariff, vote_cost
 from tallyhouse.functions.votes import AUDIENCE
 from tallyhouse.schemas import INT, PRICE
-from tallyhouse.sources.catalog import CatalogTable, unique_name
+from tallyhouse.sources.catalog import CatalogTable, name_for
 from tallyhouse.sources.tables import Sources
 
 
@@ -26,7 +30,7 @@ def price_votes(
     tariff: Tariff = TARIFF,
 ) -> DataFrame:
     """Stage all votes in a catalog table, add a cost column and fill it from the tariff."""
-    staged = CatalogTable(spark, table or unique_name("staged_votes"), target)
+    staged = CatalogTable(spark, table or name_for("priced_votes", target or source_dir), target)
     staged.recreate(Sources(spark, source_dir).read("votes").write)
     price_staged_votes(staged, tariff)
     return staged.read()
@@ -44,7 +48,7 @@ def evolve_staging_table(
     narrow = ("viewer_id", "participant_name", "vote_date")
     wide = ("vote_category", "vote_date", "participant_name", "viewer_id")
 
-    staged = CatalogTable(spark, table or unique_name("staged_votes"), target)
+    staged = CatalogTable(spark, table or name_for("staged_votes", target or source_dir), target)
     staged.recreate_empty(like=votes.select(*narrow))
     staged.append_by_position(votes.where(is_audience).select(*narrow))
     staged.add_column("vote_category", INT)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ from tallyhouse.sources.files import Location, NewFolder
 from tallyhouse.sources.scratch import Scratch
 
 
-def unique_name(stem: str) -> str:
-    """A table name that no other job is using."""
-    return f"{stem}_{uuid4().hex[:12]}"
+def name_for(stem: str, folder: str) -> str:
+    """The default name of a table that belongs to a folder, so that a rerun replaces it."""
+    return f"{stem}_{hashlib.sha256(str(folder).rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def _quoted(column: str) -> str:

@@ -23,7 +23,7 @@ from tallyhouse.maintenance.viewer_changes import (
     open_accounts,
     store_viewers,
 )
-from tallyhouse.sources.catalog import CatalogTable, unique_name
+from tallyhouse.sources.catalog import CatalogTable, name_for
 from tallyhouse.sources.deliveries import split_by_hash
 from tallyhouse.sources.tables import Sources
 from tests.compare import assert_matches_sql, plan_of, rows
@@ -35,13 +35,13 @@ def _local(uri: str) -> Path:
 
 
 def test_staging_again_starts_from_an_empty_table(spark, small_dir, target):
-    name = unique_name("staged")
+    name = name_for("staged", target)
     for _ in range(2):
         assert jobs.evolve_staging_table(spark, small_dir, target=target, table=name).count() == 15
 
 
 def test_pricing_again_changes_nothing_unless_the_tariff_does(spark, small_dir, target):
-    staged = CatalogTable(spark, unique_name("staged"), target)
+    staged = CatalogTable(spark, name_for("staged", target), target)
     priced = rows(jobs.price_votes(spark, small_dir, target=target, table=staged.name))
     price_staged_votes(staged)
     assert rows(staged.read()) == priced
@@ -56,7 +56,7 @@ def test_a_relative_target_lies_in_the_working_folder(spark, small_dir, target):
 
 
 def test_an_update_touches_only_matching_rows_and_a_drop_keeps_the_files(spark, target):
-    table = CatalogTable(spark, unique_name("staged"), target)
+    table = CatalogTable(spark, name_for("staged", target), target)
     content = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "n int, s string")
     table.recreate(content.write)
     table.update("s", F.lit("z"), where=F.col("n") == 1)
@@ -68,7 +68,7 @@ def test_an_update_touches_only_matching_rows_and_a_drop_keeps_the_files(spark,
 
 
 def test_a_managed_table_is_never_dropped(spark, small_dir):
-    name = unique_name("precious")
+    name = "precious"
     spark.range(3).write.saveAsTable(name)
     with pytest.raises(ValueError, match="not an external table"):
         jobs.price_votes(spark, small_dir, table=name)
@@ -96,7 +96,7 @@ def test_dropping_the_edition_layout_leaves_the_source(spark, small_dir, store,
 
 
 def test_viewer_layout_joins_without_a_shuffle(spark, messy_dir, as_if_large, target):
-    prefix = unique_name("copy")
+    prefix = name_for("copy", target)
     for _ in range(2):
         jobs.layout_by_viewer(spark, messy_dir, target=target, prefix=prefix)
     votes, viewers = spark.table(f"{prefix}_votes"), spark.table(f"{prefix}_viewers")
