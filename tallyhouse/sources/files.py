@@ -35,7 +35,11 @@ class Location:
 
     def children(self) -> list[str]:
         """Names of the entries of this folder."""
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._handle)]
+        # The paths are joined inside the JVM, which saves several calls into it for each entry.
+        entries = self._file_system.listStatus(self._handle)
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def last_child(self, pattern: str) -> Location | None:
         """The entry that sorts last among those matching a glob pattern."""

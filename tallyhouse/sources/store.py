@@ -7,8 +7,9 @@ the folders now making up each table::
     <root>/_releases/000000002.json
     <root>/load=<id>/table=fact_vote/edition_year=2021/part-*.parquet
 
-A job that dies leaves the previous release in force. Published files are never changed or removed;
-:meth:`Store.superseded` lists what a retention policy may clear.
+A job that dies leaves the previous release in force. Published files are never changed. A job may
+remove loads that it has itself written and superseded, but never those of an earlier run;
+:meth:`Store.superseded` lists these for a retention policy.
 """
 
 from __future__ import annotations
@@ -50,6 +51,10 @@ class Table:
     options: Mapping[str, str] = field(default_factory=dict)
     stored_as: Mapping[str, str] = field(default_factory=dict)
 
+    def mark(self, note: str) -> str:
+        """The name of a mark that holds only until the table is started afresh."""
+        return f"{self.name}: {note}"
+
     @property
     def file_schema(self) -> StructType:
         return record(**{self.stored_as.get(f.name, f.name): f.dataType for f in self.schema})
@@ -91,6 +96,15 @@ class Release:
         self.require(table)
         return self.read_folders(table, self.folders[table.name])
 
+    def generation(self, table: Table) -> int:
+        """The release in which the table was last started afresh; 0 if it never was."""
+        return self.marks.get(table.mark("started in"), 0)
+
+    def read_partitions(self, table: Table, values: Iterable[int | None]) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        wanted, folders = set(values), self.partition_folders(table)
+        return self.read_folders(table, (name for name in folders if partition_in(name) in wanted))
+
     def partition_folders(self, table: Table) -> list[str]:
         """The folders of a partitioned table, spelt out so that each holds a single partition.
 
@@ -137,6 +151,14 @@ class Draft(Release):
         for table in tables:
             self.folders[table.name] = []
 
+    def restart(self, *tables: Table) -> None:
+        """Empty tables and void their marks, so that nothing counts as applied to them any more."""
+        self.clear(*tables)
+        for table in tables:
+            for name in [name for name in self.marks if name.startswith(table.mark(""))]:
+                del self.marks[name]
+            self.marks[table.mark("started in")] = self.number
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, fitted by name to the declared schema, and return them as stored."""
         load = self._new_load()
@@ -235,6 +257,7 @@ class Store:
         self.root = Location(spark, root or Scratch(spark).new_path("store"))
         self._releases = self.root / "_releases"
         self._last_seen = 0
+        self._own_loads: list[NewFolder] = []
 
     def latest(self) -> Release:
         """The release in force. Read several tables from one of these to see them consistently."""
@@ -270,6 +293,7 @@ class Store:
             raise
         content = {"number": draft.number, "folders": draft.folders, "marks": draft.marks}
         self._release_file(draft.number).create_text(json.dumps(content, indent=1))
+        self._own_loads += draft.written
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the whole table and return them as stored."""
@@ -281,6 +305,17 @@ class Store:
         with self.draft() as draft:
             draft.folders.pop(table.name, None)
 
+    def remove_own_superseded(self, kept_releases: int = 1) -> None:
+        """Remove the loads that were written through this object and that no recent release uses."""
+        last = self.latest().number
+        recent = map(self.release, range(max(last - kept_releases, 0) + 1, last + 1))
+        folders = (name for release in recent for names in release.folders.values() for name in names)
+        used = {name.partition("/")[0] for name in folders}
+        for load in self._own_loads:
+            if load.name not in used:
+                load.remove()
+        self._own_loads = [load for load in self._own_loads if load.name in used]
+
     def superseded(self) -> list[str]:
         """The loads, and the parts of loads, that the latest release does not use.
 

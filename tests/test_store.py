@@ -62,6 +62,16 @@ def test_earlier_releases_and_foreign_files_stay(store, target, notes):
     assert store.superseded() == [str(old_folder)]
 
 
+def test_a_store_removes_only_what_it_has_itself_written_and_superseded(spark, store, target, notes):
+    earlier_run = Store(spark, target).replace(NOTES, notes(("earlier run", 1)))
+    Path(target, "minutes.txt").write_text("not the library's")
+    own = [store.replace(NOTES, notes((text, 1))) for text in ("oldest", "recent", "latest")]
+    store.remove_own_superseded(kept_releases=2)
+    files = (Path(table.inputFiles()[0].removeprefix("file:")) for table in (earlier_run, *own))
+    assert [file.exists() for file in files] == [True, False, True, True]
+    assert Path(target, "minutes.txt").exists()
+
+
 def test_a_replaced_partition_is_superseded_though_its_load_is_in_use(store, notes):
     store.replace(NOTES, notes(("kept", 1), ("old", 10), ("old", None)))
     (first_load,) = store.latest().paths(NOTES)
