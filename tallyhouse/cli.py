@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame
 
 from tallyhouse import jobs
 from tallyhouse.documents.changes import write_document_changes
-from tallyhouse.plans.incremental import load_delivery, replay_quarantine
+from tallyhouse.documents.defined_views import fetch
+from tallyhouse.documents.export import VOTE_DOCUMENTS, write_documents
+from tallyhouse.maintenance.erasure import closed_accounts, erase_accounts
+from tallyhouse.plans.corrections import apply_corrections
+from tallyhouse.plans.incremental import load_delivery, retry_rejects
 from tallyhouse.plans.reports import age_and_county_report, home_county_report, income_report
-from tallyhouse.plans.star_schema import IntegrityError
+from tallyhouse.plans.star_schema import FACT_VOTE, IntegrityError
 from tallyhouse.plans.summary import refresh_summary
 from tallyhouse.plans.warehouse import register_views
 from tallyhouse.quality.repair import first_arrivals
@@ -19,6 +23,7 @@ from tallyhouse.schemas import VOTES
 from tallyhouse.session import start_session
 from tallyhouse.sources.store import NotPublished, Store
 from tallyhouse.sources.tables import Sources
+from tallyhouse.streaming.inbox import SourceChanged
 
 REPORTS = {
     "age-and-county": age_and_county_report,
@@ -27,15 +32,19 @@ REPORTS = {
 }
 
 
+def _value(text: str) -> object:
+    """JSON, or else plain text."""
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return text
+
+
 def _option(text: str) -> tuple[str, object]:
-    """``name=value``, the value being JSON or else plain text."""
     name, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"expected name=value, got {text!r}")
-    try:
-        return name, json.loads(value)
-    except json.JSONDecodeError:
-        return name, value
+    return name, _value(value)
 
 
 def _checked(function: Callable, options: dict[str, object]) -> dict[str, object]:
@@ -88,6 +97,15 @@ def _show_store(arguments: argparse.Namespace) -> None:
         print(f"{'(superseded)':26}{folder}")
 
 
+def _print_paths(arguments: argparse.Namespace) -> None:
+    """Print the folders that now hold one table, for other programs to read."""
+    release = _published(arguments.target).latest()
+    if arguments.table not in release.folders:
+        raise SystemExit(f"no table {arguments.table}; there are {sorted(release.folders)}")
+    for folder in release.folders[arguments.table]:
+        print((release.root / folder).path)
+
+
 def _load(arguments: argparse.Namespace) -> None:
     """Add a delivery of votes to a stored star, or start one with it."""
     spark = start_session()
@@ -100,7 +118,34 @@ def _replay(arguments: argparse.Namespace) -> None:
     """Offer a stored star's rejected votes again."""
     store = _published(arguments.target)
     repair = first_arrivals if arguments.drop_repeats else None
-    replay_quarantine(store, Sources(store.spark, arguments.sources), repair)
+    retry_rejects(store, Sources(store.spark, arguments.sources), repair)
+
+
+def _correct(arguments: argparse.Namespace) -> None:
+    """Apply the corrections of viewers and acts to a stored star."""
+    store = _published(arguments.target)
+    apply_corrections(store, Sources(store.spark, arguments.sources))
+
+
+def _erase(arguments: argparse.Namespace) -> None:
+    """Erase the closed accounts from a stored warehouse."""
+    store = _published(arguments.target)
+    changes = Sources(store.spark, arguments.sources).read("viewer_changes")
+    erase_accounts(store, closed_accounts(changes))
+
+
+def _export(arguments: argparse.Namespace) -> None:
+    """Export a stored star as documents, and print their folder."""
+    with _published(arguments.target).draft() as draft:
+        draft.require(FACT_VOTE)
+        write_documents(draft)
+    print(*draft.paths(VOTE_DOCUMENTS))
+
+
+def _fetch(arguments: argparse.Namespace) -> None:
+    """Fetch the rows of one key from a stored view."""
+    release = _published(arguments.target).latest()
+    _hand_over(fetch(release, arguments.view, arguments.key), arguments.output, width=0)
 
 
 def _summarise(arguments: argparse.Namespace) -> None:
@@ -152,11 +197,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs.__all__, metavar="JOB")
     run.add_argument("--target", help="folder in which the job keeps the tables it stores")
     command("show", _show_store, target)
+    command("path", _print_paths, target).add_argument("table")
     load = command("load", _load, target, sources)
     load.add_argument("--votes", required=True, help="Parquet file or folder of new votes")
     load.add_argument("--name", required=True, help="the delivery's name, which loads only once")
     replay = command("replay", _replay, target, sources)
     replay.add_argument("--drop-repeats", action="store_true", help="keep first arrivals only")
+    command("correct", _correct, target, sources)
+    command("erase", _erase, target, sources)
+    command("export", _export, target)
+    view = command("fetch", _fetch, target, result)
+    view.add_argument("view", help="the view's name")
+    view.add_argument("key", type=_value, help="the key, as JSON or plain text")
     command("summarise", _summarise, target)
     command("report", _report, target, result).add_argument("report", choices=REPORTS)
     command("sql", _query, target, result).add_argument("statement")
@@ -169,5 +221,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     try:
         arguments.action(arguments)
-    except (NotPublished, IntegrityError) as refusal:
+    except (NotPublished, IntegrityError, SourceChanged) as refusal:
         raise SystemExit(str(refusal)) from refusal

@@ -1,6 +1,6 @@
 """Flattening the star into one JSON document per fact."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.documents.fields import DOCUMENT, JSON_NAMES, json_name
@@ -9,6 +9,7 @@ from tallyhouse.plans.rebuild import publish_star
 from tallyhouse.plans.star_schema import FACT_KEY, FACT_VOTE
 from tallyhouse.schemas import STRING, record
 from tallyhouse.sources.store import Draft, Release, Store, Table
+from tallyhouse.sources.tables import Sources
 
 # Light gzip shrinks these repetitive lines tenfold. It cannot be split, so files are kept short.
 VOTE_DOCUMENTS = Table(
@@ -25,14 +26,16 @@ VOTE_DOCUMENTS = Table(
 )
 
 
-def as_documents(star: Release, facts: DataFrame, *carried: str) -> DataFrame:
-    """One flat row per fact, followed by its ``carried`` columns.
+def document_id() -> Column:
+    """The id of a fact's document. It is made of the fact's three keys, and so is repeatable."""
+    return F.concat_ws("-", *FACT_KEY)
+
 
-    The ``doc_id`` is made of the fact's three keys, and so is repeatable.
-    """
+def as_documents(star: Release, facts: DataFrame, *carried: str) -> DataFrame:
+    """One flat row per fact, followed by its ``carried`` columns."""
     documents = denormalize(star, facts).withColumns(
         {
-            "doc_id": F.concat_ws("-", *FACT_KEY),
+            "doc_id": document_id(),
             "viewer_age_group": F.col("age_group"),
             "vote_date": F.col("vote_date").cast(STRING),
         }
@@ -43,7 +46,13 @@ def as_documents(star: Release, facts: DataFrame, *carried: str) -> DataFrame:
 def write_documents(draft: Draft) -> None:
     """Replace the exported collection by the star in ``draft``, as JSON Lines with every field."""
     documents = as_documents(draft, draft.read(FACT_VOTE))
-    draft.replace(VOTE_DOCUMENTS, documents.withColumnsRenamed(JSON_NAMES))
+    draft.restart(VOTE_DOCUMENTS)
+    draft.append(VOTE_DOCUMENTS, documents.withColumnsRenamed(JSON_NAMES))
+
+
+def is_export_of_star(release: Release) -> bool:
+    """Whether the collection was exported after the star last issued its keys anew."""
+    return release.generation(VOTE_DOCUMENTS) >= release.generation(FACT_VOTE)
 
 
 def read_documents(release: Release) -> DataFrame:
@@ -51,9 +60,21 @@ def read_documents(release: Release) -> DataFrame:
     return release.read(VOTE_DOCUMENTS).toDF("doc_id", *DOCUMENT.names)
 
 
+def with_ids(lines: DataFrame) -> DataFrame:
+    """Exported lines, each a ``body``, as a collection of ``doc_id`` and ``body``."""
+    return lines.select(F.get_json_object("body", "$._id").alias("doc_id"), "body")
+
+
 def read_document_lines(release: Release) -> DataFrame:
-    """The exported collection unparsed, each line as a ``body``."""
-    return release.read(Table(VOTE_DOCUMENTS.name, record(body=STRING), format="text"))
+    """The exported collection unparsed, as ``doc_id`` and ``body``."""
+    return with_ids(release.read(Table(VOTE_DOCUMENTS.name, record(body=STRING), format="text")))
+
+
+def open_collection(spark: SparkSession, source_dir: str, exported: str | None) -> DataFrame:
+    """The collection in the target folder ``exported``, or else the one among the sources."""
+    if exported:
+        return read_document_lines(Store(spark, exported).latest())
+    return Sources(spark, source_dir).read("vote_docs")
 
 
 def export_vote_documents(

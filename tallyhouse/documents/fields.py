@@ -1,9 +1,16 @@
-"""The thirteen fields of a vote document, and reading them from a schemaless collection."""
+"""The thirteen fields of a vote document, and reading any field of a schemaless collection."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tallyhouse.functions.json_fields import first_reading, typed_object
+from tallyhouse.functions.json_fields import (
+    first_reading,
+    object_entries,
+    typed_object,
+    typed_value,
+    value_at,
+)
 from tallyhouse.schemas import INT, LONG, PRICE, STRING, record
 from tallyhouse.sources.tables import Sources
 
@@ -32,6 +39,10 @@ def json_name(column: str) -> str:
     return JSON_NAMES.get(column, column)
 
 
+def column_name(field: str) -> str:
+    return next((column for column, name in JSON_NAMES.items() if name == field), field)
+
+
 def with_fields(docs: DataFrame, *columns: str) -> DataFrame:
     """Add ``is_object`` and the named fields of each row's ``body``. No row is lost.
 
@@ -52,6 +63,34 @@ def with_fields(docs: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def parsed_objects(docs: DataFrame) -> DataFrame:
+    """The documents that are JSON objects, with all their fields as ``entries``.
+
+    This is slower than :func:`with_fields`, but serves fields that nobody has declared.
+    """
+    parsed = docs.withColumn("entries", F.explode(F.array(object_entries(F.col("body")))))
+    return parsed.where(F.isnotnull("entries"))
+
+
+def any_field(name: str) -> Column:
+    """A field of :func:`parsed_objects` as a variant. ``_id`` is always the document's id."""
+    if column_name(name) == "doc_id":
+        return F.col("doc_id").cast("variant")
+    return value_at(F.col("entries"), json_name(name))
+
+
+def field_type(name: str, stated: str | None = None) -> DataType | None:
+    """The ``stated`` SQL type of a field, or else its declared one, if it has any."""
+    declared = {"doc_id": STRING} | {field.name: field.dataType for field in DOCUMENT}
+    return DataType.fromDDL(stated) if stated else declared.get(column_name(name))
+
+
+def typed_field(name: str, stated: str | None = None) -> Column:
+    """:func:`any_field` in its :func:`field_type`, null if mistyped. Without one, its JSON text."""
+    value, data_type = any_field(name), field_type(name, stated)
+    return F.to_json(value) if data_type is None else typed_value(value, data_type)
+
+
 def read_collection(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
     """Every document of the source collection, with the named fields."""
     return with_fields(Sources(spark, source_dir).read("vote_docs"), *columns)

@@ -119,3 +119,57 @@ SELECT field_name, json_type, count(*) AS doc_count,
            AS missing_count
 FROM entries GROUP BY field_name, json_type
 """
+
+_OBJECTS = "(SELECT * FROM bodies JOIN docs USING (doc_id) WHERE is_object)"
+
+
+def _number(name: str) -> str:
+    return _field(name, "'BIGINT', 'UBIGINT', 'DOUBLE'", "DOUBLE")
+
+
+def _truthy(name: str) -> str:
+    return f"""(json_extract(object, '$.{name}')::VARCHAR NOT IN ('null', 'false', '""')
+                AND {_number(name)} IS DISTINCT FROM 0)"""
+
+
+SPOT_CHECK_MATCHES = f"""{DOCS}, objects AS (
+    SELECT *, {_field("reviewed", "'BOOLEAN'", "BOOLEAN")} AS reviewed FROM {_OBJECTS}
+)
+SELECT selector, doc_id, time_sk, vote, reviewed FROM (
+    SELECT 'id' AS selector, * FROM objects WHERE doc_id = (SELECT max(doc_id) FROM objects)
+    UNION ALL SELECT 'day', * FROM objects
+        WHERE {_number("timeSK")} = 1001 AND viewer_category = 'audience'
+    UNION ALL SELECT 'reviewed', * FROM objects WHERE reviewed
+    UNION ALL SELECT 'retried', * FROM objects WHERE {_number("origin.retries")} = 3
+    UNION ALL SELECT 'quoted_year', * FROM objects
+        WHERE {_field("edition_year", "'VARCHAR'", "VARCHAR")} = '2020'
+    UNION ALL SELECT 'no_score', * FROM objects WHERE json_type(object, '$.vote') = 'NULL'
+)
+"""
+
+STANDING_VIEW_ROWS = f"""{DOCS}
+SELECT 'by_mode' AS view_name, doc_id, vote_mode AS view_key, vote, participant_name
+FROM {_OBJECTS} WHERE {_truthy("vote_mode")}
+UNION ALL BY NAME
+SELECT 'charged_by_day' AS view_name, doc_id, time_sk::VARCHAR AS view_key, cost
+FROM {_OBJECTS} WHERE {_truthy("cost")}
+UNION ALL BY NAME
+SELECT 'reviewed_by_county' AS view_name, doc_id, viewer_county AS view_key, vote, cost
+FROM {_OBJECTS} WHERE {_truthy("reviewed")}
+"""
+
+ANSWERS_FROM_EXPORT = f"""{STAR}, busiest AS (
+    SELECT * FROM facts WHERE vote_date = (
+        SELECT vote_date FROM facts GROUP BY ALL ORDER BY count(*) DESC, vote_date LIMIT 1
+    )
+)
+SELECT request, concat_ws('-', participant_sk, viewer_sk, time_sk) AS doc_id, time_sk,
+       participant_name, strftime(vote_date, '%Y-%m-%d') AS vote_date, vote, vote_mode
+FROM (
+    SELECT 'view' AS request, * FROM facts WHERE vote_mode = 'Instagram'
+    UNION ALL SELECT 'day', * FROM busiest
+    UNION ALL (
+        SELECT 'id', * FROM busiest ORDER BY viewer_id, vote_category, participant_name LIMIT 1
+    )
+)
+"""

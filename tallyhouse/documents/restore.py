@@ -12,8 +12,7 @@ from tallyhouse.plans.star_schema import (
     DIM_VIEWER,
     FACT_KEY,
     FACT_VOTE,
-    KEY_MAPS,
-    REJECTED_VOTES,
+    restart_star,
 )
 from tallyhouse.schemas import DATE, LONG, VOTE_DOCS, record
 from tallyhouse.session import side_by_side
@@ -67,7 +66,7 @@ def restore_star(draft: Draft, raw_docs: DataFrame) -> None:
     has_keys = filled(*FACT_KEY)
     parsed = with_fields(raw_docs, *DOCUMENT.names)
     parsed = parsed.withColumn("body", F.when(~has_keys, F.col("body")))
-    draft.clear(*KEY_MAPS, REJECTED_VOTES)
+    restart_star(draft)
     with Scratch(spark) as scratch:
         parsed = scratch.keep(parsed, "parsed")
         docs = parsed.where(has_keys).withColumnRenamed("viewer_age_group", "age_group")

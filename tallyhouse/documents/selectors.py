@@ -1,18 +1,30 @@
-"""Finding the documents whose fields equal given values."""
+"""Finding the documents whose fields equal given values.
+
+The jobs read the collection among the sources, or with ``exported`` the one in that target folder.
+"""
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.documents.fields import DOCUMENT, with_fields
-from tallyhouse.functions.columns import all_of
-from tallyhouse.functions.json_fields import may_hold
+from tallyhouse.documents.export import open_collection
+from tallyhouse.documents.fields import (
+    DOCUMENT,
+    any_field,
+    column_name,
+    field_type,
+    parsed_objects,
+    typed_field,
+    with_fields,
+)
+from tallyhouse.functions.columns import all_of, column_named
+from tallyhouse.functions.json_fields import equals_json, may_hold
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.schemas import PRICE, STRING
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.tables import Sources
 
 Selector = Mapping[str, object]
 
@@ -21,30 +33,65 @@ DEFAULT_SELECTOR: Selector = MappingProxyType({"edition_year": 2020, "vote_mode"
 DEFAULT_FIELDS = ("vote", "viewer_sk")
 DEFAULT_PAGE_SIZE = 25
 
+# The standing spot checks of a collection, and the fields that they report with their SQL types.
+SPOT_CHECKS: Mapping[str, Selector] = {
+    "day": {"timeSK": 1001, "viewer_category": "audience"},
+    "reviewed": {"reviewed": True},
+    "retried": {"origin.retries": 3},
+    "quoted_year": {"edition_year": "2020"},
+    "no_score": {"vote": None},
+}
+SPOT_CHECK_FIELDS = MappingProxyType({"timeSK": "bigint", "vote": "int", "reviewed": "boolean"})
+
 
 def _matches(selector: Selector) -> Column:
-    """True for typed documents that equal the selector in every field. Null matches nothing."""
-    for field, value in selector.items():
-        if isinstance(value, str) != (DOCUMENT[field].dataType == STRING):
-            raise TypeError(f"{field} can never equal {value!r}: JSON types are not converted")
-    return all_of(F.col(field) == F.lit(value) for field, value in selector.items())
+    return all_of(equals_json(any_field(name), value) for name, value in selector.items())
+
+
+def _suits_declared_field(name: str, value: object) -> bool:
+    kinds = (str,) if field_type(name) == STRING else (int, float, Decimal)
+    return column_name(name) in DOCUMENT.names and type(value) in kinds
 
 
 def select_documents(docs: DataFrame, selector: Selector, fields: Sequence[str] = ()) -> DataFrame:
-    """The raw documents that match, with ``fields`` added as typed columns.
+    """The raw documents that match, with ``fields`` added as columns of those names.
 
-    A substring test first rules out most bodies, so only the plausible ones are parsed.
+    A declared field is read in its declared type, by the fast parser and after a substring test
+    that rules out most bodies. Any other field, and a value of another JSON type, is compared as
+    JSON in the documents that are left; such a field is returned as JSON text.
     """
-    if unknown := {*selector, *fields}.difference(DOCUMENT.names):
-        raise ValueError(f"Unknown fields {sorted(unknown)}; documents have {DOCUMENT.names}")
-    if not selector and not fields:
-        return docs
-    plausible = all_of(
-        may_hold(F.col("body"), value)
-        for field, value in selector.items()
-        if DOCUMENT[field].dataType != PRICE
-    )
-    return with_fields(docs.where(plausible), *selector, *fields).where(_matches(selector))
+    typed = {name: value for name, value in selector.items() if _suits_declared_field(name, value)}
+    untyped = {name: value for name, value in selector.items() if name not in typed}
+    declared = [name for name in fields if column_name(name) in DOCUMENT.names]
+    undeclared = [name for name in fields if name not in declared]
+
+    for name, value in selector.items():
+        if column_name(name) == "doc_id":
+            docs = docs.where(F.col("doc_id") == str(value))
+        elif isinstance(value, str) or (name in typed and field_type(name) != PRICE):
+            docs = docs.where(may_hold(F.col("body"), value))
+    if typed or declared:
+        is_match = all_of(F.col(column_name(name)) == F.lit(value) for name, value in typed.items())
+        docs = with_fields(docs, *map(column_name, [*typed, *declared])).where(is_match)
+        docs = docs.withColumns({name: F.col(column_name(name)) for name in declared})
+    if untyped or undeclared:
+        docs = parsed_objects(docs).where(_matches(untyped))
+        docs = docs.withColumns({name: typed_field(name) for name in undeclared}).drop("entries")
+    return docs
+
+
+def answer_selectors(
+    docs: DataFrame, selectors: Mapping[str, Selector], fields: Mapping[str, str | None]
+) -> DataFrame:
+    """A row for each named ``selector`` and each ``doc_id`` that matches it, from a single parse.
+
+    Every field of a selector must be present with the JSON type and the value given. ``fields``
+    maps each field to return to its SQL type, which a declared field may leave at ``None``.
+    """
+    names = F.array(*(F.when(_matches(selector), name) for name, selector in selectors.items()))
+    found = parsed_objects(docs).withColumn("selector", F.explode(F.array_compact(names)))
+    values = (typed_field(name, stated).alias(column_name(name)) for name, stated in fields.items())
+    return found.select(F.col("selector").cast(STRING), "doc_id", *values)
 
 
 def paginate(docs: DataFrame, page_size: int, scratch: Scratch) -> DataFrame:
@@ -67,10 +114,14 @@ def page_after(docs: DataFrame, bookmark: str | None, page_size: int) -> DataFra
 
 
 def find_documents(
-    spark: SparkSession, source_dir: str, *, selector: Selector = DEFAULT_SELECTOR
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    selector: Selector = DEFAULT_SELECTOR,
+    exported: str | None = None,
 ) -> DataFrame:
     """Return the whole documents that match a selector, their bodies unchanged."""
-    docs = Sources(spark, source_dir).read("vote_docs")
+    docs = open_collection(spark, source_dir, exported)
     return select_documents(docs, selector).select("doc_id", "body")
 
 
@@ -80,10 +131,11 @@ def find_fields(
     *,
     selector: Selector = DEFAULT_SELECTOR,
     fields: Sequence[str] = DEFAULT_FIELDS,
+    exported: str | None = None,
 ) -> DataFrame:
     """Return only the chosen fields of every document that matches a selector."""
-    docs = Sources(spark, source_dir).read("vote_docs")
-    return select_documents(docs, selector, fields).select(*fields)
+    docs = open_collection(spark, source_dir, exported)
+    return select_documents(docs, selector, fields).select(*map(column_named, fields))
 
 
 def find_fields_paged(
@@ -93,10 +145,32 @@ def find_fields_paged(
     selector: Selector = DEFAULT_SELECTOR,
     fields: Sequence[str] = DEFAULT_FIELDS,
     page_size: int = DEFAULT_PAGE_SIZE,
+    exported: str | None = None,
 ) -> DataFrame:
     """Hand out all matches of a selector in stable pages, each with a bookmark to go on from."""
-    docs = Sources(spark, source_dir).read("vote_docs")
-    found = select_documents(docs, selector, fields).select("doc_id", *fields)
+    docs = open_collection(spark, source_dir, exported)
+    chosen = [column_named(name) for name in fields if name != "doc_id"]
+    found = select_documents(docs, selector, fields).select("doc_id", *chosen)
     return paginate(found, page_size, Scratch(spark)).select(
-        "doc_id", "page_no", "line_no", "bookmark", *fields
+        "doc_id", "page_no", "line_no", "bookmark", *chosen
     )
+
+
+def select_on_any_field(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    selectors: Mapping[str, Selector] | None = None,
+    fields: Mapping[str, str | None] = SPOT_CHECK_FIELDS,
+    exported: str | None = None,
+) -> DataFrame:
+    """Answer a batch of named selectors on any fields, the id and undeclared ones included.
+
+    Without ``selectors``, it runs the standing spot checks and, as ``id``, fetches the object
+    whose id sorts last.
+    """
+    docs = open_collection(spark, source_dir, exported)
+    if selectors is None:
+        (last_id,) = with_fields(docs, "vote").where("is_object").agg(F.max("doc_id")).first()
+        selectors = {"id": {"_id": last_id}, **SPOT_CHECKS}
+    return answer_selectors(docs, selectors, fields)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.documents.fields import DOCUMENT, of_known_edition, read_collection
+from tallyhouse.documents.export import open_collection
+from tallyhouse.documents.fields import DOCUMENT, of_known_edition, with_fields
 from tallyhouse.schemas import LONG, STRING, record
-from tallyhouse.sources.store import Release, Store, Table
+from tallyhouse.sources.store import Draft, Release, Store, Table
 
 # The fields of a view row's value, and the document fields they are taken from.
 VALUE_FIELDS = {"vote": "vote", "Vote method": "vote_mode", "Participant name": "participant_name"}
@@ -21,6 +22,7 @@ YEAR_VIEW = Table(
     ),
     partition_by="key",
 )
+BUILT_WHOLE = YEAR_VIEW.mark("built whole in")
 
 
 def year_view_rows(docs: DataFrame) -> DataFrame:
@@ -43,22 +45,34 @@ def read_year_view(release: Release, key: int | None = None) -> DataFrame:
     )
 
 
-def _publish_year_view(spark: SparkSession, source_dir: str, target: str | None) -> Release:
-    docs = read_collection(spark, source_dir, *VIEW_INPUTS)
-    store = Store(spark, target)
-    store.replace(YEAR_VIEW, year_view_rows(docs))
-    return store.latest()
+def write_year_view(draft: Draft, docs: DataFrame) -> None:
+    """Replace the year view by that of typed documents. A stream that fed it starts afresh."""
+    draft.restart(YEAR_VIEW)
+    draft.append(YEAR_VIEW, year_view_rows(docs))
+    draft.marks[BUILT_WHOLE] = draft.number
 
 
 def build_year_view(
-    spark: SparkSession, source_dir: str, *, target: str | None = None
+    spark: SparkSession, source_dir: str, *, target: str | None = None, exported: str | None = None
 ) -> DataFrame:
-    """Store the year view of the collection in place of any earlier one, and return it."""
-    return read_year_view(_publish_year_view(spark, source_dir, target))
+    """Store the year view of the collection in place of any earlier one, and return it.
+
+    With ``exported``, the collection is the one that was exported to that target folder.
+    """
+    docs = with_fields(open_collection(spark, source_dir, exported), *VIEW_INPUTS)
+    with Store(spark, target).draft() as draft:
+        write_year_view(draft, docs)
+    return read_year_view(draft)
 
 
 def view_by_key(
-    spark: SparkSession, source_dir: str, *, target: str | None = None, key: int = DEFAULT_VIEW_KEY
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    target: str | None = None,
+    key: int = DEFAULT_VIEW_KEY,
+    exported: str | None = None,
 ) -> DataFrame:
     """Store the year view for all editions and fetch the rows of one from it."""
-    return read_year_view(_publish_year_view(spark, source_dir, target), key)
+    view = build_year_view(spark, source_dir, target=target, exported=exported)
+    return view.where(F.col("view_key") == key)

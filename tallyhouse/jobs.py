@@ -30,11 +30,19 @@ from tallyhouse.documents.audits import (
     report_from_documents,
 )
 from tallyhouse.documents.changes import export_document_changes
+from tallyhouse.documents.defined_views import build_defined_views
 from tallyhouse.documents.export import export_vote_documents
+from tallyhouse.documents.requests import query_exported_collection
 from tallyhouse.documents.restore import restore_star_from_documents
 from tallyhouse.documents.scan import scan_documents
-from tallyhouse.documents.selectors import find_documents, find_fields, find_fields_paged
+from tallyhouse.documents.selectors import (
+    find_documents,
+    find_fields,
+    find_fields_paged,
+    select_on_any_field,
+)
 from tallyhouse.documents.views import build_year_view, view_by_key
+from tallyhouse.maintenance.erasure import erase_closed_accounts
 from tallyhouse.maintenance.layouts import layout_by_edition, layout_by_viewer
 from tallyhouse.maintenance.reload import reload_edition
 from tallyhouse.maintenance.staging import evolve_staging_table, price_votes
@@ -53,6 +61,7 @@ from tallyhouse.models.scores import predict_vote_scores
 from tallyhouse.models.segments import voter_segments
 from tallyhouse.models.strength import participant_strength
 from tallyhouse.models.suspicion import flag_suspicious_voters
+from tallyhouse.plans.corrections import replay_quarantine
 from tallyhouse.plans.dimensions import load_dim_participant, load_dim_time, load_dim_viewer
 from tallyhouse.plans.incremental import incremental_star_load
 from tallyhouse.plans.key_maps import extend_key_map, surrogate_keys
@@ -95,6 +104,7 @@ __all__ = [
     "build_vote_summary",
     "run_warehouse",
     "incremental_star_load",
+    "replay_quarantine",
     "surrogate_keys",
     "extend_key_map",
     "export_vote_documents",
@@ -102,9 +112,12 @@ __all__ = [
     "scan_documents",
     "build_year_view",
     "view_by_key",
+    "build_defined_views",
     "find_documents",
     "find_fields",
     "find_fields_paged",
+    "select_on_any_field",
+    "query_exported_collection",
     "report_from_documents",
     "document_field_profile",
     "duplicate_documents",
@@ -129,6 +142,7 @@ __all__ = [
     "reload_edition",
     "merge_viewer_changes",
     "viewer_history",
+    "erase_closed_accounts",
     "votes_by_county_at_vote_time",
     "audience_income_by_mode",
     "compare_tariff_plans",

@@ -1,6 +1,6 @@
 """This package's results stated directly in DuckDB SQL. The tests compare the jobs with them."""
 
-from tallyhouse.plans.plain_sql import COST
+from tallyhouse.plans.plain_sql import COST, STAR
 
 ALL_VOTES = "SELECT * FROM votes"
 
@@ -65,3 +65,17 @@ SELECT edition_year, county_id, count(vote) AS total_votes,
        count(vote) FILTER (change_id IS NOT NULL) AS changed_votes
 FROM placed WHERE NOT coalesce(is_deleted, listed_id IS NULL) GROUP BY ALL
 """
+
+HOLDINGS_AFTER_ERASURE = f"""{STAR}, closed AS (
+    SELECT viewer_id, true AS is_closed FROM viewer_changes
+    GROUP BY viewer_id HAVING first(is_deleted ORDER BY changed_at DESC, change_id DESC)
+), held AS (
+    SELECT unnest(['facts', 'documents']) AS store, viewer_id, edition_year, vote FROM facts
+    UNION ALL SELECT 'view', viewer_id, edition_year, vote FROM facts WHERE edition_year <> 0
+    UNION ALL SELECT 'rejects', viewer_id, edition_year, vote
+    FROM votes ANTI JOIN facts USING (viewer_id, vote_category, participant_name, vote_date)
+)
+SELECT store, edition_year, count(*) AS rows_before, count(*) - count(is_closed) AS rows_after,
+       (sum(vote) FILTER (is_closed IS NULL))::BIGINT AS vote_sum
+FROM held LEFT JOIN closed USING (viewer_id) GROUP BY ALL
+"""

@@ -5,11 +5,12 @@ its date under a further edition. Just those earlier votes are taken out of the
 quarantine and are screened again with the delivery, so the star ends up as a rebuild would leave
 it. Only editions that lose rows are rewritten; everything else is appended.
 
-New acts and viewers are picked up as they appear, and :func:`replay_quarantine` gives their earlier
-votes a second chance. Removing or changing one that has facts calls for a rebuild.
+New acts and viewers are picked up as they appear, and :func:`retry_rejects` gives their earlier
+votes a second chance. To change one that has facts, see :mod:`tallyhouse.plans.corrections`.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +28,15 @@ from tallyhouse.plans.star_schema import (
     DIM_TIME,
     FACT_KEY,
     FACT_VOTE,
+    LOAD_LOG,
     PARTICIPANT_KEY_MAP,
     REJECTED_VOTES,
     TIME_KEY_MAP,
     VIEWER_KEY_MAP,
-    IntegrityError,
+    require_key_maps,
 )
 from tallyhouse.plans.summary import has_summary, refresh_summary
-from tallyhouse.schemas import LONG, STRING, VOTE_KEY, VOTER_KEY, VOTES, record
+from tallyhouse.schemas import VOTE_KEY, VOTER_KEY, VOTES
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.deliveries import split_by_arrival
 from tallyhouse.sources.scratch import Scratch
@@ -43,17 +45,8 @@ from tallyhouse.sources.tables import Sources
 
 DEFAULT_CUTOFF = "2021-01-01"
 
-LOAD_LOG = Table(
-    "load_log",
-    record(
-        delivery=STRING,
-        edition_year=LONG,
-        facts_before=LONG,
-        withdrawn=LONG,
-        added=LONG,
-        facts_after=LONG,
-    ),
-)
+# Once a star has been corrected, later loads must see the viewers and acts as corrected too.
+CORRECTED = FACT_VOTE.mark("corrected in")
 
 
 def _keys_on_known_dates(star: Release, votes: DataFrame, scratch: Scratch) -> DataFrame:
@@ -64,17 +57,18 @@ def _keys_on_known_dates(star: Release, votes: DataFrame, scratch: Scratch) -> D
     return scratch.keep(keys.select(*VOTE_KEY).distinct(), "keys")
 
 
-def _take_out(
-    draft: Draft, table: Table, rows: DataFrame, days: DataFrame, keys: DataFrame, scratch: Scratch
+def take_out(
+    draft: Draft, table: Table, rows: DataFrame, codes: DataFrame, keys: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """Remove the rows that match ``days`` or the distinct ``keys`` from a table, and return them.
+    """Remove from a table, and return, the rows that match ``codes`` or the distinct ``keys``.
 
-    ``rows`` is the table, or those of its partitions that can hold a match.
+    ``codes`` is a short list, of days or acts say, while ``keys`` may be of any length. ``rows`` is
+    the table, or those of its partitions that can hold a match.
     """
     marked = lookup(rows, keys.withColumn("has_key", F.lit(True)), keys.columns, "left").join(
-        short_list(days.distinct().withColumn("has_day", F.lit(True))), days.columns, "left"
+        short_list(codes.distinct().withColumn("has_code", F.lit(True))), codes.columns, "left"
     )
-    is_match = F.coalesce("has_key", "has_day", F.lit(False))
+    is_match = F.coalesce("has_key", "has_code", F.lit(False))
     taken = scratch.keep(marked.where(is_match).select(*rows.columns), table.name)
     draft.take_out(table, taken, staying=marked.where(~is_match))
     return taken
@@ -94,12 +88,13 @@ def _withdraw_facts(
     )
     fact_keys = scratch.keep(fact_keys.select(*FACT_KEY), "fact-keys")
     time_keys = days.join(dates, "vote_date", "left_semi").select("time_sk")
-    return _take_out(draft, FACT_VOTE, facts, time_keys, fact_keys, scratch)
+    return take_out(draft, FACT_VOTE, facts, time_keys, fact_keys, scratch)
 
 
-def _log(
+def log_load(
     draft: Draft, delivery: str, before: DataFrame, withdrawn: DataFrame, added: DataFrame
 ) -> None:
+    """Note per edition how a load changed the facts."""
     after = draft.read(FACT_VOTE)
     counts = count_each(
         ["edition_year"], facts_before=before, withdrawn=withdrawn, added=added, facts_after=after
@@ -111,8 +106,8 @@ def _extend_star(
     draft: Draft, sources: Sources, votes: DataFrame, label: str, tariff: Tariff, scratch: Scratch
 ) -> None:
     """Add ``votes`` to the star in ``draft`` and to any summary, and log it under ``label``."""
-    if not draft.paths(VIEWER_KEY_MAP):
-        raise IntegrityError(f"The star in {draft.root.path} has no key maps and takes no votes.")
+    require_key_maps(draft)
+    sources = replace(sources, corrected=sources.corrected or CORRECTED in draft.marks)
     star = draft.snapshot()
     keys, new_days = side_by_side(
         sources.spark,
@@ -123,38 +118,51 @@ def _extend_star(
     withdrawn, reopened = side_by_side(
         sources.spark,
         lambda: _withdraw_facts(draft, star, dates, keys, scratch),
-        lambda: _take_out(draft, REJECTED_VOTES, star.read(REJECTED_VOTES), dates, keys, scratch),
+        lambda: take_out(draft, REJECTED_VOTES, star.read(REJECTED_VOTES), dates, keys, scratch),
     )
     earlier = as_votes(star, withdrawn).unionByName(reopened.select(*VOTES.names))
     pending = votes.unionByName(scratch.keep(earlier, "reopened"))
     added = add_facts(draft, pending, HotKeys.of(pending, Census.of(pending, scratch)), tariff)
-    _log(draft, label, star.read(FACT_VOTE), withdrawn, added)
+    log_load(draft, label, star.read(FACT_VOTE), withdrawn, added)
     if has_summary(draft):
         refresh_summary(draft)
 
 
+def _delivery_mark(delivery: str) -> str:
+    return FACT_VOTE.mark(f"delivery {delivery}")
+
+
+def start_star(
+    store: Store, sources: Sources, votes: DataFrame, delivery: str, tariff: Tariff = TARIFF
+) -> Release:
+    """Replace any star in ``store`` by one that holds just a first, named delivery."""
+    with store.draft() as draft:
+        write_star(draft, sources, votes, tariff)
+        facts = draft.read(FACT_VOTE)
+        log_load(draft, delivery, before=facts.limit(0), withdrawn=facts.limit(0), added=facts)
+        draft.marks[_delivery_mark(delivery)] = draft.number
+    return store.latest()
+
+
 def load_delivery(
     store: Store, sources: Sources, votes: DataFrame, delivery: str, tariff: Tariff = TARIFF
 ) -> Release:
     """Load a named delivery of votes into the star in ``store``, or start one with it.
 
-    Issued keys stay and each sequence goes on. A name that was loaded before is skipped. Returns
-    the release that first held the delivery.
+    Issued keys stay and each sequence goes on. A name that this star has loaded before is skipped;
+    a rebuilt star has loaded none. Returns the release that first held the delivery.
     """
-    mark = f"delivery {delivery}"
-    if mark not in store.latest().marks:
+    star, mark = store.latest(), _delivery_mark(delivery)
+    if FACT_VOTE.name not in star.folders:
+        return start_star(store, sources, votes, delivery, tariff)
+    if mark not in star.marks:
         with Scratch(store.spark) as scratch, store.draft() as draft:
-            if FACT_VOTE.name in draft.folders:
-                _extend_star(draft, sources, votes, delivery, tariff, scratch)
-            else:
-                none = draft.read(FACT_VOTE)
-                write_star(draft, sources, votes, tariff)
-                _log(draft, delivery, before=none, withdrawn=none, added=draft.read(FACT_VOTE))
+            _extend_star(draft, sources, votes, delivery, tariff, scratch)
             draft.marks[mark] = draft.number
     return store.release(store.latest().marks[mark])
 
 
-def replay_quarantine(
+def retry_rejects(
     store: Store,
     sources: Sources,
     repair: Callable[[DataFrame], DataFrame] | None = None,
@@ -170,9 +178,9 @@ def replay_quarantine(
 
 
 def load_around(store: Store, sources: Sources, cutoff: str) -> Release:
-    """Load all votes as two deliveries, parted at ``cutoff``. Returns the star between the two."""
+    """Load a new star in two deliveries, parted at ``cutoff``. Returns it as it was in between."""
     earlier, later = split_by_arrival(sources.read("votes"), cutoff)
-    between = load_delivery(store, sources, earlier, f"before {cutoff}")
+    between = start_star(store, sources, earlier, f"before {cutoff}")
     load_delivery(store, sources, later, f"from {cutoff}")
     return between
 
@@ -182,8 +190,8 @@ def incremental_star_load(
 ) -> DataFrame:
     """Load the votes received before ``cutoff``, then add the rest without a rebuild.
 
-    Returns, per edition, the facts before the second load, those it withdrew and added, and the
-    facts after it.
+    The first load replaces any star in ``target``. Returns, per edition, the facts before the
+    second load, those it withdrew and added, and the facts after it.
     """
     store = Store(spark, target)
     load_around(store, Sources(spark, source_dir), cutoff)

@@ -25,6 +25,16 @@ def without_keys(draft: Draft, key_map: Table, candidates: DataFrame) -> DataFra
     return candidates.exceptAll(draft.read(key_map).select(*candidates.columns))
 
 
+def _highest_key(draft: Draft, key_map: Table, key: str) -> int:
+    stored = draft.read(key_map).agg(F.max(key)).first()[0] if draft.paths(key_map) else None
+    return max(stored or 0, draft.marks.get(key_map.mark("highest key"), 0))
+
+
+def reserve_issued_keys(draft: Draft, key_map: Table, key: str) -> None:
+    """Call before taking rows out of a key map, so that their keys are never issued again."""
+    draft.marks[key_map.mark("highest key")] = _highest_key(draft, key_map, key)
+
+
 def issue_keys(
     draft: Draft,
     key_map: Table,
@@ -33,9 +43,8 @@ def issue_keys(
     order_by: Sequence[str],
     scratch: Scratch,
 ) -> DataFrame:
-    """Give ``rows`` the column ``key``, continuing after the highest value in the key map."""
-    highest = draft.read(key_map).agg(F.max(key)).first()[0] if draft.paths(key_map) else None
-    return number_rows(rows, order_by, key, scratch, start=(highest or 0) + 1)
+    """Give ``rows`` the column ``key``, continuing after the highest that the key map has held."""
+    return number_rows(rows, order_by, key, scratch, start=_highest_key(draft, key_map, key) + 1)
 
 
 def voters_in(votes: DataFrame) -> DataFrame:

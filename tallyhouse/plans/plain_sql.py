@@ -11,7 +11,9 @@ COST = """CAST(CASE
     END AS DECIMAL(10, 2))"""
 
 
-def star_tables(votes: str = "votes", load: str = "1") -> str:
+def star_tables(
+    votes: str = "votes", load: str = "1", viewers: str = "viewers", acts: str = "participants"
+) -> str:
     """A WITH clause for the dimensions, the ``screened`` votes and the denormalised ``facts``.
 
     ``load`` is an expression that orders the deliveries, each of which takes the next keys.
@@ -20,7 +22,7 @@ def star_tables(votes: str = "votes", load: str = "1") -> str:
 WITH dim_participant AS (
     SELECT participant_name, county_name AS participant_county,
            row_number() OVER (ORDER BY participant_name, county_name) AS participant_sk
-    FROM participants JOIN counties USING (county_id)
+    FROM {acts} JOIN counties USING (county_id)
 ), dim_time AS (
     SELECT edition_year, vote_date,
            row_number() OVER (ORDER BY min({load}), edition_year, vote_date) AS time_sk
@@ -32,7 +34,7 @@ WITH dim_participant AS (
            CASE vote_category WHEN 1 THEN 'audience' WHEN 2 THEN 'experts jury' END
                AS viewer_category
     FROM (SELECT viewer_id, vote_category, min({load}) AS load_no FROM {votes} GROUP BY ALL)
-    JOIN viewers USING (viewer_id)
+    JOIN {viewers} USING (viewer_id)
     JOIN counties USING (county_id)
     JOIN age_groups USING (age_group_id)
 ), screened AS (
@@ -58,7 +60,20 @@ WITH dim_participant AS (
 )"""
 
 
+def _corrected(table: str, corrections: str, key: str) -> str:
+    return f"""(
+        SELECT * FROM {table} ANTI JOIN {corrections} USING ({key})
+        UNION ALL BY NAME
+        SELECT * EXCLUDE (correction_id) FROM {corrections}
+        QUALIFY correction_id = max(correction_id) OVER (PARTITION BY {key})
+    )"""
+
+
 STAR = star_tables()
+CORRECTED_STAR = star_tables(
+    viewers=_corrected("viewers", "viewer_corrections", "viewer_id"),
+    acts=_corrected("participants", "participant_corrections", "participant_name"),
+)
 STAR_AFTER_FIRST_LOAD = star_tables("(FROM votes WHERE received_at < '2021-01-01')")
 STAR_AFTER_SECOND_LOAD = star_tables(load="received_at >= '2021-01-01'")
 
@@ -145,6 +160,23 @@ FULL JOIN ({STAR} FROM facts) new
 GROUP BY ALL
 """
 
+OUTCOMES_OF_CORRECTIONS = f"""
+WITH judged AS (
+    SELECT viewer_id, vote_category, participant_name, vote_date,
+           new.edition_year, new.age_group, new.viewer_county, new.participant_county,
+           old.time_sk IS NOT NULL AS loaded_before, new.time_sk IS NOT NULL AS loads_now
+    FROM votes
+    LEFT JOIN ({STAR} FROM facts) old USING (viewer_id, vote_category, participant_name, vote_date)
+    LEFT JOIN ({CORRECTED_STAR} FROM facts) new
+        USING (viewer_id, vote_category, participant_name, vote_date)
+)
+SELECT viewer_id, vote_category, participant_name, vote_date,
+       CASE WHEN loads_now THEN 'recovered' WHEN loaded_before THEN 'withdrawn'
+            ELSE 'rejected' END AS outcome,
+       edition_year, age_group, viewer_county, participant_county
+FROM judged WHERE NOT (loaded_before AND loads_now)
+"""
+
 NUMBERED_VOTERS = """
 SELECT *, row_number() OVER (ORDER BY viewer_id, vote_category NULLS LAST) AS viewer_sk
 FROM (SELECT DISTINCT viewer_id, vote_category FROM votes WHERE viewer_id IS NOT NULL)

@@ -8,7 +8,13 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.plans.census import Census, HotKeys
 from tallyhouse.plans.dimensions import extend_dimensions
 from tallyhouse.plans.facts import add_facts, with_natural_keys
-from tallyhouse.plans.star_schema import DIMENSIONS, FACT_KEY, FACT_VOTE, KEY_MAPS, REJECTED_VOTES
+from tallyhouse.plans.star_schema import (
+    DIMENSIONS,
+    FACT_KEY,
+    FACT_VOTE,
+    REJECTED_VOTES,
+    restart_star,
+)
 from tallyhouse.schemas import VOTE_KEY
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import Scratch
@@ -20,7 +26,7 @@ STAR_TABLES = (*DIMENSIONS.values(), FACT_VOTE, REJECTED_VOTES)
 
 def write_star(draft: Draft, sources: Sources, votes: DataFrame, tariff: Tariff = TARIFF) -> None:
     """Replace the star in ``draft`` by one built from ``votes``. Raises if it breaks a key."""
-    draft.clear(*STAR_TABLES, *KEY_MAPS)
+    restart_star(draft)
     with Scratch(sources.spark) as scratch:
         census = Census.of(votes, scratch)
         hot, _ = side_by_side(

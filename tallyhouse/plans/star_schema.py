@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.integrity import KeyProfile, foreign_key_violations, profile_key
 from tallyhouse.schemas import DATE, INT, LONG, PRICE, STRING, TIMESTAMP, VOTES, record
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.store import Release, Table
+from tallyhouse.sources.store import Draft, Release, Table
 
 DIM_PARTICIPANT = Table(
     "dim_participant",
@@ -56,6 +56,18 @@ REJECTED_VOTES = Table(
     "rejected_votes", record(VOTES, reasons=STRING), stored_as={"edition_year": "stated_year"}
 )
 
+LOAD_LOG = Table(
+    "load_log",
+    record(
+        delivery=STRING,
+        edition_year=LONG,
+        facts_before=LONG,
+        withdrawn=LONG,
+        added=LONG,
+        facts_after=LONG,
+    ),
+)
+
 DIMENSIONS = {"participant_sk": DIM_PARTICIPANT, "viewer_sk": DIM_VIEWER, "time_sk": DIM_TIME}
 FACT_KEY = tuple(DIMENSIONS)
 
@@ -64,6 +76,18 @@ class IntegrityError(RuntimeError):
     """A star breaks one of its own keys and must not be published."""
 
 
+def restart_star(draft: Draft) -> None:
+    """Empty the star, and forget the deliveries that it held and the keys that it issued."""
+    draft.restart(*DIMENSIONS.values(), *KEY_MAPS, FACT_VOTE, REJECTED_VOTES, LOAD_LOG)
+
+
+def require_key_maps(star: Release) -> None:
+    """Raise unless the star knows the accounts behind its keys, which a restored one does not."""
+    star.require(FACT_VOTE)
+    if not star.paths(VIEWER_KEY_MAP):
+        raise IntegrityError(f"The star in {star.root.path} has no key maps and cannot be changed.")
+
+
 def broken_constraints(star: Release, facts: DataFrame) -> dict[str, int]:
     """Each primary or foreign key that is broken, with the number of rows that break it.
 

@@ -77,6 +77,13 @@ def refresh_summary(draft: Draft) -> None:
     draft.marks[SUMMARISED] = present
 
 
+def recount_summary(draft: Draft) -> None:
+    """Count any summary anew, as is needed when a dimension has changed under the facts."""
+    if has_summary(draft):
+        del draft.marks[SUMMARISED]
+        refresh_summary(draft)
+
+
 def build_vote_summary(
     spark: SparkSession, source_dir: str, *, target: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """The whole warehouse as one resumable run: star, reports, export, view and selector."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tallyhouse.documents.export import (
     write_documents,
 )
 from tallyhouse.documents.selectors import DEFAULT_FIELDS, DEFAULT_SELECTOR, select_documents
-from tallyhouse.documents.views import DEFAULT_VIEW_KEY, YEAR_VIEW, read_year_view, year_view_rows
+from tallyhouse.documents.views import DEFAULT_VIEW_KEY, YEAR_VIEW, read_year_view, write_year_view
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans.rebuild import STAR_TABLES, write_star
 from tallyhouse.plans.reports import age_and_county_report, home_county_report, income_report
@@ -35,6 +37,7 @@ INCOME_REPORT = Table(
     "income_by_county",
     record(edition_year=LONG, viewer_county=STRING, viewer_category=STRING, total_income=AMOUNT),
 )
+STORED_REPORTS = (AGE_AND_COUNTY_REPORT, HOME_COUNTY_REPORT, INCOME_REPORT)
 SELECTOR_MATCHES = Table("selector_matches", record(vote=INT, viewer_sk=LONG))
 
 QUERYABLE_TABLES = (
@@ -42,9 +45,7 @@ QUERYABLE_TABLES = (
     *KEY_MAPS,
     VOTE_DOCUMENTS,
     YEAR_VIEW,
-    AGE_AND_COUNTY_REPORT,
-    HOME_COUNTY_REPORT,
-    INCOME_REPORT,
+    *STORED_REPORTS,
     SELECTOR_MATCHES,
 )
 
@@ -66,7 +67,7 @@ def _write_reports(draft: Draft) -> None:
 
 
 def _write_view(draft: Draft) -> None:
-    draft.replace(YEAR_VIEW, year_view_rows(read_documents(draft)))
+    write_year_view(draft, read_documents(draft))
 
 
 def _write_selector_matches(draft: Draft) -> None:
@@ -97,7 +98,8 @@ def run_warehouse(
 
     Each stage publishes its output together with the run's progress. Called again with the same
     ``run_id``, the run goes on after its last finished stage; a new id starts from the beginning.
-    By default the id is the state of the source files, so changed sources make a new run.
+    By default the id is the state of the source files, so changed sources make a new run. If
+    another job has since changed what a stage wrote, that stage and all later ones are done again.
     """
     sources = Sources(spark, source_dir)
     store = Store(spark, target)
@@ -105,16 +107,22 @@ def run_warehouse(
         Location(spark, sources.path(table)).fingerprint() for table in STAR_SOURCES
     )
     stages = (
-        lambda draft: write_star(draft, sources, sources.read("votes")),
-        _write_reports,
-        write_documents,
-        _write_view,
-        _write_selector_matches,
+        (lambda draft: write_star(draft, sources, sources.read("votes")), STAR_TABLES),
+        (_write_reports, STORED_REPORTS),
+        (write_documents, [VOTE_DOCUMENTS]),
+        (_write_view, [YEAR_VIEW]),
+        (_write_selector_matches, [SELECTOR_MATCHES]),
     )
-    progress = store.latest().marks
-    finished = progress["stages_finished"] if progress.get("run_id") == run_id else 0
-    for number, stage in enumerate(stages[finished:], start=finished + 1):
-        with store.draft() as draft:
-            stage(draft)
-            draft.marks.update(run_id=run_id, stages_finished=number)
+
+    def outcome(release: Release, tables: Sequence[Table]) -> list[str]:
+        return [run_id, *(name for table in tables for name in release.folders.get(table.name, []))]
+
+    tables_so_far = []
+    for number, (stage, tables) in enumerate(stages, start=1):
+        release, mark = store.latest(), f"warehouse stage {number}"
+        tables_so_far += tables
+        if release.marks.get(mark) != outcome(release, tables_so_far):
+            with store.draft() as draft:
+                stage(draft)
+                draft.marks[mark] = outcome(draft, tables_so_far)
     return control_totals(store.latest())

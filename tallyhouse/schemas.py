@@ -43,6 +43,8 @@ VIEWER_CHANGES = record(
     age_group_id=LONG,
     county_id=LONG,
 )
+VIEWER_CORRECTIONS = record(record(correction_id=LONG), VIEWERS)
+PARTICIPANT_CORRECTIONS = record(record(correction_id=LONG), PARTICIPANTS)
 TARIFF_RULES = record(
     rule_id=LONG,
     plan_name=STRING,

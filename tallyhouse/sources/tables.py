@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators.sizing import short_list
+from tallyhouse.operators.timelines import latest_per
 
 SOURCE_SCHEMAS = {
     "votes": schemas.VOTES,
@@ -18,6 +19,8 @@ SOURCE_SCHEMAS = {
     "vote_docs": schemas.VOTE_DOCS,
     "viewer_changes": schemas.VIEWER_CHANGES,
     "tariff_rules": schemas.TARIFF_RULES,
+    "viewer_corrections": schemas.VIEWER_CORRECTIONS,
+    "participant_corrections": schemas.PARTICIPANT_CORRECTIONS,
 }
 STAR_SOURCES = ("votes", "viewers", "participants", "counties", "age_groups", "editions")
 
@@ -30,22 +33,39 @@ LISTED_IN = {
     "edition_year": "editions",
 }
 
+# The table that restates rows of each table, and the key by which it does.
+CORRECTED_BY = {
+    "viewers": ("viewer_corrections", "viewer_id"),
+    "participants": ("participant_corrections", "participant_name"),
+}
+
 
 @dataclass(frozen=True)
 class Sources:
     """A folder with one Parquet file or folder per source table, named ``<table>.parquet``.
 
     Nothing enforces the links between the tables. A value is *listed* when its own table holds it.
+    With ``corrected``, viewers and participants are read as their corrections restate them.
     """
 
     spark: SparkSession
     root: str
+    corrected: bool = False
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(self.path(table))
+        rows = self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(self.path(table))
+        if self.corrected and table in CORRECTED_BY:
+            (_, key), restated = CORRECTED_BY[table], self.restated(table)
+            return rows.join(restated, key, "left_anti").unionByName(restated)
+        return rows
+
+    def restated(self, table: str) -> DataFrame:
+        """The one row that its last correction gives each corrected viewer or participant."""
+        corrections, key = CORRECTED_BY[table]
+        return latest_per(self.read(corrections), [key], ["correction_id"]).drop("correction_id")
 
     def listed(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The rows whose act, county, age group or edition in each of ``columns`` is listed."""

@@ -7,8 +7,9 @@ Runs are assembled in three steps, each bounded by the clock and not by an accou
    close to midnight that they may go on, are kept.
 3. Pieces close to midnight are joined across days.
 
-A late vote may bridge two runs of any age, so the spans are all kept, and each batch redoes step 2
-for just the days that it touches.
+A late vote may bridge two runs of any age, so the spans are all kept. All three tables have a
+folder per ``day``, counted from 1970. A batch redoes step 2 for the days that it touches, and step
+3 for those, their neighbours and any further days through which one of its runs lasts.
 """
 
 from datetime import timedelta
@@ -22,21 +23,33 @@ from tallyhouse.functions.columns import filled
 from tallyhouse.operators.timelines import merge_spans
 from tallyhouse.schemas import DATE, INT, LONG, TIMESTAMP, VOTES, record
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.store import Draft, Store, Table
+from tallyhouse.sources.store import Draft, Store, Table, partitions_of
 from tallyhouse.sources.tables import Sources
 from tallyhouse.streaming.inbox import Inbox, feed_votes, follow
-from tallyhouse.streaming.state import stored_near
+from tallyhouse.streaming.state import by_day, stored_near
 
 MAX_GAP = timedelta(seconds=60)
 MIN_BURST_SIZE = 10
 
 VIEWER_DAY = ["viewer_id", "day"]
-_SPAN = record(viewer_id=LONG, day=DATE, first_at=TIMESTAMP, last_at=TIMESTAMP, size=LONG)
-ACTIVITY_SPANS = Table("activity_spans", record(_SPAN, year=INT), partition_by="year")
-BURST_PIECES = Table("burst_pieces", _SPAN)
-VOTE_BURSTS = Table(
-    "vote_bursts", record(viewer_id=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, vote_rows=LONG)
-)
+_RUN = record(viewer_id=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP)
+ACTIVITY_SPANS = Table("activity_spans", record(_RUN, size=LONG, day=INT), partition_by="day")
+BURST_PIECES = Table("burst_pieces", ACTIVITY_SPANS.schema, partition_by="day")
+VOTE_BURSTS = Table("vote_bursts", record(_RUN, vote_rows=LONG, day=INT), partition_by="day")
+
+
+def _day_of(moment: Column) -> Column:
+    return F.unix_date(moment.cast(DATE))
+
+
+def _reach() -> tuple[Column, Column]:
+    """The first and the last day on which another vote could join a run."""
+    return _day_of(F.col("first_at") - F.lit(MAX_GAP)), _day_of(F.col("last_at") + F.lit(MAX_GAP))
+
+
+def _near_midnight() -> Column:
+    first_day, last_day = _reach()
+    return first_day != last_day
 
 
 def _minute_spans(votes: DataFrame) -> DataFrame:
@@ -50,47 +63,62 @@ def _minute_spans(votes: DataFrame) -> DataFrame:
             F.count("*").alias("size"),
         )
     )
-    return spans.withColumn("day", F.col("minute").cast(DATE)).withColumn("year", F.year("day"))
+    return spans.withColumn("day", _day_of(F.col("minute")))
 
 
-def _near_midnight() -> Column:
-    reach_back = (F.col("first_at") - F.lit(MAX_GAP)).cast(DATE)
-    reach_on = (F.col("last_at") + F.lit(MAX_GAP)).cast(DATE)
-    return reach_back != reach_on
-
-
-def _day_pieces(draft: Draft, votes: DataFrame) -> DataFrame:
+def _day_pieces(draft: Draft, votes: DataFrame, scratch: Scratch) -> DataFrame:
     """Store the batch's spans and return the pieces worth keeping on the days that it touches."""
-    earlier, is_first_batch = draft.read(ACTIVITY_SPANS), not draft.paths(ACTIVITY_SPANS)
-    spans = draft.append(ACTIVITY_SPANS, _minute_spans(votes))
-    if not is_first_batch:
-        spans = spans.unionByName(stored_near(earlier, spans, "year", "day"))
+    fresh = scratch.keep(_minute_spans(votes).drop("minute"), "spans")
+    spans = fresh.unionByName(stored_near(draft, ACTIVITY_SPANS, fresh))
+    draft.append(ACTIVITY_SPANS, by_day(fresh))
     pieces = merge_spans(spans, VIEWER_DAY, MAX_GAP)
-    return pieces.where((F.col("size") >= MIN_BURST_SIZE) | _near_midnight())
+    return scratch.keep(pieces.where((F.col("size") >= MIN_BURST_SIZE) | _near_midnight()), "pieces")
+
+
+def _days_around(draft: Draft, days: list[int], redone: DataFrame) -> set[int]:
+    """``days`` and their neighbours, and so on wherever a viewer's run fills a whole day."""
+    first_day, last_day = _reach()
+    around = set(days)
+    while further := {day + step for day in days for step in (-1, 1)} - around:
+        around |= further
+        whole_days = draft.read_partitions(BURST_PIECES, further).where(last_day - first_day == 2)
+        days = partitions_of(BURST_PIECES, whole_days.join(redone, "viewer_id", "left_semi"))
+    return around
 
 
 def _join_across_days(pieces: DataFrame) -> DataFrame:
     grouped = pieces.withColumn("day", F.when(~_near_midnight(), F.col("day")))
-    runs = merge_spans(grouped, VIEWER_DAY, MAX_GAP)
+    runs = merge_spans(grouped, VIEWER_DAY, MAX_GAP).withColumn("day", _day_of(F.col("first_at")))
     return runs.where(F.col("size") >= MIN_BURST_SIZE).withColumnRenamed("size", "vote_rows")
 
 
+def _affected(bursts: DataFrame, redone: DataFrame) -> DataFrame:
+    """The bursts that reach a day on which their viewer's pieces were redone."""
+    reaching = bursts.withColumn("reached", F.explode(F.sequence(*_reach())))
+    days = redone.select("viewer_id", F.col("day").alias("reached"))
+    return reaching.join(days, days.columns, "left_semi").select(*bursts.columns).distinct()
+
+
 def _update_bursts(draft: Draft, votes: DataFrame) -> None:
     with Scratch(draft.root.spark) as scratch:
-        redone = scratch.keep(_day_pieces(draft, votes), "pieces")
+        redone = _day_pieces(draft, votes, scratch)
+        days = partitions_of(BURST_PIECES, redone)
         # Pieces only grow, so a touched day that had any before has some now.
-        untouched = draft.read(BURST_PIECES).join(redone, VIEWER_DAY, "left_anti")
-        pieces = draft.replace(BURST_PIECES, untouched.unionByName(redone))
-    draft.replace(VOTE_BURSTS, _join_across_days(pieces))
+        others = draft.read_partitions(BURST_PIECES, days).join(redone, VIEWER_DAY, "left_anti")
+        draft.replace_partitions(BURST_PIECES, days, by_day(others.unionByName(redone)))
+
+        around = _days_around(draft, days, redone)
+        stored = draft.read_partitions(VOTE_BURSTS, around)
+        joined = _join_across_days(draft.read_partitions(BURST_PIECES, around))
+        bursts = stored.exceptAll(_affected(stored, redone)).unionByName(_affected(joined, redone))
+        draft.replace_partitions(VOTE_BURSTS, around, by_day(bursts))
     draft.compact(ACTIVITY_SPANS)
 
 
 def start_vote_bursts(store: Store, inbox: Inbox) -> StreamingQuery:
     """Bring the stored bursts up to date after each batch, runs that are still open included."""
-    votes = inbox.read(store.spark, VOTES).where(filled("viewer_id"))
-    return follow(
-        inbox, votes.select("viewer_id", "received_at"), store, VOTE_BURSTS.name, _update_bursts
-    )
+    votes = inbox.read(store.spark, VOTES).select("viewer_id", "received_at")
+    return follow(inbox, votes.where(filled("viewer_id")), store, VOTE_BURSTS, _update_bursts)
 
 
 def stream_vote_bursts(
@@ -100,6 +128,7 @@ def stream_vote_bursts(
 
     A run goes on as long as its votes arrive at most 60 seconds apart.
     """
+    sources = Sources(spark, source_dir)
     store = Store(spark, target)
-    feed_votes(Sources(spark, source_dir), store, partial(start_vote_bursts, store), inbox)
-    return store.read(VOTE_BURSTS)
+    feed_votes(sources, store, VOTE_BURSTS, partial(start_vote_bursts, store), inbox)
+    return store.read(VOTE_BURSTS).drop("day")

@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.documents.export import with_ids
 from tallyhouse.documents.fields import of_known_edition, with_fields
-from tallyhouse.documents.views import VIEW_INPUTS, YEAR_VIEW, read_year_view, year_view_rows
+from tallyhouse.documents.views import (
+    BUILT_WHOLE,
+    VIEW_INPUTS,
+    YEAR_VIEW,
+    read_year_view,
+    year_view_rows,
+)
 from tallyhouse.schemas import INT, LONG, STRING, VOTE_DOCS, record
 from tallyhouse.sources.store import Draft, Store, Table
 from tallyhouse.sources.tables import Sources
@@ -33,9 +40,16 @@ def _add_to_view(draft: Draft, saved: DataFrame) -> None:
     draft.compact(YEAR_VIEW)
 
 
+def _saved_documents(spark: SparkSession, inbox: Inbox) -> DataFrame:
+    """Files of ids and bodies, or in an inbox of the format ``text``, exported JSON lines."""
+    if inbox.format == "text":
+        return with_ids(inbox.read(spark, record(body=STRING)))
+    return inbox.read(spark, VOTE_DOCS)
+
+
 def start_view_refresh(store: Store, inbox: Inbox) -> StreamingQuery:
     """Append the rows of newly saved documents to the stored year view."""
-    return follow(inbox, inbox.read(store.spark, VOTE_DOCS), store, YEAR_VIEW.name, _add_to_view)
+    return follow(inbox, _saved_documents(store.spark, inbox), store, YEAR_VIEW, _add_to_view)
 
 
 def _add_to_view_totals(draft: Draft, saved: DataFrame) -> None:
@@ -54,16 +68,24 @@ def _add_to_view_totals(draft: Draft, saved: DataFrame) -> None:
 
 def start_view_totals(store: Store, inbox: Inbox) -> StreamingQuery:
     """Fold newly saved documents into the stored statistics per edition and act."""
-    saved = inbox.read(store.spark, VOTE_DOCS)
-    return follow(inbox, saved, store, VIEW_TOTALS.name, _add_to_view_totals)
+    saved = _saved_documents(store.spark, inbox)
+    return follow(inbox, saved, store, VIEW_TOTALS, _add_to_view_totals)
 
 
 def refresh_view(
     spark: SparkSession, source_dir: str, *, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Stream the collection into the stored year view, across a restart, and return the view."""
+    """Stream the collection into the stored year view, across a restart, and return the view.
+
+    An ``inbox`` adds to any view. A backfill replaces one that was built in a single step, since
+    it cannot tell which documents that already holds.
+    """
+    sources = Sources(spark, source_dir)
     store = Store(spark, target)
-    feed_documents(Sources(spark, source_dir), store, partial(start_view_refresh, store), inbox)
+    if not inbox and BUILT_WHOLE in store.latest().marks:
+        with store.draft() as draft:
+            draft.restart(YEAR_VIEW)
+    feed_documents(sources, store, YEAR_VIEW, partial(start_view_refresh, store), inbox)
     return read_year_view(store.latest())
 
 
@@ -71,6 +93,7 @@ def stream_view_totals(
     spark: SparkSession, source_dir: str, *, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Stream the collection into score statistics per edition and act, across a restart."""
+    sources = Sources(spark, source_dir)
     store = Store(spark, target)
-    feed_documents(Sources(spark, source_dir), store, partial(start_view_totals, store), inbox)
+    feed_documents(sources, store, VIEW_TOTALS, partial(start_view_totals, store), inbox)
     return store.read(VIEW_TOTALS)

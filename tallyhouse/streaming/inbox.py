@@ -8,9 +8,11 @@ state store only grows. Their state therefore lives in stored tables, where a ba
 partitions it touches.
 
 Each stream job takes an ``inbox`` folder and applies the files that are new in it. Without one it
-replays the source table, which is how a new target gets its history.
+replays the source table, which is how a new target gets its history. A replay can be resumed, but
+only from the same source: rows that come later belong in an inbox.
 """
 
+import hashlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -22,7 +24,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.deliveries import split_by_arrival, split_by_hash
 from tallyhouse.sources.files import Location, NewFolder
-from tallyhouse.sources.store import Draft, Store
+from tallyhouse.sources.store import Draft, Store, Table
 from tallyhouse.sources.tables import Sources
 
 # Where a backfill of the votes archive stops and starts again.
@@ -31,6 +33,9 @@ BACKFILL_CUTOFF = "2021-01-01"
 # A moved file keeps its date, and by default Spark skips one that is a week older than the newest.
 MAX_FILE_AGE = "36500d"
 
+# A running stream clears what it has superseded, but leaves readers of so many releases in peace.
+KEPT_RELEASES = 20
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -56,41 +61,59 @@ class Inbox:
 StartStream = Callable[[Inbox], StreamingQuery]
 
 
+class SourceChanged(RuntimeError):
+    """A source is no longer what it was when a stream's table was backfilled from it."""
+
+
 def follow(
     inbox: Inbox,
     rows: DataFrame,
     store: Store,
-    name: str,
+    table: Table,
     apply: Callable[[Draft, DataFrame], object],
 ) -> StreamingQuery:
-    """Start the stream ``name``, which applies each batch of ``rows`` to a draft of ``store``.
+    """Start the stream that keeps ``table``, applying each batch of ``rows`` to a draft.
 
     The checkpoint lies inside the store, so that batch numbers and stored data cannot part ways.
+    Once another job has started the table afresh, the stream starts afresh as well.
     """
-    mark = f"stream {name} from {inbox.name}"
+    mark, generation = table.mark(f"batch from {inbox.name}"), store.latest().generation(table)
 
     def publish(batch: DataFrame, number: int) -> None:
         if store.latest().marks.get(mark, -1) >= number:
             return
         with store.draft() as draft:
+            if draft.generation(table) != generation:
+                raise RuntimeError(f"{table.name} was replaced meanwhile; start the stream again.")
             apply(draft, batch)
             draft.marks[mark] = number
+        if number % KEPT_RELEASES == KEPT_RELEASES - 1:
+            store.remove_own_superseded(KEPT_RELEASES)
 
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
-    return (
-        rows.writeStream.foreachBatch(publish)
-        .option("checkpointLocation", (store.root / f"_streams/{name}/{inbox.name}").path)
-        .trigger(**trigger)
-        .start()
-    )
+    checkpoint = store.root / f"_streams/{table.name}/{generation}/{inbox.name}"
+    writer = rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint.path)
+    return writer.trigger(**trigger).start()
 
 
-def backfill(folder: Location, deliveries: Iterable[DataFrame], start: StartStream) -> None:
-    """Feed archived rows through a stream: deliver, run until caught up, stop, and start again.
+def backfill(
+    store: Store, table: Table, source: str, deliveries: Iterable[DataFrame], start: StartStream
+) -> None:
+    """Feed the rows at ``source`` through a stream: deliver, catch up, stop, and start again.
 
     Deliveries are prepared outside the inbox and moved in whole. One that an earlier attempt made
     is not made twice.
     """
+    mark, state = table.mark("backfilled from"), Location(store.spark, source).fingerprint()
+    if mark not in store.latest().marks:
+        with store.draft() as draft:
+            draft.marks[mark] = state
+    elif store.latest().marks[mark] != state:
+        raise SourceChanged(
+            f"{table.name} was backfilled from another state of {source}. "
+            "Deliver new rows through an inbox, or backfill a new target."
+        )
+    folder = store.root / f"backfill/{hashlib.sha256(state.encode()).hexdigest()[:16]}"
     inbox = folder / "inbox"
 
     def prepare(name: str, rows: DataFrame) -> NewFolder | None:
@@ -108,19 +131,23 @@ def backfill(folder: Location, deliveries: Iterable[DataFrame], start: StartStre
         start(Inbox(inbox.path, name="backfill")).awaitTermination()
 
 
-def feed_votes(sources: Sources, store: Store, start: StartStream, inbox: str | None) -> None:
+def feed_votes(
+    sources: Sources, store: Store, table: Table, start: StartStream, inbox: str | None
+) -> None:
     """Catch up with the files in ``inbox``. Without one, replay the votes table by arrival."""
     if inbox:
         start(Inbox(inbox)).awaitTermination()
     else:
         deliveries = split_by_arrival(sources.read("votes"), BACKFILL_CUTOFF)
-        backfill(store.root / "backfill/votes", deliveries, start)
+        backfill(store, table, sources.path("votes"), deliveries, start)
 
 
-def feed_documents(sources: Sources, store: Store, start: StartStream, inbox: str | None) -> None:
+def feed_documents(
+    sources: Sources, store: Store, table: Table, start: StartStream, inbox: str | None
+) -> None:
     """Catch up with the files in ``inbox``. Without one, replay the collection in two halves."""
     if inbox:
         start(Inbox(inbox)).awaitTermination()
     else:
         deliveries = split_by_hash(sources.read("vote_docs"), "doc_id", 2)
-        backfill(store.root / "backfill/vote_docs", deliveries, start)
+        backfill(store, table, sources.path("vote_docs"), deliveries, start)

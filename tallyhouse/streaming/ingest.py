@@ -50,7 +50,7 @@ def start_vote_ingest(
         draft.compact(INGESTED_VOTES)
         draft.compact(UNMATCHED_VOTES)
 
-    return follow(inbox, inbox.read(store.spark, VOTES), store, INGESTED_VOTES.name, store_batch)
+    return follow(inbox, inbox.read(store.spark, VOTES), store, INGESTED_VOTES, store_batch)
 
 
 def stream_vote_ingest(
@@ -62,5 +62,5 @@ def stream_vote_ingest(
     """
     sources = Sources(spark, source_dir)
     store = Store(spark, target)
-    feed_votes(sources, store, partial(start_vote_ingest, sources, store), inbox)
+    feed_votes(sources, store, INGESTED_VOTES, partial(start_vote_ingest, sources, store), inbox)
     return store.read(INGESTED_VOTES)

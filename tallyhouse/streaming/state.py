@@ -3,25 +3,20 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import among
 from tallyhouse.operators.joins import narrowed
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.store import Draft, Table, partitions_of
+from tallyhouse.sources.store import Draft, Release, Table, partitions_of
 
 
-def stored_near(stored: DataFrame, batch: DataFrame, partition: str, day: str) -> DataFrame:
-    """Stored rows, among them all that share their partition, day and viewer with a row of a batch.
+def by_day(rows: DataFrame) -> DataFrame:
+    """Rows arranged for a table with a folder per ``day``: few files, each sorted by viewer."""
+    return rows.hint("rebalance", "day").sortWithinPartitions("day", "viewer_id")
 
-    The batch's partitions and days become filters on the files.
-    """
-    # Days travel as numbers, since not every date survives the trip through Python.
-    calendar = batch.select(partition, F.unix_date(day).alias(day)).distinct()
-    partitions, days = calendar.agg(F.collect_set(partition), F.collect_set(day)).first()
-    dates = ", ".join(["NULL", *(f"date_from_unix_date({number})" for number in days)])
-    near = stored.where(F.col(partition).isin(partitions)).where(f"{day} IN ({dates})")
-    return narrowed(near, batch, "viewer_id")
+
+def stored_near(release: Release, table: Table, batch: DataFrame) -> DataFrame:
+    """Stored rows, among them all that share their partition and viewer with a row of a batch."""
+    return narrowed(release.read_partitions(table, partitions_of(table, batch)), batch, "viewer_id")
 
 
 def upsert_totals(
@@ -44,5 +39,5 @@ def upsert_totals(
     with Scratch(draft.root.spark) as scratch:
         fresh = scratch.keep(subtotals, "subtotals")
         touched = partitions_of(table, fresh)
-        stored = draft.read(table).where(among(table.partition_by, touched))
+        stored = draft.read_partitions(table, touched)
         draft.replace_partitions(table, touched, merged(stored, fresh))

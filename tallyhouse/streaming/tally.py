@@ -8,18 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.analytics.standings import tallied_votes
 from tallyhouse.functions.votes import AUDIENCE, JURY
-from tallyhouse.schemas import LONG, STRING, VOTE_KEY, VOTES, record
+from tallyhouse.schemas import INT, LONG, STRING, VOTE_KEY, VOTES, record
 from tallyhouse.sources.store import Draft, Store, Table
 from tallyhouse.sources.tables import Sources
 from tallyhouse.streaming.inbox import Inbox, feed_votes, follow
-from tallyhouse.streaming.state import stored_near, upsert_totals
+from tallyhouse.streaming.state import by_day, stored_near, upsert_totals
 
-# A vote may be resent years later, so every counted key is remembered.
-COUNTED_VOTES = Table(
-    "counted_votes",
-    record(**{column: VOTES[column].dataType for column in (*VOTE_KEY, "edition_year")}),
-    partition_by="edition_year",
-)
+# A vote may be resent years later, so every counted key is remembered, under its voting day.
+_COUNTED = record(**{column: VOTES[column].dataType for column in (*VOTE_KEY, "edition_year")})
+COUNTED_VOTES = Table("counted_votes", record(_COUNTED, day=INT), partition_by="day")
 LIVE_TALLY = Table(
     "live_tally",
     record(
@@ -33,12 +30,13 @@ LIVE_TALLY = Table(
 
 
 def _count_batch(sources: Sources, draft: Draft, votes: DataFrame) -> None:
-    fresh = tallied_votes(sources, votes)
+    day = F.unix_date("vote_date")
+    fresh = tallied_votes(sources, votes).withColumn("day", day)
     if draft.paths(COUNTED_VOTES):
-        counted = stored_near(draft.read(COUNTED_VOTES), votes, "edition_year", "vote_date")
-        fresh = fresh.join(counted, fresh.columns, "left_anti")
+        counted = stored_near(draft, COUNTED_VOTES, votes.withColumn("day", day))
+        fresh = fresh.join(counted, _COUNTED.names, "left_anti")
     subtotals = (
-        draft.append(COUNTED_VOTES, fresh)
+        draft.append(COUNTED_VOTES, by_day(fresh))
         .groupBy("edition_year", "participant_name")
         .agg(
             F.count("*").alias("total_votes"),
@@ -54,7 +52,7 @@ def _count_batch(sources: Sources, draft: Draft, votes: DataFrame) -> None:
 def start_live_tally(sources: Sources, store: Store, inbox: Inbox) -> StreamingQuery:
     """Add the votes of each batch that were not counted before to the stored tally."""
     votes = inbox.read(store.spark, VOTES).select(*VOTE_KEY, "edition_year", "vote")
-    return follow(inbox, votes, store, LIVE_TALLY.name, partial(_count_batch, sources))
+    return follow(inbox, votes, store, LIVE_TALLY, partial(_count_batch, sources))
 
 
 def stream_live_tally(
@@ -63,5 +61,5 @@ def stream_live_tally(
     """Stream the votes into a tally per edition and act, across a restart, counting each once."""
     sources = Sources(spark, source_dir)
     store = Store(spark, target)
-    feed_votes(sources, store, partial(start_live_tally, sources, store), inbox)
+    feed_votes(sources, store, LIVE_TALLY, partial(start_live_tally, sources, store), inbox)
     return store.read(LIVE_TALLY)

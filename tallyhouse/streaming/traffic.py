@@ -36,7 +36,7 @@ def start_vote_traffic(store: Store, inbox: Inbox) -> StreamingQuery:
         "vote_mode",
         (F.col("received_at").cast(DATE) > F.col("vote_date")).alias("is_late"),
     )
-    return follow(inbox, arrivals, store, VOTE_TRAFFIC.name, _count_batch)
+    return follow(inbox, arrivals, store, VOTE_TRAFFIC, _count_batch)
 
 
 def stream_vote_traffic(
@@ -46,6 +46,7 @@ def stream_vote_traffic(
 
     ``late_rows`` counts the votes that arrived on a later day than their voting day.
     """
+    sources = Sources(spark, source_dir)
     store = Store(spark, target)
-    feed_votes(Sources(spark, source_dir), store, partial(start_vote_traffic, store), inbox)
+    feed_votes(sources, store, VOTE_TRAFFIC, partial(start_vote_traffic, store), inbox)
     return store.read(VOTE_TRAFFIC).drop("year")

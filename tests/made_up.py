@@ -187,6 +187,14 @@ def messy_contest(seed: int = 0) -> dict[str, list[tuple]]:
         "votes": _messy_votes(draw),
         "vote_docs": [(f"{draw.getrandbits(128):032x}", _messy_body(draw)) for _ in range(900)],
         "viewer_changes": _messy_changes(draw),
+        "viewer_corrections": [
+            (n, draw.choice([*_VIEWER_IDS, 777, 888]), *draw.choices([1, 2, 3, 4, 9, None], k=2))
+            for n in draw.sample(range(40), 40)
+        ],
+        "participant_corrections": [
+            *[(7, "Twin", 2), (2, "Dee", 1), (1, "Dee", None), (3, "Cyd", 9), (4, "Bay", 3)],
+            *[(5, "ASH ", 4), (6, "Newcomer", 1), (8, "Unsung", None)],
+        ],
         "tariff_rules": [
             (30, "mixed", None, None, None, None, Decimal("0.75")),
             (20, "mixed", 1, 2016, None, "TV", Decimal("2.00")),

@@ -131,17 +131,20 @@ def test_selectors_and_fields_are_parameters(spark, write_sources):
     docs = _collection(
         '{"cost": 2e-1, "participant_name": "A\\/B", "timeSK": 1}',
         {"cost": 0.2, "participant_name": "A/B", "timeSK": 2},
-        {"cost": 0.5, "participant_name": "A/B", "timeSK": 3},
+        {"cost": 0.5, "participant_name": "A/B", "timeSK": 3, "origin": {"app": "web"}},
     )
     folder = write_sources(vote_docs=docs)
     selector = {"cost": Decimal("0.20"), "participant_name": "A/B"}
     found = jobs.find_fields(spark, folder, selector=selector, fields=["time_sk"])
     assert rows(found) == [(1,), (2,)]
     assert rows(jobs.find_documents(spark, folder, selector={})) == docs
-    with pytest.raises(TypeError, match="edition_year"):
-        jobs.find_documents(spark, folder, selector={"edition_year": "2020"})
-    with pytest.raises(ValueError, match="time_sk"):
-        jobs.find_fields(spark, folder, fields=["timeSK"])
+    assert rows(jobs.find_documents(spark, folder, selector={"timeSK": 2})) == docs[1:2]
+    assert jobs.find_documents(spark, folder, selector={"timeSK": "2"}).isEmpty()
+    by_id = {"_id": docs[2][0]}
+    found = jobs.find_fields(spark, folder, selector=by_id, fields=["timeSK", "origin.app"])
+    assert rows(found) == [(3, '"web"')]
+    with pytest.raises(TypeError, match="JSON scalar"):
+        jobs.find_documents(spark, folder, selector={"edition_year": [2020]})
 
 
 def test_a_bookmark_leads_to_the_next_page(spark, messy_dir):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.plans.facts import with_natural_keys
-from tallyhouse.plans.incremental import LOAD_LOG, load_delivery, replay_quarantine
+from tallyhouse.plans.incremental import load_delivery, retry_rejects
 from tallyhouse.plans.key_maps import VOTER_KEYS, add_voter_keys
 from tallyhouse.plans.rebuild import publish_star
 from tallyhouse.plans.star_schema import (
@@ -13,6 +13,7 @@ from tallyhouse.plans.star_schema import (
     DIMENSIONS,
     FACT_KEY,
     FACT_VOTE,
+    LOAD_LOG,
     REJECTED_VOTES,
     VIEWER_KEY_MAP,
 )
@@ -82,7 +83,7 @@ def test_a_replay_loads_what_was_repaired_or_has_since_been_listed(
     assert publish_star(spark, write_sources(votes=votes), target).read(FACT_VOTE).count() == 14
 
     corrected = Sources(spark, write_sources(viewers=[*SMALL_CONTEST["viewers"], (99, 1, 1)]))
-    replay_quarantine(store, corrected, repair=first_arrivals)
+    retry_rejects(store, corrected, repair=first_arrivals)
     assert store.read(FACT_VOTE).count() == 16
     assert rows(store.read(REJECTED_VOTES)) == [(*hopeless, "participant")]
 

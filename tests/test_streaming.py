@@ -13,14 +13,14 @@ from tallyhouse import jobs
 from tallyhouse.documents.views import read_year_view
 from tallyhouse.schemas import VOTES
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.store import Table
+from tallyhouse.sources.store import Release, Table, partition_in
 from tallyhouse.sources.tables import Sources
 from tallyhouse.streaming import plain_sql
-from tallyhouse.streaming.bursts import VOTE_BURSTS, start_vote_bursts
+from tallyhouse.streaming.bursts import ACTIVITY_SPANS, BURST_PIECES, VOTE_BURSTS, start_vote_bursts
 from tallyhouse.streaming.documents import start_view_refresh
 from tallyhouse.streaming.inbox import Inbox, follow
 from tallyhouse.streaming.ingest import INGESTED_VOTES, UNMATCHED_VOTES, start_vote_ingest
-from tallyhouse.streaming.tally import LIVE_TALLY, start_live_tally
+from tallyhouse.streaming.tally import COUNTED_VOTES, LIVE_TALLY, start_live_tally
 from tallyhouse.streaming.traffic import VOTE_TRAFFIC, start_vote_traffic
 from tests.compare import assert_matches_sql, in_order, rows
 from tests.made_up import SMALL_VOTES, Vote, write_file
@@ -49,7 +49,7 @@ def test_scrambled_files_one_batch_each(spark, messy_dir, store):
     ]
     for start, table, sql in streams:
         start(store, scrambled).awaitTermination()
-        assert_matches_sql(store.read(table).drop("year"), messy_dir, sql)
+        assert_matches_sql(store.read(table).drop("year", "day"), messy_dir, sql)
     assert store.latest().number == 3 * len(streams)
 
 
@@ -57,7 +57,7 @@ def test_scrambled_files_one_batch_each(spark, messy_dir, store):
 def test_a_crash_loses_and_repeats_nothing(spark, store, inbox, monkeypatch, published):
     def run():
         votes = inbox.read(spark, VOTES)
-        stream = follow(inbox, votes, store, "copy", lambda draft, batch: draft.append(COPY, batch))
+        stream = follow(inbox, votes, store, COPY, lambda draft, batch: draft.append(COPY, batch))
         stream.awaitTermination()
 
     create_text = Location.create_text
@@ -109,12 +109,12 @@ def test_a_late_vote_bridges_two_runs_across_midnight(store, inbox):
     votes = [Vote(received_at=moment) for moment in moments]
     _deliver(inbox, votes[:7] + votes[8:])
     start_vote_bursts(store, inbox).awaitTermination()
-    assert rows(store.read(VOTE_BURSTS)) == [(1, moments[8], moments[-1], 12)]
+    assert rows(store.read(VOTE_BURSTS).drop("day")) == [(1, moments[8], moments[-1], 12)]
 
     too_late = moments[-1] + timedelta(seconds=60, microseconds=1)
     _deliver(inbox, [votes[7], Vote(received_at=too_late)])
     start_vote_bursts(store, inbox).awaitTermination()
-    assert rows(store.read(VOTE_BURSTS)) == [(1, moments[0], moments[-1], 20)]
+    assert rows(store.read(VOTE_BURSTS).drop("day")) == [(1, moments[0], moments[-1], 20)]
 
 
 def test_a_file_written_years_before_it_is_delivered_still_counts(spark, small_dir, target, inbox):
@@ -135,3 +135,44 @@ def test_a_live_inbox_carries_on_from_a_backfill(spark, small_dir, target, inbox
     _deliver(inbox, [SMALL_VOTES[0], Vote(4, "Cyd")])
     tally = jobs.stream_live_tally(spark, small_dir, target=target, inbox=inbox.path)
     assert rows(tally) == in_order([*history, (2020, "Cyd", 1, 1, 0)])
+
+
+def test_a_late_vote_reaches_both_ends_of_a_run_that_lasts_for_days(store, inbox):
+    moments = [datetime(2020, 5, 1, 23) + timedelta(minutes=n) for n in range(8 * 1440)]
+    votes, middle = [Vote(received_at=moment) for moment in moments], 4 * 1440
+    bystander = [Vote(2, received_at=moment) for moment in moments[50:70]]
+    for delivery in (votes[:middle] + bystander, votes[middle + 1 :], [votes[middle]]):
+        _deliver(inbox, delivery)
+        start_vote_bursts(store, inbox).awaitTermination()
+    expected = [(1, moments[0], moments[-1], len(votes)), (2, moments[50], moments[69], 20)]
+    assert rows(store.read(VOTE_BURSTS).drop("day")) == expected
+
+
+def test_a_batch_of_one_day_touches_only_that_day_and_its_neighbours(
+    spark, small_dir, store, inbox, monkeypatch
+):
+    def burst_on(day: int, viewer: int) -> list[Vote]:
+        noon = datetime(1970, 1, 1, 12) + timedelta(days=day)
+        return [Vote(viewer, vote_date=noon.date(), received_at=noon)] * 10
+
+    def catch_up(votes: list[Vote]) -> set[str]:
+        _deliver(inbox, votes)
+        start_vote_bursts(store, inbox).awaitTermination()
+        start_live_tally(Sources(spark, small_dir), store, inbox).awaitTermination()
+        return {folder for table in by_day for folder in store.latest().partition_folders(table)}
+
+    def noting_days(release: Release, table: Table, folders):
+        found = read_folders(release, table, folders)
+        if table in by_day:
+            days_read.update(partition_in(str(Path(file).parent)) for file in found.inputFiles())
+        return found
+
+    by_day = (ACTIVITY_SPANS, BURST_PIECES, VOTE_BURSTS, COUNTED_VOTES)
+    history = catch_up([row for day in range(30) for row in burst_on(day, 1)])
+    days_read, read_folders = set(), Release.read_folders
+    with monkeypatch.context() as patch:
+        patch.setattr(Release, "read_folders", noting_days)
+        changed = history ^ catch_up(burst_on(20, 1) + burst_on(20, 2))
+    assert days_read == set(map(partition_in, changed)) == {19, 20, 21}
+    assert sorted(row.vote_rows for row in store.read(VOTE_BURSTS).collect()) == [10] * 30 + [20]
+    assert rows(store.read(LIVE_TALLY)) == [(2020, "Ash", 31, 31, 0)]
