@@ -24,6 +24,11 @@ def hashed(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.xxhash64(token))
 
 
+def uniform_hash(value: Column) -> Column:
+    """A number from 0 up to 1 that looks random, but that the value alone decides."""
+    return F.shiftrightunsigned(F.xxhash64(value), 11) / 2**53
+
+
 def term_hashes(text: Column) -> Column:
     """A hash of each run of letters and digits, so that case, spacing and punctuation drop out."""
     return hashed(matches(F.lower(text), TERM))

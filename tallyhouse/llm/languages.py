@@ -9,11 +9,11 @@ from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import constant
-from tallyhouse.llm.columns import matches, whole_text, with_fields
+from tallyhouse.llm.columns import matches, uniform_hash, whole_text, with_fields
 
 UNDETERMINED = "und"
 
@@ -92,16 +92,12 @@ def identify_languages(
 
 def _draw_pieces(texts: DataFrame, rates: dict[str, float], most_bytes: int) -> dict[str, str]:
     """For each language with a rate, that share of its pieces, up to ``most_bytes`` in all."""
-
-    def draw(piece: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(piece), 11) / 2**53
-
     piece, rate = F.col("piece"), constant(rates, "map<string, double>")[F.col("lang")]
     cut = matches(whole_text(), f"(?s).{{1,{PIECE_CHARS}}}")
-    in_order = Window.partitionBy("lang").orderBy(draw(piece), piece)
+    in_order = Window.partitionBy("lang").orderBy(uniform_hash(piece), piece)
     samples = (
         texts.select("lang", F.explode(cut).alias("piece"))
-        .where((draw(piece) < rate) & piece.rlike(r"\p{L}"))
+        .where((uniform_hash(piece) < rate) & piece.rlike(r"\p{L}"))
         .distinct()
         .withColumn("filled", F.sum(F.octet_length(piece) + 1).over(in_order))
         .where(F.col("filled") <= most_bytes)

@@ -20,6 +20,7 @@ from tallyhouse.llm.columns import (
     matches,
     neighbours,
     pair_hashes,
+    uniform_hash,
     whole_text,
     with_fields,
 )
@@ -45,7 +46,9 @@ def fit_log_ratios(
     bucket. Null and repeated trusted ids add nothing; without trusted text, all ratios are zero.
     """
     ids = trusted.select("doc_id").dropna().distinct()
-    sample = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+    draw = uniform_hash(F.col("doc_id"))
+    shortlist = ids.where(draw * ids.count() < 2 * max_trusted)
+    sample = shortlist.orderBy(draw, "doc_id").limit(max_trusted)
     marks = F.broadcast(sample.withColumn("trusted", F.lit(True)))
     bucket = F.pmod("feature", F.lit(buckets))
     counts = (
