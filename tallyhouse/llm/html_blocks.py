@@ -1,7 +1,11 @@
 """Cutting a web page into blocks of text, with what the markup says about each."""
 
+from __future__ import annotations
+
 import re
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -37,14 +41,31 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+@dataclass(eq=False, repr=False)
+class Container:
+    """An element that groups the blocks from ``start`` to ``stop``: an article, main or box."""
+
+    kind: str
+    outer: Container | None
+    start: int
+    stop: int | None = None
+
+
+def outwards(container: Container | None) -> Iterator[Container]:
+    """A container and all around it, innermost first."""
+    while container:
+        yield container
+        container = container.outer
+
+
 class Setting(NamedTuple):
     """What the open elements say about the text inside them."""
 
     unseen: bool = False
     furniture: bool = False
-    article: bool = False
-    heading: bool = False
     link: bool = False
+    heading: str | None = None
+    container: Container | None = None
 
 
 class Block(NamedTuple):
@@ -55,9 +76,12 @@ class Block(NamedTuple):
     setting: Setting
 
 
-def blocks_of(html: str) -> list[Block]:
-    """The visible blocks outside of page furniture, in page order. Broken markup is tolerated."""
-    reader = _BlockReader()
+def blocks_of(html: str, trust_names: bool = True) -> list[Block]:
+    """The visible blocks outside of page furniture, in page order. Broken markup is tolerated.
+
+    Furniture is known by its tag or role and, with ``trust_names``, by its class or id.
+    """
+    reader = _BlockReader(trust_names)
     # Browsers read a marked section as a comment; the standard parser refuses most of them.
     reader.feed(html.replace("<![", "<!"))
     reader.close()
@@ -73,27 +97,15 @@ def _names_furniture(attributes: dict[str, str]) -> bool:
     return False
 
 
-def _setting_inside(outer: Setting, tag: str, attributes: dict[str, str]) -> Setting:
-    role = attributes.get("role")
-    is_main = "main" in (tag, role) or attributes.get("itemprop") == "articleBody"
-    is_hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", ""))
-    is_furniture = (
-        (tag in FURNITURE_TAGS and not (tag == "header" and outer.article))
-        or role in FURNITURE_ROLES
-        or (tag not in ("html", "body") and _names_furniture(attributes))
-    )
-    return Setting(
-        unseen=outer.unseen or tag in UNSEEN_TAGS or bool(is_hidden),
-        furniture=(outer.furniture or is_furniture) and not is_main,
-        article=outer.article or is_main or "article" in (tag, role),
-        heading=outer.heading or tag in HEADINGS,
-        link=outer.link or (tag == "a" and "href" in attributes),
-    )
+def _container_kind(tag: str, attributes: dict[str, str]) -> str | None:
+    marked = (kind for kind in ("article", "main") if kind in (tag, attributes.get("role")))
+    return next(marked, "box" if tag in ("div", "td") else None)
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, trust_names: bool):
         super().__init__()
+        self._trust_names = trust_names
         self.blocks: list[Block] = []
         self._open = [("", Setting())]
         self._depths: Counter[str] = Counter()
@@ -101,7 +113,8 @@ class _BlockReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         innermost = self._open[-1][0]
-        if (tag == innermost and tag in SELF_ENDING_TAGS) or (innermost == "p" and tag in BLOCK_TAGS):
+        ends_paragraph = innermost == "p" and tag in BLOCK_TAGS
+        if ends_paragraph or (tag == innermost and tag in SELF_ENDING_TAGS):
             self.handle_endtag(innermost)
         if tag in BLOCK_TAGS:
             self.end_block()
@@ -109,16 +122,34 @@ class _BlockReader(HTMLParser):
             self.handle_data(" ")
         if tag not in VOID_TAGS:
             attributes = {name: value or "" for name, value in attrs}
-            self._open.append((tag, _setting_inside(self._open[-1][1], tag, attributes)))
+            self._open.append((tag, self._setting_inside(tag, attributes)))
             self._depths[tag] += 1
 
+    def _setting_inside(self, tag: str, attributes: dict[str, str]) -> Setting:
+        outer, kind = self._open[-1][1], _container_kind(tag, attributes)
+        is_hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", ""))
+        is_furniture = (
+            (tag in FURNITURE_TAGS and not (tag == "header" and self._depths["article"]))
+            or attributes.get("role") in FURNITURE_ROLES
+            or (self._trust_names and tag not in ("html", "body") and _names_furniture(attributes))
+        )
+        return Setting(
+            outer.unseen or tag in UNSEEN_TAGS or bool(is_hidden),
+            (outer.furniture or is_furniture) and kind != "main",
+            outer.link or (tag == "a" and "href" in attributes),
+            tag if tag in HEADINGS else outer.heading,
+            Container(kind, outer.container, len(self.blocks)) if kind else outer.container,
+        )
+
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
         closed = None
         while self._depths[tag] and closed != tag:
-            closed, _ = self._open.pop()
+            closed, setting = self._open.pop()
             self._depths[closed] -= 1
+            if setting.container is not self._open[-1][1].container:
+                setting.container.stop = len(self.blocks)
 
     def handle_data(self, data: str) -> None:
         setting = self._open[-1][1]

@@ -6,6 +6,7 @@ Pages are independent, so the job is a single map without a shuffle.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -13,10 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.html_blocks import Block, blocks_of
+from tallyhouse.llm.html_blocks import Block, Container, blocks_of, outwards
 
 GOOD, NEAR_GOOD, DOUBTFUL, BAD = "good", "near good", "doubtful", "bad"
 
+# On a page without a title, an element with this share of the text is taken for the article.
+DOMINANT_SHARE = 0.8
+
 # The commonest function words of English, French, German and Spanish, in that order.
 STOP_WORDS = frozenset(
     """a an and are as at be but by for from had has have he in is it its not of on or she that the
@@ -61,15 +65,21 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The content blocks of a page in order, with references decoded and spaces made single.
 
     What the markup declares to be a menu, advert, form, comment or the like never counts. Where it
-    marks an article, only blocks inside count, and the article's two ends act as good neighbours.
+    shows an article, only blocks inside count, and the article's two ends act as good neighbours.
     """
     blocks = blocks_of(html)
-    article = [block for block in blocks if block.setting.article]
-    blocks = article or blocks
-    labels = [_first_label(block, rules) for block in blocks]
+    article = _article(blocks)
+    if not blocks:
+        # A name such as "sidebar-left" may have described a frame around the whole page.
+        framed = blocks_of(html, trust_names=False)
+        if any(block.setting.heading == "h1" for block in framed):
+            blocks, article = framed, _article(framed)
+    if article:
+        blocks = blocks[article.start : article.stop]
+    labels = [_first_label(block, rules, in_article=bool(article)) for block in blocks]
     if GOOD not in labels:
         labels = [GOOD if label == NEAR_GOOD else label for label in labels]
-    kept = _second_pass(blocks, labels, beyond=GOOD if article else BAD)
+    kept = _second_pass(labels, in_article=bool(article))
     # A doubtful heading belongs to what follows it. ``gap`` is the text up to the next content.
     gap = math.inf
     for at in reversed(range(len(blocks) - 1)):
@@ -79,8 +89,28 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     return " ".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
-def _first_label(block: Block, rules: BlockRules) -> str:
-    in_article, length = block.setting.article, len(block.text)
+def _article(blocks: Sequence[Block]) -> Container | None:
+    """The element that holds the article, if the markup tells.
+
+    That is an article element around the title or around the richest box of text; else the
+    smallest element around both, or a main element; else that box, if it has nearly all the text.
+    """
+    unlinked: Counter[Container | None] = Counter()
+    for block in blocks:
+        unlinked[block.setting.container] += len(block.text) - block.link_chars
+    richest = max(unlinked, key=unlinked.get, default=None)
+    title = next((block.setting for block in blocks if block.setting.heading == "h1"), None)
+    around_title = dict.fromkeys(outwards(title and title.container))
+    around_text = list(outwards(richest))
+
+    marked = (box for box in (*around_title, *around_text) if box.kind == "article")
+    implied = (box for box in around_text if box in around_title or box.kind == "main")
+    is_alone = not title and unlinked[richest] >= DOMINANT_SHARE * unlinked.total()
+    return next(marked, None) or next(implied, richest if is_alone else None)
+
+
+def _first_label(block: Block, rules: BlockRules, in_article: bool) -> str:
+    length = len(block.text)
     most_links = rules.max_article_link_density if in_article else rules.max_link_density
     if block.link_chars > most_links * length or ("©" in block.text and not in_article):
         return BAD
@@ -104,16 +134,17 @@ def _nearest_before(labels: Iterable[str], wanted: set[str], beyond: str) -> lis
     return nearest[:-1]
 
 
-def _second_pass(blocks: Sequence[Block], labels: Sequence[str], beyond: str) -> list[bool]:
+def _second_pass(labels: Sequence[str], in_article: bool) -> list[bool]:
+    """Which blocks are content, once the undecided ones have followed their neighbours."""
+    beyond = GOOD if in_article else BAD
+
     def around(*wanted: str) -> Iterable[tuple[str, str]]:
         after = _nearest_before(reversed(labels), set(wanted), beyond)[::-1]
         return zip(_nearest_before(labels, set(wanted), beyond), after)
 
-    def is_kept(block: Block, label: str, decided: tuple[str, str], near: tuple[str, str]) -> bool:
+    def is_kept(label: str, decided: tuple[str, str], near: tuple[str, str]) -> bool:
         if label in (GOOD, BAD):
             return label == GOOD
-        if label == NEAR_GOOD or block.setting.article:
-            return GOOD in decided
-        return GOOD in decided and BAD not in near
+        return GOOD in decided and (label == NEAR_GOOD or in_article or BAD not in near)
 
-    return list(map(is_kept, blocks, labels, around(GOOD, BAD), around(GOOD, NEAR_GOOD, BAD)))
+    return list(map(is_kept, labels, around(GOOD, BAD), around(GOOD, NEAR_GOOD, BAD)))

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tallyhouse.llm import jobs
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.main_text import extract_main_text, main_text
 from tests.compare import rows
 
@@ -49,6 +49,26 @@ def test_an_article_keeps_its_short_blocks_and_tables_but_no_furniture():
     assert main_text(page) == f"Flood Short. {KEYWORDS} 7 End."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{story}</div><div><div><p>{other}</div><div><p>{other}</div></div>",
+        "<table><tr><td>{other}<td>{story}</table>",
+        "<main><article>{story}</article><div>{other}{other}{other}</div></main>",
+        "<article>{other}</article><article>{story}</article>",
+        "<div class='sidebar-left'><div>{other}</div><div>{story}</div></div>",
+    ],
+)
+def test_the_article_is_found_without_telling_names(layout):
+    story = f"<h1>Flood</h1>{_paragraphs('First.', LONG, KEYWORDS, 'Last.')}"
+    page = layout.format(story=story, other=LONG.upper())
+    assert main_text(page) == f"Flood First. {LONG} {KEYWORDS} Last."
+
+
+def test_a_page_of_furniture_has_no_text():
+    assert main_text(f"<nav>{LINKS}</nav><div class=notice>{LONG}</div><article> </article>") == ""
+
+
 @pytest.mark.parametrize(
     ("inside", "text"),
     [
@@ -70,10 +90,11 @@ def test_odd_and_repeated_rows(table_of):
     assert rows(found.drop("html")) == [(1, ""), (2, ""), (3, "a"), (3, "a"), (None, "")]
 
 
-def test_the_job_gives_just_the_articles_of_the_sample(spark, sample_dir, sample):
+def test_the_job_gives_just_the_articles_of_the_sample(spark, sample_dir, sample, target):
     expected = []
     for page_id, url, source in sorted(sample("pages", "page_id", "url", "html")):
         article = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page_id, url, text, len(text)))
-    assert rows(jobs.extract_pages(spark, sample_dir)) == expected
+    main(["extract_pages", "--sources", sample_dir, "--output", target])
+    assert rows(spark.read.parquet(target)) == expected
