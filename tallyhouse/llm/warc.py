@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm import warc_records
-from tallyhouse.llm.warc_records import PIECE_BYTES, new_file, open_file
+from tallyhouse.llm.warc_records import PIECE_BYTES, new_file, open_file, stamp_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import Location
@@ -107,7 +107,7 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 3) -> Data
     Records keep their bytes and their order, and pass through in pieces, whatever their size.
     Beside each new archive goes ``<name>.idx``, with a line of JSON per record. Returns all those
     lines: the new ``path``, the member's ``offset`` and ``length``, ``record_id``, ``record_type``
-    and ``url``. The same input gives the same files, so the job can be run again.
+    and ``url``. A name stands for one state of its source, so a rerun adds and replaces no file.
 
     Null and repeated paths are skipped, other columns are ignored, and no rows give no files. An
     archive that has several members already is taken too. A damaged one fails the job by name.
@@ -117,8 +117,8 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 3) -> Data
 
     def normalise(rows: Iterator[dict]) -> Iterator[dict]:
         for source in map(itemgetter("path"), rows):
-            origin, _, name = source.rpartition("/")
-            target = f"{folder}/{hashlib.sha1(origin.encode()).hexdigest()[:16]}-{name}"
+            version = hashlib.sha1(f"{stamp_of(source)}:{level}".encode()).hexdigest()[:16]
+            target = f"{folder}/{version}-{source.rpartition('/')[2]}"
             try:
                 yield from _rewrite(source, target, level)
             except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as fault:

@@ -115,9 +115,16 @@ def open_file(path: str) -> NativeFile:
     return system.open_input_file(name)
 
 
+def stamp_of(path: str) -> str:
+    """Text that changes when the file does."""
+    system, name = _located(path)
+    details = system.get_file_info(name)
+    return f"{path}:{details.size}:{details.mtime_ns}"
+
+
 @contextmanager
 def new_file(path: str) -> Iterator[NativeFile]:
-    """Write a file that appears under its name only once it is whole."""
+    """Write a file that appears under its name only once it is whole. An existing one stays."""
     system, name = _located(path)
     folder = name.rpartition("/")[0]
     pending = f"{folder}/.{uuid4().hex}.pending"
@@ -129,4 +136,7 @@ def new_file(path: str) -> Iterator[NativeFile]:
     except BaseException:
         system.delete_file(pending)
         raise
-    system.move(pending, name)
+    if system.get_file_info(name).type == fs.FileType.NotFound:
+        system.move(pending, name)
+    else:
+        system.delete_file(pending)

@@ -66,7 +66,7 @@ def test_each_record_becomes_a_member_that_the_sidecar_points_to(table_of, tmp_p
 
 @pytest.mark.parametrize(
     "damaged",
-    [b"HTTP/1.1\r\n\r\n", b"WARC/1.1\r\nA: b", _record("x", b"abc")[:-5], _record("x", b"a") + b"?"],
+    [b"HTTP/1.1\r\n\r\n", b"WARC/1.1\r\nA: b", _record("x", b"abc")[:-5], _record("x", b"") + b"?"],
 )
 def test_damaged_records_are_refused(damaged):
     with pytest.raises(ValueError, match="a record"):
