@@ -1,8 +1,13 @@
 """From raw documents to a training mix: filter, deduplicate twice, decontaminate and mix.
 
-Each stage takes the session, the documents that its predecessor kept and the corpus folder.
+Each stage takes the session, the documents that its predecessor kept and the corpus folder. It
+treats nulls, long texts, ties and repeated rows as its operator's docstring says. Any further
+columns pass through unchanged, whatever their names, and an empty table stays empty.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,18 +20,37 @@ from tallyhouse.llm.substrings import remove_repeated_passages
 from tallyhouse.llm.tables import read_table
 from tallyhouse.sources.scratch import Scratch
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+OWN_COLUMNS = ("doc_id", "text", "source", "n_chars", "repetition")
+
+
+def _sparing_other_columns(stage: Stage) -> Stage:
+    """Show a stage the caller's other columns under neutral names, which no result replaces."""
+
+    @wraps(stage)
+    def spared(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        real = {c if c in OWN_COLUMNS else f"other_{n}": c for n, c in enumerate(docs.columns)}
+        result = stage(spark, docs.toDF(*real), sf_dir)
+        return result.toDF(*(real.get(column, column) for column in result.columns))
+
+    return spared
+
 
+@_sparing_other_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, too repetitive or too unlike the documents labelled as good."""
     log_ratios = fit_log_ratios(docs, trusted_documents(spark, sf_dir))
     return judge_quality(docs, log_ratios).where("kept").select(*docs.columns)
 
 
+@_sparing_other_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates: five-word shingles, Jaccard 0.8."""
     return drop_near_duplicates(docs)
 
 
+@_sparing_other_columns
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document holds, and drop what that leaves empty."""
     is_cut = F.col("n_removed") > 0
@@ -35,19 +59,21 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return cut.where(~is_cut | (F.col("text") != "")).select(*docs.columns)
 
 
+@_sparing_other_columns
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that overlap a benchmark item."""
     flagged = flag_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return flagged.where(~F.col("contaminated")).select(*docs.columns)
 
 
+@_sparing_other_columns
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document once for every ``repetition`` that the weighted mix takes of it."""
     plan = plan_mix(docs, weights_in_turn(docs, SOURCE_WEIGHTS))
     return repeated(plan).select(*docs.drop("repetition").columns, "repetition")
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality", keep_good_documents),
     ("near_duplicates", keep_one_of_each_group),
     ("repeated_passages", cut_repeats),
