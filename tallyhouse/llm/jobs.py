@@ -40,7 +40,7 @@ def _texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def mix_sources(
     spark: SparkSession, source_dir: str, weights: Sequence[float] = SOURCE_WEIGHTS, seed: int = 0
 ) -> DataFrame:
-    """How many words a mix as large as the corpus takes from each document, in three epochs at most."""
+    """Plan a mix as large as the corpus, in which no document appears more than three times."""
     docs = read_table(spark, source_dir, "documents")
     plan = plan_mix(docs, weights_in_turn(docs, weights), seed=seed)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

@@ -175,14 +175,14 @@ def _dealt(blocks: Column) -> Column:
 def _leader_cells(members: DataFrame, crowded: DataFrame) -> DataFrame:
     """A cell for each block of each circle. The leader sits in all of them."""
     blocks = F.coalesce("blocks", F.lit(1))
-    everywhere = F.sequence(F.lit(0), blocks - 1)
-    seats = F.when(F.col("doc_id") == F.col("leader"), everywhere).otherwise(F.array(_dealt(blocks)))
+    is_leader = F.col("doc_id") == F.col("leader")
+    seats = F.when(is_leader, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_dealt(blocks)))
     seated = lookup(members, crowded, ["leader"], "left").withColumn("block", F.explode(seats))
     return seated.withColumn("partner", F.col("block"))
 
 
 def _stray_cells(crowd: DataFrame, divided: DataFrame) -> DataFrame:
-    """A cell for each block of strays with each block of their circle. Strays are numbered first."""
+    """A cell for each block of strays with each block of their circle. Strays come first."""
     strays, mains = F.col("stray_blocks"), F.col("main_blocks")
     is_main = F.col("node") == F.col("main")
     partners = F.when(is_main, strays).otherwise(strays + mains)

@@ -56,7 +56,7 @@ class Entries(NamedTuple):
 
 def difference_cover(period: int) -> tuple[int, ...]:
     """A smallest set of residues whose differences take every value modulo ``period``."""
-    candidates = ((0, 1, *more) for size in count() for more in combinations(range(2, period), size))
+    candidates = ((0, 1, *more) for n in count() for more in combinations(range(2, period), n))
     cover = next(c for c in candidates if len({(a - b) % period for a in c for b in c}) == period)
     return cover[:period]
 

@@ -43,7 +43,8 @@ def without_repeats(docs: list[tuple], width: int) -> list[list[str]]:
     kept = []
     for doc_id, text in docs:
         runs = windows(words(text), width) if doc_id is not None else []
-        gone = {at + n for at, run in enumerate(runs) if earliest[run] < doc_id for n in range(width)}
+        starts = (at for at, run in enumerate(runs) if earliest[run] < doc_id)
+        gone = {start + n for start in starts for n in range(width)}
         kept.append([word for at, word in enumerate(words(text)) if at not in gone])
     return kept
 
@@ -89,7 +90,7 @@ def water_filled(sizes: dict, weights: dict, budget: float, max_epochs: int) ->
     targets = {source: 0 for source in sizes if not weights.get(source)}
     while free := [source for source in sizes if source not in targets]:
         level = Fraction(budget - sum(targets.values())) / sum(weights[s] for s in free)
-        over = {s: max_epochs * sizes[s] for s in free if level * weights[s] > max_epochs * sizes[s]}
+        over = {s: cap for s in free if level * weights[s] > (cap := max_epochs * sizes[s])}
         targets |= over or {source: level * weights[source] for source in free}
     return {source: float(target) for source, target in targets.items()}
 

@@ -12,7 +12,8 @@ def table_of(spark, tmp_path_factory):
     """Write rows to a few Parquet files and read them. By default they are ids and texts."""
 
     def write(rows, schema: str = "doc_id bigint, text string", files: int = 3):
-        folder, types = tmp_path_factory.mktemp("table"), to_arrow_schema(StructType.fromDDL(schema))
+        folder = tmp_path_factory.mktemp("table")
+        types = to_arrow_schema(StructType.fromDDL(schema))
         for part in range(files):
             records = [dict(zip(types.names, row)) for row in list(rows)[part::files]]
             pq.write_table(pa.Table.from_pylist(records, types), folder / f"part-{part}.parquet")

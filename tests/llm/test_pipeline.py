@@ -30,7 +30,7 @@ def _documents(texts) -> list[tuple]:
 def corpus_dir(table_of, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     tables = {
-        "documents": _documents([*CLEAN, *FAULTY.items(), *numbered(ODD_TEXTS, start=60)]),
+        "documents": _documents([*CLEAN, *FAULTY.items(), (60, None), (61, "too short")]),
         "labels": [(doc_id, 1, 0) for doc_id, _ in CLEAN[:30]] + [(50, 0, 0), (51, None, None)],
         "benchmark": numbered([ITEM]),
     }
@@ -47,7 +47,7 @@ def test_only_clean_text_reaches_the_mix(spark, corpus_dir):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, table_of, corpus_dir, name, stage):
     odd = [*_documents([*CLEAN, CLEAN[0], *numbered(ODD_TEXTS, start=60)]), (None,) * 5]
-    docs = table_of([*odd, (None, " ".join(OWN_WORDS), None, None, None)], SCHEMAS["documents"])
+    docs = table_of([*odd, (None, " ".join(OWN_WORDS), None, "web", None)], SCHEMAS["documents"])
     extras = ("kept", "n_removed", "contaminated", "copies", "size")
     docs = docs.withColumns(dict.fromkeys(extras, F.lit("mine")))
 
