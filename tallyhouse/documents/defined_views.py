@@ -95,9 +95,8 @@ def write_views(draft: Draft, docs: DataFrame, views: Sequence[View]) -> None:
     """Replace these views, and no others, by those of a collection. It is parsed once for all."""
     if not views or len({view.name for view in views}) < len(views):
         raise ValueError("Give at least one view, and each its own name.")
-    emitted = parsed_objects(docs).select(
-        F.col("doc_id").alias("id"), *(view.emitted().alias(f"v{n}") for n, view in enumerate(views))
-    )
+    per_view = (view.emitted().alias(f"v{number}") for number, view in enumerate(views))
+    emitted = parsed_objects(docs).select(F.col("doc_id").alias("id"), *per_view)
     with Scratch(docs.sparkSession) as scratch:
         emitted = scratch.keep(emitted, "emitted")
 

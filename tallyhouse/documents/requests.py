@@ -22,7 +22,7 @@ MODE_VIEW = View("exported_by_mode", guard="vote_mode", key="vote_mode", values=
 
 
 def busiest_day_selectors(star: Release) -> dict[str, Selector]:
-    """Selectors for the ``day`` with the most facts, and for the ``id`` of that day's first vote."""
+    """Selectors for the ``day`` with the most facts, and for the ``id`` of its first vote."""
     facts = star.read(FACT_VOTE)
     days = key_counts(facts, ["time_sk"]).join(star.read(DIM_TIME), "time_sk")
     day = days.orderBy(F.desc("row_count"), "vote_date").select("time_sk", "edition_year").first()
@@ -30,7 +30,8 @@ def busiest_day_selectors(star: Release) -> dict[str, Selector]:
         return {}
     on_day = (F.col("edition_year") == day.edition_year) & (F.col("time_sk") == day.time_sk)
     in_order = with_natural_keys(star, facts.where(on_day)).orderBy(*VOTE_KEY)
-    return {"day": {"timeSK": day.time_sk}, "id": {"_id": in_order.select(document_id()).first()[0]}}
+    (first_id,) = in_order.select(document_id()).first()
+    return {"day": {"timeSK": day.time_sk}, "id": {"_id": first_id}}
 
 
 def query_exported_collection(

@@ -65,7 +65,8 @@ def object_entries(text: Column) -> Column:
 
     def opened(envelope: Column) -> Column:
         is_sealed = F.try_variant_get(envelope, f"$.{SEAL}[1].{SEAL}", "boolean")
-        return F.when(is_sealed, F.try_variant_get(envelope, f"$.{SEAL}[0]", ENTRIES.simpleString()))
+        entries = F.try_variant_get(envelope, f"$.{SEAL}[0]", ENTRIES.simpleString())
+        return F.when(is_sealed, entries)
 
     return once(F.try_parse_json(_enveloped(text)), opened)
 

@@ -67,11 +67,13 @@ def _with_repeats_and_voters(votes: DataFrame, voters: DataFrame, hot: HotKeys)
         return weighed.withColumn("lot", lot).drop(*hot.viewers.columns)
 
     hot_votes = F.broadcast(hot.votes.withColumn("is_hot", F.lit(True)))
+    flagged = votes.join(hot_votes, list(VOTE_KEY), "left")
     is_hot, is_complete = F.isnotnull("is_hot"), filled(*VOTE_KEY)
-    ways, scattered = F.coalesce("ways", F.lit(1)), F.xxhash64(F.spark_partition_id(), *votes.columns)
+    scattered = F.xxhash64(F.spark_partition_id(), *votes.columns)
     draw = F.when(is_complete & ~is_hot, F.xxhash64(*rest)).otherwise(scattered)
+    ways = F.coalesce("ways", F.lit(1))
     lot = F.when(ways > 1, F.pmod(draw, ways)).otherwise(0)
-    dealt = in_lots(votes.join(hot_votes, list(VOTE_KEY), "left"), lot).repartition(*voter_key, "lot")
+    dealt = in_lots(flagged, lot).repartition(*voter_key, "lot")
 
     copies = F.count("*").over(Window.partitionBy(*voter_key, "lot", *rest))
     marked = dealt.withColumn("is_repeated", is_hot | (is_complete & (copies > 1)))

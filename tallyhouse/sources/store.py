@@ -124,9 +124,10 @@ class Release:
         """The rows in some of a table's folders, which are named from the root."""
         reader = self.root.spark.read.format(table.format).schema(table.file_schema)
         paths = [(self.root / folder).path for folder in folders]
-        layout = {"basePath": self.root.path} if table.partition_by else {"recursiveFileLookup": True}
-        if paths:
-            reader = reader.options(**layout, **table.options)
+        if paths and table.partition_by:
+            reader = reader.options(basePath=self.root.path, **table.options)
+        elif paths:
+            reader = reader.options(recursiveFileLookup=True, **table.options)
         return reader.load(paths).select(*table.file_schema.names).toDF(*table.schema.names)
 
 
@@ -306,11 +307,11 @@ class Store:
             draft.folders.pop(table.name, None)
 
     def remove_own_superseded(self, kept_releases: int = 1) -> None:
-        """Remove the loads that were written through this object and that no recent release uses."""
+        """Remove the loads written through this very object that no recent release uses."""
         last = self.latest().number
         recent = map(self.release, range(max(last - kept_releases, 0) + 1, last + 1))
-        folders = (name for release in recent for names in release.folders.values() for name in names)
-        used = {name.partition("/")[0] for name in folders}
+        tables = (folders for release in recent for folders in release.folders.values())
+        used = {folder.partition("/")[0] for folders in tables for folder in folders}
         for load in self._own_loads:
             if load.name not in used:
                 load.remove()

@@ -72,7 +72,8 @@ def _day_pieces(draft: Draft, votes: DataFrame, scratch: Scratch) -> DataFrame:
     spans = fresh.unionByName(stored_near(draft, ACTIVITY_SPANS, fresh))
     draft.append(ACTIVITY_SPANS, by_day(fresh))
     pieces = merge_spans(spans, VIEWER_DAY, MAX_GAP)
-    return scratch.keep(pieces.where((F.col("size") >= MIN_BURST_SIZE) | _near_midnight()), "pieces")
+    is_worth_keeping = (F.col("size") >= MIN_BURST_SIZE) | _near_midnight()
+    return scratch.keep(pieces.where(is_worth_keeping), "pieces")
 
 
 def _days_around(draft: Draft, days: list[int], redone: DataFrame) -> set[int]:

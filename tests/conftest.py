@@ -19,6 +19,16 @@ AS_IF_LARGE = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }
 
+# The tests run thousands of tiny jobs, whose time goes into compiling code and creating files.
+QUICK_ON_TINY_TABLES = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        "-Djdk.lang.Process.launchMechanism=VFORK"
+    ),
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,6 +36,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SESSION_SETTINGS)
+        .config(map=QUICK_ON_TINY_TABLES)
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))

@@ -57,7 +57,8 @@ def test_a_view_is_replaced_alone_and_fetched_by_key(spark, write_sources, store
     bodies = {"a": {"ok": 1, "tag": "x", "n": 5}, "b": {"ok": 1, "tag": 3, "n": "5"}, "c": {"n": 6}}
     folder = write_sources(vote_docs=[(name, json.dumps(body)) for name, body in bodies.items()])
     tags = View("tags", "ok", "tag", {"The count": "n"}, types={"tag": "string", "n": "int"})
-    jobs.build_defined_views(spark, folder, target=target, views=[tags, View("n", "ok", "n", ["n"])])
+    outdated = View("n", "ok", "n", ["n"])
+    jobs.build_defined_views(spark, folder, target=target, views=[tags, outdated])
     files = store.latest().paths(tags.table)
     numbers = View("n", "n", "n", ["tag"], types={"n": "bigint"})
     jobs.build_defined_views(spark, folder, target=target, views=[numbers])

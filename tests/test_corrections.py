@@ -74,7 +74,8 @@ def test_reports_and_later_loads_follow_the_corrections(spark, write_sources, st
     )
     jobs.build_vote_summary(spark, folder, target=target)
     cli.main(["correct", target, "--sources", folder])
-    assert {row.viewer_county for row in age_and_county_report(store.latest()).collect()} == {"South"}
+    report = age_and_county_report(store.latest())
+    assert {row.viewer_county for row in report.collect()} == {"South"}
 
     delivery = spark.createDataFrame([vote(1, "Ash", 2023)], VOTES).coalesce(1)
     star = load_delivery(store, Sources(spark, folder), delivery, "monday")
@@ -91,8 +92,8 @@ def test_erasure_leaves_no_copy_and_never_reissues_a_key(spark, write_sources, s
 
     assert erased[VIEWER_KEY_MAP.name] == [(1, 1, 1), (1, 2, 2), (2, 1, 3), (2, 3, 4)]
     assert erased[REJECTED_VOTES.name] == [(*rejects[1], "viewer")]
-    sizes = [len(erased[table.name]) for table in (DIM_VIEWER, FACT_VOTE, VOTE_DOCUMENTS, YEAR_VIEW)]
-    assert sizes == [4, 11, 11, 11]
+    assert len(erased[DIM_VIEWER.name]) == 4
+    assert {len(erased[table.name]) for table in (FACT_VOTE, VOTE_DOCUMENTS, YEAR_VIEW)} == {11}
     in_use = [Path(path) for table in tables for path in store.latest().paths(table)]
     assert all(any(map(file.is_relative_to, in_use)) for file in Path(target).rglob("part-*"))
 

@@ -62,7 +62,7 @@ def test_earlier_releases_and_foreign_files_stay(store, target, notes):
     assert store.superseded() == [str(old_folder)]
 
 
-def test_a_store_removes_only_what_it_has_itself_written_and_superseded(spark, store, target, notes):
+def test_a_store_removes_only_its_own_superseded_loads(spark, store, target, notes):
     earlier_run = Store(spark, target).replace(NOTES, notes(("earlier run", 1)))
     Path(target, "minutes.txt").write_text("not the library's")
     own = [store.replace(NOTES, notes((text, 1))) for text in ("oldest", "recent", "latest")]
