@@ -2,7 +2,7 @@
 
 A seed hashes the terms under a mask and ignores those in its gaps, so it survives substitutions
 that break every contiguous n-gram. Seeds of the documents are joined to those of the benchmark,
-and each hit is verified on the terms around it. The corpus is scanned and never shuffled, and no
+and each hit is verified on the terms around it. The documents' seeds are never shuffled, and no
 Python runs on the executors.
 """
 
@@ -97,7 +97,9 @@ def flag_contamination(
     owner, found = spare_name(docs, "owner"), spare_name(docs, "found")
     overlaps = scratch.keep(overlaps.toDF(owner, found), "overlaps")
     lists = {n: F.coalesce(F.col(found)[n], F.array()) for n in ("item_ids", "matched_terms")}
-    flagged = docs.join(overlaps, identity == F.col(owner), "left")
+    # The overlaps grow with the corpus, so they are never broadcast. With its key taken before the
+    # join, a text travels only if the caller goes on to use it.
+    flagged = docs.withColumn(owner, identity).join(overlaps.hint("merge"), owner, "left")
     return flagged.withColumns({"contaminated": F.isnotnull(found), **lists}).drop(owner, found)
 
 
