@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Words, as_lists, offsets, scrambled, text_slices
@@ -28,6 +28,8 @@ from tallyhouse.llm.exchange import class_bigrams, exchange_classes
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import Scratch
 
+TIERS_PER_DOUBLING = 8
+
 PARTIAL_SCORES = (
     "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_classes double, "
     "rare array<bigint>"
@@ -107,20 +109,23 @@ def fit_class_model(
         raise ValueError("The model needs two classes and one spelling unit at least.")
     texts = docs.select("text")
     counts = Scratch(docs.sparkSession).keep(_word_counts(texts, spelling_units), "words")
-    head = counts.orderBy(F.desc("count"), "word").limit(max(head_words, word_units)).toArrow()
+    census = counts.groupBy(_tier().alias("tier"), "spelling").count().toPandas()
+    reaching = census.groupby("tier")["count"].sum()[::-1].cumsum()
+    lowest_tier = min(reaching.index[reaching <= max(head_words, word_units)], default=np.inf)
+    head = counts.where(_tier() >= float(lowest_tier)).toArrow()
+    head = head.sort_by([("count", "descending"), ("word", "ascending")])
     lexicon = Lexicon(
         pd.Index(head["word"].to_numpy()),
         head["count"].to_numpy(),
         spelling_units,
-        min(word_units, len(head)),
+        int(max(reaching[reaching <= word_units], default=0)),
     )
     bigrams = _unit_bigrams(texts, lexicon)
     class_of = exchange_classes(bigrams, classes)
 
     n_texts = int(bigrams[0].sum())
     kinds = np.zeros(lexicon.units, np.int64)
-    for unit, words in counts.groupBy("spelling").count().collect():
-        kinds[unit] = words
+    np.add.at(kinds, census["spelling"].to_numpy(np.int64), census["count"].to_numpy(np.int64))
     np.subtract.at(kinds, head["spelling"].to_numpy()[: lexicon.word_units], 1)
     kinds[0], kinds[1 + spelling_units :] = n_texts > 0, 1
 
@@ -163,6 +168,14 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _tier() -> Column:
+    """A word's count on a logarithmic scale.
+
+    The most frequent words are taken tier by tier, as far as they fit, so nothing is ranked.
+    """
+    return F.floor(TIERS_PER_DOUBLING * F.log2("count"))
+
+
 def _spelling_units(words: Words, units: int) -> np.ndarray:
     """A unit from 1 for each word, by its first byte and its last two."""
     first, last = words.octets[words.starts].astype(np.uint64), words.octets[words.ends - 1]
@@ -220,7 +233,7 @@ def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
 
 
 def _smoothed(pairs: np.ndarray) -> np.ndarray:
-    """Transition probabilities, leaning on the classes' overall shares by Witten and Bell's rule."""
+    """Transition probabilities, mixed with the classes' shares by Witten and Bell's rule."""
     shares = (pairs.sum(axis=0) + 1) / (pairs.sum() + len(pairs))
     novelty = np.maximum(np.count_nonzero(pairs, axis=1), 1)[:, None]
     return (pairs + novelty * shares) / (pairs.sum(axis=1, keepdims=True) + novelty)
