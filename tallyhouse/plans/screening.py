@@ -72,8 +72,8 @@ def _with_repeats_and_voters(votes: DataFrame, voters: DataFrame, hot: HotKeys)
     scattered = F.xxhash64(F.spark_partition_id(), *votes.columns)
     draw = F.when(is_complete & ~is_hot, F.xxhash64(*rest)).otherwise(scattered)
     ways = F.coalesce("ways", F.lit(1))
-    lot = F.when(ways > 1, F.pmod(draw, ways)).otherwise(0)
-    dealt = in_lots(flagged, lot).repartition(*voter_key, "lot")
+    # A lot that could fold to a constant would cost the window and the join their partitioning.
+    dealt = in_lots(flagged, F.pmod(draw, ways)).repartition(*voter_key, "lot")
 
     copies = F.count("*").over(Window.partitionBy(*voter_key, "lot", *rest))
     marked = dealt.withColumn("is_repeated", is_hot | (is_complete & (copies > 1)))

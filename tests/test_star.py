@@ -197,7 +197,19 @@ def test_a_load_with_hot_keys_reads_the_votes_three_times(spark, messy_dir, stor
     assert len({Path(file).parent for file in rejects}) == 1 and len(rejects) <= 8
 
 
-def test_screening_shuffles_the_votes_once_and_evenly(
+def _shuffles_of_votes(screened) -> int:
+    steps = plan_of(screened).split("\n\n")
+    return sum(") Exchange" in step and "received_at" in step for step in steps)
+
+
+def test_screening_without_hot_keys_shuffles_the_votes_once(spark, sample_dir, scratch):
+    sources = Sources(spark, sample_dir)
+    votes = sources.read("votes")
+    lookups = Lookups.of_sources(sources, votes, scratch)
+    assert lookups.hot.viewers.isEmpty() and _shuffles_of_votes(screen(votes, lookups)) == 1
+
+
+def test_screening_with_hot_keys_shuffles_the_votes_once_and_evenly(
     spark, write_sources, scratch, as_if_large, settings
 ):
     settings({"spark.sql.shuffle.partitions": "32"})
@@ -209,8 +221,7 @@ def test_screening_shuffles_the_votes_once_and_evenly(
     votes = sources.read("votes")
     screened = screen(votes, Lookups.of_sources(sources, votes, scratch))
 
-    steps = plan_of(screened).split("\n\n")
-    assert sum(") Exchange" in step and "received_at" in step for step in steps) == 1
+    assert _shuffles_of_votes(screened) == 1
     tasks = screened.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("is_repeated"))
     _, sizes, repeats = zip(*tasks.collect())
     assert max(sizes) < 0.1 * 12_000 and sum(repeats) == 8000
