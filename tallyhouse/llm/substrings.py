@@ -146,8 +146,11 @@ def _compare_across_documents(
         lists = as_lists(hashes[told], bounds)
         return pa.table({"doc_id": doc_ids[told[bounds[:-1]]], "hashes": lists})
 
+    # Where an entry goes depends on the rows beside it, so a task that runs again must see its
+    # rows in the same order.
     return (
-        rows.mapInArrow(scatter, PACKED)
+        rows.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(scatter, PACKED)
         .groupBy("bucket")
         .applyInArrow(gather, "doc_id bigint, hashes array<bigint>")
         .repartition("doc_id")
