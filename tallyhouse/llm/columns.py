@@ -20,6 +20,11 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def words_of(text: Column) -> Column:
+    """The matches of ``WORD``. Splitting at one character is far faster than matching each."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
 def hashed(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.xxhash64(token))
 
@@ -45,7 +50,8 @@ def neighbours(items: Column, combine: Callable[[Column, Column], Column], gap:
 
 
 def pair_hashes(hashes: Column, gap: int = 1) -> Column:
-    return neighbours(hashes, lambda first, second: F.xxhash64(first, second), gap)
+    """A hash of each two that lie ``gap`` apart. They are random already, so a shift suffices."""
+    return neighbours(hashes, lambda first, second: F.shiftleft(first, gap).bitwiseXOR(second), gap)
 
 
 def covered_length(starts: Column, width: int) -> Column:

@@ -13,20 +13,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import constant, once
 from tallyhouse.llm.columns import (
-    TERM,
     WORD,
     covered_length,
     hashed,
-    matches,
     neighbours,
     pair_hashes,
     uniform_hash,
     whole_text,
     with_fields,
+    words_of,
 )
 
-# Runs of punctuation are tokens of their own, because they give most junk away.
-TOKEN = rf"{TERM}|[^\s\p{{L}}\p{{M}}\p{{N}}]+"
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
@@ -51,10 +48,16 @@ def fit_log_ratios(
     sample = shortlist.orderBy(draw, "doc_id").limit(max_trusted)
     marks = F.broadcast(sample.withColumn("trusted", F.lit(True)))
     bucket = F.pmod("feature", F.lit(buckets))
+    # With a row per token this runs as generated code, which functions over arrays do not.
+    at, unigram = F.col("pos"), F.hash("col")
+    bigram = _bigram(F.hash(F.get("tokens", at - 1)), unigram)
+    features = F.when(at > 0, F.array(unigram, bigram)).otherwise(F.array(unigram))
     counts = (
         docs.select("doc_id", "text")
         .join(marks, "doc_id", "left")
-        .select("trusted", F.explode(_features(whole_text())).alias("feature"))
+        .select("trusted", F.explode(F.array(_tokens(whole_text()))).alias("tokens"))
+        .select("trusted", "tokens", F.posexplode("tokens"))
+        .select("trusted", F.explode(features).alias("feature"))
         .groupBy(bucket.alias("bucket"))
         .agg(F.count("trusted").alias("target"), F.count("*").alias("raw"))
         .collect()
@@ -104,28 +107,31 @@ def judge_quality(
     n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (n_words < min_words) | (100 * n_repeated > max_repeat_percent * n_words)
     verdict = {"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)}
-    return with_fields(docs, once(matches(text, WORD), measures)).withColumns(verdict)
+    return with_fields(docs, once(words_of(text), measures)).withColumns(verdict)
 
 
-def _features(text: Column) -> Column:
-    def bigram(first: Column, second: Column) -> Column:
-        # All doubled tokens are one feature, so that stuttering shows whatever the words.
-        return F.when(first == second, 0).otherwise(F.shiftleft(first, 1).bitwiseXOR(second))
+def _tokens(text: Column) -> Column:
+    """Words, with runs of punctuation as tokens of their own: they give most junk away."""
+    return words_of(F.regexp_replace(text, r"\p{Punct}+", " $0 "))
 
-    tokens = hashed(matches(text, TOKEN))
-    return once(tokens, lambda unigrams: F.concat(unigrams, neighbours(unigrams, bigram)))
+
+def _bigram(first: Column, second: Column) -> Column:
+    """A hash of two. All doubled tokens share one, so that stuttering shows whatever the words."""
+    return F.when(first == second, 0).otherwise(F.shiftleft(first, 1).bitwiseXOR(second))
 
 
 def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
     table, buckets = constant(list(log_ratios), "array<double>"), F.lit(len(log_ratios))
 
     def add(so_far: Column, feature: Column) -> Column:
-        return so_far + table[F.pmod(feature, buckets).cast("int")]
+        return so_far + table[F.pmod(feature, buckets)]
 
-    def mean(features: Column) -> Column:
-        return F.aggregate(features, F.lit(0.0), add) / F.greatest(F.size(features), F.lit(1))
+    def mean(unigrams: Column) -> Column:
+        kinds = (unigrams, neighbours(unigrams, _bigram))
+        total = sum(F.aggregate(features, F.lit(0.0), add) for features in kinds)
+        return total / F.greatest(2 * F.size(unigrams) - 1, F.lit(1))
 
-    return once(_features(text), mean)
+    return once(F.transform(_tokens(text), lambda token: F.hash(token)), mean)
 
 
 def _surplus(items: Column) -> Column:
