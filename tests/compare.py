@@ -9,16 +9,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.tables import SOURCE_SCHEMAS
-
 
 def run_sql(source_dir: str, sql: str) -> pa.Table:
-    """The result of ``sql``, with the source tables registered under their names."""
+    """The result of ``sql``, with the folder's tables registered under their names."""
     with duckdb.connect() as connection:
-        for table in SOURCE_SCHEMAS:
-            path = Path(source_dir, f"{table}.parquet")
+        for path in Path(source_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
