@@ -6,14 +6,17 @@
 3. Circles are cut into *cells* of bounded size. A cell verifies candidates on their full sets,
    skips those that its union-find has joined already, and returns one link per member.
 4. The links are merged into components across cells.
-5. Where a circle was cut, its *strays*, the members outside its main component, meet the other
-   blocks too. So no candidate is lost, while a huge group of near copies costs only linear work.
+5. Where a circle was cut, a count of shingles rules out the members that have too little in common
+   with other components to be linked with one, such as pages that share only a template.
+6. Of those left, the *strays*, the members outside the circle's main component, meet the other
+   blocks too. So no link is lost, while a huge group of near copies costs only linear work.
 """
 
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ MEMBER_WEIGHT = 1000
 
 SKETCH = "doc_id bigint, version int, n_shingles bigint, fingerprint binary, bands array<bigint>"
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -48,6 +53,11 @@ class Similarity:
     miss_rate: float = 1e-6
     block_weight: int = 500_000
 
+    def is_reached(self, common: Counts, total: Counts) -> Counts:
+        """Whether ``common`` is ``threshold`` of ``total`` or more, without any rounding."""
+        share = Fraction(self.threshold).limit_denominator(10**6)
+        return common * share.denominator >= total * share.numerator
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -78,9 +88,9 @@ def _groups(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFr
     distinct = sketches.where(is_linkable).groupBy("fingerprint").agg(earliest)
     distinct = scratch.keep(distinct.select("fingerprint", "earliest.*"), "sets")
 
-    members = _circle_members(distinct, texts, scratch)
+    candidates = _candidates(distinct, texts, scratch)
     classes = distinct.select("fingerprint", F.col("doc_id").alias("node"))
-    for components in _merges(members, similarity, scratch):
+    for components in _merges(candidates, similarity, scratch):
         classes = scratch.keep(_relabelled(classes, components), "classes")
 
     rows = sketches.select("doc_id", "n_shingles", "fingerprint")
@@ -115,8 +125,8 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, SKETCH)
 
 
-def _circle_members(distinct: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """A row per ``leader`` and ``doc_id`` with its ``text``, shared ``bands`` and ``weight``."""
+def _candidates(distinct: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each set that shares a band, with its ``text``, those ``bands`` and their ``leaders``."""
     keys = distinct.select("doc_id", "version", "n_shingles", F.explode("bands").alias("band"))
     holders = keys.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("sets"))
     shared = scratch.keep(holders.where(F.col("sets") > 1).drop("sets"), "bands")
@@ -126,21 +136,27 @@ def _circle_members(distinct: DataFrame, texts: DataFrame, scratch: Scratch) ->
         .agg(
             F.collect_set("leader").alias("leaders"),
             F.collect_set("band").alias("bands"),
-            (F.max("n_shingles") + MEMBER_WEIGHT).alias("weight"),
+            F.max("n_shingles").alias("n_shingles"),
         )
         .join(texts, ["doc_id", "version"])
         .dropDuplicates(["doc_id", "version"])
     )
-    stored = scratch.keep(candidates, "candidates").withColumn("node", F.col("doc_id"))
-    return stored.withColumn("leader", F.explode("leaders")).drop("leaders", "version")
+    return scratch.keep(candidates.drop("version"), "texts").withColumn("node", F.col("doc_id"))
+
+
+def _members(candidates: DataFrame) -> DataFrame:
+    """The candidates once for each ``leader``, with the ``weight`` that they add to its circle."""
+    weighed = candidates.withColumn("weight", F.col("n_shingles") + MEMBER_WEIGHT)
+    return weighed.withColumn("leader", F.explode("leaders")).drop("leaders")
 
 
-def _merges(members: DataFrame, similarity: Similarity, scratch: Scratch) -> Iterator[DataFrame]:
+def _merges(candidates: DataFrame, similarity: Similarity, scratch: Scratch) -> Iterator[DataFrame]:
     """Tables of ``node`` and ``component`` which, applied in turn, join all linked documents."""
 
     def blocks(weight: Column) -> Column:
         return F.ceil(weight / similarity.block_weight)
 
+    members = _members(candidates)
     circles = members.groupBy("leader").agg(blocks(F.sum("weight")).alias("blocks"))
     crowded = scratch.keep(circles.where(F.col("blocks") > 1), "crowded")
     links = _links(_leader_cells(members, crowded), similarity)
@@ -149,8 +165,11 @@ def _merges(members: DataFrame, similarity: Similarity, scratch: Scratch) -> Ite
     if crowded.isEmpty():
         return
 
-    crowd = lookup(members, crowded, ["leader"], "left_semi")
-    crowd = scratch.keep(_relabelled(crowd, components), "crowd")
+    seated = lookup(members.select("leader", "doc_id", "node"), crowded, ["leader"], "left_semi")
+    nodes = _relabelled(seated.select("doc_id", "node").distinct(), components)
+    unsettled = lookup(candidates.drop("node"), scratch.keep(nodes, "nodes"), ["doc_id"])
+    contenders = _contenders(scratch.keep(unsettled, "unsettled"), similarity, scratch)
+    crowd = scratch.keep(lookup(_members(contenders), crowded, ["leader"], "left_semi"), "crowd")
     parts = crowd.groupBy("leader", "node").agg(F.sum("weight").alias("weight"))
     layout = parts.groupBy("leader").agg(
         F.max_by("node", F.struct("weight", "node")).alias("main"),
@@ -163,6 +182,31 @@ def _merges(members: DataFrame, similarity: Similarity, scratch: Scratch) -> Ite
         yield scratch.keep(connected_components(links, scratch), "components")
 
 
+def _contenders(candidates: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The candidates that might be linked with one of another ``node``.
+
+    A link needs the threshold's share of a set's shingles at its other end. So a set has none if
+    its node shares fewer than that with all other nodes together. No pair is listed to find out,
+    and a shingle that every text holds is counted before it leaves a task.
+    """
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            words = Words(rows["text"], fold_case=True)
+            shingles, sizes = shingle_sets(words, similarity.shingle_words)
+            nodes = np.repeat(rows["node"].to_numpy(), sizes)
+            yield pa.record_batch({"node": nodes, "shingle": shingles.view(np.int64)})
+
+    texts = candidates.select("node", "text")
+    held = texts.mapInArrow(shingled, "node bigint, shingle bigint").distinct()
+    holders = held.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("nodes"))
+    unshared = holders.where(F.col("nodes") == 1).select("node", F.lit(-1).alias("n_shared"))
+    balance = held.select("node", F.lit(1).alias("n_shared")).union(unshared)
+    shared = scratch.keep(balance.groupBy("node").agg(F.sum("n_shared").alias("n_shared")), "sums")
+    could_link = similarity.is_reached(F.col("n_shared"), F.col("n_shingles"))
+    return scratch.keep(lookup(candidates, shared, ["node"]).where(could_link), "contenders")
+
+
 def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = lookup(rows, components.select("node", "component"), ["node"], "left")
     return joined.withColumn("node", F.coalesce("component", "node")).drop("component")
@@ -214,7 +258,6 @@ class _Sets:
 
 def _links(seats: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges from each ``node`` of a cell to the smallest that verified links join it with."""
-    threshold = Fraction(similarity.threshold).limit_denominator(10**6)
 
     def link(cell: pa.Table) -> pa.Table:
         words = Words(cell["text"], fold_case=True)
@@ -229,7 +272,7 @@ def _links(seats: DataFrame, similarity: Similarity) -> DataFrame:
             others = others[bands.overlaps(one, others) > 0]
             common = shingles.overlaps(one, others)
             either = shingles.sizes[one] + shingles.sizes[others] - common
-            linked = others[common * threshold.denominator >= either * threshold.numerator]
+            linked = others[similarity.is_reached(common, either)]
             if len(linked):
                 joined = np.unique(roots[np.append(linked, one)])
                 roots[np.isin(roots, joined)] = joined[0]

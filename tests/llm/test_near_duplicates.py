@@ -76,14 +76,37 @@ def test_crowds_on_both_sides_of_the_threshold(table_of, as_if_large, block_weig
     assert rows(near_duplicate_groups(table_of(docs), similarity)) == expected
 
 
-def test_a_large_group_of_near_copies_costs_linear_work(table_of, monkeypatch):
-    seated, links = [], near_duplicates._links
+@pytest.fixture
+def seated(monkeypatch):
+    """For each pass of verification, how many texts each block sends to its cells."""
+    sizes, links = [], near_duplicates._links
 
     def counted(seats, similarity):
-        seated.append(seats.groupBy("leader", "block").count().toPandas()["count"])
+        sizes.append(seats.groupBy("leader", "block").count().toPandas()["count"])
         return links(seats, similarity)
 
     monkeypatch.setattr(near_duplicates, "_links", counted)
+    return sizes
+
+
+def test_pages_that_share_only_a_template_are_verified_in_one_pass(table_of, seated):
+    pages = [prose(0, 140) + prose(n, 60) for n in range(1, 301)]
+    docs = numbered([*pages, *(page + ["again"] for page in pages[::10])])
+    groups = near_duplicate_groups(table_of(docs), Similarity(block_weight=25_000))
+    assert rows(groups) == brute_force.near_duplicate_groups(docs, 5, 80)
+    assert len(seated) == 1
+
+
+def test_a_set_is_ruled_out_only_below_the_threshold(table_of, scratch):
+    one, other, alone = prose(0, 104), prose(1, 104), prose(2, 104)
+    texts = [(0, one), (1, one[:84]), (2, other), (3, other[:83]), (4, alone), (4, alone[1:])]
+    sets = [(node, len(words) - 4, " ".join(words)) for node, words in texts]
+    candidates = table_of(sets, "node bigint, n_shingles bigint, text string")
+    contenders = near_duplicates._contenders(candidates, Similarity(), scratch)
+    assert rows(contenders.select("node")) == [(0,), (1,), (3,)]
+
+
+def test_a_large_group_of_near_copies_costs_linear_work(table_of, seated):
     docs = numbered(prose(0, 200) + [f"tail{n}"] for n in range(3000))
     kept = drop_near_duplicates(table_of(docs), Similarity(block_weight=100_000))
     assert rows(kept) == docs[:1]
