@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -22,7 +22,7 @@ UNSEEN_TAGS = frozenset(
     video""".split()
 )
 SELF_ENDING_TAGS = frozenset("a dd dt li p td th tr".split())
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
@@ -37,6 +37,9 @@ FURNITURE_NAMES = frozenset(
 # Names that open with one of these describe an element, as in "has-sidebar", and do not name it.
 QUALIFIERS = frozenset("category has no tag with without".split())
 
+# Less text than this, in characters, is no sign of an article.
+ARTICLE_CHARS = 200
+
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -76,17 +79,27 @@ class Block(NamedTuple):
     setting: Setting
 
 
-def blocks_of(html: str, trust_names: bool = True) -> list[Block]:
+class _Suspect(NamedTuple):
+    """An open element that looks like furniture, and how much of the page came before it."""
+
+    position: tuple[int, int]
+    depth: int
+    chars: int
+    titles: int
+
+
+def blocks_of(html: str) -> list[Block]:
     """The visible blocks outside of page furniture, in page order. Broken markup is tolerated.
 
-    Furniture is known by its tag or role and, with ``trust_names``, by its class or id.
+    Furniture is known by its tag, role, class or id. But a form, or a name such as "sidebar-left",
+    may be a frame around the whole page. It is taken for one if it holds a title and an article's
+    worth of text, and the page has neither outside of its furniture.
     """
-    reader = _BlockReader(trust_names)
-    # Browsers read a marked section as a comment; the standard parser refuses most of them.
-    reader.feed(html.replace("<![", "<!"))
-    reader.close()
-    reader.end_block()
-    return reader.blocks
+    page = _BlockReader(html)
+    if not page.frames or any(block.setting.heading == "h1" for block in page.blocks):
+        return page.blocks
+    unlinked = sum(len(block.text) - block.link_chars for block in page.blocks)
+    return page.blocks if unlinked >= ARTICLE_CHARS else _BlockReader(html, page.frames).blocks
 
 
 def _names_furniture(attributes: dict[str, str]) -> bool:
@@ -103,13 +116,23 @@ def _container_kind(tag: str, attributes: dict[str, str]) -> str | None:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self, trust_names: bool):
+    """A page's ``blocks``, and the positions of possible ``frames``, which can be ``opened``."""
+
+    def __init__(self, html: str, opened: Collection[tuple[int, int]] = ()):
         super().__init__()
-        self._trust_names = trust_names
         self.blocks: list[Block] = []
+        self.frames: set[tuple[int, int]] = set()
+        self._opened = opened
         self._open = [("", Setting())]
         self._depths: Counter[str] = Counter()
         self._pieces: list[tuple[str, Setting]] = []
+        self._suspects: list[_Suspect] = []
+        self._chars = self._titles = 0
+        # Browsers read a marked section as a comment; the standard parser refuses most of them.
+        self.feed(html.replace("<![", "<!"))
+        self.close()
+        self.end_block()
+        self._end_suspects(depth=0)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         innermost = self._open[-1][0]
@@ -124,6 +147,7 @@ class _BlockReader(HTMLParser):
             attributes = {name: value or "" for name, value in attrs}
             self._open.append((tag, self._setting_inside(tag, attributes)))
             self._depths[tag] += 1
+            self._titles += tag == "h1"
 
     def _setting_inside(self, tag: str, attributes: dict[str, str]) -> Setting:
         outer, kind = self._open[-1][1], _container_kind(tag, attributes)
@@ -131,8 +155,12 @@ class _BlockReader(HTMLParser):
         is_furniture = (
             (tag in FURNITURE_TAGS and not (tag == "header" and self._depths["article"]))
             or attributes.get("role") in FURNITURE_ROLES
-            or (self._trust_names and tag not in ("html", "body") and _names_furniture(attributes))
         )
+        is_suspect = tag == "form" or (tag not in ("html", "body") and _names_furniture(attributes))
+        if is_suspect and self.getpos() not in self._opened:
+            suspect = _Suspect(self.getpos(), len(self._open), self._chars, self._titles)
+            self._suspects.append(suspect)
+            is_furniture = True
         return Setting(
             outer.unseen or tag in UNSEEN_TAGS or bool(is_hidden),
             (outer.furniture or is_furniture) and kind != "main",
@@ -150,9 +178,18 @@ class _BlockReader(HTMLParser):
             self._depths[closed] -= 1
             if setting.container is not self._open[-1][1].container:
                 setting.container.stop = len(self.blocks)
+        self._end_suspects(len(self._open))
+
+    def _end_suspects(self, depth: int) -> None:
+        while self._suspects and self._suspects[-1].depth >= depth:
+            suspect = self._suspects.pop()
+            if self._titles > suspect.titles and self._chars - suspect.chars >= ARTICLE_CHARS:
+                self.frames.add(suspect.position)
 
     def handle_data(self, data: str) -> None:
         setting = self._open[-1][1]
+        if not (setting.unseen or setting.link):
+            self._chars += len(data.strip())
         if not (setting.unseen or setting.furniture):
             self._pieces.append((data, setting))
 

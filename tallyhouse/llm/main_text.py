@@ -69,11 +69,6 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """
     blocks = blocks_of(html)
     article = _article(blocks)
-    if not blocks:
-        # A name such as "sidebar-left" may have described a frame around the whole page.
-        framed = blocks_of(html, trust_names=False)
-        if any(block.setting.heading == "h1" for block in framed):
-            blocks, article = framed, _article(framed)
     if article:
         blocks = blocks[article.start : article.stop]
     labels = [_first_label(block, rules, in_article=bool(article)) for block in blocks]
