@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import constant, once
-from tallyhouse.llm.columns import pair_hashes, term_hashes, whole_text, with_fields
+from tallyhouse.llm.columns import matches, pair_hashes, term_hashes, whole_text, with_fields
 from tallyhouse.llm.licence_texts import TEMPLATES
 
 # Where a text is cut into paragraphs (also those of a comment), into lines and into sentences.
 PASSAGE_BREAKS = (r"\n[ \t\r]*\n", r"\n[ \t\r#*/;-]*\n", r"\n", r"\n|(?<=[.!?])\s")
 
+# Comment lines in a row. The repetition is possessive, which keeps a long run off the call stack.
+COMMENT = r"(?m)(?:^[ \t]*[#*/;-].*\R?)++"
+
 MATCHES = "array<struct<dice: double, licence: string>>"
 
 
@@ -26,11 +29,11 @@ def scan_licences(
 ) -> DataFrame:
     """Name the licences whose wording each ``text`` contains.
 
-    The whole text and each of its paragraphs, lines and sentences is matched to the template that
-    it is most like, if they reach ``min_dice``. Case, punctuation, spacing and the spelling of
-    "licence" play no part. Adds ``licence`` and ``dice`` of the best match (null without one; the
-    name that sorts last on a tie) and the sorted ``licences`` of all matches, replacing columns of
-    those names.
+    The whole text and each of its comments, paragraphs, lines and sentences is matched to the
+    template that it is most like, if they reach ``min_dice``. Case, punctuation, spacing and the
+    spelling of "licence" play no part. Adds ``licence`` and ``dice`` of the best match (null
+    without one; the name that sorts last on a tie) and the sorted ``licences`` of all matches,
+    replacing columns of those names.
 
     Every row is judged alone and on its whole text, so repeated rows agree and other columns may
     be null. Null, empty and one-word texts match nothing. An empty table stays empty.
@@ -68,7 +71,8 @@ def scan_licences(
             return once(_bigrams(passage), lambda bigrams: best_match(bigrams, among))
 
         pieces = (F.split(whole_text(), pattern) for pattern in PASSAGE_BREAKS)
-        passages = F.array_distinct(F.concat(F.array(whole_text()), *pieces))
+        comments = matches(whole_text(), COMMENT)
+        passages = F.array_distinct(F.concat(F.array(whole_text()), comments, *pieces))
         found = F.filter(F.transform(passages, best_of), lambda match: match["dice"] >= min_dice)
         return F.when(F.size(among) > 0, found).otherwise(F.array().cast(MATCHES))
 

@@ -1,6 +1,7 @@
 """Licence matches against Dice coefficients with every template. The notices are made up."""
 
 import random
+import re
 import textwrap
 
 import pytest
@@ -69,3 +70,13 @@ def test_the_job_names_the_sample_licences_without_python(spark, sample_dir, sam
             assert licences[doc_id] == mentioned
     assert any(licences.values())
     assert not any(node in plan_of(found) for node in ("Python", "Arrow", "Exchange"))
+
+
+def test_a_header_of_several_paragraphs_is_found_in_a_source_file(table_of):
+    wording = max(TEMPLATES["BSD-3-Clause"], key=len)
+    lines = re.sub(r"\s(?=\d\. |THIS SOFTWARE IS)", "\n\n", wording).split("\n")
+    code = "\n".join(f"value{n} = compute(value{n - 1})" for n in range(400))
+    headers = ["\n".join(f"{mark} {line}" for line in lines) for mark in ("#", "//", " *", "--")]
+    texts = [f"{header}\n{code}" for header in [*headers, headers[0] + "\n#" * 50_000]]
+    found = scan_licences(table_of(list(enumerate(texts))))
+    assert [row.licences for row in found.collect()] == [["BSD-3-Clause"]] * len(texts)
