@@ -8,8 +8,10 @@
 4. The links are merged into components across cells.
 5. Where a circle was cut, a count of shingles rules out the members that have too little in common
    with other components to be linked with one, such as pages that share only a template.
-6. Of those left, the *strays*, the members outside the circle's main component, meet the other
-   blocks too. So no link is lost, while a huge group of near copies costs only linear work.
+6. Of those left, the circle's *main* part needs no comparison within itself. It is the largest
+   component, or else all the *aloof* sets, which have too much of their own to link to each other.
+   Only the rest, the *strays*, meet the other blocks too. So no link is lost, while a huge group
+   of near copies, or of pages from one template, costs only linear work.
 """
 
 import hashlib
@@ -169,12 +171,16 @@ def _merges(candidates: DataFrame, similarity: Similarity, scratch: Scratch) ->
     nodes = _relabelled(seated.select("doc_id", "node").distinct(), components)
     unsettled = lookup(candidates.drop("node"), scratch.keep(nodes, "nodes"), ["doc_id"])
     contenders = _contenders(scratch.keep(unsettled, "unsettled"), similarity, scratch)
-    crowd = scratch.keep(lookup(_members(contenders), crowded, ["leader"], "left_semi"), "crowd")
-    parts = crowd.groupBy("leader", "node").agg(F.sum("weight").alias("weight"))
+    members = _members(contenders.withColumn("is_aloof", _is_aloof(similarity)))
+    crowd = scratch.keep(lookup(members, crowded, ["leader"], "left_semi"), "crowd")
+    aloof = F.sum(F.when(F.col("is_aloof"), F.col("weight")).otherwise(0)).alias("aloof")
+    parts = crowd.groupBy("leader", "node").agg(F.sum("weight").alias("weight"), aloof)
+    main_weight = F.greatest(F.max("weight"), F.sum("aloof"))
+    largest = F.max_by("node", F.struct("weight", "node"))
     layout = parts.groupBy("leader").agg(
-        F.max_by("node", F.struct("weight", "node")).alias("main"),
-        blocks(F.max("weight")).alias("main_blocks"),
-        blocks(F.sum("weight") - F.max("weight")).alias("stray_blocks"),
+        F.when(F.max("weight") == main_weight, largest).alias("main"),
+        blocks(main_weight).alias("main_blocks"),
+        blocks(F.sum("weight") - main_weight).alias("stray_blocks"),
     )
     divided = scratch.keep(layout.where(F.col("stray_blocks") > 0), "divided")
     if not divided.isEmpty():
@@ -207,6 +213,17 @@ def _contenders(candidates: DataFrame, similarity: Similarity, scratch: Scratch)
     return scratch.keep(lookup(candidates, shared, ["node"]).where(could_link), "contenders")
 
 
+def _is_aloof(similarity: Similarity) -> Column:
+    """Whether a set would stay below the threshold with a twin that has all its shared shingles.
+
+    Two sets of different nodes have at most the mean of their ``n_shared`` in common. That keeps
+    their Jaccard index under the higher of those with their twins, so two aloof sets never link.
+    """
+    size = F.col("n_shingles")
+    shared = F.least("n_shared", size)
+    return ~similarity.is_reached(shared, 2 * size - shared)
+
+
 def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = lookup(rows, components.select("node", "component"), ["node"], "left")
     return joined.withColumn("node", F.coalesce("component", "node")).drop("component")
@@ -226,9 +243,12 @@ def _leader_cells(members: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _stray_cells(crowd: DataFrame, divided: DataFrame) -> DataFrame:
-    """A cell for each block of strays with each block of their circle. Strays come first."""
+    """A cell for each block of strays with each block of their circle. Strays come first.
+
+    Where a circle has no ``main`` node, its main part is the aloof sets.
+    """
     strays, mains = F.col("stray_blocks"), F.col("main_blocks")
-    is_main = F.col("node") == F.col("main")
+    is_main = F.coalesce(F.col("node") == F.col("main"), "is_aloof")
     partners = F.when(is_main, strays).otherwise(strays + mains)
     return (
         lookup(crowd, divided, ["leader"])

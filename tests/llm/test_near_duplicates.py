@@ -97,6 +97,28 @@ def test_pages_that_share_only_a_template_are_verified_in_one_pass(table_of, sea
     assert len(seated) == 1
 
 
+def test_pages_that_are_mostly_template_are_verified_in_one_pass(table_of, seated):
+    docs = numbered(prose(0, 172) + prose(n, 28) for n in range(1, 301))
+    groups = near_duplicate_groups(table_of(docs), Similarity(block_weight=25_000))
+    assert rows(groups) == brute_force.near_duplicate_groups(docs, 5, 80)
+    assert len(seated) == 1
+
+
+def test_a_bare_template_meets_its_pages_without_their_meeting_each_other(table_of, seated):
+    pages = [prose(0, 172) + prose(n, 28 + n % 20) for n in range(1, 301)]
+    docs = numbered([*pages, prose(0, 172)])
+    expected = brute_force.near_duplicate_groups(docs, 5, 80)
+    assert 50 < sum(kept for *_, kept in expected) < 100
+    assert rows(near_duplicate_groups(table_of(docs), Similarity(block_weight=25_000))) == expected
+    with_leaders, with_strays = seated
+    assert with_strays.sum() <= with_leaders.sum()
+
+
+def test_a_set_is_aloof_only_if_its_twin_stays_below_the_threshold(table_of):
+    sets = table_of([(80, 90), (80, 91), (500, 90)], "n_shared bigint, n_shingles bigint")
+    assert rows(sets.where(near_duplicates._is_aloof(Similarity()))) == [(80, 91)]
+
+
 def test_a_set_is_ruled_out_only_below_the_threshold(table_of, scratch):
     one, other, alone = prose(0, 104), prose(1, 104), prose(2, 104)
     texts = [(0, one), (1, one[:84]), (2, other), (3, other[:83]), (4, alone), (4, alone[1:])]
