@@ -16,7 +16,8 @@ from tallyhouse.llm.columns import matches, pair_hashes, term_hashes, whole_text
 from tallyhouse.llm.licence_texts import TEMPLATES
 
 # Where a text is cut into paragraphs (also those of a comment), into lines and into sentences.
-PASSAGE_BREAKS = (r"\n[ \t\r]*\n", r"\n[ \t\r#*/;-]*\n", r"\n", r"\n|(?<=[.!?])\s")
+PARAGRAPH_BREAK = r"\n[ \t\r]*\n"
+PASSAGE_BREAKS = (PARAGRAPH_BREAK, r"\n[ \t\r#*/;-]*\n", r"\n", r"\n|(?<=[.!?])\s")
 
 # Comment lines in a row. The repetition is possessive, which keeps a long run off the call stack.
 COMMENT = r"(?m)(?:^[ \t]*[#*/;-].*\R?)++"
@@ -30,10 +31,10 @@ def scan_licences(
     """Name the licences whose wording each ``text`` contains.
 
     The whole text and each of its comments, paragraphs, lines and sentences is matched to the
-    template that it is most like, if they reach ``min_dice``. Case, punctuation, spacing and the
-    spelling of "licence" play no part. Adds ``licence`` and ``dice`` of the best match (null
-    without one; the name that sorts last on a tie) and the sorted ``licences`` of all matches,
-    replacing columns of those names.
+    template that it is most like, if they reach ``min_dice``. So is each run of paragraphs that are
+    worded like one template. Case, punctuation, spacing and the spelling of "licence" play no part.
+    Adds ``licence`` and ``dice`` of the best match (null without one; the name that sorts last on a
+    tie) and the sorted ``licences`` of all matches, replacing columns of those names.
 
     Every row is judged alone and on its whole text, so repeated rows agree and other columns may
     be null. Null, empty and one-word texts match nothing. An empty table stays empty.
@@ -71,8 +72,8 @@ def scan_licences(
             return once(_bigrams(passage), lambda bigrams: best_match(bigrams, among))
 
         pieces = (F.split(whole_text(), pattern) for pattern in PASSAGE_BREAKS)
-        comments = matches(whole_text(), COMMENT)
-        passages = F.array_distinct(F.concat(F.array(whole_text()), comments, *pieces))
+        comments, runs = matches(whole_text(), COMMENT), _paragraph_runs(whole_text(), among)
+        passages = F.array_distinct(F.concat(F.array(whole_text()), comments, runs, *pieces))
         found = F.filter(F.transform(passages, best_of), lambda match: match["dice"] >= min_dice)
         return F.when(F.size(among) > 0, found).otherwise(F.array().cast(MATCHES))
 
@@ -86,6 +87,27 @@ def scan_licences(
     return with_fields(docs, once(once(shortlist, all_matches), summary))
 
 
+def _paragraph_runs(text: Column, templates: Column) -> Column:
+    """For each template, the runs of paragraphs that take half their bigrams or more from it."""
+    gap = "\n\n"
+
+    def described(paragraph: Column) -> Column:
+        return F.struct(paragraph.alias("text"), _bigrams(paragraph).alias("bigrams"))
+
+    def runs(paragraphs: Column, template: Column) -> Column:
+        def text_or_gap(paragraph: Column) -> Column:
+            own = paragraph["bigrams"]
+            is_alike = 2 * F.size(F.array_intersect(own, template["bigrams"])) >= F.size(own)
+            return F.when(is_alike, paragraph["text"]).otherwise(gap)
+
+        return F.split(F.array_join(F.transform(paragraphs, text_or_gap), " "), gap)
+
+    def all_runs(paragraphs: Column) -> Column:
+        return F.flatten(F.transform(templates, lambda template: runs(paragraphs, template)))
+
+    return once(F.transform(F.split(text, PARAGRAPH_BREAK), described), all_runs)
+
+
 def _bigram_sequence(text: Column) -> Column:
     return pair_hashes(term_hashes(F.regexp_replace(text, "(?i)licenc", "licens")))
 

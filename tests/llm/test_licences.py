@@ -80,3 +80,14 @@ def test_a_header_of_several_paragraphs_is_found_in_a_source_file(table_of):
     texts = [f"{header}\n{code}" for header in [*headers, headers[0] + "\n#" * 50_000]]
     found = scan_licences(table_of(list(enumerate(texts))))
     assert [row.licences for row in found.collect()] == [["BSD-3-Clause"]] * len(texts)
+
+
+def test_licences_of_several_paragraphs_are_found_in_a_long_text(table_of):
+    def in_paragraphs(name: str) -> str:
+        return "\n\n".join(textwrap.wrap(max(TEMPLATES[name], key=len), 200))
+
+    filler = "\n\n".join(" ".join(prose(seed, 100)) for seed in range(20))
+    stated = [["BSD-2-Clause"], ["BSD-3-Clause"], ["MIT"], ["Apache-2.0", "BSD-3-Clause"]]
+    texts = ("\n\n".join([filler, *map(in_paragraphs, names), filler]) for names in stated)
+    found = scan_licences(table_of(numbered(texts))).select("doc_id", "licences")
+    assert rows(found) == list(enumerate(stated))
