@@ -20,7 +20,7 @@ from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -129,12 +129,25 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 3) -> Data
     return Scratch(spark).keep(_map_rows(paths.distinct(), normalise, INDEX), "index")
 
 
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index of all archives that any run has normalised into ``folder``, from their sidecars.
+
+    An archive that is still being written has no sidecar yet, and so no rows.
+    """
+    sidecars = spark.read.json(folder, INDEX, mode="FAILFAST", pathGlobFilter="*.idx")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    stem = F.regexp_replace(name, r"\.idx$", "")
+    absolute = Location(spark, folder).absolute().path
+    return sidecars.withColumn("path", F.concat(F.lit(f"{absolute}/"), stem))
+
+
 def read_records(index: DataFrame, range_bytes: int = 4 * 2**20) -> DataFrame:
     """The record at each ``path``, ``offset`` and ``length`` of an index, or of any part of one.
 
     Gives ``record_id``, ``record_type``, ``url``, ``refers_to``, ``payload_bytes``,
-    ``payload_digest`` (hex SHA-1) and ``payload``. For a revisit the payload is null, and size and
-    digest are those of the full payload. Archives are dealt out in ranges of ``range_bytes``.
+    ``payload_digest`` (hex SHA-1) and ``payload``. The payload of an HTTP message is its body, with
+    any chunks joined. For a revisit it is null, and size and digest are those of the full payload.
+    Archives are dealt out in ranges of ``range_bytes``.
     """
 
     def read(entries: Iterator[dict]) -> Iterator[dict]:

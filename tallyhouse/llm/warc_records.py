@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
@@ -14,6 +15,11 @@ RECORD_END = b"\r\n\r\n"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 
+# Servers end lines with or without a carriage return, and may fold a field over several lines.
+HEADER_END = re.compile(rb"\r?\n\r?\n|\Z")
+FOLD = re.compile(r"\r?\n[ \t]+")
+CHUNK_START = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]+)[ \t]*(?:;.*)?\r?\n")
+
 # No header line is longer than this, and a block is copied in pieces of this size.
 PIECE_BYTES = 2**20
 
@@ -43,7 +49,8 @@ def page_record(page: dict, date: str) -> bytes:
 
 def header_fields(header: bytes) -> dict[str, str]:
     """The named fields of a WARC or HTTP header, by their lower-case names."""
-    lines = (line.partition(":") for line in header.decode(errors="replace").split("\n")[1:])
+    unfolded = FOLD.sub(" ", header.decode(errors="replace"))
+    lines = (line.partition(":") for line in unfolded.split("\n")[1:])
     return {name.lower(): value.strip() for name, _, value in lines}
 
 
@@ -77,12 +84,12 @@ def described(record: bytes) -> dict:
     """What a whole record holds. A revisit has no payload, but states its size and digest."""
     header, _, rest = record.partition(RECORD_END)
     fields = header_fields(header)
-    http, payload = b"", rest[: int(fields["content-length"])]
+    http, payload = {}, rest[: int(fields["content-length"])]
     if fields.get("content-type", "").startswith("application/http"):
-        http, _, payload = payload.partition(RECORD_END)
+        http, payload = _http_message(payload)
     size, digest = len(payload), hashlib.sha1(payload).hexdigest()
     if fields.get("warc-type") == "revisit":
-        stated = header_fields(http).get("content-length", "")
+        stated = http.get("content-length", "")
         payload, size = None, int(stated) if stated.isdecimal() else None
         digest = _sha1_hex(fields.get("warc-payload-digest", ""))
     return {
@@ -96,6 +103,26 @@ def described(record: bytes) -> dict:
     }
 
 
+def _http_message(block: bytes) -> tuple[dict[str, str], bytes]:
+    """The header fields of an HTTP message, and its body without the framing of its transfer."""
+    end = HEADER_END.search(block)
+    fields, body = header_fields(block[: end.start()]), block[end.end() :]
+    is_chunked = "chunked" in fields.get("transfer-encoding", "").lower()
+    return fields, _joined_chunks(body) if is_chunked else body
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """A chunked body as far as it goes. One that a crawler has joined already stays as it is."""
+    chunks, at = [], 0
+    while start := CHUNK_START.match(body, at):
+        size = int(start[1], 16)
+        at = start.end() + size
+        chunks.append(body[start.end() : at])
+        if not size or at + len(b"\r\n") >= len(body):
+            return b"".join(chunks)
+    return body
+
+
 def _sha1_hex(labelled: str) -> str | None:
     algorithm, _, value = labelled.lower().partition(":")
     if algorithm != "sha1":

@@ -12,11 +12,12 @@ from pyspark.errors import PythonException
 
 from tallyhouse.llm.jobs import archived_pages
 from tallyhouse.llm.tables import SCHEMAS
-from tallyhouse.llm.warc import GZIP, normalise_archives, read_records, write_archives
-from tallyhouse.llm.warc_records import split_records
+from tallyhouse.llm.warc import GZIP, normalise_archives, read_index, read_records, write_archives
+from tallyhouse.llm.warc_records import described, split_records
 from tests.compare import in_order, rows
 
 LOOKALIKE = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
+CHUNKED = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
 
 
 def _record(kind: str, block: bytes) -> bytes:
@@ -64,6 +65,43 @@ def test_each_record_becomes_a_member_that_the_sidecar_points_to(table_of, tmp_p
     assert rows(second.select("record_type", "payload")) == [("resource", blocks[1])]
 
 
+def test_the_sidecars_give_the_index_of_earlier_runs(spark, table_of, tmp_path):
+    target, indexes = tmp_path / "all members", []
+    target.mkdir()
+    assert read_index(spark, str(target)).isEmpty()
+    for name in ("plain", "a+b 100%"):
+        source = tmp_path / f"{name}.warc.gz"
+        source.write_bytes(gzip.compress(_record("resource", name.encode())))
+        indexes += rows(normalise_archives(table_of([(str(source),)], "path string"), str(target)))
+
+    index = read_index(spark, str(target))
+    assert rows(index) == in_order(indexes)
+    assert rows(read_records(index).select("payload")) == [(b"a+b 100%",), (b"plain",)]
+
+
+@pytest.mark.parametrize(
+    ("response", "payload"),
+    [
+        (b"HTTP/1.0 200 OK\nServer: old\n\none\r\n\r\ntwo", b"one\r\n\r\ntwo"),
+        (b"HTTP/1.1 200 OK\r\n\r\n\n\none", b"\n\none"),
+        (b"HTTP/1.1 204 No Content\r\n", b""),
+        (CHUNKED + b"3;x=y\r\none\r\nA\r\n\r\n0\r\n\r\ntwo\r\n0\r\n\r\n", b"one\r\n0\r\n\r\ntwo"),
+        (CHUNKED + b"3\r\none\r\nff\r\ncut", b"onecut"),
+        (CHUNKED + b"<p>joined by the crawler", b"<p>joined by the crawler"),
+        (CHUNKED + b"2\r\nnumbers", b"2\r\nnumbers"),
+    ],
+)
+def test_a_payload_is_the_body_that_the_server_meant(response, payload):
+    record = _record("response\r\nContent-Type: application/http", response)
+    assert described(record)["payload"] == payload
+
+
+def test_a_field_may_go_on_in_the_next_line():
+    record = _record("resource\r\nWARC-Target-URI:\r\n\t<http://example.org/>", b"")
+    [fields] = [fields for fields, pieces in split_records(io.BytesIO(record)) if list(pieces)]
+    assert fields["warc-target-uri"] == described(record)["url"] == "<http://example.org/>"
+
+
 @pytest.mark.parametrize(
     "damaged",
     [b"HTTP/1.1\r\n\r\n", b"WARC/1.1\r\nA: b", _record("x", b"abc")[:-5], _record("x", b"") + b"?"],
