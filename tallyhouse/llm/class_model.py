@@ -2,19 +2,22 @@
 
     P(word | previous word) = P(class | previous class) * P(word | class)
 
-Tokens are the words, with A to Z lower-cased, and then one end of text. Every token belongs to a
-*unit*: the end and each of the most frequent words are units of their own, and all other words
-are tied into units by how they begin and end. Spark counts every word and every pair of units.
-Exchange clustering then sorts the units into classes, on a table whose size does not depend on
-the corpus.
+Tokens are the words, with A to Z lower-cased, and then one end of text. Spark counts every word
+and every pair of words, and exchange clustering gives each word a class by its own neighbours.
+
+The clustering starts from classes of *units*: the end and each of the most frequent words are units
+of their own, and all other words are tied into units by how they begin and end. Only a word that
+training never saw is scored in its unit's class.
 
 The vocabulary stays a table. Only its bounded head goes to the tasks, which takes the frequent
 words out of the join that looks up the rest.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -23,16 +26,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import constant
 from tallyhouse.llm.arrays import Words, as_lists, offsets, scrambled, text_slices
-from tallyhouse.llm.exchange import class_bigrams, exchange_classes
+from tallyhouse.llm.exchange import exchange_classes
+from tallyhouse.llm.word_exchange import END, PAIR_COUNTS, counted_pairs, exchange_words
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import Scratch
 
 TIERS_PER_DOUBLING = 8
 
+# What a task holds at once: the slices of text whose pairs it counts, or a shard's tokens.
+SLICES_PER_COUNT = 4
+TOKENS_PER_SHARD = 1_000_000
+
 PARTIAL_SCORES = (
     "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_classes double, "
-    "rare array<bigint>"
+    "rare array<bigint>, spelt array<bigint>, before array<bigint>, after array<bigint>"
 )
 
 
@@ -77,13 +86,15 @@ class Lexicon:
 class ClassModel:
     """What :func:`fit_class_model` learnt from ``n_tokens`` tokens of ``n_types`` kinds.
 
-    ``word_counts`` has a ``count`` per ``word`` hash. ``transitions`` are the probabilities of
+    ``word_counts`` has a ``count`` and a ``class`` per ``word`` hash. ``head_classes`` are those of
+    the lexicon's words, and ``class_of`` those of the units. ``transitions`` are the chances of
     each class after each class. A word's probability in its class is its count plus one, over the
     class's ``masses``: its tokens, its kinds of token and one more for unseen words.
     """
 
     word_counts: DataFrame
     lexicon: Lexicon
+    head_classes: np.ndarray
     class_of: np.ndarray
     transitions: np.ndarray
     masses: np.ndarray
@@ -99,8 +110,9 @@ def fit_class_model(
     spelling_units: int = 512,
     head_words: int = 2**18,
 ) -> ClassModel:
-    """Count all of every ``text`` and cluster the units into ``classes``.
+    """Count all of every ``text`` and cluster all its words into ``classes``.
 
+    ``word_units`` and ``spelling_units`` shape the first classes, which any word can leave.
     ``head_words`` bounds what is sent to the tasks, and has no effect on scores. Words are told
     apart by a 64-bit hash. A null or empty text is just an end of text, and a repeated row counts
     again. An empty table gives a model that knows no token.
@@ -108,12 +120,12 @@ def fit_class_model(
     if classes < 2 or spelling_units < 1:
         raise ValueError("The model needs two classes and one spelling unit at least.")
     texts = docs.select("text")
-    counts = Scratch(docs.sparkSession).keep(_word_counts(texts, spelling_units), "words")
-    census = counts.groupBy(_tier().alias("tier"), "spelling").count().toPandas()
+    counts = Scratch(docs.sparkSession).keep(_word_counts(texts), "words")
+    census = counts.groupBy(_tier().alias("tier")).count().toPandas()
     reaching = census.groupby("tier")["count"].sum()[::-1].cumsum()
     lowest_tier = min(reaching.index[reaching <= max(head_words, word_units)], default=np.inf)
-    head = counts.where(_tier() >= float(lowest_tier)).toArrow()
-    head = head.sort_by([("count", "descending"), ("word", "ascending")])
+    by_rank = [("count", "descending"), ("word", "ascending")]
+    head = counts.where(_tier() >= float(lowest_tier)).toArrow().sort_by(by_rank)
     lexicon = Lexicon(
         pd.Index(head["word"].to_numpy()),
         head["count"].to_numpy(),
@@ -123,16 +135,20 @@ def fit_class_model(
     bigrams = _unit_bigrams(texts, lexicon)
     class_of = exchange_classes(bigrams, classes)
 
-    n_texts = int(bigrams[0].sum())
-    kinds = np.zeros(lexicon.units, np.int64)
-    np.add.at(kinds, census["spelling"].to_numpy(np.int64), census["count"].to_numpy(np.int64))
-    np.subtract.at(kinds, head["spelling"].to_numpy()[: lexicon.word_units], 1)
-    kinds[0], kinds[1 + spelling_units :] = n_texts > 0, 1
+    n_texts, n_tokens = int(bigrams[0].sum()), int(bigrams.sum())
+    shards = max(math.ceil(n_tokens / TOKENS_PER_SHARD), 1)
+    pair_counts = _word_pairs(texts, lexicon, class_of, shards)
+    words, pairs = exchange_words(pair_counts, lexicon.words, shards, classes)
 
-    pairs = class_bigrams(bigrams, class_of, classes)
-    masses = pairs.sum(axis=0) + np.bincount(class_of, kinds, classes) + 1
-    totals = n_texts, int(bigrams.sum()), int(kinds.sum())
-    return ClassModel(counts, lexicon, class_of, _smoothed(pairs), masses, *totals)
+    head = words.where(_tier() >= float(lowest_tier)).toArrow()
+    head_classes = head.sort_by(by_rank)["class"].to_numpy()
+    kinds = np.zeros(classes, np.int64)
+    kinds[0] = n_texts > 0
+    for number, size in words.groupBy("class").count().collect():
+        kinds[number] = size
+    masses = pairs.sum(axis=0) + kinds + 1
+    totals = n_texts, n_tokens, int(kinds.sum())
+    return ClassModel(words, lexicon, head_classes, class_of, _smoothed(pairs), masses, *totals)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -149,15 +165,21 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     partial = _partial_scores(texts, model).withColumn("row", F.monotonically_increasing_id())
     partial = Scratch(spark).keep(partial, "scores")
 
-    rare = partial.select("row", F.explode("rare").alias("word"))
+    rare = partial.select("row", F.posexplode(F.arrays_zip("rare", "spelt")))
+    rare = rare.select("row", "pos", F.col("col.rare").alias("word"), "col.spelt")
+    placed = F.struct("pos", F.coalesce("class", "spelt").alias("class"))
     found = (
-        lookup(rare, model.word_counts.select("word", "count"), ["word"])
+        lookup(rare, model.word_counts, ["word"], "left")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
+        .agg(
+            F.count("count").alias("n_rare"),
+            F.sum(F.log10(F.col("count") + 1)).alias("log_rare"),
+            F.sort_array(F.collect_list(placed))["class"].alias("classes"),
+        )
     )
     log_counts = F.col("log_counts") + F.zeroifnull("log_rare")
     log_total = float(np.log10(model.n_tokens + model.n_types + 1))
-    score = log_counts + F.col("log_classes")
+    score = log_counts + F.col("log_classes") + F.zeroifnull(_rare_steps(model))
     return partial.join(found, "row", "left").select(
         "doc_id",
         "n_tokens",
@@ -168,6 +190,22 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _rare_steps(model: ClassModel) -> Column:
+    """The log10 weight of the steps into and out of a text's rare words, by their ``classes``."""
+    log_steps = np.log10(model.transitions / model.masses)
+    table = constant(log_steps.ravel().tolist(), "array<double>")
+
+    def step(previous: Column, following: Column) -> Column:
+        return F.get(table, (previous * len(log_steps) + following).cast("int"))
+
+    def around(own: Column, at: Column) -> Column:
+        before, after = F.get("before", at), F.get("after", at)
+        previous = F.when(before >= 0, before).otherwise(F.get("classes", at - 1))
+        return step(previous, own) + F.when(after >= 0, step(own, after)).otherwise(0.0)
+
+    return F.aggregate(F.transform("classes", around), F.lit(0.0), lambda total, one: total + one)
+
+
 def _tier() -> Column:
     """A word's count on a logarithmic scale.
 
@@ -184,17 +222,29 @@ def _spelling_units(words: Words, units: int) -> np.ndarray:
     return 1 + (scrambled(spelling) % np.uint64(units)).astype(np.int64)
 
 
-def _word_counts(texts: DataFrame, spelling_units: int) -> DataFrame:
+def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             words = Words(rows["text"], fold_case=True)
             codes, distinct = pd.factorize(words.hashes.view(np.int64))
-            spelling = np.empty(len(distinct), np.int32)
-            spelling[codes] = _spelling_units(words, spelling_units)
-            yield pa.record_batch({"word": distinct, "spelling": spelling, "n": np.bincount(codes)})
+            yield pa.record_batch({"word": distinct, "n": np.bincount(codes)})
+
+    counted = texts.mapInArrow(count, "word bigint, n bigint").groupBy("word")
+    return counted.agg(F.sum("n").alias("count"))
 
-    counted = texts.mapInArrow(count, "word bigint, spelling int, n bigint").groupBy("word")
-    return counted.agg(F.min("spelling").alias("spelling"), F.sum("n").alias("count"))
+
+def _word_pairs(texts: DataFrame, lexicon: Lexicon, class_of: np.ndarray, shards: int) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remaining = text_slices(batches)
+        while slices := list(islice(remaining, SLICES_PER_COUNT)):
+            tokens, start = [], []
+            for rows in slices:
+                words = Words(rows["text"], fold_case=True)
+                tokens.append(np.insert(words.hashes.view(np.int64), words.bounds[1:], END))
+                start.append(class_of[lexicon.tokens(words).unit])
+            yield counted_pairs(np.hstack(tokens), np.hstack(start), lexicon.words, shards)
+
+    return texts.mapInArrow(count, PAIR_COUNTS)
 
 
 def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
@@ -240,8 +290,13 @@ def _smoothed(pairs: np.ndarray) -> np.ndarray:
 
 
 def _partial_scores(texts: DataFrame, model: ClassModel) -> DataFrame:
-    """All that a text's score needs but the counts of its ``rare`` words, those beyond the head."""
+    """All that a text's score needs but the counts and classes of its ``rare`` words.
+
+    Those are the words beyond the head. Each comes with the class that it is ``spelt`` like, and
+    the classes ``before`` and ``after`` it, which are -1 where that word is rare too.
+    """
     lexicon, class_of, n_texts = model.lexicon, model.class_of, model.n_texts
+    by_rank = np.append(model.head_classes, -1)
     log_steps = np.log10(model.transitions / model.masses)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,14 +307,20 @@ def _partial_scores(texts: DataFrame, model: ClassModel) -> DataFrame:
             holder = tokens.text[tokens.unit > 0][in_head]
             n_head = np.bincount(holder, minlength=len(rows))
             log_counts = np.log10(lexicon.counts[tokens.rank[in_head]] + 1)
-            steps = log_steps[class_of[tokens.previous], class_of[tokens.unit]]
+            own = np.insert(by_rank[tokens.rank], words.bounds[1:], 0)
+            previous, rare = np.roll(own, 1), np.flatnonzero(own < 0)
+            steps = np.where((previous >= 0) & (own >= 0), log_steps[previous, own], 0)
+            bounds = offsets(words.counts - n_head)
             columns = {
                 "doc_id": rows["doc_id"],
                 "n_tokens": words.counts + 1,
                 "n_known": n_head + (n_texts > 0),
                 "log_counts": np.bincount(holder, log_counts, len(rows)) + np.log10(n_texts + 1),
                 "log_classes": np.bincount(tokens.text, steps),
-                "rare": as_lists(words.hashes[~in_head], offsets(words.counts - n_head)),
+                "rare": as_lists(words.hashes[~in_head], bounds),
+                "spelt": as_lists(class_of[tokens.unit[rare]], bounds),
+                "before": as_lists(previous[rare], bounds),
+                "after": as_lists(own[rare + 1], bounds),
             }
             yield pa.record_batch(columns)
 

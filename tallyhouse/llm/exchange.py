@@ -2,6 +2,9 @@
 
 import numpy as np
 
+# A sweep that adds no more than this to the log-likelihood per token is the last.
+MIN_GAIN = 1e-4
+
 
 def class_bigrams(bigrams: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
     """The counts of ``bigrams`` summed by the classes of both sides."""
@@ -9,7 +12,7 @@ def class_bigrams(bigrams: np.ndarray, class_of: np.ndarray, classes: int) -> np
     return membership.T @ bigrams @ membership
 
 
-def exchange_classes(bigrams: np.ndarray, classes: int, min_gain: float = 1e-4) -> np.ndarray:
+def exchange_classes(bigrams: np.ndarray, classes: int, min_gain: float = MIN_GAIN) -> np.ndarray:
     """A class for each unit of a square table of counts, found by moving one unit at a time.
 
     Each unit goes to the class in which the class bigram model makes the counted text most likely.
@@ -40,6 +43,69 @@ def exchange_classes(bigrams: np.ndarray, classes: int, min_gain: float = 1e-4)
     return class_of
 
 
+def log_likelihood(pairs: np.ndarray) -> float:
+    """The part of the counted text's log-likelihood that depends on the classes."""
+    return _n_log_n(pairs).sum() - 2 * _n_log_n(pairs.sum(axis=0)).sum()
+
+
+def best_classes(
+    pairs: np.ndarray, contexts: np.ndarray, loops: np.ndarray, old: np.ndarray
+) -> np.ndarray:
+    """The best class for each of some words if it alone moved. ``pairs`` follows the moves.
+
+    ``contexts`` counts the classes before and after each word, its ``loops`` to itself included.
+    """
+    each, classes = np.arange(len(old)), len(pairs)
+    sizes, totals, diagonal = contexts[:, 0].sum(axis=1), pairs.sum(axis=0), pairs.diagonal()
+    contexts[each, :, old] -= loops[:, None]
+    before, after = contexts[:, 0], contexts[:, 1]
+
+    # Most words have few neighbours and small counts, so equal cells are worked out only once.
+    lines, flat = np.vstack((pairs, pairs.T)), contexts.reshape(len(old), -1)
+    word, line = np.divmod(np.flatnonzero(flat != 0), 2 * classes)
+    added = flat[word, line]
+    kinds, kind = np.unique(added.astype(np.int64) * 2 * classes + line, return_inverse=True)
+    amount, of_line = np.divmod(kinds, 2 * classes)
+    grown = _n_log_n(lines[of_line] + amount[:, None]) - _n_log_n(lines)[of_line]
+    grown[np.arange(len(kinds)), of_line % classes] = 0
+    distinct, size = np.unique(sizes, return_inverse=True)
+    gains = (-2 * _growth(totals, distinct[:, None]))[size]
+    widths = np.bincount(word, minlength=len(old))
+    firsts = np.cumsum(widths) - widths
+    for width in np.unique(widths):
+        alike = np.flatnonzero(widths == width)
+        gains[alike] += grown[kind[firsts[alike] + np.arange(width)[:, None]]].sum(axis=0)
+
+    # Joining a neighbour's class fills the diagonal, and cells that the word has just left.
+    at, to = np.divmod(np.flatnonzero(before + after + loops[:, None] != 0), classes)
+    was, into, out = old[at], before[at, to], after[at, to]
+    change = _growth(diagonal[to], into + out + loops[at])
+    for cell, left, joined in ((pairs[to, was], into, after), (pairs[was, to], out, before)):
+        change += _growth(cell - left, joined[at, was]) - _growth(cell, joined[at, was])
+    gains[at, to] += change
+
+    regained = _growth(lines[line, old[word]] - added, added) * (line % classes != old[word])
+    inside = before[each, old] + after[each, old] + loops
+    staying = _growth(diagonal[old] - inside, inside) - 2 * _growth(totals[old] - sizes, sizes)
+    # A word stays unless it gains more than floating-point error.
+    noise = 1e-14 * _n_log_n(totals.sum())
+    gains[each, old] = staying + np.bincount(word, regained, len(old)) + noise
+    new = 1 + gains[:, 1:].argmax(axis=1)
+
+    moved = np.flatnonzero(new != old)
+    shift = np.eye(classes)[new[moved]] - np.eye(classes)[old[moved]]
+    pairs += before[moved].T @ shift + shift.T @ after[moved] + np.diag(loops[moved] @ shift)
+    return new
+
+
+def _n_log_n(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))
+
+
+def _growth(counts: np.ndarray, added) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
 def _add_unit(
     pairs: np.ndarray, to: int, before: np.ndarray, after: np.ndarray, loops: float
 ) -> None:
@@ -50,11 +116,6 @@ def _add_unit(
 
 def _gains(pairs: np.ndarray, before: np.ndarray, after: np.ndarray, loops: float) -> np.ndarray:
     """What the log-likelihood gains if a unit that is in no class joins each of them."""
-
-    def growth(counts: np.ndarray, added) -> np.ndarray:
-        grown = counts + added
-        return grown * np.log(np.maximum(grown, 1)) - counts * np.log(np.maximum(counts, 1))
-
-    cells = growth(pairs, after) + growth(pairs.T, before)
-    np.fill_diagonal(cells, growth(pairs.diagonal(), before + after + loops))
-    return cells.sum(axis=1) - 2 * growth(pairs.sum(axis=0) + after, before.sum() + loops)
+    cells = _growth(pairs, after) + _growth(pairs.T, before)
+    np.fill_diagonal(cells, _growth(pairs.diagonal(), before + after + loops))
+    return cells.sum(axis=1) - 2 * _growth(pairs.sum(axis=0) + after, before.sum() + loops)

@@ -6,9 +6,9 @@ import zlib
 import numpy as np
 import pytest
 
-from tallyhouse.llm import arrays, jobs
+from tallyhouse.llm import arrays, class_model, jobs
 from tallyhouse.llm.class_model import fit_class_model, score_texts
-from tallyhouse.llm.exchange import class_bigrams, exchange_classes
+from tallyhouse.llm.exchange import best_classes, class_bigrams, exchange_classes
 from tests.compare import assert_close, in_order, rows
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, numbered, prose
@@ -45,6 +45,33 @@ def test_parts_of_speech_become_classes_and_order_matters(table_of):
     assert reversed_score < in_order_score - 8
 
 
+def test_a_word_is_moved_to_the_class_that_a_full_recount_finds_best():
+    draw = np.random.default_rng(0)
+    units = draw.zipf(1.4, 2000) % 40
+    bigrams = np.zeros((40, 40))
+    np.add.at(bigrams, (np.roll(units, 1), units), 1)
+    class_of = np.append(0, draw.integers(1, 6, 39))
+    contexts = np.stack((bigrams.T, bigrams), axis=1) @ np.eye(6)[class_of]
+    pairs = class_bigrams(bigrams, class_of, 6)
+    chosen = best_classes(pairs, contexts[1:], bigrams.diagonal()[1:], class_of[1:])
+    for unit, to in enumerate(chosen, 1):
+        moves = (np.where(np.arange(40) == unit, other, class_of) for other in range(1, 6))
+        assert to == 1 + np.argmax([_log_likelihood(bigrams, moved, 6) for moved in moves])
+
+
+@pytest.mark.parametrize("head_words", [4, 1000])
+def test_rare_words_that_are_spelt_alike_get_classes_by_their_neighbours(
+    table_of, monkeypatch, head_words
+):
+    monkeypatch.setattr(class_model, "TOKENS_PER_SHARD", 200)
+    texts = [text for n in range(40) for text in (f"the x{n}nzz", f"we x{n}vzz it")] * 2
+    model = fit_class_model(table_of(numbered(texts)), 6, word_units=4, head_words=head_words)
+    scored = score_texts(table_of([(1, "the x7nzz"), (2, "the x7vzz")]), model)
+    (_, fitting), (_, misplaced) = rows(scored.select("doc_id", "score"))
+    assert 10**fitting == pytest.approx(1 / 80, rel=0.25)
+    assert misplaced < fitting - 3
+
+
 def test_transitions_and_emissions_each_sum_to_one(table_of):
     model = fit_class_model(table_of(numbered([prose(0, 2000, 300)])), classes=6, word_units=20)
     assert model.transitions.sum(axis=1) == pytest.approx(1) and model.transitions.all()
