@@ -6,7 +6,7 @@ compared with a passage only if their sizes are close enough. The scan is a sing
 without a shuffle and without Python on the executors.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,17 @@ from tallyhouse.llm.licence_texts import TEMPLATES
 
 # Where a text is cut into paragraphs (also those of a comment), into lines and into sentences.
 PARAGRAPH_BREAK = r"\n[ \t\r]*\n"
-PASSAGE_BREAKS = (PARAGRAPH_BREAK, r"\n[ \t\r#*/;-]*\n", r"\n", r"\n|(?<=[.!?])\s")
+SENTENCE_BREAK = r"\n|(?<=[.!?])\s"
+PASSAGE_BREAKS = (PARAGRAPH_BREAK, r"\n[ \t\r#*/;-]*\n", r"\n", SENTENCE_BREAK)
 
 # Comment lines in a row. The repetition is possessive, which keeps a long run off the call stack.
 COMMENT = r"(?m)(?:^[ \t]*[#*/;-].*\R?)++"
 
 MATCHES = "array<struct<dice: double, licence: string>>"
+GROWING_RUN = (
+    "struct<bigrams: array<bigint>, last_term: array<bigint>, stop: int, "
+    "best: struct<match: struct<dice: double, licence: string>, start: int, stop: int>>"
+)
 
 
 def scan_licences(
@@ -32,7 +37,8 @@ def scan_licences(
 
     The whole text and each of its comments, paragraphs, lines and sentences is matched to the
     template that it is most like, if they reach ``min_dice``. So is each run of paragraphs that are
-    worded like one template. Case, punctuation, spacing and the spelling of "licence" play no part.
+    worded like one template, and the best run of sentences from each sentence on.
+    Case, punctuation, spacing and the spelling of "licence" play no part.
     Adds ``licence`` and ``dice`` of the best match (null without one; the name that sorts last on a
     tie) and the sorted ``licences`` of all matches, replacing columns of those names.
 
@@ -75,6 +81,7 @@ def scan_licences(
         comments, runs = matches(whole_text(), COMMENT), _paragraph_runs(whole_text(), among)
         passages = F.array_distinct(F.concat(F.array(whole_text()), comments, runs, *pieces))
         found = F.filter(F.transform(passages, best_of), lambda match: match["dice"] >= min_dice)
+        found = F.concat(found, _sentence_runs(whole_text(), among, best_match, min_dice))
         return F.when(F.size(among) > 0, found).otherwise(F.array().cast(MATCHES))
 
     def summary(found: Column) -> Column:
@@ -108,8 +115,60 @@ def _paragraph_runs(text: Column, templates: Column) -> Column:
     return once(F.transform(F.split(text, PARAGRAPH_BREAK), described), all_runs)
 
 
+def _sentence_runs(
+    text: Column, templates: Column, best_match: Callable[[Column, Column], Column], min_dice: float
+) -> Column:
+    """The matches of the best run of consecutive sentences from each sentence on.
+
+    A run grows until it has more bigrams, or more sentences, than a match can have bigrams. One
+    that lies mostly inside a better run is only a misreading of it, and does not count.
+    """
+    largest = F.array_max(F.transform(templates["bigrams"], lambda bigrams: F.size(bigrams)))
+    most = F.ceil(largest * (2 - min_dice) / min_dice)
+
+    def best_from(sentences: Column, start: Column) -> Column:
+        def grow(run: Column, terms: Column) -> Column:
+            def scored(bigrams: Column) -> Column:
+                match, stop = best_match(bigrams, templates), run["stop"] + 1
+                whole = F.struct(match.alias("match"), start.alias("start"), stop.alias("stop"))
+                fields = bigrams, F.slice(terms, -1, 1), stop, F.greatest(run["best"], whole)
+                return F.struct(*fields).cast(GROWING_RUN)
+
+            grown = F.array_union(run["bigrams"], pair_hashes(F.concat(run["last_term"], terms)))
+            return F.when(F.size(run["bigrams"]) > most, run).otherwise(once(grown, scored))
+
+        empty = F.struct(F.array(), F.array(), start, F.lit(None)).cast(GROWING_RUN)
+        following = F.slice(sentences, start + 1, F.least(most + 1, F.size(sentences)).cast("int"))
+        opening = pair_hashes(F.flatten(F.slice(sentences, start + 1, 2)))
+        can_open = F.arrays_overlap(opening, F.flatten(templates["bigrams"]))
+        return F.when(can_open, F.aggregate(following, empty, grow)["best"])
+
+    def matching(sentences: Column) -> Column:
+        runs = F.transform(sentences, lambda _, start: best_from(sentences, start))
+        return F.filter(runs, lambda run: run["match"]["dice"] >= min_dice)
+
+    def unbeaten(runs: Column) -> Column:
+        def beats(other: Column, run: Column) -> Column:
+            shared = F.least(run["stop"], other["stop"]) - F.greatest(run["start"], other["start"])
+            is_better = other["match"]["dice"] > run["match"]["dice"]
+            return is_better & (2 * shared >= run["stop"] - run["start"])
+
+        def stands(run: Column) -> Column:
+            is_several = run["stop"] - run["start"] > 1
+            return is_several & ~F.exists(runs, lambda other: beats(other, run))
+
+        return F.filter(runs, stands)["match"]
+
+    sentences = F.transform(F.split(text, SENTENCE_BREAK), _terms)
+    return once(once(F.filter(sentences, lambda terms: F.size(terms) > 0), matching), unbeaten)
+
+
+def _terms(text: Column) -> Column:
+    return term_hashes(F.regexp_replace(text, "(?i)licenc", "licens"))
+
+
 def _bigram_sequence(text: Column) -> Column:
-    return pair_hashes(term_hashes(F.regexp_replace(text, "(?i)licenc", "licens")))
+    return pair_hashes(_terms(text))
 
 
 def _bigrams(text: Column) -> Column:

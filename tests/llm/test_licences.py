@@ -91,3 +91,20 @@ def test_licences_of_several_paragraphs_are_found_in_a_long_text(table_of):
     texts = ("\n\n".join([filler, *map(in_paragraphs, names), filler]) for names in stated)
     found = scan_licences(table_of(numbered(texts))).select("doc_id", "licences")
     assert rows(found) == list(enumerate(stated))
+
+
+def test_licences_of_several_sentences_are_found_inside_one_long_line(table_of):
+    two, three, mit = (max(TEMPLATES[n], key=len) for n in ("BSD-2-Clause", "BSD-3-Clause", "MIT"))
+    interrupted = three.replace("THIS SOFTWARE IS", "Turn to the next page. THIS SOFTWARE IS")
+    stated = [[three], [two], [two, three], [three, three], [mit, three], [interrupted]]
+    filler = " ".join(" ".join(prose(seed, 15)) + "." for seed in range(40))
+    texts = (" ".join([filler, *wordings, filler]).split() for wordings in stated)
+    found = scan_licences(table_of(numbered(texts))).select("doc_id", "licences", "dice")
+    assert rows(found) == [
+        (0, ["BSD-3-Clause"], 1.0),
+        (1, ["BSD-2-Clause"], 1.0),
+        (2, ["BSD-2-Clause", "BSD-3-Clause"], 1.0),
+        (3, ["BSD-3-Clause"], 1.0),
+        (4, ["BSD-3-Clause", "MIT"], 1.0),
+        (5, ["BSD-3-Clause"], brute_force.dice(interrupted, three)),
+    ]
