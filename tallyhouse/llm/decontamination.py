@@ -7,13 +7,14 @@ Python runs on the executors.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_of, once, spare_name
+from tallyhouse.functions.columns import all_of, any_of, once, spare_name
 from tallyhouse.llm.columns import term_hashes, whole_text
 from tallyhouse.operators.joins import stack
 from tallyhouse.sources.scratch import Scratch
@@ -23,6 +24,19 @@ def _hashed_places(mask: str) -> list[int]:
     return [place for place, mark in enumerate(mask) if mark == "#"]
 
 
+def _missed(masks: Sequence[str], length: int, substitutions: int) -> tuple[int, ...] | None:
+    """Places for the substitutions among ``length`` terms that leave room for no mask, if any."""
+    placed = [
+        {shift + place for place in _hashed_places(mask)}
+        for mask in masks
+        for shift in range(length - len(mask) + 1)
+    ]
+    for changed in combinations(range(length), substitutions):
+        if not any(places.isdisjoint(changed) for places in placed):
+            return changed
+    return None
+
+
 @dataclass(frozen=True)
 class OverlapRule:
     """Two texts overlap where ``window`` aligned terms differ in at most ``substitutions``.
@@ -30,26 +44,38 @@ class OverlapRule:
     A place beyond the end of either text counts as a difference, so the default also covers every
     exact run of 13 terms. In a mask, ``#`` is a hashed term and ``-`` an ignored one. The masks
     must be lossless: wherever the differences fall, one of them fits in between.
+
+    An item shorter than the window is compared whole, and may differ in the same share of its
+    terms, rounded down. One with fewer than ``min_terms`` is not searched: by default a lone word,
+    which is no quotation.
     """
 
     window: int = 16
     substitutions: int = 3
     masks: tuple[str, ...] = ("##-#-###", "###---#--##")
+    min_terms: int = 2
 
     def __post_init__(self):
-        placed = [
-            {shift + place for place in _hashed_places(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(places.isdisjoint(changed) for places in placed):
-                raise ValueError(f"The masks miss an overlap with substitutions at {changed}.")
-
-    @property
-    def margin(self) -> int:
-        """How far before a seed a window that holds it can begin."""
-        return self.window - min(map(len, self.masks))
+        if (changed := _missed(self.masks, self.window, self.substitutions)) is not None:
+            raise ValueError(f"The masks miss an overlap with substitutions at {changed}.")
+        if not 1 <= self.min_terms <= self.window:
+            raise ValueError("min_terms must be at least 1 and at most the window.")
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """Lossless masks for ``length`` terms, up to a window's.
+
+        If the rule's own are not, the heaviest lossless piece of one, or solid run, stands in.
+        """
+        tolerated = length * self.substitutions // self.window
+        if _missed(self.masks, length, tolerated) is None:
+            return self.masks
+        pieces = dict.fromkeys(
+            mask[start:stop].strip("-")
+            for mask in ("#" * length, *self.masks)
+            for start, stop in combinations(range(len(mask) + 1), 2)
+        )
+        lossless = (piece for piece in pieces if _missed([piece], length, tolerated) is None)
+        return (max(lossless, key=lambda piece: piece.count("#")),)
 
 
 def flag_contamination(
@@ -60,8 +86,8 @@ def flag_contamination(
 ) -> DataFrame:
     """Mark each ``text`` that overlaps the ``text`` of a benchmark item under ``rule``.
 
-    Terms are runs of letters and digits, in any case. An item with too few terms for the rule must
-    appear whole, and one shorter than the shortest mask is too common to count. Adds, in place of
+    Terms are runs of letters and digits, in any case. Items shorter than the rule's window bring
+    shorter masks, which cost nothing where the benchmark has no such item. Adds, in place of
     columns of those names, ``contaminated``, ``item_ids`` (sorted) and ``matched_terms``, the
     positions from 0 of the terms that agree with an item.
 
@@ -74,17 +100,28 @@ def flag_contamination(
     scratch = Scratch(docs.sparkSession)
     identity = F.struct("doc_id", F.xxhash64("text").alias("version"))
 
-    needed = F.least("n_terms", F.lit(rule.window - rule.substitutions)).alias("needed")
-    items = _seeds(benchmark, F.col("item_id"), rule).withColumnRenamed("owner", "item_id")
+    sizes = benchmark.select(F.least(F.size(term_hashes(whole_text())), F.lit(rule.window)))
+    lengths = {rule.window, *(n for (n,) in sizes.distinct().collect() if n >= rule.min_terms)}
+    suited = {n: rule.masks_for(n) for n in sorted(lengths)}
+    masks = sorted({mask for some in suited.values() for mask in some})
+
+    length = F.least("n_terms", F.lit(rule.window))
+    needed = (length - F.floor(length * rule.substitutions / rule.window)).alias("needed")
+    is_suited = any_of(
+        (length == n) & F.col("mask").isin(*map(masks.index, some)) for n, some in suited.items()
+    )
+    items = _seeds(benchmark, F.col("item_id"), rule.window, masks).where(is_suited)
+    items = items.withColumnRenamed("owner", "item_id")
     items = items.select("seed", "item_id", F.col("context").alias("expected"), needed).distinct()
     items = scratch.keep(items, "seeds")
     passes = max(math.ceil(items.count() / seeds_per_pass), 1)
     block = F.pmod(F.xxhash64(*items.columns), F.lit(passes))
 
-    seeds = _seeds(docs, identity, rule)
+    seeds = _seeds(docs, identity, rule.window, masks)
     hits = stack(seeds.join(F.broadcast(items.where(block == n)), "seed") for n in range(passes))
+    verified = _verified_terms(rule.window, masks)
     overlaps = (
-        hits.select("owner", "item_id", F.explode(_verified_terms(rule)).alias("term"))
+        hits.select("owner", "item_id", F.explode(verified).alias("term"))
         .groupBy("owner")
         .agg(
             F.struct(
@@ -103,42 +140,48 @@ def flag_contamination(
     return flagged.withColumns({"contaminated": F.isnotnull(found), **lists}).drop(owner, found)
 
 
-def _seeds(texts: DataFrame, owner: Column, rule: OverlapRule) -> DataFrame:
+def _margin(window: int, masks: Sequence[str]) -> int:
+    """How far before a seed a window that holds it can begin."""
+    return window - min(map(len, masks))
+
+
+def _seeds(texts: DataFrame, owner: Column, window: int, masks: Sequence[str]) -> DataFrame:
     """The ``seed`` of each mask from each term ``at``, with the ``context`` that verifies a hit."""
 
     def padding(length: int) -> Column:
         return F.array_repeat(F.lit(None).cast("long"), length)
 
     def seed(number: int, mask: str) -> Column:
-        terms = [F.get("terms", at + rule.margin + place) for place in _hashed_places(mask)]
+        terms = [F.get("terms", at + margin + place) for place in _hashed_places(mask)]
         return F.when(all_of(map(F.isnotnull, terms)), F.xxhash64(F.lit(number), *terms))
 
-    at = F.col("at")
-    padded = F.concat(padding(rule.margin), term_hashes(whole_text()), padding(rule.window))
-    n_terms = F.size("terms") - rule.margin - rule.window
-    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(rule.masks)))
-    context = F.slice("terms", at + 1, rule.margin + rule.window)
+    at, margin = F.col("at"), _margin(window, masks)
+    padded = F.concat(padding(margin), term_hashes(whole_text()), padding(window))
+    n_terms = F.size("terms") - margin - window
+    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(masks)))
+    context = F.slice("terms", at + 1, margin + window)
     return (
         texts.select(owner.alias("owner"), F.explode(F.array(padded)).alias("terms"))
         .withColumn("at", F.explode(F.sequence(F.lit(0), n_terms)))
-        .withColumn("seed", F.explode(seeds))
+        .select("*", F.posexplode(seeds).alias("mask", "seed"))
         .where(F.col("seed").isNotNull())
-        .select("owner", "at", "seed", context.alias("context"), n_terms.alias("n_terms"))
+        .select("owner", "at", "mask", "seed", context.alias("context"), n_terms.alias("n_terms"))
     )
 
 
-def _verified_terms(rule: OverlapRule) -> Column:
+def _verified_terms(window: int, masks: Sequence[str]) -> Column:
     """The document's agreeing terms in those windows around a hit that have enough of them."""
-    places = F.sequence(F.lit(0), F.lit(rule.margin + rule.window - 1))
+    margin = _margin(window, masks)
+    places = F.sequence(F.lit(0), F.lit(margin + window - 1))
     agreeing = F.filter(places, lambda place: F.get("context", place) == F.get("expected", place))
 
     def in_good_windows(agreed: Column) -> Column:
         def inside(start: Column) -> Column:
-            return F.filter(agreed, lambda place: place.between(start, start + rule.window - 1))
+            return F.filter(agreed, lambda place: place.between(start, start + window - 1))
 
-        windows = F.transform(F.sequence(F.lit(0), F.lit(rule.margin)), inside)
-        good = F.filter(windows, lambda window: F.size(window) >= F.col("needed"))
+        windows = F.transform(F.sequence(F.lit(0), F.lit(margin)), inside)
+        good = F.filter(windows, lambda held: F.size(held) >= F.col("needed"))
         return F.array_distinct(F.flatten(good))
 
     verified = once(agreeing, in_good_windows)
-    return F.transform(verified, lambda place: place + F.col("at") - rule.margin)
+    return F.transform(verified, lambda place: place + F.col("at") - margin)

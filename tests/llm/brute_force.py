@@ -98,9 +98,9 @@ def water_filled(sizes: dict, weights: dict, budget: float, max_epochs: int) ->
 def overlaps(text: str | None, item: str | None, window: int = 16, needed: int = 13) -> bool:
     """Whether, on some diagonal, ``needed`` agreeing terms lie within one window."""
     ours, theirs = terms(text), terms(item)
-    needed = min(needed, len(theirs))
+    needed = min(needed, math.ceil(len(theirs) * needed / window))
     diagonals = {}
-    for at, term in enumerate(ours if needed >= 8 else []):
+    for at, term in enumerate(ours if len(theirs) > 1 else []):
         for place in (n for n, other in enumerate(theirs) if other == term):
             diagonals.setdefault(at - place, []).append(place)
     return any(run[-1] - run[0] < window for d in diagonals.values() for run in windows(d, needed))

@@ -28,6 +28,20 @@ def test_three_substitutions_are_tolerated_wherever_they_fall_but_not_four(table
     assert rows(flagged.select("doc_id", "contaminated")) == expected
 
 
+def test_short_items_are_found_with_a_tolerance_in_proportion(table_of):
+    items = {length: [f"t{length}n{at}" for at in range(length)] for length in range(2, 16)}
+    texts, expected = [], []
+    for length, item in items.items():
+        tolerated = 0 if length < 6 else 1 if length < 11 else 2
+        for changes in range(tolerated + 2):
+            for at in combinations(range(length), changes):
+                texts.append(prose(1, len(texts) % 3) + edited(item, at, "") + prose(2, changes))
+                expected.append([length] if changes <= tolerated else [])
+    benchmark = table_of(numbered(items.values(), start=2), ITEMS)
+    flagged = flag_contamination(table_of(numbered(texts)), benchmark)
+    assert rows(flagged.select("doc_id", "item_ids")) == list(enumerate(expected))
+
+
 @pytest.mark.parametrize("seeds_per_pass", [10**6, 200])
 def test_damaged_excerpts_are_judged_like_a_full_search(table_of, as_if_large, seeds_per_pass):
     draw = random.Random(0)
