@@ -6,7 +6,7 @@ Pages are independent, so the job is a single map without a shuffle.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -65,23 +65,68 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The content blocks of a page in order, with references decoded and spaces made single.
 
     What the markup declares to be a menu, advert, form, comment or the like never counts. Where it
-    shows an article, only blocks inside count, and the article's two ends act as good neighbours.
+    declares an article or main element, only blocks inside count. A plain box that seems to hold
+    the article is only evidence: blocks beside it go through both passes too. Either way, the
+    article's two ends act as good neighbours for the blocks inside.
     """
     blocks = blocks_of(html)
     article = _article(blocks)
-    if article:
-        blocks = blocks[article.start : article.stop]
-    labels = [_first_label(block, rules, in_article=bool(article)) for block in blocks]
+    inside = slice(article.start, article.stop) if article else slice(0)
+    own_labels = _first_pass(blocks[inside], rules, in_article=True)
+    own = _content(blocks[inside], own_labels, rules, in_article=True)
+    declared = next((box for box in outwards(article) if box.kind != "box"), None)
+    if article and article is declared:
+        return _joined(blocks[inside], own)
+
+    labels = _first_pass(blocks, rules, in_article=False)
+    labels[inside] = [GOOD if keep else BAD for keep in own]
+    for at in _set_apart(blocks, article):
+        labels[at] = BAD if labels[at] == BAD or blocks[at].setting.heading else DOUBTFUL
+    kept = _content(blocks, labels, rules, in_article=False)
+    kept[inside] = own
+    scope = slice(declared.start, declared.stop) if declared else slice(None)
+    return _joined(blocks[scope], kept[scope])
+
+
+def _joined(blocks: Sequence[Block], kept: Sequence[bool]) -> str:
+    return " ".join(block.text for block, keep in zip(blocks, kept) if keep)
+
+
+def _set_apart(blocks: Sequence[Block], article: Container | None) -> list[int]:
+    """The blocks beside a titled box that are content only if content surrounds them.
+
+    Those come before the box, or stand in a separate list of one-block boxes, as teasers do.
+    """
+    inside = blocks[article.start : article.stop] if article else []
+    if not any(block.setting.heading == "h1" for block in inside):
+        return []
+    around, lists = {None, *outwards(article)}, defaultdict(list)
+    for at in range(article.start + len(inside), len(blocks)):
+        box = blocks[at].setting.container
+        if box and box.outer not in around and (box.start, box.stop) == (at, at + 1):
+            lists[box.outer].append(at)
+    teasers = (at for items in lists.values() if len(items) > 1 for at in items)
+    return [*range(article.start), *teasers]
+
+
+def _first_pass(blocks: Sequence[Block], rules: BlockRules, in_article: bool) -> list[str]:
+    labels = [_first_label(block, rules, in_article) for block in blocks]
     if GOOD not in labels:
         labels = [GOOD if label == NEAR_GOOD else label for label in labels]
-    kept = _second_pass(labels, in_article=bool(article))
+    return labels
+
+
+def _content(
+    blocks: Sequence[Block], labels: Sequence[str], rules: BlockRules, in_article: bool
+) -> list[bool]:
+    kept = _second_pass(labels, in_article)
     # A doubtful heading belongs to what follows it. ``gap`` is the text up to the next content.
     gap = math.inf
     for at in reversed(range(len(blocks) - 1)):
         gap = 0 if kept[at + 1] else gap + len(blocks[at + 1].text)
         if blocks[at].setting.heading and labels[at] not in (GOOD, BAD):
             kept[at] = gap < rules.long_length
-    return " ".join(block.text for block, keep in zip(blocks, kept) if keep)
+    return kept
 
 
 def _article(blocks: Sequence[Block]) -> Container | None:

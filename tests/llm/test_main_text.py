@@ -65,6 +65,22 @@ def test_the_article_is_found_without_telling_names(layout):
     assert main_text(page) == f"Flood First. {LONG} {KEYWORDS} Last."
 
 
+@pytest.mark.parametrize(
+    ("layout", "kept"),
+    [
+        ("<div>{title}{most}</div><div class=ad>{rest}</div><div>{rest}</div>", "Flood {0} {1}"),
+        ("<div><div>{title}{most}</div></div><div><div>{rest}</div></div>", "Flood {0} {1}"),
+        ("<main><div>{title}{most}</div>{rest}</main><div>{rest}</div>", "Flood {0} {1}"),
+        ("<div>{rest}</div><div>{most}</div><div>{rest}</div>", "{1} {0} {1}"),
+    ],
+)
+@pytest.mark.parametrize("rest", [LONG.upper(), MEDIUM], ids=["good", "near good"])
+def test_an_article_that_is_split_over_plain_boxes_stays_whole(layout, kept, rest):
+    most = " ".join([LONG] * 10)
+    story = layout.format(title="<h1>Flood</h1>", most=_paragraphs(most), rest=_paragraphs(rest))
+    assert main_text(f"{LINKS}{story}<div>{KEYWORDS}</div>{LINKS}") == kept.format(most, rest)
+
+
 def test_a_page_of_furniture_has_no_text():
     assert main_text(f"<nav>{LINKS}</nav><div class=notice>{LONG}</div><article> </article>") == ""
 
