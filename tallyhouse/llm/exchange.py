@@ -5,6 +5,11 @@ import numpy as np
 # A sweep that adds no more than this to the log-likelihood per token is the last.
 MIN_GAIN = 1e-4
 
+# The most tokens of a word whose gains are bounded before they are worked out, and more than such
+# a bound in single precision can be off by.
+RARE_COUNT = 24
+ROUNDING = 1e-2
+
 
 def class_bigrams(bigrams: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
     """The counts of ``bigrams`` summed by the classes of both sides."""
@@ -48,6 +53,28 @@ def log_likelihood(pairs: np.ndarray) -> float:
     return _n_log_n(pairs).sum() - 2 * _n_log_n(pairs.sum(axis=0)).sum()
 
 
+def may_move(
+    pairs: np.ndarray, neighbours: np.ndarray, sizes: np.ndarray, old: np.ndarray
+) -> np.ndarray:
+    """False for words that :func:`best_classes` is certain to leave where they are.
+
+    The words occur ``sizes`` times, ``RARE_COUNT`` at most, and never follow themselves. Each
+    occurrence has two ``neighbours``: the class before it, and the class after it plus the number
+    of classes. As ``n log n`` is convex, no token gains more in a cell than the average token of
+    the largest such word, nor loses less. So both are bounded by adding up rows of a table.
+    """
+    each, totals = np.arange(len(old)), pairs.sum(axis=0)
+    most = RARE_COUNT * (1 + np.eye(len(pairs)))
+    gained, lost = _growth(pairs, most) / most, _growth(pairs - most, most) / most
+    gained = np.vstack((gained, gained.T)) - _growth(totals, 1)
+    lost = np.vstack((lost, lost.T)) - _growth(totals - 1, 1)
+    elsewhere = _run_sums(gained.astype(np.float32), neighbours, 2 * sizes)
+    elsewhere[:, 0] = elsewhere[each, old] = -np.inf
+    word = np.repeat(each, 2 * sizes)
+    staying = np.bincount(word, lost[neighbours, old[word]], len(old))
+    return elsewhere[each, elsewhere.argmax(axis=1)] + ROUNDING > staying
+
+
 def best_classes(
     pairs: np.ndarray, contexts: np.ndarray, loops: np.ndarray, old: np.ndarray
 ) -> np.ndarray:
@@ -70,11 +97,7 @@ def best_classes(
     grown[np.arange(len(kinds)), of_line % classes] = 0
     distinct, size = np.unique(sizes, return_inverse=True)
     gains = (-2 * _growth(totals, distinct[:, None]))[size]
-    widths = np.bincount(word, minlength=len(old))
-    firsts = np.cumsum(widths) - widths
-    for width in np.unique(widths):
-        alike = np.flatnonzero(widths == width)
-        gains[alike] += grown[kind[firsts[alike] + np.arange(width)[:, None]]].sum(axis=0)
+    gains += _run_sums(grown, kind, np.bincount(word, minlength=len(old)))
 
     # Joining a neighbour's class fills the diagonal, and cells that the word has just left.
     at, to = np.divmod(np.flatnonzero(before + after + loops[:, None] != 0), classes)
@@ -98,6 +121,21 @@ def best_classes(
     return new
 
 
+def _run_sums(table: np.ndarray, picked: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """The sum of the ``picked`` rows of a table over each of some consecutive runs.
+
+    Runs are padded with a row of zeros to a power of two, so that few steps add them all up.
+    """
+    table, picked = np.vstack((table, np.zeros_like(table[:1]))), np.append(picked, len(table))
+    firsts, powers = np.cumsum(widths) - widths, np.frexp(widths - 1)[1]
+    sums = np.empty((len(widths), table.shape[1]), table.dtype)
+    for power in np.flatnonzero(np.bincount(powers)):
+        alike, place = np.flatnonzero(powers == power), np.arange(2**power)[:, None]
+        places = np.where(place < widths[alike], firsts[alike] + place, -1)
+        sums[alike] = table.take(picked[places], axis=0).sum(axis=0)
+    return sums
+
+
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 

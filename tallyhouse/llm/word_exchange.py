@@ -2,22 +2,25 @@
 
 The counts of all word pairs are dealt into shards by word, and stay where they are. In each step a
 shard learns the classes of its words' neighbours and moves its own words against the table of class
-pairs. Only classes travel between the shards, and only that table is collected.
+pairs. Only classes travel between the shards, and only changes to that table are collected.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark import RDD, Broadcast, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.arrays import offsets, run_bounds, scrambled
-from tallyhouse.llm.exchange import MIN_GAIN, best_classes, log_likelihood
+from tallyhouse.llm.exchange import MIN_GAIN, RARE_COUNT, best_classes, log_likelihood, may_move
 from tallyhouse.sources.scratch import Scratch
 
 # What stands for the end of a text among the hashes of words. It keeps class 0 to itself.
@@ -27,6 +30,15 @@ END = 0
 GROUPS_PER_VOCABULARY = 64
 WORDS_PER_GROUP = 4096
 
+# A task works through up to so many shards, one at a time.
+SHARDS_PER_TASK = 16
+
+# After so many turns the state is written down, and the shuffles that led to it are let go.
+TURNS_PER_CHECKPOINT = 8
+
+# The sender of what a shard notes for itself.
+SELF = -1
+
 PAIR_COUNTS = "shard bigint, pairs binary"
 
 
@@ -35,17 +47,28 @@ class _Shard(NamedTuple):
 
     ``sizes`` says for each word how many ``neighbours`` it has before it and how many after. They
     are places in the list of classes that the shard receives, and each has its ``counts``.
-    ``loops`` counts how often each word follows itself. ``exports`` are, for each shard, the gaps
-    between the places of the words whose classes that one needs.
+    ``totals`` counts each word, and ``loops`` how often it follows itself. ``exports`` are the gaps
+    between the places of the words whose classes each shard needs, and ``shares`` their numbers.
     """
 
+    number: int
     words: bytes
     start: bytes
     sizes: bytes
     neighbours: bytes
     counts: bytes
     loops: bytes
-    exports: list[bytes]
+    totals: bytes
+    exports: bytes
+    shares: bytes
+
+
+class _Inbox(NamedTuple):
+    """The classes of a shard's words and of their neighbours, and the pairs of its last movers."""
+
+    class_of: np.ndarray
+    received: np.ndarray
+    moves: list[bytes]
 
 
 def counted_pairs(
@@ -84,64 +107,98 @@ def exchange_words(
 
     Sweeps over all words go on until one adds no more than ``MIN_GAIN`` to the log-likelihood per
     token. Words that move at once can spoil each other's gains, so each sweep deals them into
-    turns, and the class pairs are counted anew after each. A turn that loses is undone, and from
+    turns, and the class pairs are made exact after each. A turn that loses is undone, and from
     then on the words take twice as many turns.
     """
     spark, hashes = pair_counts.sparkSession, np.append(END, frequent.to_numpy(np.int64))
-    dealt = pair_counts.rdd.map(tuple).partitionBy(shards, int)
-    graph = dealt.mapPartitions(partial(_shard, hashes, shards), True)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(shards, cores * math.ceil(shards / (cores * SHARDS_PER_TASK)))
+    dealt = pair_counts.rdd.map(lambda row: (row[0] * tasks // shards, tuple(row)))
+    dealt = dealt.partitionBy(tasks, int)
+    lexicon = spark.sparkContext.broadcast(hashes)
+    graph = dealt.mapPartitionsWithIndex(partial(_shards, lexicon, shards, tasks), True)
     graph.persist(StorageLevel.DISK_ONLY)
 
-    def delivered(messages: RDD) -> tuple[RDD, np.ndarray]:
-        # Both sides are dealt alike, so the union puts each shard and its inbox into one task.
-        inboxes = messages.partitionBy(shards, int).mapPartitions(_inbox, True)
-        state = graph.union(inboxes)
-        return state, state.mapPartitions(partial(_class_pairs, classes)).reduce(np.add)
+    def with_shards(mail: RDD) -> RDD:
+        # Both sides are dealt alike, so the union puts shards and their inboxes into one task.
+        return mail.mapPartitions(lambda messages: [_inboxes(messages)], True).union(graph)
 
-    try:
-        state, pairs = delivered(graph.mapPartitionsWithIndex(_first_messages))
-        sweep, turns, enough, settled = 0, 2, MIN_GAIN * pairs.sum(), False
+    with ExitStack() as held, ExitStack() as last_checkpoint:
+        held.callback(graph.unpersist)
+        first = graph.flatMap(lambda shard: _messages(tasks, shard, _unpacked(shard.start), []))
+        mail = first.partitionBy(tasks, int)
+        pairs = with_shards(mail).mapPartitions(partial(_class_pairs, classes)).reduce(np.add)
+        dealt.cleanShuffleDependencies()
+
+        sweep, turns, enough, settled, taken = 0, 2, MIN_GAIN * pairs.sum(), False, count(1)
         while not settled:
             sweep, gains = sweep + 1, []
             for turn in range(turns):
-                moves = state.mapPartitionsWithIndex(partial(_moved, pairs, sweep, turn, turns))
-                new_state, new_pairs = delivered(moves)
-                gains.append(log_likelihood(new_pairs) - log_likelihood(pairs))
+                moves = with_shards(mail).mapPartitions(
+                    partial(_moved, pairs, sweep, turn, turns, tasks)
+                )
+                new_mail = moves.partitionBy(tasks, int)
+                change = new_mail.mapPartitions(partial(_changed_pairs, classes)).reduce(np.add)
+                gains.append(log_likelihood(pairs + change) - log_likelihood(pairs))
                 if gains[-1] > 0:
-                    state, pairs = new_state, new_pairs
+                    mail, pairs = new_mail, pairs + change
+                    if next(taken) % TURNS_PER_CHECKPOINT == 0:
+                        mail = _checkpointed(spark, mail, last_checkpoint)
                 elif gains[-1] < -enough / turns:
                     turns *= 2
                     break
             else:
                 settled = sum(gains) <= enough
-        packed = spark.createDataFrame(state.mapPartitions(_vocabulary), "words binary")
+        packed = spark.createDataFrame(with_shards(mail).mapPartitions(_vocabulary), "words binary")
         words = packed.mapInArrow(_as_rows, "word bigint, count bigint, class bigint")
         return Scratch(spark).keep(words, "classes"), pairs
-    finally:
-        graph.unpersist()
+
+
+def _checkpointed(spark: SparkSession, mail: RDD, last_checkpoint: ExitStack) -> RDD:
+    """The same messages read from a folder, which takes the place of all that came before it."""
+    with last_checkpoint.pop_all():
+        path = last_checkpoint.enter_context(Scratch(spark)).new_path("classes")
+        mail.saveAsPickleFile(path)
+    mail.cleanShuffleDependencies()
+    return spark.sparkContext.pickleFile(path).partitionBy(mail.getNumPartitions(), int)
 
 
 def _packed(values: np.ndarray) -> bytes:
     """Integers compressed byte place by byte place, without the places that none of them uses."""
     width = 8 if values.min(initial=0) < 0 else np.min_scalar_type(values.max(initial=0)).itemsize
-    places = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+    places = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.copy().ravel()
     return np.array([len(values), width], "<i8").tobytes() + pa.compress(places, "zstd", True)
 
 
-def _unpacked(data: bytes) -> np.ndarray:
+def _narrow(data: bytes) -> np.ndarray:
+    """Packed integers in the smallest type that holds them."""
     size, width = map(int, np.frombuffer(data, "<i8", 2))
     places = np.frombuffer(pa.decompress(data[16:], size * width, "zstd", True), np.uint8)
     octets = np.stack(list(places.reshape(width, size)), axis=1)
-    return octets.ravel().view(f"<u{width}").astype(np.int64)
+    return octets.ravel().view("<i8" if width == 8 else f"<u{width}")
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return _narrow(data).astype(np.int64, copy=False)
+
+
+def _shards(
+    hashes: Broadcast, shards: int, tasks: int, task: int, dealt: Iterable[tuple]
+) -> Iterator[_Shard]:
+    pieces = {number: [] for number in range(shards) if number * tasks // shards == task}
+    for _, (number, piece) in dealt:
+        pieces[number].append(piece)
+    for number in sorted(pieces):
+        yield _shard(hashes.value, shards, number, pieces.pop(number))
 
 
-def _shard(hashes: np.ndarray, shards: int, pieces: Iterable[tuple]) -> Iterator[_Shard]:
+def _shard(hashes: np.ndarray, shards: int, number: int, pieces: list[bytes]) -> _Shard:
     def in_full(short: np.ndarray) -> np.ndarray:
         is_place = (short >= 0) & (short < len(hashes))
         return np.where(is_place, hashes.take(np.where(is_place, short, 0)), short)
 
     heads, tails = [np.empty((4, 0), np.int64)], [np.empty((2, 0), np.int64)]
-    for _, piece in pieces:
+    for piece in pieces:
         values = _unpacked(piece)
         heads.append(values[1 : 1 + 4 * values[0]].reshape(4, -1))
         tails.append(values[1 + 4 * values[0] :].reshape(2, -1))
@@ -159,69 +216,129 @@ def _shard(hashes: np.ndarray, shards: int, pieces: Iterable[tuple]) -> Iterator
     # Each pair is in the shards of both its words, so a shard knows who needs which of its words.
     wanted = np.sort((others % shards)[order][neighbours] * len(words) + row // 2)
     by, wanted = np.divmod(wanted[run_bounds(wanted)[:-1]], max(len(words), 1))
-    exports = np.split(wanted, np.searchsorted(by, np.arange(1, shards)))
+    exports = np.diff(wanted, prepend=0) % max(len(words), 1), np.bincount(by, minlength=shards)
     sizes, counts = np.bincount(row, minlength=2 * len(words)), np.bincount(cell, counts)
     is_loop = others[order][neighbours] == words[row // 2]
     loops = np.bincount(row[is_loop] // 2, counts[is_loop], len(words)) / 2
     columns = words, start, sizes, neighbours, counts.astype(np.int64), loops.astype(np.int64)
-    yield _Shard(*map(_packed, columns), [_packed(np.diff(at, prepend=0)) for at in exports])
+    totals = np.bincount(row, counts, 2 * len(words))[::2].astype(np.int64)
+    return _Shard(number, *map(_packed, (*columns, totals, *exports)))
 
 
-def _messages(number: int, shard: _Shard, class_of: np.ndarray) -> Iterator[tuple]:
-    """The classes that each shard needs, by sender. A shard's own come back to it first."""
+def _messages(tasks: int, shard: _Shard, class_of: np.ndarray, moves: list) -> Iterator[tuple]:
+    """For each task the classes that its shards need, by sender, and the shard's own notes."""
     class_of = class_of.astype(np.min_scalar_type(class_of.max(initial=0)))
-    yield number, (-1, class_of)
-    for to, gaps in enumerate(shard.exports):
-        yield to, (number, class_of[np.cumsum(_unpacked(gaps))])
+    sent = class_of[np.cumsum(_unpacked(shard.exports)) % max(len(class_of), 1)]
+    bounds = offsets(_unpacked(shard.shares))
+    task_of = np.arange(len(bounds) - 1) * tasks // (len(bounds) - 1)
+    yield int(task_of[shard.number]), (SELF, shard.number, class_of, moves)
+    for task, (low, high) in enumerate(pairwise(run_bounds(task_of).tolist())):
+        cuts = (bounds[low : high + 1] - bounds[low]).tolist()
+        yield task, (shard.number, low, sent[bounds[low] : bounds[high]], cuts)
 
 
-def _first_messages(number: int, held: Iterable[_Shard]) -> Iterator[tuple]:
-    (shard,) = held
-    return _messages(number, shard, _unpacked(shard.start))
+def _inboxes(messages: Iterable[tuple]) -> dict[int, _Inbox]:
+    """What each of a task's shards was sent."""
+    notes, received = {}, defaultdict(list)
+    for _, (sender, first, classes, rest) in sorted(messages, key=lambda message: message[1][0]):
+        if sender == SELF:
+            notes[first] = classes, rest
+        else:
+            for to, (low, high) in enumerate(pairwise(rest), first):
+                received[to].append(classes[low:high])
+    return {to: _Inbox(own, np.hstack(received[to]), moves) for to, (own, moves) in notes.items()}
 
 
-def _inbox(messages: Iterable[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The classes of a shard's own words, and those of their neighbours."""
-    by_sender = dict(message for _, message in messages)
-    own, *received = (by_sender[sender] for sender in sorted(by_sender))
-    yield own, np.concatenate(received)
+def _delivered(held: Iterable) -> Iterator[tuple[_Shard, _Inbox]]:
+    shards = iter(held)
+    inboxes = next(shards)
+    return ((shard, inboxes[shard.number]) for shard in shards)
 
 
 def _class_pairs(classes: int, held: Iterable) -> Iterator[np.ndarray]:
-    shard, (class_of, received) = held
-    rows = (2 * class_of.astype(np.int64)[:, None] + np.arange(2)).ravel() * classes
-    cells = np.repeat(rows, _unpacked(shard.sizes)) + received[_unpacked(shard.neighbours)]
-    table = np.bincount(cells, _unpacked(shard.counts), 2 * classes**2)
-    yield table.reshape(classes, 2, classes)[:, 1].astype(np.float64)
+    table = np.zeros(2 * classes**2)
+    for shard, (class_of, received, _) in _delivered(held):
+        rows = _both_sides(class_of) * classes
+        cells = np.repeat(rows, _unpacked(shard.sizes)) + received[_unpacked(shard.neighbours)]
+        table += np.bincount(cells, _unpacked(shard.counts), len(table))
+    yield table.reshape(classes, 2, classes)[:, 1]
+
+
+def _changed_pairs(classes: int, messages: Iterable[tuple]) -> Iterator[np.ndarray]:
+    """Exactly how a turn changed the class pairs, from just the pairs of the words that moved."""
+    table = np.zeros(2 * classes**2)
+    for inbox in _inboxes(messages).values():
+        old_rows, new_rows, sizes, neighbours, were, counts = map(_unpacked, inbox.moves)
+        are = inbox.received[neighbours]
+        # Where both words of a pair moved, each reports half of it.
+        weights = np.where(are == were, counts, counts / 2)
+        table += np.bincount(np.repeat(new_rows * classes, sizes) + are, weights, len(table))
+        table -= np.bincount(np.repeat(old_rows * classes, sizes) + were, weights, len(table))
+    before, after = table.reshape(classes, 2, classes).swapaxes(0, 1)
+    yield before.T + after
 
 
 def _moved(
-    pairs: np.ndarray, sweep: int, turn: int, turns: int, number: int, held: Iterable
+    pairs: np.ndarray, sweep: int, turn: int, turns: int, tasks: int, held: Iterable
 ) -> Iterator[tuple]:
     """Put each word whose turn it is into its best class, and tell the other shards."""
-    shard, (class_of, received) = held
-    words, sizes, counts = map(_unpacked, (shard.words, shard.sizes, shard.counts))
-    pairs, class_of, classes = pairs.copy(), class_of.astype(np.int64), len(pairs)
-    neighbours, bounds = _unpacked(shard.neighbours), offsets(sizes)[::2]
-    loops = _unpacked(shard.loops)
-    is_due = (scrambled(words + sweep) % np.uint64(turns) == turn) & (words != END)
-    step = min(1 + len(words) * len(shard.exports) // GROUPS_PER_VOCABULARY, WORDS_PER_GROUP)
-    for low, high in pairwise([*range(0, len(words), step), len(words)]):
-        due, own = np.flatnonzero(is_due[low:high]), slice(bounds[low], bounds[high])
-        if len(due):
-            rows = np.arange(2 * (high - low)) * classes
-            cells = np.repeat(rows, sizes[2 * low : 2 * high]) + received[neighbours[own]]
-            contexts = np.bincount(cells, counts[own], len(rows) * classes).reshape(-1, 2, classes)
-            at = low + due
-            class_of[at] = best_classes(pairs, contexts[due], loops[at], class_of[at])
-    return _messages(number, shard, class_of)
+    for shard, inbox in _delivered(held):
+        words = _unpacked(shard.words)
+        is_due = (scrambled(words + sweep) % np.uint64(turns) == turn) & (words != END)
+        yield from _messages(tasks, shard, *_best_moves(pairs.copy(), shard, inbox, is_due))
+
+
+def _best_moves(
+    pairs: np.ndarray, shard: _Shard, inbox: _Inbox, is_due: np.ndarray
+) -> tuple[np.ndarray, list[bytes]]:
+    """The new class of each of a shard's words, and the packed pairs of those that moved."""
+    class_of, classes, due = inbox.class_of.astype(np.int64), len(pairs), np.flatnonzero(is_due)
+    sizes, loops, totals = map(_unpacked, (shard.sizes, shard.loops, shard.totals))
+    neighbours, counts, bounds = _narrow(shard.neighbours), _narrow(shard.counts), offsets(sizes)
+    is_rare = (totals <= RARE_COUNT) & (loops == 0)
+
+    def pairs_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many pairs some words have on either side, and where in the shard those are."""
+        rows = _both_sides(words)
+        widths = sizes[rows]
+        starts = offsets(widths)
+        return widths, np.repeat(bounds[rows] - starts[:-1], widths) + np.arange(starts[-1])
+
+    def restless(words: np.ndarray) -> np.ndarray:
+        may_gain, rare = ~is_rare[words], words[is_rare[words]]
+        widths, places = pairs_of(rare)
+        sides = np.repeat(np.tile((0, classes), len(rare)), widths)
+        around = np.repeat(sides + inbox.received.take(neighbours[places]), counts[places])
+        may_gain[~may_gain] = may_move(pairs, around, totals[rare], class_of[rare])
+        return words[may_gain]
+
+    vocabulary = len(class_of) * len(_narrow(shard.shares))
+    step = min(1 + vocabulary // GROUPS_PER_VOCABULARY, WORDS_PER_GROUP)
+    for low, high in pairwise(run_bounds(due // step)):
+        if len(at := restless(due[low:high])):
+            widths, places = pairs_of(at)
+            rows = np.arange(len(widths)) * classes
+            cells = np.repeat(rows, widths) + inbox.received.take(neighbours[places])
+            contexts = np.bincount(cells, counts[places], len(rows) * classes)
+            contexts = contexts.reshape(-1, 2, classes)
+            class_of[at] = best_classes(pairs, contexts, loops[at], class_of[at])
+
+    moved = np.flatnonzero(class_of != inbox.class_of)
+    widths, places = pairs_of(moved)
+    rows = _both_sides(inbox.class_of[moved]), _both_sides(class_of[moved])
+    moves = *rows, widths, neighbours[places], inbox.received[neighbours[places]], counts[places]
+    return class_of, list(map(_packed, moves))
+
+
+def _both_sides(numbers: np.ndarray) -> np.ndarray:
+    """For each of some words or classes, its row for what comes before and for what comes after."""
+    return (2 * numbers.astype(np.int64)[:, None] + np.arange(2)).ravel()
 
 
 def _vocabulary(held: Iterable) -> Iterator[tuple[bytes]]:
-    shard, (class_of, _) = held
-    words, sizes, counts = map(_unpacked, (shard.words, shard.sizes, shard.counts))
-    totals = np.diff(offsets(counts)[offsets(sizes)])[::2]
-    yield (_packed(np.stack((words, totals, class_of))[:, words != END].ravel()),)
+    for shard, inbox in _delivered(held):
+        words, totals = _unpacked(shard.words), _unpacked(shard.totals)
+        yield (_packed(np.stack((words, totals, inbox.class_of))[:, words != END].ravel()),)
 
 
 def _as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

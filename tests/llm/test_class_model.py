@@ -6,9 +6,9 @@ import zlib
 import numpy as np
 import pytest
 
-from tallyhouse.llm import arrays, class_model, jobs
+from tallyhouse.llm import arrays, class_model, jobs, word_exchange
 from tallyhouse.llm.class_model import fit_class_model, score_texts
-from tallyhouse.llm.exchange import best_classes, class_bigrams, exchange_classes
+from tallyhouse.llm.exchange import best_classes, class_bigrams, exchange_classes, may_move
 from tests.compare import assert_close, in_order, rows
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, numbered, prose
@@ -72,6 +72,34 @@ def test_rare_words_that_are_spelt_alike_get_classes_by_their_neighbours(
     assert misplaced < fitting - 3
 
 
+def test_the_bound_rules_out_settled_words_and_none_that_would_move():
+    draw = np.random.default_rng(0)
+    class_of = np.append(0, np.tile([1, 2, 3], 300))
+    units = 1 + 3 * draw.integers(0, 300, 4500) + np.arange(4500) % 3
+    class_of[1:91] = draw.integers(1, 4, 90)
+    words, sizes = np.unique(units, return_counts=True)
+    around = np.stack((class_of[np.roll(units, 1)], 4 + class_of[np.roll(units, -1)]), axis=1)
+    pairs, contexts = np.zeros((4, 4)), np.zeros((901, 8))
+    np.add.at(pairs, (around[:, 0], class_of[units]), 1)
+    np.add.at(contexts, (units[:, None], around), 1)
+    old = class_of[words]
+    restless = may_move(pairs, around[np.argsort(units)].ravel(), sizes, old)
+    moved = best_classes(pairs, contexts[words].reshape(-1, 2, 4), 0 * old, old) != old
+    assert moved.any() and restless[moved].all() and restless.mean() < 0.25
+
+
+def test_checkpoints_and_shared_tasks_keep_the_class_pairs_exact(spark, table_of, monkeypatch):
+    docs = table_of(numbered(prose(seed, 99, 12) for seed in range(20)))
+    shards = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(class_model, "TOKENS_PER_SHARD", 2000 // shards)
+    monkeypatch.setattr(word_exchange, "TURNS_PER_CHECKPOINT", 1)
+    model = fit_class_model(docs, 4, word_units=1, spelling_units=1)
+    masses = np.array([model.n_texts + 2, 1, 1, 1])
+    for _, count, number in model.word_counts.collect():
+        masses[number] += count + 1
+    assert model.masses.tolist() == masses.tolist()
+
+
 def test_transitions_and_emissions_each_sum_to_one(table_of):
     model = fit_class_model(table_of(numbered([prose(0, 2000, 300)])), classes=6, word_units=20)
     assert model.transitions.sum(axis=1) == pytest.approx(1) and model.transitions.all()
