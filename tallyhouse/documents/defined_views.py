@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.documents.export import open_collection
-from tallyhouse.documents.fields import any_field, field_type, parsed_objects, typed_field
-from tallyhouse.functions.json_fields import is_truthy
+from tallyhouse.documents.fields import Fields, field_type, fields_of
 from tallyhouse.operators.joins import stack
 from tallyhouse.schemas import INT, STRING, record
 from tallyhouse.session import side_by_side
@@ -62,15 +61,15 @@ class View:
         schema = record(id=STRING, key=type_of(self.key), value=value, bucket=INT)
         return Table(f"view_of_{self.name}", schema, partition_by="bucket")
 
-    def emitted(self) -> Column:
+    def emitted(self, fields: Fields) -> Column:
         """The key and the value that a parsed object emits, or null."""
 
         def read(name: str) -> Column:
-            return typed_field(name, self.types.get(name))
+            return fields.value(name, self.types.get(name))
 
         value = F.struct(*(read(source).alias(name) for name, source in self.value_fields.items()))
         row = F.struct(read(self.key).alias("key"), value.alias("value"))
-        return F.when(is_truthy(any_field(self.guard)), row)
+        return F.when(fields.is_truthy(self.guard), row)
 
 
 STANDING_VIEWS = (
@@ -95,10 +94,12 @@ def write_views(draft: Draft, docs: DataFrame, views: Sequence[View]) -> None:
     """Replace these views, and no others, by those of a collection. It is parsed once for all."""
     if not views or len({view.name for view in views}) < len(views):
         raise ValueError("Give at least one view, and each its own name.")
-    per_view = (view.emitted().alias(f"v{number}") for number, view in enumerate(views))
-    emitted = parsed_objects(docs).select(F.col("doc_id").alias("id"), *per_view)
+    fields = fields_of(docs)
+    per_view = (view.emitted(fields).alias(f"v{number}") for number, view in enumerate(views))
+    emitted = fields.objects(docs).select(F.col("doc_id").alias("id"), *per_view)
     with Scratch(docs.sparkSession) as scratch:
-        emitted = scratch.keep(emitted, "emitted")
+        if len(views) > 1:
+            emitted = scratch.keep(emitted, "emitted")
 
         def write(number: int, view: View) -> None:
             rows = emitted.where(F.isnotnull(f"v{number}")).select("id", f"v{number}.*")

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from tallyhouse.documents.export import open_collection
 from tallyhouse.documents.fields import (
     DOCUMENT,
-    any_field,
+    Fields,
     column_name,
     field_type,
+    fields_of,
     parsed_objects,
     typed_field,
     with_fields,
 )
-from tallyhouse.functions.columns import all_of, column_named
-from tallyhouse.functions.json_fields import equals_json, may_hold
+from tallyhouse.functions.columns import all_of, any_of, column_named
+from tallyhouse.functions.json_fields import may_hold
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.schemas import PRICE, STRING
 from tallyhouse.sources.scratch import Scratch
@@ -44,8 +45,8 @@ SPOT_CHECKS: Mapping[str, Selector] = {
 SPOT_CHECK_FIELDS = MappingProxyType({"timeSK": "bigint", "vote": "int", "reviewed": "boolean"})
 
 
-def _matches(selector: Selector) -> Column:
-    return all_of(equals_json(any_field(name), value) for name, value in selector.items())
+def _matches(reader: Fields, selector: Selector) -> Column:
+    return all_of(reader.equals(name, value) for name, value in selector.items())
 
 
 def _suits_declared_field(name: str, value: object) -> bool:
@@ -75,7 +76,7 @@ def select_documents(docs: DataFrame, selector: Selector, fields: Sequence[str]
         docs = with_fields(docs, *map(column_name, [*typed, *declared])).where(is_match)
         docs = docs.withColumns({name: F.col(column_name(name)) for name in declared})
     if untyped or undeclared:
-        docs = parsed_objects(docs).where(_matches(untyped))
+        docs = parsed_objects(docs).where(_matches(Fields(), untyped))
         docs = docs.withColumns({name: typed_field(name) for name in undeclared}).drop("entries")
     return docs
 
@@ -88,9 +89,12 @@ def answer_selectors(
     Every field of a selector must be present with the JSON type and the value given. ``fields``
     maps each field to return to its SQL type, which a declared field may leave at ``None``.
     """
-    names = F.array(*(F.when(_matches(selector), name) for name, selector in selectors.items()))
-    found = parsed_objects(docs).withColumn("selector", F.explode(F.array_compact(names)))
-    values = (typed_field(name, stated).alias(column_name(name)) for name, stated in fields.items())
+    reader = fields_of(docs)
+    matches = {name: _matches(reader, selector) for name, selector in selectors.items()}
+    names = F.array(*(F.when(is_match, name) for name, is_match in matches.items()))
+    found = reader.objects(docs).where(any_of(matches.values()))
+    found = found.withColumn("selector", F.explode(F.array_compact(names)))
+    values = (reader.value(name, kind).alias(column_name(name)) for name, kind in fields.items())
     return found.select(F.col("selector").cast(STRING), "doc_id", *values)
 
 
