@@ -1,11 +1,13 @@
 """Copies of the source tables arranged for the way they are read, in place of indexes."""
 
+import math
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import among
 from tallyhouse.operators.integrity import key_counts
-from tallyhouse.operators.sizing import estimated_bytes
+from tallyhouse.operators.sizing import estimated_bytes, measured
 from tallyhouse.schemas import VOTES
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.catalog import CatalogTable, name_for
@@ -37,7 +39,8 @@ def layout_by_edition(
 
 
 def _bucket_count(votes: DataFrame) -> int:
-    return min(max(estimated_bytes(votes) // BUCKET_BYTES, FEWEST_BUCKETS), MOST_BUCKETS)
+    """One task sorts a whole bucket, so buckets are sized by memory, not by compressed files."""
+    return min(max(math.ceil(measured(votes).bytes / BUCKET_BYTES), FEWEST_BUCKETS), MOST_BUCKETS)
 
 
 def _busy_viewers(votes: DataFrame, buckets: int) -> list[int | None]:
