@@ -24,6 +24,7 @@ VOTE_DOCUMENTS = Table(
         "maxRecordsPerFile": "2000000",
     },
 )
+EXPORTED_FROM = VOTE_DOCUMENTS.mark("exported from")
 
 
 def document_id() -> Column:
@@ -48,6 +49,12 @@ def write_documents(draft: Draft) -> None:
     documents = as_documents(draft, draft.read(FACT_VOTE))
     draft.restart(VOTE_DOCUMENTS)
     draft.append(VOTE_DOCUMENTS, documents.withColumnsRenamed(JSON_NAMES))
+    draft.marks[EXPORTED_FROM] = list(draft.folders.get(FACT_VOTE.name, []))
+
+
+def mirrors_facts(release: Release) -> bool:
+    """Whether the facts are still the very ones that the collection was exported from."""
+    return release.marks.get(EXPORTED_FROM) == release.folders.get(FACT_VOTE.name, [])
 
 
 def is_export_of_star(release: Release) -> bool:

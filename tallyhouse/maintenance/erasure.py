@@ -11,6 +11,7 @@ from tallyhouse.documents.defined_views import in_key_order, stored_views
 from tallyhouse.documents.export import (
     VOTE_DOCUMENTS,
     is_export_of_star,
+    mirrors_facts,
     read_documents,
     write_documents,
 )
@@ -56,9 +57,15 @@ def erase_accounts(store: Store, accounts: DataFrame) -> None:
             raise IntegrityError("The documents bear the keys of an earlier star; export it again.")
         reserve_issued_keys(draft, VIEWER_KEY_MAP, "viewer_sk")
 
+        exported_facts = draft.read(FACT_VOTE) if mirrors_facts(draft) else None
+
+        def joined(table: Table, owners: DataFrame, how: str) -> DataFrame:
+            # The facts tell how many the documents are, and how skewed, without parsing any.
+            profile = exported_facts if table is VOTE_DOCUMENTS else None
+            return lookup(draft.read(table), owners, owners.columns, how, profile)
+
         def owned(table: Table, owners: DataFrame, column: str) -> DataFrame:
-            rows = lookup(draft.read(table), owners, owners.columns, "left_semi")
-            return scratch.keep(rows.select(column), "erased")
+            return scratch.keep(joined(table, owners, "left_semi").select(column), "erased")
 
         accounts = scratch.keep(accounts.select("viewer_id"), "accounts")
         keys = owned(VIEWER_KEY_MAP, accounts, "viewer_sk")
@@ -73,7 +80,7 @@ def erase_accounts(store: Store, accounts: DataFrame) -> None:
 
         def erase(table: Table, owners: DataFrame) -> None:
             if table.name in draft.folders:
-                rest = lookup(draft.read(table), owners, owners.columns, "left_anti")
+                rest = joined(table, owners, "left_anti")
                 draft.replace(table, in_key_order(rest) if table in defined_views else rest)
 
         side_by_side(store.spark, *(partial(erase, *holding) for holding in holdings))

@@ -10,6 +10,7 @@ from tallyhouse.documents.defined_views import fetch
 from tallyhouse.documents.export import VOTE_DOCUMENTS
 from tallyhouse.documents.views import YEAR_VIEW
 from tallyhouse.maintenance.erasure import erase_accounts
+from tallyhouse.operators import joins
 from tallyhouse.plans.corrections import apply_corrections
 from tallyhouse.plans.facts import denormalize, with_natural_keys
 from tallyhouse.plans.incremental import load_delivery
@@ -28,7 +29,7 @@ from tallyhouse.plans.star_schema import (
 from tallyhouse.schemas import VOTE_KEY, VOTES
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import Sources
-from tests.compare import rows
+from tests.compare import plan_of, rows
 from tests.made_up import SMALL_VOTES, vote
 
 # Viewer 3, who holds the highest key, closes their account. Viewer 1 closes and reopens theirs.
@@ -116,3 +117,17 @@ def test_erasure_reaches_defined_views_and_refuses_a_stale_export(spark, small_d
     publish_star(spark, small_dir, target)
     with pytest.raises(IntegrityError, match="export it again"):
         erase_accounts(store, account)
+
+
+def test_an_erasure_parses_no_documents_just_to_size_its_joins(
+    spark, messy_dir, as_if_large, monkeypatch
+):
+    plans, measured = [], joins.measured
+
+    def noting(keys):
+        plans.append(plan_of(keys))
+        return measured(keys)
+
+    monkeypatch.setattr(joins, "measured", noting)
+    jobs.erase_closed_accounts(spark, messy_dir)
+    assert plans and not any("Scan json" in plan for plan in plans)
