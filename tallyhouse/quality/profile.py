@@ -5,28 +5,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.grouping import aggregate_in_portions
 from tallyhouse.operators.joins import stack
 from tallyhouse.schemas import STRING
 from tallyhouse.sources.tables import STAR_SOURCES, Sources
 
+# Every task can hold a count for each of about so many values of each column.
+FEW_VALUES = 100_000
 
-def _value_counts(table: str, rows: DataFrame) -> DataFrame:
-    """Each column's distinct values as text, with their ``row_count``, from one pass over ``rows``.
 
-    Values are counted in their own types, so only the distinct ones are turned into text.
-    """
-    columns = rows.columns
+def _counted_together(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     counted = rows.groupingSets([[column] for column in columns], *columns).agg(
         F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns)).alias("column_name"),
         F.count("*").alias("row_count"),
     )
     value = F.coalesce(*(F.col(column).cast(STRING) for column in columns)).alias("value")
+    return counted.select("column_name", value, "row_count")
+
+
+def _counted_alone(rows: DataFrame, column: str) -> DataFrame:
+    counted = aggregate_in_portions(rows, [column], F.count("*").alias("row_count"))
+    value = F.col(column).cast(STRING).alias("value")
+    return counted.select(F.lit(column).alias("column_name"), value, "row_count")
+
+
+def _value_counts(table: str, rows: DataFrame) -> DataFrame:
+    """Each column's distinct values as text, with their exact ``row_count``.
+
+    The columns with few values share one pass, and each other one is counted alone. An estimate
+    tells them apart. Values are counted in their own types, so only the distinct ones are turned
+    into text.
+    """
+    columns = rows.columns
+    estimates = rows.agg(*(F.approx_count_distinct(column, 0.2) for column in columns)).first()
+    few = [column for column, values in zip(columns, estimates) if values <= FEW_VALUES]
+    counts = [_counted_alone(rows, column) for column in columns if column not in few]
+    if few:
+        counts.append(_counted_together(rows, few))
     # A count of no rows for every column keeps an empty table in the result.
     nothing = rows.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(columns)).alias("column_name"), F.lit(0).alias("row_count")
     )
-    values = stack([counted.select("column_name", value, "row_count"), nothing])
-    return values.withColumn("table_name", F.lit(table))
+    return stack([*counts, nothing]).withColumn("table_name", F.lit(table))
 
 
 def profile_source_columns(

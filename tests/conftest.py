@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.operators import sizing
 from tallyhouse.session import SESSION_SETTINGS
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Store
@@ -70,6 +71,12 @@ def as_if_large(settings):
     settings(AS_IF_LARGE)
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Let a hundred rows fill a task."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+
+
 @pytest.fixture
 def scratch(spark):
     with Scratch(spark) as space:

@@ -1,10 +1,12 @@
 """Profiles, losses and repairs of a few votes, worked out by hand."""
 
+import re
 from decimal import Decimal
 
 from tallyhouse import jobs
+from tallyhouse.quality import profile as profiling
 from tallyhouse.schemas import VOTES
-from tests.compare import rows
+from tests.compare import plan_of, rows
 from tests.made_up import vote
 
 # One good vote, two copies, a misspelt name, an unknown viewer and a jury vote for an unknown act.
@@ -40,3 +42,11 @@ def test_repairs_save_a_copy_and_a_misspelt_name(spark, write_sources):
     outcomes = jobs.rebuild_star_repaired(spark, write_sources(votes=FAULTY_VOTES))
     columns = ("edition_year", "vote_rows", "dropped_copies", "rejected", "loaded")
     assert rows(outcomes.select(*columns)) == [(2013, 1, 0, 1, 0), (2020, 5, 1, 1, 3)]
+
+
+def test_a_column_of_many_values_is_dealt_out_before_it_is_counted(spark, messy_dir, monkeypatch):
+    together = rows(jobs.profile_source_columns(spark, messy_dir, tables=["votes"]))
+    monkeypatch.setattr(profiling, "FEW_VALUES", 10)
+    apart = jobs.profile_source_columns(spark, messy_dir, tables=["votes"])
+    assert re.search(r"hashpartitioning\(received_at#.*REPARTITION_BY_NUM", plan_of(apart))
+    assert rows(apart) == together
