@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import filled
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.grouping import aggregate_in_portions
 from tallyhouse.operators.integrity import key_counts, repeated_keys
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import side_by_side
@@ -34,12 +35,9 @@ def mark_company(votes: DataFrame, scratch: Scratch) -> DataFrame:
     only mark a vote too many.
     """
     votes = votes.where(filled("viewer_id")).withColumn("digest", F.xxhash64(*OCCASION))
-    crowded = (
-        votes.where(filled(*OCCASION))
-        .groupBy("digest")
-        .agg((F.min("viewer_id") < F.max("viewer_id")).alias("has_company"))
-        .where("has_company")
-    )
+    has_company = (F.min("viewer_id") < F.max("viewer_id")).alias("has_company")
+    occasions = aggregate_in_portions(votes.where(filled(*OCCASION)), ["digest"], has_company)
+    crowded = occasions.where("has_company")
     return lookup(votes, scratch.keep(crowded, "crowded"), ["digest"], "left").drop("digest")
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import names_of_true
+from tallyhouse.functions.columns import filled, names_of_true
 from tallyhouse.functions.votes import HIGHEST_SCORE, LOWEST_SCORE, MODES
 from tallyhouse.models.rings import mark_company
+from tallyhouse.operators.grouping import aggregate_in_portions
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Sources
 
@@ -25,15 +26,14 @@ def _activity(votes: DataFrame, scratch: Scratch) -> DataFrame:
         "mode": ~F.col("vote_mode").isin(*MODES).eqNullSafe(True),
         "score": (F.col("vote") <= LOWEST_SCORE) | (F.col("vote") >= HIGHEST_SCORE),
     }
-    minutes = (
-        mark_company(votes, scratch)
-        .withColumn("minute", F.window("received_at", "1 minute")["start"])
-        .groupBy("viewer_id", "minute")
-        .agg(
-            F.count("*").alias("vote_rows"),
-            (F.count("*") - 1).alias("rapid"),
-            *(F.count_if(sign).alias(name) for name, sign in signs.items()),
-        )
+    minute = F.window("received_at", "1 minute")["start"]
+    minutes = aggregate_in_portions(
+        mark_company(votes, scratch).withColumn("minute", minute),
+        ["viewer_id", "minute"],
+        F.count("*").alias("vote_rows"),
+        (F.count("*") - 1).alias("rapid"),
+        *(F.count_if(sign).alias(name) for name, sign in signs.items()),
+        profile=votes.where(filled("viewer_id")).withColumn("minute", minute),
     )
     totals = (F.sum(name).alias(name) for name in ("vote_rows", *RATES))
     return minutes.groupBy("viewer_id").agg(*totals)

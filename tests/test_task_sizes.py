@@ -1,9 +1,13 @@
 """Jobs over the votes take more tasks as the votes grow, and not larger ones."""
 
+import re
+
 import pytest
 
 from tallyhouse import jobs
 from tallyhouse.maintenance import layouts
+from tallyhouse.sources.scratch import Scratch
+from tests.compare import plan_of
 from tests.made_up import vote
 
 
@@ -19,3 +23,27 @@ def test_buckets_are_sized_by_memory_however_well_votes_compress(
     jobs.layout_by_viewer(spark, many_votes, target=target, prefix="sized")
     described = spark.sql("DESCRIBE EXTENDED sized_votes").where("col_name = 'Num Buckets'")
     assert described.first().data_type == "16"
+
+
+def _tasks_dealt_by(column: str, plan: str) -> int:
+    counts = re.findall(rf"{column}#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+    return max(map(int, counts), default=0)
+
+
+@pytest.fixture
+def kept_plans(monkeypatch) -> dict[str, str]:
+    """The plans of the intermediate tables that a job writes, by their labels."""
+    plans, keep = {}, Scratch.keep
+
+    def noting(scratch, rows, label="rows"):
+        plans[label] = plans.get(label, "") + plan_of(rows)
+        return keep(scratch, rows, label)
+
+    monkeypatch.setattr(Scratch, "keep", noting)
+    return plans
+
+
+def test_the_minutes_of_accounts_are_scored_in_portions(spark, many_votes, small_tasks, kept_plans):
+    jobs.flag_suspicious_voters(spark, many_votes)
+    assert _tasks_dealt_by("digest", kept_plans["crowded"]) >= 20
+    assert _tasks_dealt_by("minute", kept_plans["accounts"]) >= 20
