@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.columns import filled
+from tallyhouse.operators.grouping import aggregate_in_portions
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.operators.timelines import merge_spans
 from tallyhouse.schemas import DATE, INT, LONG, TIMESTAMP, VOTES, record
 from tallyhouse.sources.scratch import Scratch
@@ -54,14 +56,12 @@ def _near_midnight() -> Column:
 
 def _minute_spans(votes: DataFrame) -> DataFrame:
     minute = F.window("received_at", f"{MAX_GAP.seconds} seconds")["start"]
-    spans = (
-        votes.withColumn("minute", minute)
-        .groupBy("viewer_id", "minute")
-        .agg(
-            F.min("received_at").alias("first_at"),
-            F.max("received_at").alias("last_at"),
-            F.count("*").alias("size"),
-        )
+    spans = aggregate_in_portions(
+        votes.withColumn("minute", minute),
+        ["viewer_id", "minute"],
+        F.min("received_at").alias("first_at"),
+        F.max("received_at").alias("last_at"),
+        F.count("*").alias("size"),
     )
     return spans.withColumn("day", _day_of(F.col("minute")))
 
@@ -71,7 +71,8 @@ def _day_pieces(draft: Draft, votes: DataFrame, scratch: Scratch) -> DataFrame:
     fresh = scratch.keep(_minute_spans(votes).drop("minute"), "spans")
     spans = fresh.unionByName(stored_near(draft, ACTIVITY_SPANS, fresh))
     draft.append(ACTIVITY_SPANS, by_day(fresh))
-    pieces = merge_spans(spans, VIEWER_DAY, MAX_GAP)
+    dealt = spans.repartition(tasks_for(spans.sparkSession, spans.count()), *VIEWER_DAY)
+    pieces = merge_spans(dealt, VIEWER_DAY, MAX_GAP)
     is_worth_keeping = (F.col("size") >= MIN_BURST_SIZE) | _near_midnight()
     return scratch.keep(pieces.where(is_worth_keeping), "pieces")
 

@@ -47,3 +47,9 @@ def test_the_minutes_of_accounts_are_scored_in_portions(spark, many_votes, small
     jobs.flag_suspicious_voters(spark, many_votes)
     assert _tasks_dealt_by("digest", kept_plans["crowded"]) >= 20
     assert _tasks_dealt_by("minute", kept_plans["accounts"]) >= 20
+
+
+def test_bursts_are_assembled_in_portions(spark, many_votes, small_tasks, kept_plans):
+    jobs.stream_vote_bursts(spark, many_votes)
+    assert _tasks_dealt_by("minute", kept_plans["spans"]) >= 20
+    assert _tasks_dealt_by("day", kept_plans["pieces"]) >= 20
