@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import filled
+from tallyhouse.operators.grouping import aggregate_in_portions
 from tallyhouse.operators.joins import stack
 
 
@@ -34,7 +35,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def primary_key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that repeat or contain a null, with ``row_count`` and ``has_null``."""
-    counted = key_counts(rows, key).withColumn("has_null", ~filled(*key))
+    counted = aggregate_in_portions(rows, key, F.count("*").alias("row_count"))
+    counted = counted.withColumn("has_null", ~filled(*key))
     return counted.where((F.col("row_count") > 1) | F.col("has_null"))
 
 

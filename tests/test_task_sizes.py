@@ -30,6 +30,10 @@ def _tasks_dealt_by(column: str, plan: str) -> int:
     return max(map(int, counts), default=0)
 
 
+def test_vote_keys_are_counted_in_portions(spark, many_votes, small_tasks):
+    assert _tasks_dealt_by("vote_date", plan_of(jobs.check_primary_key(spark, many_votes))) >= 20
+
+
 @pytest.fixture
 def kept_plans(monkeypatch) -> dict[str, str]:
     """The plans of the intermediate tables that a job writes, by their labels."""
