@@ -8,6 +8,7 @@ from tallyhouse.plans.facts import denormalize
 from tallyhouse.plans.rebuild import publish_star
 from tallyhouse.plans.star_schema import FACT_KEY, FACT_VOTE
 from tallyhouse.schemas import STRING, record
+from tallyhouse.sources.json_lines import read_json_lines
 from tallyhouse.sources.store import Draft, Release, Store, Table
 from tallyhouse.sources.tables import Sources
 
@@ -21,7 +22,7 @@ VOTE_DOCUMENTS = Table(
         "mode": "FAILFAST",
         "compression": "gzip",
         "zlib.compress.level": "BEST_SPEED",
-        "maxRecordsPerFile": "2000000",
+        "maxRecordsPerFile": "500000",
     },
 )
 EXPORTED_FROM = VOTE_DOCUMENTS.mark("exported from")
@@ -62,9 +63,10 @@ def is_export_of_star(release: Release) -> bool:
     return release.generation(VOTE_DOCUMENTS) >= release.generation(FACT_VOTE)
 
 
-def read_documents(release: Release) -> DataFrame:
-    """The exported collection as typed columns."""
-    return release.read(VOTE_DOCUMENTS).toDF("doc_id", *DOCUMENT.names)
+def read_documents(release: Release, *columns: str) -> DataFrame:
+    """The exported collection as typed columns. Name those in use, and no others are built."""
+    columns = columns or ("doc_id", *DOCUMENT.names)
+    return read_json_lines(release, VOTE_DOCUMENTS, *map(json_name, columns)).toDF(*columns)
 
 
 def with_ids(lines: DataFrame) -> DataFrame:

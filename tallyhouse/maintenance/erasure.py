@@ -15,7 +15,7 @@ from tallyhouse.documents.export import (
     read_documents,
     write_documents,
 )
-from tallyhouse.documents.views import YEAR_VIEW, read_year_view, write_year_view
+from tallyhouse.documents.views import VIEW_INPUTS, YEAR_VIEW, read_year_view, write_year_view
 from tallyhouse.maintenance.viewer_changes import EDIT_ORDER
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.timelines import latest_per
@@ -98,7 +98,7 @@ def _holdings(release: Release) -> DataFrame:
     stores = {
         "facts": release.read(FACT_VOTE),
         "rejects": release.read(REJECTED_VOTES),
-        "documents": read_documents(release),
+        "documents": read_documents(release, "edition_year", "vote"),
         "view": read_year_view(release).withColumnRenamed("view_key", "edition_year"),
     }
     return stack(
@@ -119,7 +119,7 @@ def erase_closed_accounts(
     with store.draft() as draft:
         write_star(draft, sources, sources.read("votes"))
         write_documents(draft)
-        write_year_view(draft, read_documents(draft))
+        write_year_view(draft, read_documents(draft, "doc_id", *VIEW_INPUTS))
     cell = ["store", "edition_year"]
     before = _holdings(draft).groupBy(*cell).agg(F.count("*").alias("rows_before"))
     before = Scratch(spark).keep(before, "before")

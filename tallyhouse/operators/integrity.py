@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import filled
+from tallyhouse.operators.digests import distinct_digests
 from tallyhouse.operators.grouping import aggregate_in_portions
 from tallyhouse.operators.joins import stack
 
@@ -69,16 +70,17 @@ class KeyProfile:
 
 
 def profile_key(rows: DataFrame, key: Sequence[str]) -> KeyProfile:
-    """Check a primary key and measure its columns, with one shuffle."""
-    size = F.col("row_count")
-    count, offenders, *ends = (
-        key_counts(rows, key)
-        .agg(
-            F.sum(size),
-            F.sum(F.when((size > 1) | ~filled(*key), size)),
-            *(F.array(F.min(column), F.max(column)) for column in key),
-        )
-        .collect()[0]
-    )
+    """Check a primary key and measure its columns.
+
+    A null-free key with as many digests as rows is sound. Only another is counted value by value.
+    """
+    count, complete, *ends = rows.agg(
+        F.count("*"),
+        F.count_if(filled(*key)),
+        *(F.array(F.min(column), F.max(column)) for column in key),
+    ).collect()[0]
+    offenders = 0
+    if not count == complete == distinct_digests(rows, key, count):
+        (offenders,) = primary_key_violations(rows, key).agg(F.sum("row_count")).collect()[0]
     spans = (range(0) if low is None else range(low, high + 1) for low, high in ends)
-    return KeyProfile(count or 0, offenders or 0, dict(zip(key, spans)))
+    return KeyProfile(count, offenders or 0, dict(zip(key, spans)))

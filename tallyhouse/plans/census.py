@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import filled
 from tallyhouse.operators.integrity import key_counts
 from tallyhouse.operators.joins import LOADS_PER_PARTITION
+from tallyhouse.operators.sizing import partitions_for
 from tallyhouse.schemas import VOTE_KEY, VOTER_KEY
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import Scratch
 
 DAY = ("edition_year", "vote_date")
@@ -39,25 +39,27 @@ class HotKeys:
     """What has more than one *load* of rows, a load being a fraction of a shuffle partition.
 
     ``viewers`` gives the ``ways`` to split each such ``viewer_hash``, and ``votes`` lists such vote
-    keys. Each has fewer rows than there are loads, so both can be broadcast.
+    keys. Each has fewer rows than there are loads, so both can be broadcast. ``n_votes`` counts all
+    the votes, hot or not.
     """
 
     viewers: DataFrame
     votes: DataFrame
+    n_votes: int
 
     @classmethod
     def of(cls, votes: DataFrame, census: Census) -> HotKeys:
         """Only a busy viewer can have a hot vote key, so only their votes are counted again."""
         spark, size = votes.sparkSession, F.col("row_count")
-        loads = shuffle_partitions(spark) * LOADS_PER_PARTITION
-        load = F.greatest(census.days.agg(F.sum(size)).scalar() / loads, F.lit(1))
+        n_votes = census.days.agg(F.sum(size)).collect()[0][0] or 0
+        load = max(n_votes / (partitions_for(spark, n_votes) * LOADS_PER_PARTITION), 1)
         viewer_hash = F.xxhash64("viewer_id")
         crowded = census.voters.where(size > load).groupBy(viewer_hash.alias("viewer_hash"))
         summed = crowded.agg(F.sum(size).alias("row_count"))
         busy = summed.select("viewer_hash", F.ceil(size / load).alias("ways")).toArrow()
         viewers, keys = spark.createDataFrame(busy), votes.select(*VOTE_KEY)
         if not busy:
-            return cls(viewers, keys.limit(0))
+            return cls(viewers, keys.limit(0), n_votes)
         own = keys.join(F.broadcast(viewers), viewer_hash == F.col("viewer_hash"), "left_semi")
         hot = key_counts(own.where(filled(*VOTE_KEY)), VOTE_KEY).where(size > load)
-        return cls(viewers, spark.createDataFrame(hot.select(*VOTE_KEY).toArrow()))
+        return cls(viewers, spark.createDataFrame(hot.select(*VOTE_KEY).toArrow()), n_votes)

@@ -18,6 +18,7 @@ from tallyhouse.plans.star_schema import (
     require_integrity,
 )
 from tallyhouse.schemas import VOTES
+from tallyhouse.session import unsorted_writes
 from tallyhouse.sources.store import Draft, Release, Table
 
 
@@ -29,7 +30,8 @@ def add_facts(draft: Draft, votes: DataFrame, hot: HotKeys, tariff: Tariff) -> D
     screened = screen(votes, Lookups.of_star(draft, hot))
     years = {"stated_year": F.col("edition_year"), "edition_year": F.col("fact_year")}
     priced = screened.withColumns({"cost": vote_cost(tariff), **years})
-    facts, _ = draft.append_split(priced, is_accepted(), FACT_VOTE, REJECTED_VOTES)
+    with unsorted_writes(priced.sparkSession):
+        facts, _ = draft.append_split(priced, is_accepted(), FACT_VOTE, REJECTED_VOTES)
     require_integrity(draft, facts)
     return facts
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import filled, names_of_true
 from tallyhouse.operators.integrity import key_counts
 from tallyhouse.operators.joins import narrowed
-from tallyhouse.operators.sizing import short_list
+from tallyhouse.operators.sizing import dealt_by, short_list
 from tallyhouse.plans.census import Census, HotKeys
 from tallyhouse.plans.dimensions import voting_days
 from tallyhouse.plans.star_schema import KEY_MAPS
@@ -20,6 +20,9 @@ from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Release
 from tallyhouse.sources.tables import Sources
 
+# How a sort key's bits are shared between a vote's year, its viewer and a hash of its whole key.
+YEAR_BITS, VIEWER_BITS, HASH_BITS = 6, 38, 19
+
 
 @dataclass(frozen=True)
 class Lookups:
@@ -51,12 +54,27 @@ class Lookups:
         return cls(*map(star.read, KEY_MAPS), hot)
 
 
+def _sort_key() -> Column:
+    """A number that the copies of a vote key share, and other keys seldom do.
+
+    A sort that starts with it hardly ever compares names. It also leaves the votes by year and then
+    by viewer, which is how facts are filed.
+    """
+    key = F.pmod(F.year("vote_date"), 2**YEAR_BITS).cast("long")
+    for part, bits in ((F.col("viewer_id"), VIEWER_BITS), (F.xxhash64(*VOTE_KEY), HASH_BITS)):
+        key = F.shiftleft(key, bits) + part.bitwiseAND(2**bits - 1)
+    return key
+
+
 def _with_repeats_and_voters(votes: DataFrame, voters: DataFrame, hot: HotKeys) -> DataFrame:
     """Add ``is_repeated`` and the columns of ``voters``, in one shuffle and one sort of the votes.
 
     Votes meet by voter, where the copies of a key are neighbours. A busy viewer is cut into lots
     by name and date, which keeps copies together. Rows that need not meet their copies are dealt
     out freely: an incomplete key is never a repeat, and a hot one always is.
+
+    More votes take more tasks, each of which hashes its share of the voters. Voters that outnumber
+    the votes might not fit, so they are merged, at the cost of a second sort.
     """
     voter_key = [column for column in VOTER_KEY if column in voters.columns]
     rest = [column for column in VOTE_KEY if column not in voter_key]
@@ -73,12 +91,13 @@ def _with_repeats_and_voters(votes: DataFrame, voters: DataFrame, hot: HotKeys)
     draw = F.when(is_complete & ~is_hot, F.xxhash64(*rest)).otherwise(scattered)
     ways = F.coalesce("ways", F.lit(1))
     # A lot that could fold to a constant would cost the window and the join their partitioning.
-    dealt = in_lots(flagged, F.pmod(draw, ways)).repartition(*voter_key, "lot")
+    dealt = dealt_by(in_lots(flagged, F.pmod(draw, ways)), hot.n_votes, *voter_key, "lot")
 
-    copies = F.count("*").over(Window.partitionBy(*voter_key, "lot", *rest))
+    copies = F.count("*").over(Window.partitionBy(_sort_key(), *voter_key, "lot", *rest))
     marked = dealt.withColumn("is_repeated", is_hot | (is_complete & (copies > 1)))
     known = in_lots(narrowed(voters, votes, "viewer_id"), F.explode(F.sequence(F.lit(0), ways - 1)))
-    return marked.join(known.hint("merge"), [*voter_key, "lot"], "left").drop("lot", "is_hot")
+    strategy = "shuffle_hash" if voters.count() <= hot.n_votes else "merge"
+    return marked.join(known.hint(strategy), [*voter_key, "lot"], "left").drop("lot", "is_hot")
 
 
 def screen(votes: DataFrame, lookups: Lookups) -> DataFrame:
