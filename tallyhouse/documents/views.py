@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.documents.export import open_collection
 from tallyhouse.documents.fields import DOCUMENT, of_known_edition, with_fields
 from tallyhouse.schemas import LONG, STRING, record
+from tallyhouse.session import unsorted_writes
 from tallyhouse.sources.store import Draft, Release, Store, Table
 
 # The fields of a view row's value, and the document fields they are taken from.
@@ -48,7 +49,8 @@ def read_year_view(release: Release, key: int | None = None) -> DataFrame:
 def write_year_view(draft: Draft, docs: DataFrame) -> None:
     """Replace the year view by that of typed documents. A stream that fed it starts afresh."""
     draft.restart(YEAR_VIEW)
-    draft.append(YEAR_VIEW, year_view_rows(docs))
+    with unsorted_writes(docs.sparkSession):
+        draft.append(YEAR_VIEW, year_view_rows(docs))
     draft.marks[BUILT_WHOLE] = draft.number
 
 

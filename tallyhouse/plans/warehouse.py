@@ -12,7 +12,13 @@ from tallyhouse.documents.export import (
     write_documents,
 )
 from tallyhouse.documents.selectors import DEFAULT_FIELDS, DEFAULT_SELECTOR, select_documents
-from tallyhouse.documents.views import DEFAULT_VIEW_KEY, YEAR_VIEW, read_year_view, write_year_view
+from tallyhouse.documents.views import (
+    DEFAULT_VIEW_KEY,
+    VIEW_INPUTS,
+    YEAR_VIEW,
+    read_year_view,
+    write_year_view,
+)
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans.rebuild import STAR_TABLES, write_star
 from tallyhouse.plans.reports import age_and_county_report, home_county_report, income_report
@@ -67,7 +73,7 @@ def _write_reports(draft: Draft) -> None:
 
 
 def _write_view(draft: Draft) -> None:
-    write_year_view(draft, read_documents(draft))
+    write_year_view(draft, read_documents(draft, "doc_id", *VIEW_INPUTS))
 
 
 def _write_selector_matches(draft: Draft) -> None:
