@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.documents.export import VOTE_DOCUMENTS, as_documents
 from tallyhouse.documents.fields import DOCUMENT
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.plans.incremental import DEFAULT_CUTOFF, load_around
 from tallyhouse.plans.star_schema import DIMENSIONS, FACT_KEY, FACT_VOTE
 from tallyhouse.schemas import BOOLEAN, record
+from tallyhouse.sources.json_lines import read_json_lines
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Draft, Release, Store
 from tallyhouse.sources.tables import Sources
@@ -25,25 +27,35 @@ FACT_CONTENT = ("edition_year", "vote", "cost", "vote_mode")
 def changed_facts(earlier: Release, star: Release) -> DataFrame:
     """The facts that are new or different in ``star``, and with ``is_deleted`` those it lacks.
 
-    Only the folders that the two releases do not share are read.
+    Only the folders that the two releases do not share are read. Facts whose day was keyed after
+    all of the earlier ones are new for certain. The rest are compared in tasks of bounded size.
     """
     star.require(FACT_VOTE)
     for table in DIMENSIONS.values():
         if not set(earlier.paths(table)) <= set(star.paths(table)):
             raise ValueError(f"Keys were reissued after release {earlier.number}; export in full.")
 
-    def only_in(release: Release, other: Release, name: str) -> DataFrame:
+    def only_in(release: Release, other: Release) -> DataFrame:
         own = set(release.partition_folders(FACT_VOTE)) - set(other.partition_folders(FACT_VOTE))
-        facts = release.read_folders(FACT_VOTE, sorted(own))
-        return facts.select(*FACT_KEY, F.struct(*FACT_CONTENT).alias(name))
+        return release.read_folders(FACT_VOTE, sorted(own)).select(*FACT_KEY, *FACT_CONTENT)
+
+    before, after = only_in(earlier, star), only_in(star, earlier)
+    n_before, last_day = before.agg(F.count("*"), F.max("time_sk")).collect()[0]
+    is_later = F.col("time_sk") > last_day if n_before else F.lit(True)
+
+    def comparable(facts: DataFrame, name: str) -> DataFrame:
+        dealt = facts.repartition(tasks_for(facts.sparkSession, n_before), *FACT_KEY)
+        return dealt.select(*FACT_KEY, F.struct(*FACT_CONTENT).alias(name))
 
     old, new = F.col("old"), F.col("new")
     return (
-        only_in(earlier, star, "old")
-        .join(only_in(star, earlier, "new"), list(FACT_KEY), "full")
+        comparable(before, "old")
+        .hint("shuffle_hash")
+        .join(comparable(after.where(~is_later), "new"), list(FACT_KEY), "full")
         .where(~old.eqNullSafe(new))
         .withColumn("content", F.coalesce(new, old))
         .select(*FACT_KEY, "content.*", new.isNull().alias("is_deleted"))
+        .unionByName(after.where(is_later).withColumn("is_deleted", F.lit(False)))
     )
 
 
@@ -56,8 +68,8 @@ def write_document_changes(draft: Draft, since: Release) -> DataFrame:
     with Scratch(draft.root.spark) as scratch:
         facts = scratch.keep(changed_facts(since, draft), "changed-facts")
         documents = as_documents(draft, facts, "is_deleted")
-        stored = draft.replace(DOCUMENT_CHANGES, documents.toDF(*DOCUMENT_CHANGES.schema.names))
-    return stored.toDF("doc_id", *DOCUMENT.names, "is_deleted")
+        draft.replace(DOCUMENT_CHANGES, documents.toDF(*DOCUMENT_CHANGES.schema.names))
+    return read_json_lines(draft, DOCUMENT_CHANGES).toDF("doc_id", *DOCUMENT.names, "is_deleted")
 
 
 def export_document_changes(

@@ -33,6 +33,15 @@ class Census:
         days = counts.where("is_day").select(*DAY, "row_count")
         return cls(days, counts.where("NOT is_day").select(*VOTER_KEY, "row_count"))
 
+    def plus(self, votes: DataFrame) -> Census:
+        """The census with some further ``votes``. Those already counted are not read again."""
+
+        def added(counts: DataFrame, key: tuple[str, ...]) -> DataFrame:
+            both = counts.unionByName(key_counts(votes, key))
+            return both.groupBy(*key).agg(F.sum("row_count").alias("row_count"))
+
+        return Census(added(self.days, DAY), added(self.voters, VOTER_KEY))
+
 
 @dataclass(frozen=True)
 class HotKeys:

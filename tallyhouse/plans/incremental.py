@@ -37,7 +37,7 @@ from tallyhouse.plans.star_schema import (
 )
 from tallyhouse.plans.summary import has_summary, refresh_summary
 from tallyhouse.schemas import VOTE_KEY, VOTER_KEY, VOTES
-from tallyhouse.session import side_by_side
+from tallyhouse.session import side_by_side, unsorted_writes
 from tallyhouse.sources.deliveries import split_by_arrival
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Draft, Release, Store, Table, partitions_of
@@ -70,7 +70,8 @@ def take_out(
     )
     is_match = F.coalesce("has_key", "has_code", F.lit(False))
     taken = scratch.keep(marked.where(is_match).select(*rows.columns), table.name)
-    draft.take_out(table, taken, staying=marked.where(~is_match))
+    with unsorted_writes(rows.sparkSession):
+        draft.take_out(table, taken, staying=marked.where(~is_match))
     return taken
 
 
@@ -108,11 +109,11 @@ def _extend_star(
     """Add ``votes`` to the star in ``draft`` and to any summary, and log it under ``label``."""
     require_key_maps(draft)
     sources = replace(sources, corrected=sources.corrected or CORRECTED in draft.marks)
-    star = draft.snapshot()
+    star, census = draft.snapshot(), Census.of(votes, scratch)
     keys, new_days = side_by_side(
         sources.spark,
         lambda: _keys_on_known_dates(star, votes, scratch),
-        lambda: extend_dimensions(draft, sources, Census.of(votes, scratch), scratch),
+        lambda: extend_dimensions(draft, sources, census, scratch),
     )
     dates = new_days.select("vote_date")
     withdrawn, reopened = side_by_side(
@@ -121,8 +122,9 @@ def _extend_star(
         lambda: take_out(draft, REJECTED_VOTES, star.read(REJECTED_VOTES), dates, keys, scratch),
     )
     earlier = as_votes(star, withdrawn).unionByName(reopened.select(*VOTES.names))
-    pending = votes.unionByName(scratch.keep(earlier, "reopened"))
-    added = add_facts(draft, pending, HotKeys.of(pending, Census.of(pending, scratch)), tariff)
+    earlier = scratch.keep(earlier, "reopened")
+    pending = votes.unionByName(earlier)
+    added = add_facts(draft, pending, HotKeys.of(pending, census.plus(earlier)), tariff)
     log_load(draft, label, star.read(FACT_VOTE), withdrawn, added)
     if has_summary(draft):
         refresh_summary(draft)
