@@ -69,6 +69,11 @@ def read_documents(release: Release, *columns: str) -> DataFrame:
     return read_json_lines(release, VOTE_DOCUMENTS, *map(json_name, columns)).toDF(*columns)
 
 
+def searchable_documents(release: Release) -> DataFrame:
+    """The same columns through Spark's reader, which takes over a query's filters and fields."""
+    return release.read(VOTE_DOCUMENTS).toDF("doc_id", *DOCUMENT.names)
+
+
 def with_ids(lines: DataFrame) -> DataFrame:
     """Exported lines, each a ``body``, as a collection of ``doc_id`` and ``body``."""
     return lines.select(F.get_json_object("body", "$._id").alias("doc_id"), "body")

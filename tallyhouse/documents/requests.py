@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.documents.defined_views import View, fetch, write_views
-from tallyhouse.documents.export import document_id, read_documents, write_documents
+from tallyhouse.documents.export import document_id, searchable_documents, write_documents
 from tallyhouse.documents.fields import JSON_NAMES
 from tallyhouse.documents.selectors import Selector, answer_selectors
 from tallyhouse.operators.integrity import key_counts
@@ -51,7 +51,7 @@ def query_exported_collection(
     view, star = View.of(view), publish_star(spark, source_dir, target)
     with Store(spark, star.root.path).draft() as draft:
         write_documents(draft)
-        docs = read_documents(draft)
+        docs = searchable_documents(draft)
         write_views(draft, docs, [view])
 
     selectors = busiest_day_selectors(star) if selectors is None else selectors
