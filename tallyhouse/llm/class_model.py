@@ -18,18 +18,20 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import constant
 from tallyhouse.llm.arrays import Words, as_lists, offsets, scrambled, text_slices
 from tallyhouse.llm.exchange import exchange_classes
-from tallyhouse.llm.word_exchange import END, PAIR_COUNTS, counted_pairs, exchange_words
+from tallyhouse.llm.packing import narrow, packed, unpacked
+from tallyhouse.llm.word_exchange import END, counted_pairs, exchange_words
+from tallyhouse.llm.workers import releasing_memory
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import Scratch
 
@@ -39,24 +41,15 @@ TIERS_PER_DOUBLING = 8
 SLICES_PER_COUNT = 4
 TOKENS_PER_SHARD = 1_000_000
 
+TOKEN_BLOCKS = "codes binary, words binary, counts binary, spelt binary"
+UNIT_COUNTS = "previous bigint, units array<bigint>, counts array<bigint>"
+
 PARTIAL_SCORES = (
     "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_classes double, "
     "rare array<bigint>, spelt array<bigint>, before array<bigint>, after array<bigint>"
 )
 
 
-class Tokens(NamedTuple):
-    """Some texts as tokens: each one's ``text``, ``unit`` and ``previous`` unit.
-
-    ``rank`` is each word's place in the head of the vocabulary, or -1.
-    """
-
-    text: np.ndarray
-    unit: np.ndarray
-    previous: np.ndarray
-    rank: np.ndarray
-
-
 @dataclass(frozen=True)
 class Lexicon:
     """The hashes and counts of the most frequent words, in falling order, and the units.
@@ -73,13 +66,10 @@ class Lexicon:
     def units(self) -> int:
         return 1 + self.spelling_units + self.word_units
 
-    def tokens(self, words: Words) -> Tokens:
-        rank = self.words.get_indexer(words.hashes.view(np.int64))
-        has_own = (rank >= 0) & (rank < self.word_units)
-        own, spelt = 1 + self.spelling_units + rank, _spelling_units(words, self.spelling_units)
-        unit = np.insert(np.where(has_own, own, spelt), words.bounds[1:], 0)
-        text = np.repeat(np.arange(len(words.counts)), words.counts + 1)
-        return Tokens(text, unit, np.roll(unit, 1), rank)
+    def units_of(self, hashes: np.ndarray, spelt: np.ndarray) -> np.ndarray:
+        """The unit of each of some words: its own, or else the one that it is ``spelt`` like."""
+        rank = self.words[: self.word_units].get_indexer(hashes)
+        return np.where(rank >= 0, 1 + self.spelling_units + rank, spelt)
 
 
 @dataclass(frozen=True)
@@ -119,26 +109,27 @@ def fit_class_model(
     """
     if classes < 2 or spelling_units < 1:
         raise ValueError("The model needs two classes and one spelling unit at least.")
-    texts = docs.select("text")
-    counts = Scratch(docs.sparkSession).keep(_word_counts(texts), "words")
-    census = counts.groupBy(_tier().alias("tier")).count().toPandas()
-    reaching = census.groupby("tier")["count"].sum()[::-1].cumsum()
-    lowest_tier = min(reaching.index[reaching <= max(head_words, word_units)], default=np.inf)
-    by_rank = [("count", "descending"), ("word", "ascending")]
-    head = counts.where(_tier() >= float(lowest_tier)).toArrow().sort_by(by_rank)
-    lexicon = Lexicon(
-        pd.Index(head["word"].to_numpy()),
-        head["count"].to_numpy(),
-        spelling_units,
-        int(max(reaching[reaching <= word_units], default=0)),
-    )
-    bigrams = _unit_bigrams(texts, lexicon)
-    class_of = exchange_classes(bigrams, classes)
+    spark, by_rank = docs.sparkSession, [("count", "descending"), ("word", "ascending")]
+    with Scratch(spark) as scratch:
+        blocks = scratch.keep(_token_blocks(docs.select("text"), spelling_units), "tokens")
+        counts = scratch.keep(_word_counts(blocks), "words")
+        census = counts.groupBy(_tier().alias("tier")).count().toPandas()
+        reaching = census.groupby("tier")["count"].sum()[::-1].cumsum()
+        lowest_tier = min(reaching.index[reaching <= max(head_words, word_units)], default=np.inf)
+        head = counts.where(_tier() >= float(lowest_tier)).toArrow().sort_by(by_rank)
+        lexicon = Lexicon(
+            pd.Index(head["word"].to_numpy()),
+            head["count"].to_numpy(),
+            spelling_units,
+            int(max(reaching[reaching <= word_units], default=0)),
+        )
+        bigrams = _unit_bigrams(blocks, lexicon)
+        class_of = exchange_classes(bigrams, classes)
 
-    n_texts, n_tokens = int(bigrams[0].sum()), int(bigrams.sum())
-    shards = max(math.ceil(n_tokens / TOKENS_PER_SHARD), 1)
-    pair_counts = _word_pairs(texts, lexicon, class_of, shards)
-    words, pairs = exchange_words(pair_counts, lexicon.words, shards, classes)
+        n_texts, n_tokens = int(bigrams[0].sum()), int(bigrams.sum())
+        shards = max(math.ceil(n_tokens / TOKENS_PER_SHARD), 1)
+        pair_counts = _word_pairs(blocks, lexicon, class_of, shards)
+        words, pairs = exchange_words(spark, pair_counts, lexicon.words, shards, classes)
 
     head = words.where(_tier() >= float(lowest_tier)).toArrow()
     head_classes = head.sort_by(by_rank)["class"].to_numpy()
@@ -167,14 +158,18 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     rare = partial.select("row", F.posexplode(F.arrays_zip("rare", "spelt")))
     rare = rare.select("row", "pos", F.col("col.rare").alias("word"), "col.spelt")
-    placed = F.struct("pos", F.coalesce("class", "spelt").alias("class"))
+    classes = len(model.masses)
+    placed = F.col("pos").cast("long") * classes + F.coalesce("class", "spelt")
+    in_order = F.sort_array(F.collect_list(placed))
+    # The join scatters a text's words, so gathering them before the shuffle would save nothing.
     found = (
         lookup(rare, model.word_counts, ["word"], "left")
+        .repartition("row")
         .groupBy("row")
         .agg(
             F.count("count").alias("n_rare"),
             F.sum(F.log10(F.col("count") + 1)).alias("log_rare"),
-            F.sort_array(F.collect_list(placed))["class"].alias("classes"),
+            F.transform(in_order, lambda one: one % classes).alias("classes"),
         )
     )
     log_counts = F.col("log_counts") + F.zeroifnull("log_rare")
@@ -214,48 +209,76 @@ def _tier() -> Column:
     return F.floor(TIERS_PER_DOUBLING * F.log2("count"))
 
 
-def _spelling_units(words: Words, units: int) -> np.ndarray:
-    """A unit from 1 for each word, by its first byte and its last two."""
-    first, last = words.octets[words.starts].astype(np.uint64), words.octets[words.ends - 1]
-    last_but_one = words.octets[np.maximum(words.ends - 2, words.starts)]
+def _spelling_units(words: Words, which: np.ndarray, units: int) -> np.ndarray:
+    """A unit from 1 for each of some words, by its first byte and its last two."""
+    starts, ends = words.starts[which], words.ends[which]
+    first, last = words.octets[starts].astype(np.uint64), words.octets[ends - 1]
+    last_but_one = words.octets[np.maximum(ends - 2, starts)]
     spelling = (first << np.uint64(8) | last_but_one) << np.uint64(8) | last
     return 1 + (scrambled(spelling) % np.uint64(units)).astype(np.int64)
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            words = Words(rows["text"], fold_case=True)
-            codes, distinct = pd.factorize(words.hashes.view(np.int64))
-            yield pa.record_batch({"word": distinct, "n": np.bincount(codes)})
-
-    counted = texts.mapInArrow(count, "word bigint, n bigint").groupBy("word")
-    return counted.agg(F.sum("n").alias("count"))
+def _token_blocks(texts: DataFrame, spelling_units: int) -> DataFrame:
+    """Blocks of whole texts as packed arrays, so that training splits each text only once.
 
+    A block has the ``codes`` of its tokens among its distinct ``words``, the end included. Each
+    of those has its ``counts`` and the unit that it is ``spelt`` like.
+    """
 
-def _word_pairs(texts: DataFrame, lexicon: Lexicon, class_of: np.ndarray, shards: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remaining = text_slices(batches)
         while slices := list(islice(remaining, SLICES_PER_COUNT)):
-            tokens, start = [], []
+            codes, hashes, units = [], [[END]], [[0]]
             for rows in slices:
                 words = Words(rows["text"], fold_case=True)
-                tokens.append(np.insert(words.hashes.view(np.int64), words.bounds[1:], END))
-                start.append(class_of[lexicon.tokens(words).unit])
-            yield counted_pairs(np.hstack(tokens), np.hstack(start), lexicon.words, shards)
+                own, distinct = pd.factorize(words.hashes.view(np.int64))
+                examples = np.empty(len(distinct), np.int64)
+                examples[own] = np.arange(len(own))
+                codes.append(np.insert(own + sum(map(len, hashes)), words.bounds[1:], 0))
+                hashes.append(distinct)
+                units.append(_spelling_units(words, examples, spelling_units))
+            merged, distinct = pd.factorize(np.concatenate(hashes))
+            codes, spelt = merged.take(np.concatenate(codes)), np.empty(len(distinct), np.int64)
+            spelt[merged] = np.concatenate(units)
+            block = dict(codes=codes, words=distinct, counts=np.bincount(codes), spelt=spelt)
+            yield pa.record_batch({name: [packed(values)] for name, values in block.items()})
+
+    return texts.mapInArrow(releasing_memory(encode), TOKEN_BLOCKS)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    for batch in batches:
+        for block in zip(*batch.columns):
+            yield [unpacked(values.as_py()) for values in block]
+
 
-    return texts.mapInArrow(count, PAIR_COUNTS)
+def _word_counts(blocks: DataFrame) -> DataFrame:
+    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, counts in _blocks(batches):
+            yield pa.record_batch({"word": words, "n": counts})
 
+    counted = blocks.select("words", "counts").mapInArrow(as_rows, "word bigint, n bigint")
+    return counted.where(F.col("word") != END).groupBy("word").agg(F.sum("n").alias("count"))
 
-def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
+
+def _word_pairs(blocks: DataFrame, lexicon: Lexicon, class_of: np.ndarray, shards: int) -> RDD:
+    def count(block: Row) -> Iterator[tuple]:
+        words = unpacked(block.words)
+        start = class_of[lexicon.units_of(words, unpacked(block.spelt))]
+        return counted_pairs(narrow(block.codes), words, start, lexicon.words, shards)
+
+    return blocks.rdd.flatMap(count)
+
+
+def _unit_bigrams(blocks: DataFrame, lexicon: Lexicon) -> np.ndarray:
     """How often each unit follows each unit. Tasks send the filled cells of each row."""
     units = lexicon.units
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(units * units, np.int64)
-        for rows in text_slices(batches):
-            tokens = lexicon.tokens(Words(rows["text"], fold_case=True))
-            np.add.at(table, tokens.previous * units + tokens.unit, 1)
+        for codes, words, spelt in _blocks(batches):
+            unit = lexicon.units_of(words, spelt).take(codes)
+            np.add.at(table, np.roll(unit, 1) * units + unit, 1)
         cells = np.flatnonzero(table)
         bounds = np.searchsorted(cells, np.arange(units + 1) * units)
         lists = {"units": as_lists(cells % units, bounds), "counts": as_lists(table[cells], bounds)}
@@ -271,9 +294,10 @@ def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
             yield pa.record_batch({"previous": list(sums), "counts": list(sums.values())})
 
     rows = (
-        texts.mapInArrow(count, "previous bigint, units array<bigint>, counts array<bigint>")
+        blocks.select("codes", "words", "spelt")
+        .mapInArrow(releasing_memory(count), UNIT_COUNTS)
         .repartition("previous")
-        .mapInArrow(add_up, "previous bigint, counts array<bigint>")
+        .mapInArrow(releasing_memory(add_up), "previous bigint, counts array<bigint>")
         .toArrow()
     )
     bigrams = np.zeros((units, units), np.int64)
@@ -296,32 +320,32 @@ def _partial_scores(texts: DataFrame, model: ClassModel) -> DataFrame:
     the classes ``before`` and ``after`` it, which are -1 where that word is rare too.
     """
     lexicon, class_of, n_texts = model.lexicon, model.class_of, model.n_texts
-    by_rank = np.append(model.head_classes, -1)
-    log_steps = np.log10(model.transitions / model.masses)
+    # The end of a text has rank -2. A rare word has rank and class -1, and adds nothing here.
+    by_rank = np.append(model.head_classes, (0, -1))
+    log_counts = np.log10(np.append(lexicon.counts, (n_texts, 0)) + 1)
+    log_steps = np.pad(np.log10(model.transitions / model.masses), (0, 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             words = Words(rows["text"], fold_case=True)
-            tokens = lexicon.tokens(words)
-            in_head = tokens.rank >= 0
-            holder = tokens.text[tokens.unit > 0][in_head]
-            n_head = np.bincount(holder, minlength=len(rows))
-            log_counts = np.log10(lexicon.counts[tokens.rank[in_head]] + 1)
-            own = np.insert(by_rank[tokens.rank], words.bounds[1:], 0)
+            rank = lexicon.words.get_indexer(words.hashes.view(np.int64))
+            beyond = np.flatnonzero(rank < 0)
+            spelt = class_of[_spelling_units(words, beyond, lexicon.spelling_units)]
+            rank, starts = np.insert(rank, words.bounds[1:], -2), offsets(words.counts + 1)
+            own = by_rank.take(rank)
             previous, rare = np.roll(own, 1), np.flatnonzero(own < 0)
-            steps = np.where((previous >= 0) & (own >= 0), log_steps[previous, own], 0)
-            bounds = offsets(words.counts - n_head)
+            bounds = np.searchsorted(rare, starts)
             columns = {
                 "doc_id": rows["doc_id"],
                 "n_tokens": words.counts + 1,
-                "n_known": n_head + (n_texts > 0),
-                "log_counts": np.bincount(holder, log_counts, len(rows)) + np.log10(n_texts + 1),
-                "log_classes": np.bincount(tokens.text, steps),
-                "rare": as_lists(words.hashes[~in_head], bounds),
-                "spelt": as_lists(class_of[tokens.unit[rare]], bounds),
+                "n_known": words.counts - np.diff(bounds) + (n_texts > 0),
+                "log_counts": np.add.reduceat(log_counts.take(rank), starts[:-1]),
+                "log_classes": np.add.reduceat(log_steps[previous, own], starts[:-1]),
+                "rare": as_lists(words.hashes[beyond], bounds),
+                "spelt": as_lists(spelt, bounds),
                 "before": as_lists(previous[rare], bounds),
                 "after": as_lists(own[rare + 1], bounds),
             }
             yield pa.record_batch(columns)
 
-    return texts.mapInArrow(score, PARTIAL_SCORES)
+    return texts.mapInArrow(releasing_memory(score), PARTIAL_SCORES)

@@ -10,6 +10,9 @@ MIN_GAIN = 1e-4
 RARE_COUNT = 24
 ROUNDING = 1e-2
 
+# A cell counts as nearly empty below this share of the average cell. Only speed depends on it.
+SPARSE_SHARE = 1 / 16
+
 
 def class_bigrams(bigrams: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
     """The counts of ``bigrams`` summed by the classes of both sides."""
@@ -53,6 +56,20 @@ def log_likelihood(pairs: np.ndarray) -> float:
     return _n_log_n(pairs).sum() - 2 * _n_log_n(pairs.sum(axis=0)).sum()
 
 
+def agreeing_changes(pairs: np.ndarray, changes: dict[int, np.ndarray]) -> tuple[list[int], float]:
+    """The keys of ``changes`` that each gain on top of those before, and all gains taken singly.
+
+    The changes are tried in the order of what each gains alone.
+    """
+    best, chosen = log_likelihood(pairs), []
+    alone = {key: log_likelihood(pairs + changes[key]) - best for key in sorted(changes)}
+    for key in sorted(alone, key=alone.get, reverse=True):
+        if (reached := log_likelihood(pairs + changes[key])) > best:
+            pairs, best = pairs + changes[key], reached
+            chosen.append(key)
+    return chosen, sum(max(gain, 0) for gain in alone.values())
+
+
 def may_move(
     pairs: np.ndarray, neighbours: np.ndarray, sizes: np.ndarray, old: np.ndarray
 ) -> np.ndarray:
@@ -65,14 +82,54 @@ def may_move(
     """
     each, totals = np.arange(len(old)), pairs.sum(axis=0)
     most = RARE_COUNT * (1 + np.eye(len(pairs)))
-    gained, lost = _growth(pairs, most) / most, _growth(pairs - most, most) / most
-    gained = np.vstack((gained, gained.T)) - _growth(totals, 1)
+    now = _n_log_n(pairs)
+    gained, lost = (_n_log_n(pairs + most) - now) / most, (now - _n_log_n(pairs - most)) / most
+    gained = (np.vstack((gained, gained.T)) - _growth(totals, 1)).astype(np.float32)
     lost = np.vstack((lost, lost.T)) - _growth(totals - 1, 1)
-    elsewhere = _run_sums(gained.astype(np.float32), neighbours, 2 * sizes)
-    elsewhere[:, 0] = elsewhere[each, old] = -np.inf
     word = np.repeat(each, 2 * sizes)
-    staying = np.bincount(word, lost[neighbours, old[word]], len(old))
-    return elsewhere[each, elsewhere.argmax(axis=1)] + ROUNDING > staying
+    staying = np.bincount(word, lost.take(neighbours * len(pairs) + old.take(word)), len(old))
+
+    # With the largest words first, those that have one more neighbour are always a leading run.
+    order = np.argsort(sizes.astype(np.min_scalar_type(RARE_COUNT)), kind="stable")[::-1]
+    firsts = 2 * (np.cumsum(sizes) - sizes).take(order)
+    elsewhere = np.zeros((len(old), len(pairs)), np.float32)
+    larger = len(old) - np.cumsum(np.bincount(sizes))[:-1]
+    for place, n in enumerate(np.repeat(larger, 2).tolist()):
+        elsewhere[:n] += gained.take(neighbours[place:].take(firsts[:n]), axis=0)
+    elsewhere[:, 0] = elsewhere[each, old[order]] = -np.inf
+    best = np.empty(len(old))
+    best[order] = elsewhere[each, elsewhere.argmax(axis=1)]
+    return best + ROUNDING > staying
+
+
+def may_gain(
+    pairs: np.ndarray, contexts: np.ndarray, loops: np.ndarray, old: np.ndarray
+) -> np.ndarray:
+    """False for words of any count that :func:`best_classes` is certain to leave where they are.
+
+    A cell of ``p`` pairs gains ``a (1 + log p)`` from ``a`` more, plus at most ``a * a / 2p``. With
+    ``a`` fewer it loses as much, less at most ``a * a / p``. So matrix products bound the gains in
+    all classes, without a logarithm for each word. A word can add to the diagonal in three ways,
+    and the square of their sum is at most three times the sum of their squares.
+    """
+    each, classes, totals = np.arange(len(old)), len(pairs), pairs.sum(axis=0)
+    sizes, apart = contexts[:, 0].sum(axis=1), contexts.copy()
+    apart[each, :, old] -= loops[:, None]
+    added = np.column_stack((apart.reshape(-1, 2 * classes), loops))
+    squares = added**2
+
+    def terms(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slope, bend = 1 + np.log(cells), (0.5 + np.eye(classes)) / cells
+        straight = added @ np.vstack((slope, slope.T, slope.diagonal()))
+        return straight, squares @ np.vstack((bend, bend.T, bend.diagonal()))
+
+    straight, bent = terms(np.maximum(pairs, 1))
+    staying = straight[each, old] - 2 * bent[each, old] - 2 * sizes * _growth(totals - 1, 1)[old]
+    # The square overshoots in a nearly empty cell, and no cell gains more than a fuller one.
+    fuller = np.add(*terms(np.maximum(pairs, 1 + SPARSE_SHARE * pairs.mean())))
+    elsewhere = np.minimum(straight + bent, fuller) - np.outer(2 * sizes, _growth(totals, 1))
+    elsewhere[:, 0] = elsewhere[each, old] = -np.inf
+    return elsewhere.max(axis=1) + ROUNDING > staying
 
 
 def best_classes(
@@ -115,9 +172,10 @@ def best_classes(
     gains[each, old] = staying + np.bincount(word, regained, len(old)) + noise
     new = 1 + gains[:, 1:].argmax(axis=1)
 
-    moved = np.flatnonzero(new != old)
-    shift = np.eye(classes)[new[moved]] - np.eye(classes)[old[moved]]
-    pairs += before[moved].T @ shift + shift.T @ after[moved] + np.diag(loops[moved] @ shift)
+    for sign, own in ((1, new), (-1, old)):
+        cells = np.bincount(line * classes + own[word], added, 2 * classes**2)
+        ending, starting = cells.reshape(2, classes, classes)
+        pairs += sign * (ending + starting.T + np.diag(np.bincount(own, loops, classes)))
     return new
 
 

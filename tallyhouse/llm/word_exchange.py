@@ -10,7 +10,8 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from functools import partial
-from itertools import count, pairwise
+from itertools import count, groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,17 @@ from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.arrays import offsets, run_bounds, scrambled
-from tallyhouse.llm.exchange import MIN_GAIN, RARE_COUNT, best_classes, log_likelihood, may_move
+from tallyhouse.llm.exchange import (
+    MIN_GAIN,
+    RARE_COUNT,
+    agreeing_changes,
+    best_classes,
+    log_likelihood,
+    may_gain,
+    may_move,
+)
+from tallyhouse.llm.packing import narrow, packed, unpacked
+from tallyhouse.llm.workers import releasing_memory
 from tallyhouse.sources.scratch import Scratch
 
 # What stands for the end of a text among the hashes of words. It keeps class 0 to itself.
@@ -36,11 +47,12 @@ SHARDS_PER_TASK = 16
 # After so many turns the state is written down, and the shuffles that led to it are let go.
 TURNS_PER_CHECKPOINT = 8
 
+# The moves of a turn that loses are kept or undone in so many lots of shards at most.
+LOTS = 128
+
 # The sender of what a shard notes for itself.
 SELF = -1
 
-PAIR_COUNTS = "shard bigint, pairs binary"
-
 
 class _Shard(NamedTuple):
     """Some ``words`` and all their pairs, as packed arrays.
@@ -64,96 +76,157 @@ class _Shard(NamedTuple):
 
 
 class _Inbox(NamedTuple):
-    """The classes of a shard's words and of their neighbours, and the pairs of its last movers."""
+    """The classes of a shard's words and of their neighbours, and the pairs of its last movers.
+
+    ``shares`` says how many of the ``received`` classes came from each shard.
+    """
 
     class_of: np.ndarray
     received: np.ndarray
+    shares: list[int]
     moves: list[bytes]
 
 
 def counted_pairs(
-    tokens: np.ndarray, start: np.ndarray, frequent: pd.Index, shards: int
-) -> pa.RecordBatch:
-    """The pairs of some whole texts' ``tokens``, counted for the shards of both their words.
+    codes: np.ndarray, words: np.ndarray, start: np.ndarray, frequent: pd.Index, shards: int
+) -> Iterator[tuple[int, bytes, bytes]]:
+    """The pairs of some whole texts, counted for the shards of both their words.
 
-    ``start`` is each token's first class. A ``frequent`` word is written as its place in that
-    index, which packs smaller than its hash.
+    The texts' tokens are ``codes`` into their distinct ``words``, whose first classes are
+    ``start``. Each shard's number comes with its packed pairs and some hashes. A ``frequent`` word
+    is written as its place in that index, any other as the place beyond and among the hashes.
     """
-    codes, words = pd.factorize(tokens)
-    first_class = np.empty(len(words), np.int64)
-    first_class[codes] = start
-    order = np.lexsort((words, words % shards))
-    codes, words, first_class = np.argsort(order)[codes], words[order], first_class[order]
-    previous, n = np.roll(codes, 1), len(words)
-    both_ways = np.concatenate((2 * codes * n + previous, (2 * previous + 1) * n + codes))
-    cells, counts = np.unique(both_ways, return_counts=True)
-    place = frequent.get_indexer(words)
-    short = np.where(place >= 0, place + 1, words)
-    bounds = np.searchsorted(cells, 2 * n * np.searchsorted(words % shards, np.arange(shards + 1)))
-    filled, pieces = np.flatnonzero(np.diff(bounds)), []
-    for low, high in zip(bounds[filled], bounds[filled + 1]):
-        row, other = np.divmod(cells[low:high], n)
-        runs = run_bounds(row)
-        own, side = np.divmod(row[runs[:-1]], 2)
-        heads = [len(own)], short[own], first_class[own], side, np.diff(runs)
-        pieces.append(_packed(np.concatenate((*heads, short[other], counts[low:high]))))
-    return pa.record_batch({"shard": filled, "pairs": pa.array(pieces, pa.binary())})
+    order, numbers = _shard_order(words, shards)
+    words, first_class, bits = words[order], start[order], len(words).bit_length()
+    cells, counts = _tally(_both_ways(numbers.take(codes), bits))
+    runs = run_bounds(cells >> bits)
+    owners, sides = np.divmod(cells[runs[:-1]] >> bits, 2)
+    place, beyond = frequent.get_indexer(words), len(frequent) + 1
+    short = np.select([words == END, place >= 0], [0, place + 1], beyond)
+    bounds = np.searchsorted(owners, np.searchsorted(words % shards, np.arange(shards + 1)))
+    sizes = np.diff(runs)
+    for shard in np.flatnonzero(np.diff(bounds)).tolist():
+        low, high = bounds[shard : shard + 2]
+        own, within = owners[low:high], slice(runs[low], runs[high])
+        named = np.append(own, cells[within] & (2**bits - 1))
+        places = short[named]
+        heads = [len(own)], first_class[own], sides[low:high], sizes[low:high]
+        piece = packed(np.concatenate((*heads, places, counts[within])))
+        yield shard, piece, words[named[places == beyond]].astype("<i8").tobytes()
+
+
+def _both_ways(codes: np.ndarray, bits: int) -> np.ndarray:
+    """Each token's row for either side, with its neighbour on that side in the lowest ``bits``."""
+    cells = _both_sides(codes)
+    cells <<= bits
+    cells[0::2] |= np.roll(codes, 1)
+    cells[1::2] |= np.roll(codes, -1)
+    return cells
+
+
+def _tally(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``cells`` and how often each comes. They are sorted in place, to save a copy."""
+    cells.sort()
+    bounds = run_bounds(cells)
+    cells = cells[bounds[:-1]]
+    return cells, np.diff(bounds)
 
 
 def exchange_words(
-    pair_counts: DataFrame, frequent: pd.Index, shards: int, classes: int
+    spark: SparkSession, pair_counts: RDD, frequent: pd.Index, shards: int, classes: int
 ) -> tuple[DataFrame, np.ndarray]:
     """Each ``word`` of :func:`counted_pairs` with its ``count`` and ``class``, and the class pairs.
 
     Sweeps over all words go on until one adds no more than ``MIN_GAIN`` to the log-likelihood per
     token. Words that move at once can spoil each other's gains, so each sweep deals them into
-    turns, and the class pairs are made exact after each. A turn that loses is undone, and from
-    then on the words take twice as many turns.
+    turns, and the class pairs are made exact after each. Of a turn that loses, the moves of those
+    shards stay that gain together. Only if there are none do the words take twice as many turns,
+    as each turn is a pass over all shards.
     """
-    spark, hashes = pair_counts.sparkSession, np.append(END, frequent.to_numpy(np.int64))
+    hashes = np.append(END, frequent.to_numpy(np.int64))
     cores = spark.sparkContext.defaultParallelism
     tasks = min(shards, cores * math.ceil(shards / (cores * SHARDS_PER_TASK)))
-    dealt = pair_counts.rdd.map(lambda row: (row[0] * tasks // shards, tuple(row)))
+    dealt = pair_counts.keyBy(lambda piece: piece[0] * tasks // shards)
     dealt = dealt.partitionBy(tasks, int)
     lexicon = spark.sparkContext.broadcast(hashes)
-    graph = dealt.mapPartitionsWithIndex(partial(_shards, lexicon, shards, tasks), True)
-    graph.persist(StorageLevel.DISK_ONLY)
-
-    def with_shards(mail: RDD) -> RDD:
-        # Both sides are dealt alike, so the union puts shards and their inboxes into one task.
-        return mail.mapPartitions(lambda messages: [_inboxes(messages)], True).union(graph)
+    built = dealt.mapPartitionsWithIndex(releasing_memory(partial(_shards, lexicon, shards, tasks)))
+    # Shards and mail are dealt alike, so their union puts each shard into the task with its mail.
+    graph = built.partitionBy(tasks, int).persist(StorageLevel.DISK_ONLY)
 
     with ExitStack() as held, ExitStack() as last_checkpoint:
         held.callback(graph.unpersist)
-        first = graph.flatMap(lambda shard: _messages(tasks, shard, _unpacked(shard.start), []))
+        first = graph.values().flatMap(lambda own: _messages(tasks, own, narrow(own.start), []))
         mail = first.partitionBy(tasks, int)
-        pairs = with_shards(mail).mapPartitions(partial(_class_pairs, classes)).reduce(np.add)
+        pairs = mail.union(graph).mapPartitions(partial(_class_pairs, classes)).reduce(np.add)
         dealt.cleanShuffleDependencies()
 
         sweep, turns, enough, settled, taken = 0, 2, MIN_GAIN * pairs.sum(), False, count(1)
         while not settled:
             sweep, gains = sweep + 1, []
             for turn in range(turns):
-                moves = with_shards(mail).mapPartitions(
+                moves = mail.union(graph).mapPartitions(
                     partial(_moved, pairs, sweep, turn, turns, tasks)
                 )
                 new_mail = moves.partitionBy(tasks, int)
-                change = new_mail.mapPartitions(partial(_changed_pairs, classes)).reduce(np.add)
-                gains.append(log_likelihood(pairs + change) - log_likelihood(pairs))
-                if gains[-1] > 0:
+                change, gain = _outcome(pairs, new_mail)
+                if gain < -enough / turns:
+                    if not (part := _gaining_part(pairs, mail, new_mail, shards)):
+                        turns *= 2
+                        break
+                    new_mail, change, gain = part
+                gains.append(gain)
+                if gain > 0:
                     mail, pairs = new_mail, pairs + change
                     if next(taken) % TURNS_PER_CHECKPOINT == 0:
                         mail = _checkpointed(spark, mail, last_checkpoint)
-                elif gains[-1] < -enough / turns:
-                    turns *= 2
-                    break
             else:
                 settled = sum(gains) <= enough
-        packed = spark.createDataFrame(with_shards(mail).mapPartitions(_vocabulary), "words binary")
-        words = packed.mapInArrow(_as_rows, "word bigint, count bigint, class bigint")
+        vocabulary = mail.union(graph).mapPartitions(releasing_memory(_vocabulary))
+        found = spark.createDataFrame(vocabulary, "words binary")
+        words = found.mapInArrow(_as_rows, "word bigint, count bigint, class bigint")
         return Scratch(spark).keep(words, "classes"), pairs
 
 
+def _outcome(pairs: np.ndarray, mail: RDD) -> tuple[np.ndarray, float]:
+    """What the moves behind ``mail`` add to the class pairs and to the log-likelihood."""
+    # Adding up the moves takes less than starting a task does, so each core gets just one.
+    merged = mail.coalesce(mail.context.defaultParallelism)
+    change = merged.mapPartitions(partial(_changed_pairs, len(pairs))).reduce(np.add)
+    return change, log_likelihood(pairs + change) - log_likelihood(pairs)
+
+
+def _gaining_part(
+    pairs: np.ndarray, mail: RDD, new_mail: RDD, shards: int
+) -> tuple[RDD, np.ndarray, float] | None:
+    """The mail and the change of a turn in which only shards move that gain together, if any do.
+
+    The gain that comes with them is what all lots would gain each on its own, if that is more. So
+    moves that are held back never make a sweep look like the last.
+    """
+    changes = new_mail.mapPartitions(partial(_changes_alone, len(pairs), shards))
+    lots, on_offer = agreeing_changes(pairs, changes.reduceByKeyLocally(np.add))
+    # Neighbours that move in different lots may still lose, which only the exact count shows.
+    while lots:
+        mixed = new_mail.union(mail).mapPartitions(partial(_mixed, lots, shards))
+        mixed = mixed.partitionBy(mail.getNumPartitions(), int)
+        change, gain = _outcome(pairs, mixed)
+        if gain > 0:
+            return mixed, change, max(gain, on_offer)
+        lots = lots[: len(lots) // 2]
+    return None
+
+
+def _mixed(lots: list[int], shards: int, messages: Iterable[tuple]) -> Iterator[tuple]:
+    """Of new messages followed by old ones, the new from ``lots`` and the old from all others."""
+    seen = set()
+    for task, (sender, first, classes, rest) in messages:
+        is_new = (sender, first) not in seen
+        seen.add((sender, first))
+        if ((first if sender == SELF else sender) * LOTS // shards in lots) == is_new:
+            # The moves in an old note are in the class pairs already.
+            yield task, (sender, first, classes, rest if is_new or sender != SELF else [])
+
+
 def _checkpointed(spark: SparkSession, mail: RDD, last_checkpoint: ExitStack) -> RDD:
     """The same messages read from a folder, which takes the place of all that came before it."""
     with last_checkpoint.pop_all():
@@ -163,73 +236,80 @@ def _checkpointed(spark: SparkSession, mail: RDD, last_checkpoint: ExitStack) ->
     return spark.sparkContext.pickleFile(path).partitionBy(mail.getNumPartitions(), int)
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Integers compressed byte place by byte place, without the places that none of them uses."""
-    width = 8 if values.min(initial=0) < 0 else np.min_scalar_type(values.max(initial=0)).itemsize
-    places = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.copy().ravel()
-    return np.array([len(values), width], "<i8").tobytes() + pa.compress(places, "zstd", True)
-
-
-def _narrow(data: bytes) -> np.ndarray:
-    """Packed integers in the smallest type that holds them."""
-    size, width = map(int, np.frombuffer(data, "<i8", 2))
-    places = np.frombuffer(pa.decompress(data[16:], size * width, "zstd", True), np.uint8)
-    octets = np.stack(list(places.reshape(width, size)), axis=1)
-    return octets.ravel().view("<i8" if width == 8 else f"<u{width}")
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    return _narrow(data).astype(np.int64, copy=False)
-
-
 def _shards(
     hashes: Broadcast, shards: int, tasks: int, task: int, dealt: Iterable[tuple]
-) -> Iterator[_Shard]:
+) -> Iterator[tuple[int, _Shard]]:
     pieces = {number: [] for number in range(shards) if number * tasks // shards == task}
-    for _, (number, piece) in dealt:
+    for _, (number, *piece) in dealt:
         pieces[number].append(piece)
     for number in sorted(pieces):
-        yield _shard(hashes.value, shards, number, pieces.pop(number))
-
-
-def _shard(hashes: np.ndarray, shards: int, number: int, pieces: list[bytes]) -> _Shard:
-    def in_full(short: np.ndarray) -> np.ndarray:
-        is_place = (short >= 0) & (short < len(hashes))
-        return np.where(is_place, hashes.take(np.where(is_place, short, 0)), short)
-
-    heads, tails = [np.empty((4, 0), np.int64)], [np.empty((2, 0), np.int64)]
-    for piece in pieces:
-        values = _unpacked(piece)
-        heads.append(values[1 : 1 + 4 * values[0]].reshape(4, -1))
-        tails.append(values[1 + 4 * values[0] :].reshape(2, -1))
+        yield task, _shard(hashes.value, shards, number, pieces.pop(number))
+
+
+def _shard_order(words: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of some distinct words by shard and then by hash, and each one's place in it."""
+    order, places = np.argsort(words), np.empty(len(words), np.int64)
+    shard = (words[order] % shards).astype(np.min_scalar_type(shards))
+    order = order[np.argsort(shard, kind="stable")]
+    places[order] = np.arange(len(words))
+    return order, places
+
+
+def _added_up(hashes: np.ndarray, shards: int, pieces: list[list[bytes]]) -> tuple[np.ndarray, ...]:
+    """A shard's words, their first classes and neighbours; each pair's row, neighbour and count."""
+
+    def numbered(short: np.ndarray, named: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Some words as places in the ordered list of their distinct hashes, and that list."""
+        short, (codes, rare) = short.astype(np.int64), pd.factorize(np.hstack(named))
+        short[np.flatnonzero(short == len(hashes))] += codes
+        places = np.bincount(short)
+        found = np.flatnonzero(places)
+        distinct = np.append(hashes, rare)[found]
+        order, places[found] = _shard_order(distinct, shards)
+        return places[short], distinct[order]
+
+    heads, tails = [np.empty((4, 0), np.uint8)], [np.empty((2, 0), np.uint8)]
+    own_named, others_named = [hashes[:0]], [hashes[:0]]
+    for piece, named in pieces:
+        values, named = narrow(piece), np.frombuffer(named, "<i8")
+        heads.append(values[1 : 1 + 4 * int(values[0])].reshape(4, -1))
+        tails.append(values[1 + 4 * int(values[0]) :].reshape(2, -1))
+        n_own = np.count_nonzero(heads[-1][3] == len(hashes))
+        own_named.append(named[:n_own])
+        others_named.append(named[n_own:])
     heads, tails = np.hstack(heads), np.hstack(tails)
-    (own, first_class, side, sizes), (other, counts) = heads, tails
-    own, words = pd.factorize(in_full(own), sort=True)
-    start = np.empty(len(words), np.int64)
+    (first_class, side, sizes, own), (other, parts) = heads, tails
+    (own, words), (cells, others) = numbered(own, own_named), numbered(other, others_named)
+    start, bits = np.empty(len(words), np.int64), len(others).bit_length()
     start[own] = first_class
-    other, others = pd.factorize(other)
-    others = in_full(others)
-    order = np.lexsort((others, others % shards))
-    cells = np.repeat(2 * own + side, sizes) * len(others) + np.argsort(order)[other]
-    cells, cell = np.unique(cells, return_inverse=True)
-    row, neighbours = np.divmod(cells, max(len(others), 1))
+    cells |= np.repeat((2 * own + side) << bits, sizes)
+    # Most pairs come once in a piece, so only the others are looked up to add their counts.
+    repeated, more = cells[parts > 1], parts[parts > 1].astype(np.int64) - 1
+    cells, counts = _tally(cells)
+    np.add.at(counts, cells.searchsorted(repeated), more)
+    return words, start, others, cells >> bits, cells & (2**bits - 1), counts
+
+
+def _shard(hashes: np.ndarray, shards: int, number: int, pieces: list[list[bytes]]) -> _Shard:
+    words, start, others, row, neighbours, counts = _added_up(hashes, shards, pieces)
+    word, bounds = row >> 1, np.searchsorted(row, np.arange(2 * len(words) + 1))
     # Each pair is in the shards of both its words, so a shard knows who needs which of its words.
-    wanted = np.sort((others % shards)[order][neighbours] * len(words) + row // 2)
-    by, wanted = np.divmod(wanted[run_bounds(wanted)[:-1]], max(len(words), 1))
+    wanted = (others % shards * len(words))[neighbours] + word
+    wanted = np.sort(wanted.astype(np.min_scalar_type(shards * len(words))))
+    by, wanted = np.divmod(wanted[run_bounds(wanted)[:-1]].astype(np.int64), max(len(words), 1))
     exports = np.diff(wanted, prepend=0) % max(len(words), 1), np.bincount(by, minlength=shards)
-    sizes, counts = np.bincount(row, minlength=2 * len(words)), np.bincount(cell, counts)
-    is_loop = others[order][neighbours] == words[row // 2]
-    loops = np.bincount(row[is_loop] // 2, counts[is_loop], len(words)) / 2
-    columns = words, start, sizes, neighbours, counts.astype(np.int64), loops.astype(np.int64)
-    totals = np.bincount(row, counts, 2 * len(words))[::2].astype(np.int64)
-    return _Shard(number, *map(_packed, (*columns, totals, *exports)))
+    is_loop = others[neighbours] == words[word]
+    loops = np.bincount(word[is_loop], counts[is_loop], len(words)) / 2
+    columns = words, start, np.diff(bounds), neighbours, counts, loops.astype(np.int64)
+    totals = np.diff(offsets(counts)[bounds])[::2]
+    return _Shard(number, *map(packed, (*columns, totals, *exports)))
 
 
 def _messages(tasks: int, shard: _Shard, class_of: np.ndarray, moves: list) -> Iterator[tuple]:
     """For each task the classes that its shards need, by sender, and the shard's own notes."""
     class_of = class_of.astype(np.min_scalar_type(class_of.max(initial=0)))
-    sent = class_of[np.cumsum(_unpacked(shard.exports)) % max(len(class_of), 1)]
-    bounds = offsets(_unpacked(shard.shares))
+    sent = class_of[np.cumsum(unpacked(shard.exports)) % max(len(class_of), 1)]
+    bounds = offsets(unpacked(shard.shares))
     task_of = np.arange(len(bounds) - 1) * tasks // (len(bounds) - 1)
     yield int(task_of[shard.number]), (SELF, shard.number, class_of, moves)
     for task, (low, high) in enumerate(pairwise(run_bounds(task_of).tolist())):
@@ -246,36 +326,60 @@ def _inboxes(messages: Iterable[tuple]) -> dict[int, _Inbox]:
         else:
             for to, (low, high) in enumerate(pairwise(rest), first):
                 received[to].append(classes[low:high])
-    return {to: _Inbox(own, np.hstack(received[to]), moves) for to, (own, moves) in notes.items()}
-
-
-def _delivered(held: Iterable) -> Iterator[tuple[_Shard, _Inbox]]:
-    shards = iter(held)
-    inboxes = next(shards)
-    return ((shard, inboxes[shard.number]) for shard in shards)
+    return {
+        to: _Inbox(own, np.concatenate(received[to]), list(map(len, received[to])), moves)
+        for to, (own, moves) in notes.items()
+    }
+
+
+def _delivered(held: Iterable[tuple]) -> Iterator[tuple[_Shard, _Inbox]]:
+    """Each shard with its inbox, from a task's messages followed by its shards."""
+    inboxes = {}
+    for are_shards, items in groupby(held, lambda item: isinstance(item[1], _Shard)):
+        if are_shards:
+            yield from ((shard, inboxes[shard.number]) for _, shard in items)
+        else:
+            inboxes = _inboxes(items)
 
 
 def _class_pairs(classes: int, held: Iterable) -> Iterator[np.ndarray]:
     table = np.zeros(2 * classes**2)
-    for shard, (class_of, received, _) in _delivered(held):
+    for shard, (class_of, received, *_) in _delivered(held):
         rows = _both_sides(class_of) * classes
-        cells = np.repeat(rows, _unpacked(shard.sizes)) + received[_unpacked(shard.neighbours)]
-        table += np.bincount(cells, _unpacked(shard.counts), len(table))
+        cells = np.repeat(rows, unpacked(shard.sizes)) + received[unpacked(shard.neighbours)]
+        table += np.bincount(cells, unpacked(shard.counts), len(table))
     yield table.reshape(classes, 2, classes)[:, 1]
 
 
 def _changed_pairs(classes: int, messages: Iterable[tuple]) -> Iterator[np.ndarray]:
     """Exactly how a turn changed the class pairs, from just the pairs of the words that moved."""
-    table = np.zeros(2 * classes**2)
-    for inbox in _inboxes(messages).values():
-        old_rows, new_rows, sizes, neighbours, were, counts = map(_unpacked, inbox.moves)
-        are = inbox.received[neighbours]
-        # Where both words of a pair moved, each reports half of it.
-        weights = np.where(are == were, counts, counts / 2)
-        table += np.bincount(np.repeat(new_rows * classes, sizes) + are, weights, len(table))
-        table -= np.bincount(np.repeat(old_rows * classes, sizes) + were, weights, len(table))
-    before, after = table.reshape(classes, 2, classes).swapaxes(0, 1)
-    yield before.T + after
+    table = np.zeros((classes, classes))
+    for _, of_task in groupby(messages, itemgetter(0)):
+        for inbox in _inboxes(of_task).values():
+            if inbox.moves:
+                table += _change(classes, inbox, 0, len(inbox.shares))
+    yield table
+
+
+def _changes_alone(classes: int, shards: int, messages: Iterable[tuple]) -> Iterator[tuple]:
+    """Each shard's lot, and its part in the change to the class pairs if only that lot moved."""
+    lot_of = np.arange(shards) * LOTS // shards
+    for number, inbox in _inboxes(messages).items():
+        lot = int(lot_of[number])
+        yield lot, _change(classes, inbox, *np.searchsorted(lot_of, (lot, lot + 1)))
+
+
+def _change(classes: int, inbox: _Inbox, first: int, stop: int) -> np.ndarray:
+    """A shard's part in the change to the class pairs if shards ``first`` up to ``stop`` move."""
+    old_rows, new_rows, sizes, neighbours, were, counts = map(unpacked, inbox.moves)
+    low, high = offsets(inbox.shares)[[first, stop]]
+    are = np.where((low <= neighbours) & (neighbours < high), inbox.received[neighbours], were)
+    # Where both words of a pair moved, each reports half of it.
+    weights, size = np.where(are == were, counts, counts / 2), 2 * classes**2
+    joined = np.bincount(np.repeat(new_rows * classes, sizes) + are, weights, size)
+    left = np.bincount(np.repeat(old_rows * classes, sizes) + were, weights, size)
+    before, after = (joined - left).reshape(classes, 2, classes).swapaxes(0, 1)
+    return before.T + after
 
 
 def _moved(
@@ -283,7 +387,7 @@ def _moved(
 ) -> Iterator[tuple]:
     """Put each word whose turn it is into its best class, and tell the other shards."""
     for shard, inbox in _delivered(held):
-        words = _unpacked(shard.words)
+        words = unpacked(shard.words)
         is_due = (scrambled(words + sweep) % np.uint64(turns) == turn) & (words != END)
         yield from _messages(tasks, shard, *_best_moves(pairs.copy(), shard, inbox, is_due))
 
@@ -293,8 +397,8 @@ def _best_moves(
 ) -> tuple[np.ndarray, list[bytes]]:
     """The new class of each of a shard's words, and the packed pairs of those that moved."""
     class_of, classes, due = inbox.class_of.astype(np.int64), len(pairs), np.flatnonzero(is_due)
-    sizes, loops, totals = map(_unpacked, (shard.sizes, shard.loops, shard.totals))
-    neighbours, counts, bounds = _narrow(shard.neighbours), _narrow(shard.counts), offsets(sizes)
+    sizes, loops, totals = map(unpacked, (shard.sizes, shard.loops, shard.totals))
+    neighbours, counts, bounds = narrow(shard.neighbours), narrow(shard.counts), offsets(sizes)
     is_rare = (totals <= RARE_COUNT) & (loops == 0)
 
     def pairs_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -304,44 +408,53 @@ def _best_moves(
         starts = offsets(widths)
         return widths, np.repeat(bounds[rows] - starts[:-1], widths) + np.arange(starts[-1])
 
-    def restless(words: np.ndarray) -> np.ndarray:
-        may_gain, rare = ~is_rare[words], words[is_rare[words]]
+    def restless(rare: np.ndarray) -> np.ndarray:
         widths, places = pairs_of(rare)
-        sides = np.repeat(np.tile((0, classes), len(rare)), widths)
-        around = np.repeat(sides + inbox.received.take(neighbours[places]), counts[places])
-        may_gain[~may_gain] = may_move(pairs, around, totals[rare], class_of[rare])
-        return words[may_gain]
-
-    vocabulary = len(class_of) * len(_narrow(shard.shares))
+        around = np.repeat((np.arange(len(widths)) & 1) * classes, widths)
+        around += inbox.received.take(neighbours.take(places))
+        around = np.repeat(around, counts.take(places))
+        return may_move(pairs, around, totals[rare], class_of[rare])
+
+    def contexts_of(words: np.ndarray) -> np.ndarray:
+        widths, places = pairs_of(words)
+        cells = np.repeat(np.arange(len(widths)) * classes, widths)
+        cells += inbox.received.take(neighbours.take(places))
+        contexts = np.bincount(cells, counts.take(places), len(widths) * classes)
+        return contexts.reshape(-1, 2, classes)
+
+    vocabulary = len(class_of) * len(narrow(shard.shares))
     step = min(1 + vocabulary // GROUPS_PER_VOCABULARY, WORDS_PER_GROUP)
     for low, high in pairwise(run_bounds(due // step)):
-        if len(at := restless(due[low:high])):
-            widths, places = pairs_of(at)
-            rows = np.arange(len(widths)) * classes
-            cells = np.repeat(rows, widths) + inbox.received.take(neighbours[places])
-            contexts = np.bincount(cells, counts[places], len(rows) * classes)
-            contexts = contexts.reshape(-1, 2, classes)
-            class_of[at] = best_classes(pairs, contexts, loops[at], class_of[at])
+        at = due[low:high]
+        in_doubt = ~is_rare[at]
+        in_doubt[~in_doubt] = restless(at[~in_doubt])
+        contexts = contexts_of(at := at[in_doubt])
+        in_doubt, common = is_rare[at], at[~is_rare[at]]
+        in_doubt[~in_doubt] = may_gain(pairs, contexts[~in_doubt], loops[common], class_of[common])
+        if len(at := at[in_doubt]):
+            class_of[at] = best_classes(pairs, contexts[in_doubt], loops[at], class_of[at])
 
     moved = np.flatnonzero(class_of != inbox.class_of)
     widths, places = pairs_of(moved)
     rows = _both_sides(inbox.class_of[moved]), _both_sides(class_of[moved])
     moves = *rows, widths, neighbours[places], inbox.received[neighbours[places]], counts[places]
-    return class_of, list(map(_packed, moves))
+    return class_of, list(map(packed, moves))
 
 
 def _both_sides(numbers: np.ndarray) -> np.ndarray:
     """For each of some words or classes, its row for what comes before and for what comes after."""
-    return (2 * numbers.astype(np.int64)[:, None] + np.arange(2)).ravel()
+    rows = np.repeat(2 * numbers.astype(np.int64, copy=False), 2)
+    rows[1::2] += 1
+    return rows
 
 
 def _vocabulary(held: Iterable) -> Iterator[tuple[bytes]]:
     for shard, inbox in _delivered(held):
-        words, totals = _unpacked(shard.words), _unpacked(shard.totals)
-        yield (_packed(np.stack((words, totals, inbox.class_of))[:, words != END].ravel()),)
+        words, totals = unpacked(shard.words), unpacked(shard.totals)
+        yield (packed(np.stack((words, totals, inbox.class_of))[:, words != END].ravel()),)
 
 
 def _as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in batch["words"].to_pylist():
-            yield pa.record_batch(np.split(_unpacked(words), 3), ["word", "count", "class"])
+            yield pa.record_batch(np.split(unpacked(words), 3), ["word", "count", "class"])

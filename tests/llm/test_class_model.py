@@ -4,11 +4,19 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import arrays, class_model, jobs, word_exchange
 from tallyhouse.llm.class_model import fit_class_model, score_texts
-from tallyhouse.llm.exchange import best_classes, class_bigrams, exchange_classes, may_move
+from tallyhouse.llm.exchange import (
+    best_classes,
+    class_bigrams,
+    exchange_classes,
+    may_gain,
+    may_move,
+)
+from tallyhouse.llm.packing import packed, unpacked
 from tests.compare import assert_close, in_order, rows
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, numbered, prose
@@ -100,6 +108,61 @@ def test_checkpoints_and_shared_tasks_keep_the_class_pairs_exact(spark, table_of
     assert model.masses.tolist() == masses.tolist()
 
 
+def test_shards_that_spoil_each_others_moves_cost_no_further_turns(table_of, monkeypatch):
+    moved = word_exchange._moved
+
+    def in_two_turns(pairs, sweep, turn, turns, *rest):
+        assert turns == 2
+        return moved(pairs, sweep, turn, turns, *rest)
+
+    monkeypatch.setattr(word_exchange, "_moved", in_two_turns)
+    monkeypatch.setattr(class_model, "TOKENS_PER_SHARD", 200)
+    texts = [prose(seed, 99, 17) for seed in range(20)]
+    model = fit_class_model(table_of(numbered(texts)), 5, word_units=0, spelling_units=1)
+
+    class_of = {word: number for word, _, number in model.word_counts.collect()}
+    words = arrays.Words(pa.array(map(" ".join, texts)))
+    classes = [class_of[word] for word in words.hashes.view(np.int64)]
+    tokens, recounted = np.insert(classes, words.bounds[1:], 0), np.zeros((5, 5))
+    np.add.at(recounted, (np.roll(tokens, 1), tokens), 1)
+    assert model.transitions.tolist() == class_model._smoothed(recounted).tolist()
+
+
+def test_training_reads_each_text_once(spark, table_of):
+    docs = table_of(numbered(["a b c", "b c", None, "c a"]))
+    read = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    model = fit_class_model(docs.mapInArrow(watched, docs.schema), classes=2)
+    assert (read.value, model.n_texts, model.n_tokens) == (4, 4, 11)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_bound_for_common_words_rules_out_settled_ones_and_none_that_would_move(seed):
+    draw = np.random.default_rng(seed)
+    units = 1 + 3 * (draw.zipf(1.2, 30_000) % 100) + np.arange(30_000) % 3
+    units = np.repeat(units, 1 + (draw.random(30_000) < 0.02) * draw.integers(1, 9, 30_000))
+    bigrams = np.zeros((301, 301))
+    np.add.at(bigrams, (np.roll(units, 1), units), 1)
+    class_of = np.append(0, np.tile([1, 2, 3], 100))
+    class_of[-30:] = draw.integers(1, 4, 30)
+    contexts = (np.stack((bigrams.T, bigrams), axis=1) @ np.eye(4)[class_of])[1:]
+    pairs, loops, old = class_bigrams(bigrams, class_of, 4), bigrams.diagonal()[1:], class_of[1:]
+    restless = may_gain(pairs, contexts, loops, old)
+    moved = best_classes(pairs, contexts, loops, old) != old
+    assert moved.any() and restless[moved].all() and restless.mean() < 0.25
+
+
+@pytest.mark.parametrize("extreme", [0, 255, 256, 2**16, 2**24, 2**32, 2**63 - 1, -1, -(2**63)])
+def test_packed_integers_of_any_width_come_back(extreme):
+    for values in ([], [extreme, 0, extreme // 3]):
+        assert unpacked(packed(np.array(values, np.int64))).tolist() == values
+
+
 def test_transitions_and_emissions_each_sum_to_one(table_of):
     model = fit_class_model(table_of(numbered([prose(0, 2000, 300)])), classes=6, word_units=20)
     assert model.transitions.sum(axis=1) == pytest.approx(1) and model.transitions.all()
